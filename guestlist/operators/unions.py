@@ -1,0 +1,11 @@
+"""Unions of many DataFrames."""
+
+from collections.abc import Iterable
+from functools import reduce
+
+from pyspark.sql import DataFrame
+
+
+def union_all(parts: Iterable[DataFrame]) -> DataFrame:
+    """All rows of one or more DataFrames, matched by column name. A column that a part lacks is null."""
+    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)

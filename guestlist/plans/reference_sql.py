@@ -1,0 +1,32 @@
+"""Loads the DuckDB SQL that states what a query returns."""
+
+import inspect
+import re
+from collections.abc import Callable
+from pathlib import Path
+
+_SHARED = Path(__file__).parent / "shared"
+
+
+def sql_for(query: Callable) -> str | None:
+    """The SQL in the file of the query's name beside its code; None if SQL cannot state its result."""
+    path = Path(inspect.getfile(query)).with_name(f"{query.__name__}.sql")
+    return with_shared_relations(path.read_text(encoding="utf-8")) if path.exists() else None
+
+
+def with_shared_relations(sql: str) -> str:
+    """Put in front of a statement the shared relations that its ``-- uses:`` line names, and theirs."""
+    relations: dict[str, str] = {}
+
+    def collect(text: str) -> None:
+        for line in re.findall(r"^-- uses: (.+)$", text, re.MULTILINE):
+            for name in line.split(", "):
+                definition = (_SHARED / f"{name}.sql").read_text(encoding="utf-8")
+                collect(definition)
+                relations.setdefault(name, definition)
+
+    collect(sql)
+    if not relations:
+        return sql
+    definitions = ",\n".join(f"{name} AS MATERIALIZED (\n{text})" for name, text in relations.items())
+    return f"WITH {definitions}\nSELECT * FROM (\n{sql})"
