@@ -18,7 +18,7 @@ BATCH_INTERVAL_MS = 10 * SECOND_MS
 EARLIEST_MS = -62_135_596_800_000
 LATEST_MS = 253_402_300_799_999
 
-_ISO_INSTANT = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{3})?Z\z"
+_ISO_INSTANT = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}T(?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9](?:\.[0-9]{3})?Z\z"
 
 
 def parse_epoch_ms(text: Column) -> Column:
@@ -48,7 +48,7 @@ def instant_ms(name: str) -> Column:
 
 def utc_day(name: str) -> Column:
     """The UTC date of the named ISO-8601 column; null unless it spells a real instant in full."""
-    return F.when(instant(name).isNotNull(), F.substring(name, 1, 10).try_cast("date"))
+    return F.when(F.col(name).rlike(_ISO_INSTANT), F.substring(name, 1, 10).try_cast("date"))
 
 
 def week_start(day: Column) -> Column:

@@ -10,6 +10,14 @@ _INTEGER = r"\A[+-]?[0-9]+\z"
 _DECIMAL = r"\A[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
+def once(value: Column) -> Column:
+    """A costly value as a generator of one row, for ``withColumn``.
+
+    Spark would otherwise copy the whole expression into every later filter on it.
+    """
+    return F.explode(F.array(value))
+
+
 def is_known(name: str) -> Column:
     """Whether the id in the named column is neither null nor empty."""
     return F.col(name).isNotNull() & (F.col(name) != "")

@@ -8,19 +8,14 @@ from pyspark.sql import functions as F
 # Words that are never keywords, in any case.
 STOP_WORDS = ("and",)
 
-_SEPARATORS = r"[,\s]+"
+# Tokens end at commas and ASCII white space, and lose the characters up to U+0020 at their ends.
+_SEPARATOR = r"[\x00-\x08\x0E-\x1F]*+[,\s][,\x00-\x20]*+"
 _WORD = r"\A\w+\z"
-_PADDING = "".join(map(chr, range(0x21)))
 
 
-def raw_tokens(topics: Column) -> Column:
-    """The pieces of a topic list between commas and ASCII white space, not yet trimmed."""
-    return F.split(topics, _SEPARATORS)
-
-
-def trim_token(token: Column) -> Column:
-    """A token without the characters up to U+0020 at its ends."""
-    return F.btrim(token, F.lit(_PADDING))
+def tokens(topics: Column) -> Column:
+    """The trimmed tokens of a topic list, between an empty first and an empty last element; null has none."""
+    return F.split(F.concat(F.lit(","), F.coalesce(topics, F.lit("")), F.lit(",")), _SEPARATOR)
 
 
 def is_word(token: Column) -> Column:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from guestlist.functions.times import utc_day
-from guestlist.operators.archive_quality import first_copies, fragment_runs, sound_records, unsound_lines
+from guestlist.operators.archive_quality import file_audit, first_copies, fragment_runs, sound_records, unsound_lines
 from guestlist.operators.state import rebuilt_state
 from guestlist.schema import FLAT_COLUMNS, FLAT_SCHEMA
 from guestlist.session import cached
@@ -23,6 +23,14 @@ def rebuild_keyed_table(workspace: Workspace, records: DataFrame) -> DataFrame:
     return table.read()
 
 
+def audit_files(workspace: Workspace, lines: DataFrame) -> DataFrame:
+    """Replace ``archive_audit`` with the damaged and repeated lines of each file, and return that table."""
+    audit = file_audit(lines)
+    table = Table(workspace, "archive_audit", ", ".join(map(" ".join, audit.dtypes)))
+    table.overwrite(audit)
+    return table.read()
+
+
 def repair_lines(workspace: Workspace, lines: DataFrame) -> DataFrame:
     """Write rejoined records to ``repaired_lines`` and the other runs to ``unrepaired_lines``; return both."""
     repaired = Table(workspace, "repaired_lines", _RUN_SCHEMA)
@@ -44,16 +52,17 @@ def remove_replays(workspace: Workspace, lines: DataFrame, new_root: str) -> Dat
     return table.read()
 
 
-def compact(workspace: Workspace, records: DataFrame, lines: DataFrame) -> DataFrame:
-    """Replace ``compacted_rsvps``, partitioned by event day, with all records and sound lines; return it.
+def compact(workspace: Workspace, lines: DataFrame, records: DataFrame | None = None) -> DataFrame:
+    """Replace ``compacted_rsvps``, partitioned by event day, with the sound lines and any older records; return it.
 
     Lines that are not sound replace ``unsound_lines``. Rebalancing gives a quiet day a single file and
     spreads a busy one over many tasks.
     """
     Table(workspace, "unsound_lines", f"{_LINE_SCHEMA}, fault string").overwrite(unsound_lines(lines))
-    older = records.select(*FLAT_COLUMNS, F.lit(False).alias("from_text"))
-    newer = sound_records(lines).withColumn("from_text", F.lit(True))
-    dated = older.unionByName(newer).withColumn("event_day", utc_day("event_time"))
+    rows = sound_records(lines).withColumn("from_text", F.lit(True))
+    if records is not None:
+        rows = rows.unionByName(records.select(*FLAT_COLUMNS, F.lit(False).alias("from_text")))
+    dated = rows.withColumn("event_day", utc_day("event_time"))
     table = Table(workspace, "compacted_rsvps", f"{FLAT_SCHEMA}, from_text boolean", "event_day date")
     table.overwrite(dated.hint("rebalance", "event_day"))
     return table.read()

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from guestlist.functions.values import is_known
-from guestlist.operators.decode import decode, valid
+from guestlist.operators.decode import flatten
 from guestlist.operators.state import last_written
 from guestlist.storage.keyed import KeyedTable
 from guestlist.storage.receipts import Delivery
@@ -36,8 +36,7 @@ class GroupDirectory(DeliveryJob):
             self._groups.seed(self._count_in(archive.where(is_known("group_id")), 0))
 
     def prepare(self, messages: DataFrame) -> DataFrame:
-        records = valid(decode(messages)).where(is_known("group_id"))
-        return records.select("seq", "group_id", *_DETAILS, "event_id", "mem_id")
+        return flatten(messages, ["group_id", *_DETAILS, "event_id", "mem_id"]).where(is_known("group_id"))
 
     def write(self, delivery: Delivery) -> None:
         self._groups.upsert(self._count_in(delivery.rows, delivery.number), delivery.number)

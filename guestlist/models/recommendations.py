@@ -6,38 +6,31 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from guestlist.functions.times import instant_ms
-from guestlist.functions.values import floor_div, is_known
+from guestlist.functions.values import is_known
 from guestlist.models.encoding import epoch_ms
 from guestlist.operators.ranking import top_per_group
+from guestlist.operators.timeline import Timeline, sum_before
 from guestlist.schema import CITY_COLUMNS
-from guestlist.session import materialize
+from guestlist.session import materialize, spread
 
 # Imagined members who answer nothing, added to every audience so that a small one promises less.
 _SHRINKAGE = 20
-_PAGE_SIZE = 8
 
 
 def group_recommendations(records: DataFrame, cutoff: datetime, limit: int = 5) -> DataFrame:
     """The best groups that each member has not answered, from the answers before ``cutoff`` alone.
 
-    A member belongs to three audiences: the members with the same favourite group, those whose favourite
-    group is in the same city, and everyone. A group's score is the largest share of one of these audiences
-    that has answered it. A member's best groups therefore lie within the first ``limit`` new groups of each
-    audience, so the result is exact without scoring every member against every group.
+    A member's home is the group that they answer most. It puts them in three audiences: the members with
+    that home, those with a home in the same city, and everyone. A group's score is the largest share of one
+    of these audiences that has answered it. The best new groups therefore lie near the top of the audiences'
+    rankings, at most ``limit`` places beyond the member's number of groups, and nothing else needs scoring.
     """
     memberships = materialize(_memberships(records, cutoff))
-    members = materialize(_audiences(memberships))
-    deepest = limit + (members.agg(F.max("groups")).first()[0] or 0)
-    pages = _ranked_pages(memberships, members, deepest)
-    needed = F.sequence(F.lit(0), floor_div(F.col("groups") + limit - 1, _PAGE_SIZE))
-    offers = members.withColumn("page", F.explode(needed)).join(pages, ["audience", "page"])
-    candidates = (
-        offers.select("mem_id", F.inline("entries"))
-        .groupBy("mem_id", "group_id")
-        .agg(F.max("score").alias("score"))
-        .join(memberships, ["mem_id", "group_id"], "left_anti")
-    )
-    best = top_per_group(candidates, ["mem_id"], [F.desc("score"), "group_id"], limit)
+    members = materialize(spread(_members(memberships, limit), "mem_id"))
+    ranking = _home_rankings(memberships, members)
+    offers = _down_to_depth(members).join(ranking, ["home", "rank"])
+    unseen = offers.join(memberships, ["mem_id", "group_id"], "left_anti")
+    best = top_per_group(unseen, ["mem_id"], [F.desc("score"), "group_id"], limit)
     return best.select("mem_id", "place", "group_id", "score")
 
 
@@ -47,20 +40,31 @@ def _memberships(records: DataFrame, cutoff: datetime) -> DataFrame:
     return training.groupBy("mem_id", "group_id").agg(F.count("*").alias("answers"), city)
 
 
-def _audiences(memberships: DataFrame) -> DataFrame:
-    """One row per member and ``audience``, with the number of ``groups`` that the member has answered."""
-    members = memberships.groupBy("mem_id").agg(
-        F.max(F.struct("answers", "group_id", "city")).alias("favourite"), F.count("*").alias("groups")
-    )
-    audiences = F.expr("array('everyone', 'city ' || favourite.city, 'group ' || favourite.group_id)")
-    return members.select("mem_id", "groups", F.explode(audiences).alias("audience"))
+def _members(memberships: DataFrame, limit: int) -> DataFrame:
+    """Each member's ``home``, and the ``depth`` of a ranking that is sure to hold enough groups new to them."""
+    home = F.max(F.struct("answers", F.struct("group_id", "city").alias("home")))["home"]
+    return memberships.groupBy("mem_id").agg(home.alias("home"), (limit + F.count("*")).alias("depth"))
 
 
-def _ranked_pages(memberships: DataFrame, members: DataFrame, depth: int) -> DataFrame:
-    """Each audience's first ``depth`` groups by score, in pages so that a member fetches few rows."""
-    sizes = members.groupBy("audience").agg(F.count("*").alias("members"))
-    fans = memberships.join(members, "mem_id").groupBy("audience", "group_id").agg(F.count("*").alias("fans"))
-    ranked = top_per_group(fans, ["audience"], [F.desc("fans"), "group_id"], depth).join(sizes, "audience")
-    entry = F.struct("group_id", (F.col("fans") / (F.col("members") + _SHRINKAGE)).alias("score"))
-    page = floor_div(F.col("place") - 1, _PAGE_SIZE).alias("page")
-    return ranked.groupBy("audience", page).agg(F.collect_list(entry).alias("entries"))
+def _home_rankings(memberships: DataFrame, members: DataFrame) -> DataFrame:
+    """Per home, its audiences' groups merged by score, as deep as any of its members needs them."""
+    audience = F.expr("explode(array('everyone', 'city ' || home.city, 'group ' || home.group_id))")
+    homes = members.groupBy("home").agg(F.count("*").alias("members"), F.max("depth").alias("depth"))
+    audiences = homes.withColumn("audience", audience)
+    sizes = audiences.groupBy("audience").agg((F.sum("members") + _SHRINKAGE).alias("size"))
+    fans = memberships.join(members, "mem_id").withColumn("audience", audience).groupBy("audience", "group_id").count()
+    shares = fans.join(sizes, "audience").selectExpr("audience", "group_id", "count / size AS score")
+    offers = _down_to_depth(audiences).join(_ranked(shares, "audience"), ["audience", "rank"])
+    return _ranked(offers.groupBy("home", "group_id").agg(F.max("score").alias("score")), "home")
+
+
+def _ranked(scores: DataFrame, key: str) -> DataFrame:
+    """Add each group's ``rank`` from 0 within ``key``. Everyone's ranking holds all groups, hence the timeline."""
+    order = {"deficit": (-F.col("score") * 2**62).cast("bigint"), "lot": F.xxhash64("group_id")}
+    ordered = materialize(scores.withColumns(order))
+    ranked = Timeline.of(ordered, key, *order).scan(ordered, rank=sum_before(F.lit(1)))
+    return ranked.select(key, "rank", "group_id", "score")
+
+
+def _down_to_depth(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("rank", F.explode(F.sequence(F.lit(0), F.col("depth") - 1)))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from guestlist.functions.times import DAY_MS, utc_day, week_start
-from guestlist.functions.values import expected_people, floor_div, is_known
+from guestlist.functions.values import expected_people, floor_div, is_known, once
 from guestlist.operators.history import timed_answers
 from guestlist.operators.state import current_state
 
@@ -40,7 +40,7 @@ def signup_curve(records: DataFrame) -> DataFrame:
 
 def retention_cohorts(records: DataFrame) -> DataFrame:
     """Of the members who first answered in a week, how many answer in each later week."""
-    dated = records.where(is_known("mem_id")).select("mem_id", week_start(utc_day("mtime")).alias("week"))
+    dated = records.where(is_known("mem_id")).select("mem_id", once(week_start(utc_day("mtime"))).alias("week"))
     # One row per member and week bounds the window, however often a member answers.
     active = dated.where(F.col("week").isNotNull()).distinct()
     members = active.withColumn("cohort_week", F.min("week").over(Window.partitionBy("mem_id")))

@@ -1,5 +1,6 @@
 """Validation and decoding of raw JSON messages. Works alike on tables and on streams."""
 
+from collections.abc import Collection
 from functools import cache
 
 from pyspark.sql import Column, DataFrame
@@ -10,26 +11,18 @@ from guestlist.functions.times import iso_text, parse_epoch_ms
 from guestlist.functions.values import or_nan, parse_decimal, parse_integer
 from guestlist.schema import FIELDS, FLAT_COLUMNS, Field
 
-# Every leaf is read as text, because senders write numbers both with and without quotes.
-_MESSAGE = """struct<
-    rsvp_id: string, mtime: string, response: string, guests: string, visibility: string,
-    venue: struct<venue_id: string, venue_name: string, lon: string, lat: string>,
-    event: struct<event_id: string, event_name: string, time: string, event_url: string>,
-    member: struct<member_id: string, member_name: string>,
-    group: struct<
-        group_id: string, group_name: string, group_topics: array<struct<topic_name: string>>,
-        group_lon: string, group_lat: string, group_city: string, group_state: string, group_country: string>>
-"""
-_OUTLINE = "struct<rsvp_id: string, venue: struct<>, event: struct<>, member: struct<>, group: struct<>>"
+_OBJECTS = ("venue", "event", "member", "group")
 _TIME_FIELDS = ("mtime", "event_time")
+_VALIDATED_FIELDS = frozenset({"id", "guests", "group_topics", *_TIME_FIELDS})
 
 
-def decode(messages: DataFrame) -> DataFrame:
-    """Add ``reject_reason`` and the flat columns to raw messages.
+def decode(messages: DataFrame, columns: Collection[str] = FLAT_COLUMNS) -> DataFrame:
+    """Add ``reject_reason`` and the given flat columns to raw messages. The parser skips all other values.
 
     The flat columns only mean something where ``reject_reason`` is null.
     """
-    return _validated(messages).select(*messages.columns, "reject_reason", *map(_flat_column, FIELDS))
+    flat = (_flat_column(field) for field in FIELDS if field.name in columns)
+    return _validated(messages, columns).select(*messages.columns, "reject_reason", *flat)
 
 
 def valid(decoded: DataFrame) -> DataFrame:
@@ -42,9 +35,9 @@ def rejected(decoded: DataFrame) -> DataFrame:
     return decoded.where(F.col("reject_reason").isNotNull())
 
 
-def flatten(messages: DataFrame) -> DataFrame:
-    """The valid messages as ``seq`` and the flat record."""
-    return valid(decode(messages)).select("seq", *FLAT_COLUMNS)
+def flatten(messages: DataFrame, columns: Collection[str] = FLAT_COLUMNS) -> DataFrame:
+    """The valid messages as ``seq``, ``arrived_at`` and the given flat columns."""
+    return valid(decode(messages, columns)).select("seq", "arrived_at", *columns)
 
 
 def decode_nested(messages: DataFrame) -> DataFrame:
@@ -56,7 +49,7 @@ def decode_nested(messages: DataFrame) -> DataFrame:
     def nested(name: str) -> Column:
         return F.when(F.col("message")[name].isNotNull(), F.struct(*leaves(name)))
 
-    return valid(_validated(messages)).select(
+    return valid(_validated(messages, FLAT_COLUMNS)).select(
         "seq",
         *leaves(""),
         nested("venue").alias("venue"),
@@ -66,12 +59,29 @@ def decode_nested(messages: DataFrame) -> DataFrame:
     )
 
 
-def _validated(messages: DataFrame) -> DataFrame:
-    return messages.select("*", _message_and_reason())
+def _message_schema(columns: Collection[str]) -> str:
+    """The part of the message schema that holds the given flat columns.
+
+    Every leaf is read as text, because senders write numbers both with and without quotes.
+    """
+
+    def leaves(parent: str) -> list[str]:
+        return [
+            f"{field.json_key}: {'array<struct<topic_name: string>>' if field.name == 'group_topics' else 'string'}"
+            for field in FIELDS
+            if field.json_parent == parent and field.name in columns
+        ]
+
+    objects = [f"{name}: struct<{', '.join(leaves(name))}>" for name in _OBJECTS]
+    return f"struct<{', '.join(leaves('') + objects)}>"
+
+
+def _validated(messages: DataFrame, columns: Collection[str]) -> DataFrame:
+    return messages.select("*", _message_and_reason(_message_schema(_VALIDATED_FIELDS.union(columns))))
 
 
 @cache
-def _message_and_reason() -> Column:
+def _message_and_reason(schema: str) -> Column:
     """A generator of exactly one row: the parsed ``message`` and its ``reject_reason``.
 
     Spark pushes no filter through a generator, so later filters cannot make it parse a payload again.
@@ -82,7 +92,7 @@ def _message_and_reason() -> Column:
         reason = F.when(message.isNull(), _misfit_reason(payload)).otherwise(_first_fault(message))
         return F.struct(message.alias("message"), reason.alias("reject_reason"))
 
-    return F.inline(F.transform(parse_strictly(payload, _MESSAGE), verdict))
+    return F.inline(F.transform(parse_strictly(payload, schema), verdict))
 
 
 def _first_fault(message: Column) -> Column:
@@ -100,7 +110,7 @@ def _first_fault(message: Column) -> Column:
 def _misfit_reason(payload: Column) -> Column:
     """Why a payload does not fit the schema. Only such payloads are parsed a second time.
 
-    Leaves accept any JSON value, so if the outline is in order the fault lies in the topic array.
+    Leaves accept any JSON value, so if the four objects are in order the fault lies in the topic array.
     """
 
     def reason(outline: Column) -> Column:
@@ -110,7 +120,7 @@ def _misfit_reason(payload: Column) -> Column:
             .otherwise("bad_topics")
         )
 
-    return F.transform(parse_strictly(payload, _OUTLINE), reason)[0]
+    return F.transform(parse_strictly(payload, _message_schema(["id"])), reason)[0]
 
 
 def _is_bad_time(text: Column) -> Column:

@@ -4,23 +4,34 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from guestlist.functions.json import parse_strictly
+from guestlist.functions.values import digest
 from guestlist.schema import FIELDS
+from guestlist.session import materialize, overridden
 
 _OBJECT = "map<string, variant>"
 
 
 def field_profile(messages: DataFrame) -> DataFrame:
-    """Per key path, two levels deep, and JSON type: the messages having it and whether the decoder reads it."""
-    objects = messages.select("seq", F.explode(parse_strictly(F.col("payload"), _OBJECT)).alias("object"))
+    """Per key path, two levels deep, and JSON type: the messages having it and whether the decoder reads it.
+
+    Messages come in few shapes, so they are counted per shape and only one example of each is taken apart.
+    """
+    parsed = messages.select("seq", F.explode(parse_strictly(F.col("payload"), "variant")).alias("value"))
+    shapes = parsed.groupBy(digest(F.schema_of_variant("value"))).agg(
+        F.count("*").alias("messages"), F.min("seq").alias("first_seq"), F.any_value("value").alias("example")
+    )
     # A message counts once per path and type, even if a key with a dot collides with a nested one.
-    fields = F.array_distinct(F.flatten(F.transform(F.map_entries("object"), _field_with_children)))
+    entries = F.map_entries(F.col("example").try_cast(_OBJECT))
+    fields = F.array_distinct(F.flatten(F.transform(entries, _field_with_children)))
     profile = (
-        objects.select("seq", F.inline(fields))
+        shapes.select("messages", "first_seq", F.inline(fields))
         .groupBy("path", "json_type")
-        .agg(F.count("*").alias("messages"), F.min("seq").alias("first_seq"))
+        .agg(F.sum("messages").alias("messages"), F.min("first_seq").alias("first_seq"))
     )
     decoded = {field.json_path for field in FIELDS} | {field.json_parent for field in FIELDS} - {""}
-    return profile.withColumn("in_schema", F.col("path").isin(sorted(decoded)))
+    # An object that repeats a key is well formed, and the decoder too keeps the last value.
+    with overridden(messages.sparkSession, {"spark.sql.variant.allowDuplicateKeys": "true"}):
+        return materialize(profile.withColumn("in_schema", F.col("path").isin(sorted(decoded))))
 
 
 def _field_with_children(entry: Column) -> Column:

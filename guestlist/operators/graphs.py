@@ -9,7 +9,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from guestlist.session import materialize, rows_per_task
+from guestlist.session import cached, materialize, rows_per_task, spread
 
 _ITERATIONS_PER_CHECKPOINT = 5
 _LINKS_PER_ROW = 1000
@@ -79,21 +79,26 @@ def page_rank(links: DataFrame, iterations: int, damping: float = 0.85) -> DataF
     have the same score, so their share follows from a formula and no iteration has to wait for a total.
     """
     links = materialize(links)
-    totals = links.groupBy("source").agg(F.sum("weight").alias("total"), (F.count("*") - 1).alias("neighbours"))
-    nodes, isolated = totals.agg(F.count("*"), F.count_if(F.col("neighbours") == 0)).first()
-    # A hub's links are spread over several rows of bounded length.
-    row = F.pmod(F.xxhash64("target"), 1 + F.floor(F.col("neighbours") / _LINKS_PER_ROW))
-    outlet = F.struct("target", F.coalesce(F.try_divide("weight", "total"), F.lit(0.0)).alias("share"))
-    outlets = materialize(
-        links.join(totals, "source").groupBy("source", row.alias("row")).agg(F.collect_list(outlet).alias("outlets"))
+    totals = materialize(
+        links.groupBy("source").agg(F.sum("weight").alias("total"), (F.count("*") - 1).alias("neighbours"))
     )
-    even_share = isolated_score = 1 / max(nodes, 1)
+    nodes, isolated = totals.agg(F.count("*"), F.count_if(F.col("neighbours") == 0)).first()
+    even_share = base_score = 1 / max(nodes, 1)
     scores = totals.select("source", F.lit(even_share).alias("score"))
-    for iteration in range(1, iterations + 1):
-        isolated_score = (1 - damping + damping * isolated * isolated_score) * even_share
-        passed = outlets.join(scores, "source").select("score", F.inline("outlets"))
-        received = F.sum(F.col("score") * F.col("share"))
-        scores = passed.groupBy(F.col("target").alias("source")).agg((isolated_score + damping * received).alias("score"))
-        if iteration % _ITERATIONS_PER_CHECKPOINT == 0:
-            scores = materialize(scores)
+    # The links stay where they are cached, so an iteration only shuffles partial sums of scores.
+    with cached(spread(_outlets(links, totals), "source")) as outlets:
+        for iteration in range(1, iterations + 1):
+            base_score = (1 - damping + damping * isolated * base_score) * even_share
+            passed = outlets.join(scores.hint("shuffle_hash"), "source").selectExpr("score", "inline(outlets)")
+            score = base_score + damping * F.expr("sum(score * share)")
+            scores = passed.groupBy("target").agg(score).toDF("source", "score")
+            if iteration % _ITERATIONS_PER_CHECKPOINT == 0 or iteration == iterations:
+                scores = materialize(scores)
     return totals.join(scores, "source").select(F.col("source").alias("node"), "neighbours", "score")
+
+
+def _outlets(links: DataFrame, totals: DataFrame) -> DataFrame:
+    """Each source's targets with their share of its score. A hub's are spread over rows of bounded length."""
+    row = F.pmod(F.xxhash64("target"), 1 + F.floor(F.col("neighbours") / _LINKS_PER_ROW)).alias("row")
+    outlet = F.struct("target", F.coalesce(F.try_divide("weight", "total"), F.lit(0.0)).alias("share"))
+    return links.join(totals, "source").groupBy("source", row).agg(F.collect_list(outlet).alias("outlets"))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from guestlist.functions.values import is_known
 from guestlist.operators.graphs import connected_components
 from guestlist.operators.topics import group_topic_sets
-from guestlist.session import materialize, pairs_per_block
+from guestlist.session import materialize, pairs_per_block, spread
 
 _HASHES_PER_BAND = 5
 _MISS_CHANCE = 0.01
@@ -85,7 +85,7 @@ def _candidate_sets(sets: DataFrame, threshold: float) -> DataFrame:
         F.expr(f"array_min(transform(topics, topic -> xxhash64(topic, band, {row})))")
         for row in range(_HASHES_PER_BAND)
     )
-    banded = sets.withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(bands))))
+    banded = spread(sets, "set_id").withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(bands))))
     entries = materialize(banded.select(F.xxhash64(*min_hashes).alias("bucket"), "set_id"))
     sizes = entries.groupBy("bucket").agg(F.count("*").alias("sets"), _tile_count(sets).alias("tiles"))
     shared = entries.join(sizes.where(F.col("sets") > 1), "bucket")

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from guestlist.functions.times import DAY_MS, instant_ms
-from guestlist.functions.values import floor_div, is_known
+from guestlist.functions.values import floor_div, is_known, once
 from guestlist.operators.timeline import Timeline, following, max_before, previous, sum_before
 from guestlist.session import materialize
 
@@ -78,12 +78,14 @@ def event_reschedules(records: DataFrame) -> DataFrame:
 
 def timed_answers(records: DataFrame) -> DataFrame:
     """The records of known events with readable times, which are added as ``answered_ms`` and ``start_ms``."""
-    timed = records.withColumns({"answered_ms": instant_ms("mtime"), "start_ms": instant_ms("event_time")})
-    return timed.where(is_known("event_id") & F.col("answered_ms").isNotNull() & F.col("start_ms").isNotNull())
+    times = F.struct(instant_ms("mtime").alias("answered_ms"), instant_ms("event_time").alias("start_ms"))
+    timed = records.where(is_known("event_id")).withColumn("times", once(times))
+    return timed.select(*records.columns, "times.*").dropna(subset=["answered_ms", "start_ms"])
 
 
 def _messages_of_moved_events(records: DataFrame) -> DataFrame:
-    """Few events ever move, so an aggregate picks those out before anything is sorted."""
-    answers = timed_answers(records).select("seq", "id", "event_id", "answered_ms", "start_ms")
-    spans = answers.groupBy("event_id").agg((F.min("start_ms") < F.max("start_ms")).alias("moved"))
-    return answers.join(spans.where("moved"), "event_id", "left_semi").distinct()
+    """Few events ever move, so an aggregate picks those out before anything is parsed or sorted."""
+    announced = records.where(is_known("event_id") & is_known("event_time"))
+    starts = announced.groupBy("event_id").agg(F.count_distinct("event_time").alias("starts"))
+    moved = announced.join(starts.where(F.col("starts") > 1), "event_id")
+    return timed_answers(moved).select("seq", "id", "event_id", "answered_ms", "start_ms").distinct()

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from guestlist.functions.times import event_date, utc_day, week_start
-from guestlist.functions.values import expected_people, is_known
+from guestlist.functions.values import expected_people, is_known, once
 from guestlist.functions.words import is_keyword, is_word
 from guestlist.operators.keywords import (
     daily_keyword_counts,
@@ -104,4 +104,4 @@ def distinctive_keywords(records: DataFrame, limit: int = 5) -> DataFrame:
 
 
 def _with_event_day(records: DataFrame) -> DataFrame:
-    return records.withColumn("event_day", utc_day("event_time")).where(F.col("event_day").isNotNull())
+    return records.withColumn("event_day", once(utc_day("event_time"))).where(F.col("event_day").isNotNull())

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from guestlist.functions.times import event_date
-from guestlist.functions.words import STOP_WORDS, is_keyword, raw_tokens, trim_token
+from guestlist.functions.words import STOP_WORDS, is_keyword, tokens
 
 
 def topic_list_counts(records: DataFrame) -> DataFrame:
@@ -33,8 +33,8 @@ def weighted_lists(records: DataFrame, by: Sequence[Column | str]) -> DataFrame:
 
 def weighted_tokens(lists: DataFrame, by: Sequence[str]) -> DataFrame:
     """One row for every non-empty ``token`` of every weighted list."""
-    pieces = lists.select(*by, "weight", F.explode(raw_tokens(F.col("group_topics"))).alias("token"))
-    return pieces.withColumn("token", trim_token(F.col("token"))).where(F.col("token") != "")
+    pieces = lists.select(*by, "weight", F.explode(tokens(F.col("group_topics"))).alias("token"))
+    return pieces.where(F.col("token") != "")
 
 
 def token_counts(lists: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -56,12 +56,12 @@ def keyword_tallies(
     Whatever is no keyword is tallied as '' with no occurrences. Each list's weight is booked as ``messages``
     on its first token only, so that a group's ``messages`` sum to its total weight.
     """
-    pieces = raw_tokens(F.coalesce("group_topics", F.lit("")))
+    pieces = tokens(F.col("group_topics"))
     if once_per_list:
-        pieces = F.array_distinct(F.transform(pieces, trim_token))
-    tokens = lists.select(*by, "weight", F.posexplode(pieces).alias("position", "token"))
-    token = trim_token(F.col("token"))
-    keywords = tokens.withColumn("keyword", F.when(is_keyword(token, stop_words), token).otherwise(""))
+        pieces = F.array_distinct(pieces)
+    numbered = lists.select(*by, "weight", F.posexplode(pieces).alias("position", "token"))
+    token = F.col("token")
+    keywords = numbered.withColumn("keyword", F.when(is_keyword(token, stop_words), token).otherwise(""))
     return keywords.groupBy(*by, "keyword").agg(
         F.sum(F.when(F.col("keyword") != "", F.col("weight")).otherwise(0)).alias("occ_num"),
         F.sum(F.when(F.col("position") == 0, F.col("weight")).otherwise(0)).alias("messages"),

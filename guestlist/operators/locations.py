@@ -11,6 +11,8 @@ from guestlist.schema import CITY_COLUMNS
 
 HOME_COUNTRY = "us"
 LOCATION = ("event_lon", "event_lat")
+# What `with_venue_in` and `on_map` read of a record.
+MAP_COLUMNS = ("group_country", "venue_id", "venue_lon", "venue_lat")
 
 _REGION_LEVELS = ("world", "country", "state", "city")
 
@@ -60,7 +62,11 @@ def region_rollup(records: DataFrame) -> DataFrame:
         return F.array(*(region(depth, level) for depth, level in enumerate(_REGION_LEVELS)))
 
     ids = reach_ids()
-    return distinct_counts(records, F.struct(*CITY_COLUMNS), regions, ids).select("label.*", "messages", *ids)
+    counts = distinct_counts(records, F.struct(*CITY_COLUMNS), regions, ids).select("label.*", "messages", *ids)
+    if records.isEmpty():
+        world = records.agg(F.lit(_REGION_LEVELS[0]).alias("level"))
+        return counts.unionByName(world, allowMissingColumns=True).fillna(0)
+    return counts
 
 
 def top_locations_per_state(records: DataFrame, country: str = HOME_COUNTRY, limit: int = 10) -> DataFrame:

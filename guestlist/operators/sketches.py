@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from guestlist.functions.times import instant_ms, utc_day, week_start
-from guestlist.functions.values import is_known
+from guestlist.functions.values import is_known, once
 from guestlist.functions.words import is_keyword
 from guestlist.operators.keywords import weighted_lists, weighted_tokens
 from guestlist.operators.ranking import top_per_group
@@ -20,7 +20,7 @@ _QUANTILES = {"p50_ms": 0.5, "p90_ms": 0.9, "p99_ms": 0.99}
 
 def daily_member_sketches(records: DataFrame) -> DataFrame:
     """Per country and event day, the number of messages and a HyperLogLog sketch of their ``members``."""
-    dated = records.where(is_known("mem_id")).withColumn("event_day", utc_day("event_time"))
+    dated = records.where(is_known("mem_id")).withColumn("event_day", once(utc_day("event_time")))
     return (
         dated.where(F.col("event_day").isNotNull())
         .groupBy("group_country", "event_day")
@@ -69,21 +69,24 @@ def heavy_keywords(records: DataFrame, min_share: float = 0.01, error: float = 0
     def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         counters = []
         for batch in batches:
-            yield batch.groupby("group_country", dropna=False, as_index=False)["weight"].sum().assign(keyword=None)
-            by_keyword = pd.concat([*counters, batch]).groupby(["group_country", "keyword"], dropna=False)
-            merged = by_keyword["weight"].sum().sort_values(ascending=False).reset_index()
-            country = merged.groupby("group_country", dropna=False).ngroup()
-            surplus = merged["weight"].where(merged.groupby(country).cumcount() == capacity, 0)
-            merged["weight"] -= surplus.groupby(country).transform("max")
+            yield batch.groupby("country", as_index=False)["weight"].sum().assign(keyword="")
+            merged = pd.concat([*counters, batch]).groupby(["country", "keyword"], as_index=False)["weight"].sum()
+            place = merged.groupby("country")["weight"].rank(method="first", ascending=False)
+            first_excluded = merged["weight"].where(place == capacity + 1, 0)
+            merged["weight"] -= first_excluded.groupby(merged["country"]).transform("max")
             counters = [merged[merged["weight"] > 0]]
         yield from counters
 
-    tokens = weighted_tokens(weighted_lists(records, ["group_country"]), ["group_country"])
-    keywords = tokens.where(is_keyword(F.col("token"))).withColumnRenamed("token", "keyword")
-    summaries = keywords.mapInPandas(summarise, "group_country string, keyword string, weight bigint")
-    sums = summaries.groupBy("group_country", "keyword").agg(F.sum("weight").alias("occ_estimate"))
+    # As JSON, a null country is a text like any other to pandas.
+    lists = weighted_lists(records, ["group_country"]).withColumn("country", F.to_json(F.array("group_country")))
+    keywords = weighted_tokens(lists, ["country"]).where(is_keyword(F.col("token")))
+    summaries = keywords.withColumnRenamed("token", "keyword").mapInPandas(
+        summarise, "country string, keyword string, weight bigint"
+    )
+    country = F.from_json("country", "array<string>")[0].alias("group_country")
+    sums = summaries.groupBy(country, "keyword").agg(F.sum("weight").alias("occ_estimate"))
     # The row without a keyword is the country's total, and only so many rows can reach the share.
     leaders = top_per_group(sums, ["group_country"], [F.desc("occ_estimate")], 2 + int(1 / (min_share - error)))
     totals = leaders.withColumn("total_num", F.max("occ_estimate").over(Window.partitionBy("group_country")))
     is_heavy = F.col("occ_estimate") >= (min_share - error) * F.col("total_num")
-    return totals.where(F.col("keyword").isNotNull() & is_heavy).drop("place")
+    return totals.where((F.col("keyword") != "") & is_heavy).drop("place")

@@ -9,7 +9,7 @@ from guestlist.operators.distinct import distinct_counts, reach_ids
 from guestlist.operators.graphs import page_rank
 from guestlist.operators.itemsets import frequent_sets
 from guestlist.operators.unions import union_all
-from guestlist.session import materialize
+from guestlist.session import materialize, spread
 
 
 def group_topic_sets(records: DataFrame) -> DataFrame:
@@ -74,5 +74,5 @@ def topic_centrality(records: DataFrame, iterations: int = 20) -> DataFrame:
 def _baskets(records: DataFrame) -> tuple[DataFrame, int]:
     """The distinct topic sets as ``items``, weighted by their number of groups, and the number of all groups."""
     sets = group_topic_sets(records).groupBy(F.col("topics").alias("items"))
-    baskets = materialize(sets.agg(F.count("*").alias("weight")))
+    baskets = materialize(spread(sets.agg(F.count("*").alias("weight")), "items"))
     return baskets, baskets.agg(F.sum("weight")).first()[0] or 0

@@ -4,11 +4,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from guestlist.functions.geo import cartesian, event_location, is_usable
-from guestlist.functions.values import is_known
+from guestlist.functions.values import is_known, once
 from guestlist.operators.graphs import connected_components
 from guestlist.operators.locations import LOCATION, location_counts
 from guestlist.operators.proximity import CLIQUE_LEVEL, ProximityGrid, chain_links
-from guestlist.session import materialize
+from guestlist.session import materialize, spread
 
 _LEADING_ARTICLE = r"\A\s*the\s+"
 _TRAILING_ROOM = r"[-,(]\s*(room|suite|floor|level)\b.*\z"
@@ -54,8 +54,8 @@ def duplicate_venues(records: DataFrame, km: float = 0.1) -> DataFrame:
     """
     venues = materialize(_venues(records))
     spellings = (
-        venues.where(is_usable(*LOCATION))
-        .select("node", *LOCATION, name_key(F.col("venue_name")).alias("key"))
+        spread(venues.where(is_usable(*LOCATION)), "node")
+        .withColumn("key", once(name_key(F.col("venue_name"))))
         .where(F.col("key") != "")
         .select("node", *LOCATION, F.explode(_typo_variants(F.col("key"))).alias("scope"))
     )

@@ -44,4 +44,4 @@ def archive_replay_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 def archive_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compact both archives into one typed table laid out by event day; return each day's totals."""
     records, lines = datasets.archive(spark, data_dir), datasets.archive_lines(spark, data_dir)
-    return archive_upkeep.day_totals(archive_upkeep.compact(Workspace.scratch(spark), records, lines))
+    return archive_upkeep.day_totals(archive_upkeep.compact(Workspace.scratch(spark), lines, records))

@@ -19,7 +19,7 @@ def rsvp_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rsvp_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
     """The valid messages as flat records of 23 columns."""
-    return decode.flatten(datasets.messages(spark, data_dir))
+    return decode.flatten(datasets.messages(spark, data_dir)).drop("arrived_at")
 
 
 def rsvp_decode_nested(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,6 +10,16 @@ ROWS_PER_TASK = "spark.guestlist.rowsPerTask"
 PAIRS_PER_BLOCK = "spark.guestlist.pairsPerBlock"
 SNAPSHOT_EVERY = "spark.guestlist.snapshotEvery"
 
+_SESSION_DEFAULTS = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.ui.enabled": "false",
+}
+# Compressing a cache costs more than it saves if it is read only a few times.
+_BRIEF_CACHE = {
+    "spark.sql.inMemoryColumnarStorage.compressed": "false",
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+}
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
@@ -17,8 +27,7 @@ def build_session(
     app_name: str = "guestlist", master: str | None = None, settings: dict[str, str] | None = None
 ) -> SparkSession:
     """Start or join a session. Whatever is not given here is left to ``spark-submit``."""
-    defaults = {"spark.sql.session.timeZone": "UTC", "spark.ui.enabled": "false"}
-    builder = SparkSession.builder.appName(app_name).config(map=defaults | (settings or {}))
+    builder = SparkSession.builder.appName(app_name).config(map=_SESSION_DEFAULTS | (settings or {}))
     return (builder.master(master) if master else builder).getOrCreate()
 
 
@@ -65,10 +74,37 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Deal rows by ``keys`` to all cores before a step that multiplies them.
+
+    Adaptive execution sizes partitions by their bytes, and would leave such a step to a few tasks.
+    """
+    spark = rows.sparkSession
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions", None) or 0)
+    return rows.repartition(max(spark.sparkContext.defaultParallelism, configured), *keys)
+
+
 @contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``rows`` in the executors' cache for the length of a block. Lost parts are computed again."""
+def overridden(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Change session settings for the length of a block."""
+    before = {key: spark.conf.get(key, None) for key in settings}
     try:
-        yield rows.persist()
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        yield
     finally:
-        rows.unpersist()
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep ``rows`` in the executors' cache for the length of a block. Lost parts are computed again."""
+    with overridden(rows.sparkSession, _BRIEF_CACHE):
+        try:
+            yield rows.persist()
+        finally:
+            rows.unpersist()

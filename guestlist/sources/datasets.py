@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from guestlist.sources.text_archive import export_lines
+from guestlist.sources.text_archive import DEFAULT_FOLDER, export_lines
 from guestlist.sources.topic import file_messages, stored_messages
 from guestlist.storage.workspace import Workspace
 
@@ -29,7 +29,7 @@ def archive_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def archive_folders(workspace: Workspace, data_dir: str) -> str:
     """Unpack the text archive into its folders of text files inside a workspace, and return their root."""
-    root = workspace.path("archive")
+    root = workspace.path(DEFAULT_FOLDER)
     export_lines(archive_lines(workspace.spark, data_dir), root)
     return root
 

@@ -1,13 +1,17 @@
 """The text archive: headerless files of tab-separated lines, without quoting or escaping."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import re
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from guestlist.schema import FIELDS, FLAT_COLUMNS
+from guestlist.session import materialize
 from guestlist.storage import files
 from guestlist.storage.workspace import Workspace, sql_text
 
 ARCHIVE_TABLE = "rsvps_hive"
+DEFAULT_FOLDER = "archive"
 TABS_PER_LINE = len(FIELDS) - 1
 
 # A batch's folder is this prefix and the batch's start in epoch milliseconds.
@@ -64,7 +68,7 @@ def register_archive(workspace: Workspace, root: str, name: str = ARCHIVE_TABLE)
         raise FileNotFoundError(f"there is no archive at {root}")
     if spark.catalog.tableExists(lines):
         location = spark.sql(f"DESCRIBE EXTENDED {lines}").where("col_name = 'Location'").first().data_type
-        if files.qualified(spark, location) != root:
+        if not files.is_same(spark, location, root):
             raise ValueError(f"{name} is registered for {location}, not for {root}")
         spark.catalog.refreshTable(lines)
     else:
@@ -76,11 +80,22 @@ def register_archive(workspace: Workspace, root: str, name: str = ARCHIVE_TABLE)
 
 
 def read_lines(spark: SparkSession, root: str) -> DataFrame:
-    """Every line of the files below ``root``, as ``file_path`` and ``line``."""
+    """Every ``line`` of the files below ``root``, with the ``file_path`` below that root."""
     if not files.exists(spark, root):
         return spark.createDataFrame([], "file_path string, line string")
-    text = spark.read.option("recursiveFileLookup", True).text(root)
-    return text.select("_metadata.file_path", F.col("value").alias("line"))
+    return _scan(spark, root).select("file_path", "line")
+
+
+def read_numbered_lines(spark: SparkSession, root: str) -> DataFrame:
+    """The rows of `read_lines` with a ``line_seq`` that ascends by batch, then by file, then within the file.
+
+    Lines are numbered within the blocks that Spark reads. Only the list of those blocks is put in order.
+    """
+    lines = materialize(_scan(spark, root).withColumn("position", F.monotonically_increasing_id()))
+    blocks = lines.groupBy("file_path", "block").agg(F.min("position").alias("first"), F.count("*").alias("size"))
+    in_order = Window.orderBy(folder_batch_ms(F.col("file_path")), "file_path", "block")
+    shifts = blocks.withColumn("shift", F.sum("size").over(in_order) - F.col("size") - F.col("first"))
+    return lines.join(shifts, ["file_path", "block"]).selectExpr("position + shift AS line_seq", "file_path", "line")
 
 
 def stage_lines(lines: DataFrame, root: str, delivery: int) -> None:
@@ -112,6 +127,16 @@ def export_lines(lines: DataFrame, root: str) -> None:
     publish_lines(spark, root, 0)
 
 
+def _scan(spark: SparkSession, root: str) -> DataFrame:
+    depth = len(re.findall("[^/]+", files.qualified(spark, root)))
+    encoded = F.regexp_replace("_metadata.file_path", rf"\A([^/]+/+){{{depth}}}", "")
+    return spark.read.option("recursiveFileLookup", True).text(root).select(
+        F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B"))).alias("file_path"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.col("value").alias("line"),
+    )
+
+
 def _field_expressions() -> list[str]:
     nulls = ", ".join(map(sql_text, NULL_TEXTS))
     return [

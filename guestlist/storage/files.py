@@ -28,6 +28,11 @@ def qualified(spark: SparkSession, location: str) -> str:
     return file_system.makeQualified(path).toString()
 
 
+def is_same(spark: SparkSession, catalog_uri: str, location: str) -> bool:
+    """Whether a location that the catalog reports, with or without URI escapes, is the given one."""
+    return qualified(spark, location) in {qualified(spark, text) for text in (catalog_uri, unquote(catalog_uri))}
+
+
 def literal_pattern(location: str) -> str:
     """A glob pattern that matches just this location, whatever characters it holds."""
     return re.sub(r"([*?\[\]{},\\])", r"\\\1", location)

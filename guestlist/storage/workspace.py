@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from guestlist.session import limit_listing_tasks, shared_folder
 from guestlist.storage import files
 
+DEFAULT_DATABASE = "guestlist"
+
 
 def sql_text(value: str) -> str:
     """A text as a SQL string literal."""
@@ -25,7 +27,7 @@ class Workspace:
     database: str
 
     @classmethod
-    def open(cls, spark: SparkSession, root: str, database: str = "guestlist") -> Self:
+    def open(cls, spark: SparkSession, root: str, database: str = DEFAULT_DATABASE) -> Self:
         """The workspace in the folder ``root``. Its database is created if absent."""
         if not re.fullmatch(r"\w+", database, re.ASCII):
             raise ValueError(f"not a database name: {database!r}")
@@ -34,7 +36,7 @@ class Workspace:
         if spark.catalog.databaseExists(database):
             details = spark.sql(f"DESCRIBE DATABASE {database}")
             location = details.where("info_name = 'Location'").first().info_value
-            if files.qualified(spark, location) != root:
+            if not files.is_same(spark, location, root):
                 raise ValueError(f"database {database} belongs to {location}, not to {root}")
         else:
             spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {sql_text(root)}")

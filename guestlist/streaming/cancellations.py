@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from guestlist.functions.times import MINUTE_MS
-from guestlist.operators.decode import decode, valid
+from guestlist.operators.decode import flatten
 from guestlist.operators.sequences import quick_cancellations
 from guestlist.storage.receipts import Delivery
 from guestlist.storage.tables import DeliveryTable, RecentTable
@@ -31,8 +31,7 @@ class QuickCancellations(DeliveryJob):
         ).register()
 
     def prepare(self, messages: DataFrame) -> DataFrame:
-        answers = valid(decode(messages)).where(F.col("response").isin("yes", "no"))
-        return answers.select("seq", "arrived_at", "id", "response", "event_id")
+        return flatten(messages, ["id", "response", "event_id"]).where(F.col("response").isin("yes", "no"))
 
     def write(self, delivery: Delivery) -> None:
         first_ms, last_ms = delivery.arrivals_ms

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from guestlist.functions.values import expected_people, is_known
-from guestlist.operators.decode import decode, valid
+from guestlist.operators.decode import flatten
 from guestlist.operators.state import BEFORE_ALL, current_state, last_written
 from guestlist.sources.cells import stored_records
 from guestlist.storage.keyed import KeyedTable
@@ -43,7 +43,7 @@ class EventHeadcounts(DeliveryJob):
             self._events.seed(_event_totals(stored.withColumn("sign", F.lit(1))).withColumns(opening))
 
     def prepare(self, messages: DataFrame) -> DataFrame:
-        return valid(decode(messages)).select("id", *_ANSWER, "seq")
+        return flatten(messages, ["id", *_ANSWER]).drop("arrived_at")
 
     def write(self, delivery: Delivery) -> None:
         old = self._answers.lookup(delivery.rows.select("id"), before=delivery.number)

@@ -34,7 +34,8 @@ class LagMonitor(DeliveryJob):
     def prepare(self, messages: DataFrame) -> DataFrame:
         is_valid = F.col("reject_reason").isNull()
         answered_ms = F.when(is_valid, instant_ms("mtime")).alias("answered_ms")
-        return decode(messages).select("seq", "arrived_at", "id", is_valid.alias("is_valid"), answered_ms)
+        decoded = decode(messages, ["id", "mtime"])
+        return decoded.select("seq", "arrived_at", "id", is_valid.alias("is_valid"), answered_ms)
 
     def write(self, delivery: Delivery) -> None:
         lag = F.unix_millis("arrived_at") - F.col("answered_ms")

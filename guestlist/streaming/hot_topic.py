@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from guestlist.functions.times import BATCH_INTERVAL_MS, batch_id, event_date
-from guestlist.operators.decode import decode, valid
+from guestlist.operators.decode import flatten
 from guestlist.operators.keywords import keyword_counts, leading_keyword, weighted_lists
 from guestlist.storage.keyed import KeyedTable
 from guestlist.storage.receipts import Delivery
@@ -39,7 +39,8 @@ class LiveHotTopic(DeliveryJob):
         ).register()
 
     def prepare(self, messages: DataFrame) -> DataFrame:
-        return valid(decode(messages)).select("seq", "arrived_at", event_date(), "group_topics")
+        records = flatten(messages, ["event_time", "group_topics"])
+        return records.select("seq", "arrived_at", event_date(), "group_topics")
 
     def write(self, delivery: Delivery) -> None:
         number = delivery.number

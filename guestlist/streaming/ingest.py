@@ -35,12 +35,12 @@ class FanOut(DeliveryJob):
         self.interval_ms = interval_ms
 
     def prepare(self, messages: DataFrame) -> DataFrame:
+        needed = dict.fromkeys(column for output in self.outputs for column in output.columns)
         batch = batch_id(self.interval_ms)
         rejected_payload = F.when(F.col("reject_reason").isNotNull(), F.col("payload"))
-        decoded = decode(messages).withColumns(
+        decoded = decode(messages, needed).withColumns(
             {"batch_id": batch, "batch_ms": batch * self.interval_ms, "payload": rejected_payload}
         )
-        needed = dict.fromkeys(column for output in self.outputs for column in output.columns)
         return decoded.select("seq", "batch_id", "reject_reason", *needed)
 
     def take(self, prepared: DataFrame) -> None:

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from guestlist.functions.times import MINUTE_MS, arrival_minute, instant
-from guestlist.operators.decode import decode, valid
-from guestlist.operators.locations import HOME_COUNTRY, LOCATION, location_counts, on_map, with_venue_in
+from guestlist.operators.decode import flatten
+from guestlist.operators.locations import HOME_COUNTRY, LOCATION, MAP_COLUMNS, location_counts, on_map, with_venue_in
 from guestlist.storage.keyed import KeyedTable
 from guestlist.storage.receipts import Delivery
 from guestlist.storage.tables import DeliveryTable, RecentTable
@@ -45,7 +45,7 @@ class SlidingSpread(StreamJob):
         self._counts = KeyedTable(workspace, "sliding_spread", schema, merges).register()
 
     def prepare(self, messages: DataFrame) -> DataFrame:
-        located = with_venue_in(valid(decode(messages)), self._country)
+        located = with_venue_in(flatten(messages, [*MAP_COLUMNS, "mtime"]), self._country)
         timed = located.select(*LOCATION, "arrived_at", instant("mtime").alias("answered_at"))
         lag_micros = F.unix_micros("arrived_at") - F.unix_micros("answered_at")
         punctual = timed.where(F.abs(lag_micros) <= 1000 * self._max_lag_ms)
@@ -75,7 +75,7 @@ class LocationSurges(DeliveryJob):
         self._alerts = DeliveryTable(workspace, "location_surges", f"{schema}, prior_num bigint").register()
 
     def prepare(self, messages: DataFrame) -> DataFrame:
-        return on_map(valid(decode(messages)), self._country).select("seq", "arrived_at", *LOCATION)
+        return on_map(flatten(messages, MAP_COLUMNS), self._country).select("seq", "arrived_at", *LOCATION)
 
     def write(self, delivery: Delivery) -> None:
         _, clock_ms = delivery.arrivals_ms

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from guestlist.functions.values import is_known
-from guestlist.operators.decode import decode, valid
+from guestlist.operators.decode import flatten
 from guestlist.storage.receipts import Delivery
 from guestlist.storage.tables import DeliveryTable
 from guestlist.storage.workspace import Workspace
@@ -31,8 +31,7 @@ class GroupNewcomers(DeliveryJob):
             self._archived.append(archive.where(is_known("mem_id")).select(*_PAIR).distinct(), 0)
 
     def prepare(self, messages: DataFrame) -> DataFrame:
-        answers = valid(decode(messages)).where(is_known("group_id") & is_known("mem_id"))
-        return answers.select(*_PAIR, "seq", "arrived_at", "response")
+        return flatten(messages, [*_PAIR, "response"]).where(is_known("group_id") & is_known("mem_id"))
 
     def write(self, delivery: Delivery) -> None:
         archived = self._archived.read()

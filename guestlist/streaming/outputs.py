@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from guestlist.operators.decode import rejected, valid
-from guestlist.operators.locations import HOME_COUNTRY, LOCATION, location_counts, with_venue_in
+from guestlist.operators.locations import HOME_COUNTRY, LOCATION, MAP_COLUMNS, location_counts, with_venue_in
 from guestlist.operators.state import BEFORE_ALL, last_written
 from guestlist.schema import FLAT_COLUMNS, FLAT_SCHEMA, VALUE_COLUMNS
 from guestlist.sources import text_archive
@@ -83,7 +83,7 @@ class KeyedRsvps(Output):
 class LocationCounts(Output):
     """The table ``realtime_event_spreading``: messages to one country's groups per batch and venue location."""
 
-    columns = ("group_country", "venue_id", "venue_lon", "venue_lat")
+    columns = MAP_COLUMNS
 
     def __init__(self, workspace: Workspace, country: str = HOME_COUNTRY):
         schema = "rowkey string, batch_id bigint, event_lon double, event_lat double, events_num bigint"
@@ -109,7 +109,7 @@ class TextArchive(Output):
     columns = ("batch_ms", *FLAT_COLUMNS)
 
     def __init__(self, workspace: Workspace, root: str | None = None):
-        self.root = root or workspace.path("archive")
+        self.root = root or workspace.path(text_archive.DEFAULT_FOLDER)
         self._spark = workspace.spark
 
     def write(self, decoded: DataFrame, delivery: int) -> None:

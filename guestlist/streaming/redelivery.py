@@ -30,8 +30,9 @@ class RedeliveryFilter(DeliveryJob):
         ).register()
 
     def prepare(self, messages: DataFrame) -> DataFrame:
+        columns = ("id", "mtime", "response", "guests")
         payload = digest(F.col("payload")).alias("digest")
-        return valid(decode(messages)).select("seq", "arrived_at", "id", "mtime", "response", "guests", payload)
+        return valid(decode(messages, columns)).select("seq", "arrived_at", *columns, payload)
 
     def write(self, delivery: Delivery) -> None:
         first_ms, last_ms = delivery.arrivals_ms

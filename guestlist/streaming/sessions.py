@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from guestlist.functions.times import MINUTE_MS
 from guestlist.functions.values import if_known, is_known
-from guestlist.operators.decode import decode, valid
+from guestlist.operators.decode import flatten
 from guestlist.operators.sequences import join_sessions
 from guestlist.session import cached
 from guestlist.storage.receipts import Delivery
@@ -32,8 +32,7 @@ class MemberSessions(DeliveryJob):
         self._closed = DeliveryTable(workspace, "member_sessions", f"{_SCHEMA}, event_count bigint").register()
 
     def prepare(self, messages: DataFrame) -> DataFrame:
-        answers = valid(decode(messages)).where(is_known("mem_id"))
-        return answers.select("seq", "arrived_at", "mem_id", "response", if_known("event_id").alias("event_id"))
+        return flatten(messages, ["mem_id", "response", "event_id"]).where(is_known("mem_id"))
 
     def write(self, delivery: Delivery) -> None:
         arrivals = delivery.rows.select(
@@ -42,7 +41,7 @@ class MemberSessions(DeliveryJob):
             F.col("arrived_at").alias("session_end"),
             F.lit(1).alias("messages"),
             (F.col("response") == "yes").cast("int").alias("yes_messages"),
-            "event_id",
+            if_known("event_id").alias("event_id"),
         )
         carried = self._open.read_deliveries([delivery.number - 1])
         pieces = join_sessions(arrivals.unionByName(carried), self._gap_ms)
