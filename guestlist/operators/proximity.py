@@ -3,10 +3,10 @@
 Points are placed in a grid in Earth-centred coordinates, which has no seam at the 180th meridian and no
 poles, and each cell is summarised by the bounding box of its points. Pairs of boxes that are out of reach
 are dropped, and small pairs are compared point by point. Crowded pairs are offered to the caller, which can
-often settle them from the boxes alone; the rest are halved along every axis and tried again.
+often settle them from the boxes alone. The rest move on to a finer level of the grid, where a cell's sides
+are half as long with each level.
 """
 
-import itertools
 import math
 from collections.abc import Callable, Sequence
 
@@ -15,138 +15,165 @@ from pyspark.sql import functions as F
 
 from guestlist.functions.geo import chord_km
 from guestlist.operators.unions import union_all
-from guestlist.session import materialize, pairs_per_block
+from guestlist.session import materialize, pairs_per_block, spread
 
 # At this level a cell's diagonal is just below the reach, so all points of a cell are near each other.
 CLIQUE_LEVEL = 3
 
-_TOP_CELL_SIDE = 2**CLIQUE_LEVEL * 0.999 / math.sqrt(3)
+_TOP_SIDE_IN_REACHES = 2**CLIQUE_LEVEL * 0.999 / math.sqrt(3)
 _LAST_LEVEL = 40
 _SPACE = ("x", "y", "z")
 
-Settle = Callable[[DataFrame, int], DataFrame]
+Settle = Callable[[DataFrame, DataFrame], DataFrame]
 
 
 class ProximityGrid:
-    """Points that are near if they have the same ``scope``, lie within ``km`` and, optionally, within ``ms``.
+    """A grid for points that are near if they share a ``scope`` and lie within ``km`` and, if given, ``ms``.
 
-    ``points`` has ``scope``, the ``x``, ``y`` and ``z`` of `guestlist.functions.geo.cartesian`, a time ``t``
-    if ``ms`` is given, and any other columns. It is read many times. ``summaries`` are named aggregates over
-    a cell's points that become fields of its box.
+    Points have ``scope``, the ``x``, ``y`` and ``z`` of `guestlist.functions.geo.cartesian`, a time ``t`` if
+    ``ms`` is given, and any other columns. A box has its ``cell``, its ``size`` in points, its corners ``low``
+    and ``high``, and a field for each of the named aggregates in ``summaries``.
     """
 
-    def __init__(self, points: DataFrame, km: float, ms: int | None = None, summaries: Sequence[Column] = ()):
-        self._points = points
+    def __init__(self, km: float, ms: int | None = None, summaries: Sequence[Column] = ()):
         self._chord = chord_km(km)
-        self._reach = dict.fromkeys(_SPACE, self._chord) | ({"t": ms} if ms is not None else {})
+        self._reach = dict.fromkeys(_SPACE, self._chord) | ({} if ms is None else {"t": ms})
         self._summaries = summaries
+        if min(self._reach.values()) <= 0:
+            raise ValueError("the reach must be positive")
 
     def cell(self, level: int, point: str = "") -> Column:
-        """The cell of the row's own point, or of the point in the named struct column."""
+        """The ``cell`` of the row's own point, or of the point in the named struct column."""
         prefix = f"{point}." if point else ""
-        indexes = (self._index(F.col(prefix + axis), axis, level).alias(axis) for axis in self._reach)
-        return F.struct(F.col(prefix + "scope").alias("scope"), *indexes)
+        indexes = ", ".join(f"{self._index(prefix + axis, axis, level)} AS {axis}" for axis in self._reach)
+        return F.expr(f"struct({prefix}scope AS scope, {indexes}) AS cell")
 
-    def boxes(self, level: int) -> DataFrame:
-        """One ``box`` per occupied cell: its ``cell``, ``size``, corners ``low`` and ``high``, and summaries."""
-        boxes = self._points.groupBy(self.cell(level).alias("cell"), "scope").agg(
-            F.count("*").alias("size"),
-            F.struct("scope", *(F.min(axis).alias(axis) for axis in self._reach)).alias("low"),
-            F.struct(*(F.max(axis).alias(axis) for axis in self._reach)).alias("high"),
-            *self._summaries,
-        )
-        return boxes.drop("scope").select(F.struct("*").alias("box"))
-
-    def search(self, level: int = 0, wanted: Column | None = None, settle: Settle | None = None) -> DataFrame:
+    def search(
+        self, points: DataFrame, level: int = 0, wanted: Column | None = None, settle: Settle | None = None
+    ) -> DataFrame:
         """The near pairs of points ``p`` and ``q``, with their distance as ``chord``, that were not settled.
 
-        The search starts with the pairs of boxes ``a`` and ``b`` at ``level`` that are ``wanted``. At each
-        level, ``settle`` gets the crowded pairs and returns those that it needs to see in more detail. A pair
-        of boxes has the least and greatest distance between them as ``gap`` and ``span``. It is ``in_time``
-        if all its points are near in time and ``whole`` if they are all near in every way. ``was_whole``,
-        which pairs of points have too, tells that ``settle`` has seen them as part of a whole pair.
+        The search reads ``points`` several times, and starts with the pairs of boxes ``a`` and ``b`` at
+        ``level`` that are ``wanted``. At each level, ``settle`` gets the crowded pairs and the points with their
+        ``cell``, and returns the pairs that it needs to see in more detail.
+
+        A pair of boxes has the least and greatest distance between them as ``gap`` and ``span``. It is
+        ``in_time`` if all its points are near in time, and ``whole`` if they are all near in every way.
+        ``was_whole``, which pairs of points have too, tells that ``settle`` saw them within a whole pair.
         """
-        pairs = self._first_pairs(level).where(F.lit(True) if wanted is None else wanted)
+        placed = points.withColumn("cell", self.cell(level))
+        pairs = self._first_pairs(placed).where(F.lit(True) if wanted is None else wanted)
+        exceeds_block = F.col("a.size").cast("double") * F.col("b.size") > pairs_per_block(points.sparkSession)
         found = []
-        for level in itertools.count(level):
+        while True:
             pairs = materialize(pairs)
-            comparisons = F.col("a.size").cast("double") * F.col("b.size")
-            is_crowded = (comparisons > pairs_per_block(pairs.sparkSession)) & F.lit(level < _LAST_LEVEL)
-            found.append(self._point_pairs(pairs.where(~is_crowded), level))
+            is_crowded = exceeds_block & F.lit(level < _LAST_LEVEL)
+            found.append(self._point_pairs(pairs.where(~is_crowded), placed))
             crowded = pairs.where(is_crowded)
             if crowded.isEmpty():
-                break
-            pairs = self._halve(settle(crowded, level) if settle else crowded, level)
-        return union_all(found)
-
-    def _index(self, position: Column, axis: str, level: int) -> Column:
-        return F.floor(position / (_TOP_CELL_SIDE * self._reach[axis] / 2**level))
+                return union_all(found)
+            unsettled = materialize(settle(crowded, placed)) if settle else crowded
+            finer = self._finer_level(unsettled, level)
+            if finer is None:
+                return union_all(found)
+            cells = unsettled.selectExpr("explode(array(a.cell, b.cell)) AS cell").distinct()
+            placed = materialize(placed.join(cells, "cell", "left_semi").withColumn("cell", self.cell(finer)))
+            pairs, level = self._inner_pairs(unsettled, level, placed), finer
+
+    def _side(self, axis: str, level: int) -> float:
+        return _TOP_SIDE_IN_REACHES * self._reach[axis] / 2**level
+
+    def _index(self, position: str, axis: str, level: int) -> str:
+        return f"floor(({position}) / {self._side(axis, level)!r}D)"
+
+    def _boxes(self, placed: DataFrame) -> DataFrame:
+        boxes = placed.groupBy("cell").agg(
+            F.count("*").alias("size"),
+            F.struct("cell.scope", *(F.min(axis).alias(axis) for axis in self._reach)).alias("low"),
+            F.struct(*(F.max(axis).alias(axis) for axis in self._reach)).alias("high"),
+            *self._summaries,
+        )
+        return materialize(boxes.select(F.struct("*").alias("box")))
 
-    def _first_pairs(self, level: int) -> DataFrame:
+    def _first_pairs(self, placed: DataFrame) -> DataFrame:
         """Join each box to those in the top-level cells that its reach touches."""
-        boxes = materialize(self.boxes(level))
-        probes = boxes.select(F.col("box").alias("a"), "box.low.scope")
+        boxes = self._boxes(placed)
+        probes = boxes.selectExpr("box AS a", "box.low.scope")
         for axis, reach in self._reach.items():
-            first = self._index(F.col("a.low")[axis] - reach, axis, 0)
-            last = self._index(F.col("a.high")[axis] + reach, axis, 0)
-            probes = probes.withColumn(axis, F.explode(F.sequence(first, last)))
-        targets = boxes.select(F.col("box").alias("b"), self.cell(0, "box.low").alias("top")).select("b", "top.*")
+            first = self._index(f"a.low.{axis} - {reach!r}D", axis, 0)
+            last = self._index(f"a.high.{axis} + {reach!r}D", axis, 0)
+            probes = probes.selectExpr("*", f"explode(sequence({first}, {last})) AS {axis}")
+        targets = boxes.select(F.col("box").alias("b"), self.cell(0, "box.low")).select("b", "cell.*")
         pairs = probes.join(targets, ["scope", *self._reach])
-        return self._in_reach(pairs.select("a", "b", F.lit(False).alias("was_whole")))
-
-    def _halve(self, pairs: DataFrame, level: int) -> DataFrame:
-        halves = self.boxes(level + 1).select(self.cell(level, "box.low"), "box")
-        parents = pairs.selectExpr("a.cell AS parent_a", "b.cell AS parent_b", "whole AS was_whole")
-        children = parents.join(halves.toDF("parent_a", "a"), "parent_a").join(halves.toDF("parent_b", "b"), "parent_b")
-        return self._in_reach(children.select("a", "b", "was_whole"))
+        return self._in_reach(pairs.selectExpr("a", "b", "false AS was_whole"))
+
+    def _finer_level(self, pairs: DataFrame, level: int) -> int | None:
+        """The next level whose cells are smaller than one of the boxes; None if there are no pairs."""
+        extents = (f"({box}.high.{x} - {box}.low.{x}) / {self._side(x, 0)!r}D" for box in "ab" for x in self._reach)
+        widest = pairs.selectExpr(f"max(greatest({', '.join(extents)}))").first()[0]
+        if widest is None:
+            return None
+        return max(level + 1, math.ceil(-math.log2(max(widest, 0.5**_LAST_LEVEL))))
+
+    def _inner_pairs(self, pairs: DataFrame, level: int, finer_points: DataFrame) -> DataFrame:
+        """Replace pairs of boxes at ``level`` by the pairs of the finer boxes inside them."""
+        boxes = self._boxes(finer_points).select(self.cell(level, "box.low"), "box")
+        inner = pairs.selectExpr("a.cell AS cell_a", "b.cell AS cell_b", "whole AS was_whole")
+        for side in "ab":
+            inner = inner.join(boxes.toDF(f"cell_{side}", side), f"cell_{side}")
+        return self._in_reach(inner.select("a", "b", "was_whole"))
 
     def _in_reach(self, pairs: DataFrame) -> DataFrame:
-        gaps = {axis: F.expr(f"greatest(a.low.{axis} - b.high.{axis}, b.low.{axis} - a.high.{axis}, 0)") for axis in self._reach}
-        spans = {axis: F.expr(f"greatest(a.high.{axis} - b.low.{axis}, b.high.{axis} - a.low.{axis})") for axis in self._reach}
-        measured = pairs.withColumns({"gap": _length(gaps), "span": _length(spans), "in_time": self._in_time(spans)})
-        near = measured.where((F.col("gap") <= self._chord) & self._in_time(gaps))
-        return near.withColumn("whole", (F.col("span") <= self._chord) & F.col("in_time"))
+        gaps = {x: f"greatest(a.low.{x} - b.high.{x}, b.low.{x} - a.high.{x}, 0)" for x in self._reach}
+        spans = {x: f"greatest(a.high.{x} - b.low.{x}, b.high.{x} - a.low.{x})" for x in self._reach}
+        return pairs.where(self._is_near(gaps)).selectExpr(
+            "*",
+            f"sqrt({_squared_length(gaps)}) AS gap",
+            f"sqrt({_squared_length(spans)}) AS span",
+            f"{self._is_in_time(spans)} AS in_time",
+            f"{self._is_near(spans)} AS whole",
+        )
+
+    def _point_pairs(self, pairs: DataFrame, placed: DataFrame) -> DataFrame:
+        """Compare pairs of boxes point by point. Columns stay flat in this, the innermost loop."""
+        names = [name for name in placed.columns if name != "cell"]
+        candidates = pairs.selectExpr("a.cell AS p_cell", "b.cell AS q_cell", "was_whole")
+        for side in "pq":
+            points = placed.toDF(*(f"{side}_{name}" for name in placed.columns))
+            candidates = spread(candidates, f"{side}_cell").join(points, f"{side}_cell")
+        offsets = {axis: f"abs(p_{axis} - q_{axis})" for axis in self._reach}
+        p, q = (f"struct({', '.join(f'{side}_{name} AS {name}' for name in names)}) AS {side}" for side in "pq")
+        chord = f"sqrt({_squared_length(offsets)}) AS chord"
+        return candidates.where(self._is_near(offsets)).selectExpr(p, q, chord, "was_whole")
 
-    def _point_pairs(self, pairs: DataFrame, level: int) -> DataFrame:
-        placed = self._points.select(self.cell(level), F.struct("*"))
-        cells = pairs.selectExpr("a.cell AS cell_a", "b.cell AS cell_b", "was_whole")
-        candidates = cells.join(placed.toDF("cell_a", "p"), "cell_a").join(placed.toDF("cell_b", "q"), "cell_b")
-        offsets = {axis: F.expr(f"abs(p.{axis} - q.{axis})") for axis in self._reach}
-        measured = candidates.select("p", "q", "was_whole", _length(offsets).alias("chord"))
-        return measured.where(self._in_time(offsets) & (F.col("chord") <= self._chord))
+    def _is_near(self, offsets: dict[str, str]) -> str:
+        return f"{self._is_in_time(offsets)} AND {_squared_length(offsets)} <= {self._chord**2!r}D"
 
-    def _in_time(self, offsets: dict[str, Column]) -> Column:
-        return offsets["t"] <= self._reach["t"] if "t" in offsets else F.lit(True)
+    def _is_in_time(self, offsets: dict[str, str]) -> str:
+        return f"{offsets['t']} <= {self._reach['t']}" if "t" in offsets else "true"
 
 
 def chain_links(points: DataFrame, km: float) -> DataFrame:
     """Edges ``a``, ``b`` that connect two points' ``node`` values if steps of at most ``km`` lead between them.
 
-    The points of a small cell are all near each other, so each is tied to the cell's first node, and one
-    edge is enough between two cells. The number of edges is thus linear in the number of points.
+    The points of a small cell are all near each other, so each is tied to the cell's first node, its hub, and
+    one edge between hubs is enough for two cells. The number of edges is thus linear in the number of points.
     """
-    grid = ProximityGrid(points, km, summaries=[F.min("node").alias("first_node")])
-    bridges = []
-
-    def bridge(pairs: DataFrame, a: str, b: str, nodes: tuple[str, str]) -> DataFrame:
-        edge = F.struct(F.col(nodes[0]).alias("a"), F.col(nodes[1]).alias("b"))
-        return pairs.select(cells(a, b), edge.alias("edge"))
-
-    def cells(a: str, b: str) -> Column:
-        return F.array(grid.cell(CLIQUE_LEVEL, a), grid.cell(CLIQUE_LEVEL, b)).alias("cells")
+    grid = ProximityGrid(km, summaries=[F.min("hub").alias("hub")])
+    placed = points.select("node", "scope", *_SPACE, grid.cell(CLIQUE_LEVEL))
+    tied = materialize(placed.join(placed.groupBy("cell").agg(F.min("node").alias("hub")), "cell"))
+    edges = [tied.selectExpr("node AS a", "hub AS b")]
 
-    def settle(crowded: DataFrame, _: int) -> DataFrame:
-        bridges.append(bridge(crowded.where("whole"), "a.low", "b.low", ("a.first_node", "b.first_node")))
-        return crowded.select("*", cells("a.low", "b.low")).join(bridges[-1].select("cells").distinct(), "cells", "left_anti")
+    def settle(crowded: DataFrame, _: DataFrame) -> DataFrame:
+        pairs = crowded.selectExpr("*", "a.hub AS hub_a", "b.hub AS hub_b")
+        linked = pairs.where("whole").select("hub_a", "hub_b").distinct()
+        edges.append(linked.toDF("a", "b"))
+        return pairs.join(linked, linked.columns, "left_anti")
 
-    near = grid.search(CLIQUE_LEVEL, F.col("a.cell") < F.col("b.cell"), settle)
-    bridges.append(bridge(near, "p", "q", ("p.node", "q.node")))
-    between = union_all(bridges).groupBy("cells").agg(F.min("edge").alias("edge")).select("edge.*")
-    firsts = grid.boxes(CLIQUE_LEVEL).select("box.cell", F.col("box.first_node").alias("b"))
-    within = points.select(grid.cell(CLIQUE_LEVEL).alias("cell"), F.col("node").alias("a")).join(firsts, "cell")
-    return between.unionByName(within.drop("cell")).where(F.col("a") != F.col("b"))
+    near = grid.search(tied, CLIQUE_LEVEL, F.col("a.hub") < F.col("b.hub"), settle)
+    edges.append(near.selectExpr("p.hub AS a", "q.hub AS b").distinct())
+    return union_all(edges).where(F.col("a") != F.col("b"))
 
 
-def _length(offsets: dict[str, Column]) -> Column:
-    x, y, z = (offsets[axis] for axis in _SPACE)
-    return F.sqrt(x * x + y * y + z * z)
+def _squared_length(offsets: dict[str, str]) -> str:
+    return " + ".join(f"{offsets[axis]} * {offsets[axis]}" for axis in _SPACE)

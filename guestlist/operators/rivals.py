@@ -5,44 +5,52 @@ from pyspark.sql import functions as F
 
 from guestlist.functions.geo import arc_km, cartesian, is_usable
 from guestlist.functions.times import HOUR_MS, instant_ms
-from guestlist.functions.values import is_known
+from guestlist.functions.values import is_known, once
 from guestlist.operators.proximity import ProximityGrid
 from guestlist.operators.unions import union_all
 from guestlist.session import materialize
 
 
 def competing_events(records: DataFrame, km: float = 10.0, within_ms: int = 3 * HOUR_MS) -> DataFrame:
-    """Per event, how many events of other groups are near in place and start time, and how near the nearest is."""
+    """Per event, how many events of other groups are near in place and start time, and how near the nearest is.
+
+    In a crowd, boxes of events that lie wholly within reach are counted at once. They are only opened further
+    where they may hold the nearest rival.
+    """
     events = materialize(_events(records))
-    summaries = [F.min("group_id").alias("first_group"), F.max("group_id").alias("last_group")]
-    grid = ProximityGrid(events, km, within_ms, summaries)
-    findings = [events.select("event_id", "group_id", F.lit(0).alias("rivals"))]
+    grid = ProximityGrid(km, within_ms, [F.min("group_id").alias("first_group"), F.max("group_id").alias("last_group")])
+    findings = []
 
-    def settle(crowded: DataFrame, level: int) -> DataFrame:
-        placed = events.select("event_id", "group_id", grid.cell(level).alias("cell"))
+    def settle(crowded: DataFrame, placed: DataFrame) -> DataFrame:
         pairs = crowded.withColumn("cell", F.col("a.cell"))
         bounds = _distance_bounds(pairs)
         findings.append(_wholesale_rivals(placed, pairs.where("whole AND NOT was_whole")))
-        findings.append(placed.join(bounds, "cell").select("event_id", "group_id", "chord"))
+        findings.append(placed.join(bounds, "cell").select("number", "chord"))
         has_two_groups = F.expr("least(a.first_group, b.first_group) < greatest(a.last_group, b.last_group)")
         may_hold_nearest = F.col("chord").isNull() | (F.col("gap") < F.col("chord"))
         return pairs.join(bounds, "cell", "left").where(has_two_groups & (~F.col("whole") | may_hold_nearest))
 
-    near = grid.search(settle=settle).where(F.col("p.group_id") != F.col("q.group_id"))
-    findings.append(near.select("p.event_id", "p.group_id", (~F.col("was_whole")).cast("int").alias("rivals"), "chord"))
-    by_event = union_all(findings).groupBy("event_id", "group_id")
-    return by_event.agg(F.sum("rivals").alias("rivals"), arc_km(F.min("chord")).alias("nearest_km"))
+    near = grid.search(events, settle=settle).where("p.group_id <> q.group_id")
+    by_event = near.groupBy(F.col("p.number").alias("number"))
+    findings.append(by_event.agg(F.count_if(~F.col("was_whole")).alias("rivals"), F.min("chord").alias("chord")))
+    totals = union_all(findings).groupBy("number").agg(F.sum("rivals").alias("rivals"), F.min("chord").alias("chord"))
+    return events.join(totals, "number", "left").select(
+        "event_id",
+        "group_id",
+        F.coalesce("rivals", F.lit(0)).alias("rivals"),
+        arc_km(F.col("chord")).alias("nearest_km"),
+    )
 
 
 def _events(records: DataFrame) -> DataFrame:
-    """Each event's latest group, start and place, as a point."""
+    """Each event's latest group, start and place as a point, with a ``number`` that is a cheaper key than its id."""
     details = ("group_id", "event_time", "venue_lon", "venue_lat")
     located = records.where(is_known("event_id") & is_known("group_id") & is_usable("venue_lon", "venue_lat"))
     variants = located.groupBy("event_id", *details).agg(F.max("seq").alias("seq"))
-    timed = variants.withColumn("t", instant_ms("event_time")).where(F.col("t").isNotNull())
+    timed = variants.withColumn("t", once(instant_ms("event_time"))).where(F.col("t").isNotNull())
     latest = (F.max_by(name, "seq").alias(name) for name in ("group_id", "t", "venue_lon", "venue_lat"))
-    events = timed.groupBy("event_id").agg(*latest, F.lit(0).alias("scope"))
-    return events.withColumns(cartesian("venue_lon", "venue_lat")).drop("venue_lon", "venue_lat")
+    point = cartesian("venue_lon", "venue_lat") | {"scope": F.lit(0), "number": F.monotonically_increasing_id()}
+    return timed.groupBy("event_id").agg(*latest).withColumns(point).drop("venue_lon", "venue_lat")
 
 
 def _wholesale_rivals(placed: DataFrame, whole_pairs: DataFrame) -> DataFrame:
@@ -55,7 +63,7 @@ def _wholesale_rivals(placed: DataFrame, whole_pairs: DataFrame) -> DataFrame:
         .groupBy("cell", "group_id")
         .agg(F.sum(F.col("size") - F.coalesce("own", F.lit(0))).alias("rivals"))
     )
-    return placed.join(rivals, ["cell", "group_id"]).select("event_id", "group_id", "rivals")
+    return placed.join(rivals, ["cell", "group_id"]).select("number", "rivals")
 
 
 def _distance_bounds(pairs: DataFrame) -> DataFrame:

@@ -44,7 +44,7 @@ def test_work_in_a_crowd_grows_with_the_points_not_with_the_pairs(spark):
     crowd = spark.range(50_000).selectExpr("id AS node", "0 AS scope", "id % 250 / 1e5 AS lon", "id / 2.5e7 AS lat")
     points = crowd.withColumns(cartesian("lon", "lat"))
     assert chain_links(points, km=1.0).count() < 50_100
-    unsettled = ProximityGrid(points, km=1.0).search(settle=lambda pairs, level: pairs.where(~F.col("whole")))
+    unsettled = ProximityGrid(km=1.0).search(points, settle=lambda pairs, _: pairs.where(~F.col("whole")))
     assert unsettled.count() < 200_000
 
 
