@@ -88,6 +88,7 @@ def _upkeep(options: Options) -> None:
         archive_upkeep.audit_files(workspace, lines)
     elif options.task == "repair":
         archive_upkeep.repair_lines(workspace, lines)
+        archive_upkeep.realign_lines(workspace, lines)
     elif options.task == "deduplicate":
         archive_upkeep.remove_replays(workspace, lines, options.new_root or workspace.path("deduplicated_archive"))
     else:

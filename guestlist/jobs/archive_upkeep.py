@@ -4,15 +4,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from guestlist.functions.times import utc_day
-from guestlist.operators.archive_quality import file_audit, first_copies, fragment_runs, sound_records, unsound_lines
+from guestlist.operators import archive_quality
 from guestlist.operators.state import rebuilt_state
-from guestlist.schema import FLAT_COLUMNS, FLAT_SCHEMA
+from guestlist.schema import FLAT_COLUMNS, FLAT_SCHEMA, LINE_SCHEMA
 from guestlist.session import cached
 from guestlist.sources.text_archive import export_lines
 from guestlist.storage.tables import Table
 from guestlist.storage.workspace import Workspace
 
-_LINE_SCHEMA = "line_seq bigint, file_path string, line string"
 _RUN_SCHEMA = "first_line_seq bigint, file_path string, pieces bigint, repaired boolean, line string"
 
 
@@ -25,7 +24,7 @@ def rebuild_keyed_table(workspace: Workspace, records: DataFrame) -> DataFrame:
 
 def audit_files(workspace: Workspace, lines: DataFrame) -> DataFrame:
     """Replace ``archive_audit`` with the damaged and repeated lines of each file, and return that table."""
-    audit = file_audit(lines)
+    audit = archive_quality.file_audit(lines)
     table = Table(workspace, "archive_audit", ", ".join(map(" ".join, audit.dtypes)))
     table.overwrite(audit)
     return table.read()
@@ -35,19 +34,27 @@ def repair_lines(workspace: Workspace, lines: DataFrame) -> DataFrame:
     """Write rejoined records to ``repaired_lines`` and the other runs to ``unrepaired_lines``; return both."""
     repaired = Table(workspace, "repaired_lines", _RUN_SCHEMA)
     unrepaired = Table(workspace, "unrepaired_lines", _RUN_SCHEMA)
-    with cached(fragment_runs(lines)) as runs:
+    with cached(archive_quality.fragment_runs(lines)) as runs:
         repaired.overwrite(runs.where("repaired"))
         unrepaired.overwrite(runs.where("NOT repaired"))
     return repaired.read().unionByName(unrepaired.read())
 
 
+def realign_lines(workspace: Workspace, lines: DataFrame) -> DataFrame:
+    """Replace ``realigned_lines`` with the lines that tabs inside values shifted, and return that table."""
+    schema = "line_seq bigint, file_path string, repaired boolean, fields string, line string"
+    table = Table(workspace, "realigned_lines", schema)
+    table.overwrite(archive_quality.realigned_lines(lines))
+    return table.read()
+
+
 def remove_replays(workspace: Workspace, lines: DataFrame, new_root: str) -> DataFrame:
     """Write the first copy of every line as a new text archive at ``new_root``, which must not exist yet.
 
     The table ``deduplicated_lines``, which is returned, tells where each kept line came from.
     """
-    table = Table(workspace, "deduplicated_lines", f"{_LINE_SCHEMA}, copies bigint, files bigint")
-    table.overwrite(first_copies(lines))
+    table = Table(workspace, "deduplicated_lines", f"{LINE_SCHEMA}, copies bigint, files bigint")
+    table.overwrite(archive_quality.first_copies(lines))
     export_lines(table.read(), new_root)
     return table.read()
 
@@ -58,8 +65,8 @@ def compact(workspace: Workspace, lines: DataFrame, records: DataFrame | None =
     Lines that are not sound replace ``unsound_lines``. Rebalancing gives a quiet day a single file and
     spreads a busy one over many tasks.
     """
-    Table(workspace, "unsound_lines", f"{_LINE_SCHEMA}, fault string").overwrite(unsound_lines(lines))
-    rows = sound_records(lines).withColumn("from_text", F.lit(True))
+    Table(workspace, "unsound_lines", f"{LINE_SCHEMA}, fault string").overwrite(archive_quality.unsound_lines(lines))
+    rows = archive_quality.sound_records(lines).withColumn("from_text", F.lit(True))
     if records is not None:
         rows = rows.unionByName(records.select(*FLAT_COLUMNS, F.lit(False).alias("from_text")))
     dated = rows.withColumn("event_day", utc_day("event_time"))

@@ -50,12 +50,8 @@ def _settle(points: DataFrame, centres: list[Centre], regions: int) -> list[Cent
 def _assign(points: DataFrame, centres: list[Centre]) -> DataFrame:
     """Add each point's ``region``, its centre and the squared ``distance`` to it."""
     options = (
-        F.struct(
-            ((F.col("event_lon") - lon) ** 2 + (F.col("event_lat") - lat) ** 2).alias("distance"),
-            F.lit(region).alias("region"),
-            F.lit(lon).alias("centre_lon"),
-            F.lit(lat).alias("centre_lat"),
-        )
+        f"struct(pow(event_lon - {lon!r}D, 2) + pow(event_lat - {lat!r}D, 2) AS distance,"
+        f" {region} AS region, {lon!r}D AS centre_lon, {lat!r}D AS centre_lat)"
         for region, (lon, lat) in enumerate(centres)
     )
-    return points.withColumn("nearest", F.array_min(F.array(*options))).select(*points.columns, "nearest.*")
+    return points.selectExpr("*", f"inline(array(array_min(array({', '.join(options)}))))")

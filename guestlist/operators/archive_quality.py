@@ -6,10 +6,17 @@ The input is a table of lines with ``line_seq``, ``file_path`` and ``line``.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from guestlist.functions.values import digest, or_nan, parse_decimal, parse_integer
-from guestlist.operators.timeline import Timeline, max_before
+from guestlist.functions.values import digest, once, or_nan, parse_decimal, parse_integer
+from guestlist.operators.timeline import Timeline, max_before, previous
 from guestlist.schema import FIELDS
-from guestlist.sources.text_archive import NULL_TEXTS, TABS_PER_LINE, folder_batch_ms, split_lines, tab_count
+from guestlist.session import materialize
+from guestlist.sources.text_archive import NULL_TEXTS, TABS_PER_LINE, folder_batch_ms, one_line, split_lines, tab_count
+
+_FREE_TEXT_FIELDS = ("venue_name", "event_name", "mem_name", "group_topics", "group_city")
+_FIELD_FORMS = {field.name: "-?[0-9][0-9.E-]*|NaN" for field in FIELDS if field.type == "double"} | {
+    "event_time": "[0-9-]{10}T[0-9:.]+Z|null|",
+    "group_id": "[0-9]*|null",
+}
 
 
 def file_audit(lines: DataFrame) -> DataFrame:
@@ -58,6 +65,41 @@ def fragment_runs(lines: DataFrame) -> DataFrame:
     return runs.select("first_line_seq", "file_path", "pieces", repaired, "line")
 
 
+def realigned_lines(lines: DataFrame) -> DataFrame:
+    """The lines with too many tabs, ``repaired`` where those can be traced to free text, named in ``fields``.
+
+    Coordinates, times and the group's id have a known form, and show where each free text ends. A tab between
+    a group's name and its topics is taken to lie in the topics. Unrepaired lines stay as they are.
+    """
+    line, values, pattern = F.col("line"), F.col("values"), _shifted_line_pattern()
+    captured = F.array(*(F.regexp_extract(line, pattern, 1 + position) for position in range(len(FIELDS))))
+    shifted = lines.where(tab_count(line) > TABS_PER_LINE)
+    names = (F.when(values[position].contains("\t"), field.name) for position, field in enumerate(FIELDS))
+    return shifted.withColumn("values", once(F.when(line.rlike(pattern), captured))).select(
+        "line_seq",
+        "file_path",
+        values.isNotNull().alias("repaired"),
+        F.concat_ws(",", *names).alias("fields"),
+        F.coalesce(F.array_join(F.transform(values, one_line), "\t"), line).alias("line"),
+    )
+
+
+def batch_gaps(lines: DataFrame) -> DataFrame:
+    """The stretches between neighbouring batch folders that have room for batches at the usual interval.
+
+    The usual interval is the most frequent distance between neighbours, the shortest on a tie.
+    """
+    batches = lines.select("file_path").distinct().select(folder_batch_ms(F.col("file_path")).alias("next_batch_ms"))
+    batches = materialize(batches.dropna().distinct().withColumn("archive", F.lit(0)))
+    steps = Timeline.of(batches, "archive", "next_batch_ms").scan(batches, batch_ms=previous(F.col("next_batch_ms")))
+    steps = steps.dropna().withColumn("step_ms", F.col("next_batch_ms") - F.col("batch_ms"))
+    usual = steps.groupBy("step_ms").count().orderBy(F.desc("count"), "step_ms").select("step_ms").limit(1)
+    gaps = steps.withColumn("interval_ms", usual.scalar()).selectExpr(
+        "batch_ms", "next_batch_ms", "interval_ms", "step_ms div interval_ms - 1 AS missing_batches"
+    )
+    return gaps.where(F.col("missing_batches") > 0)
+
+
 def first_copies(lines: DataFrame) -> DataFrame:
     """The first copy of every non-empty line, with its number of ``copies`` and of ``files`` holding one."""
     kept = (
@@ -93,3 +135,17 @@ def sound_records(lines: DataFrame) -> DataFrame:
     readers = {"string": lambda text: text, "int": parse_integer, "double": lambda text: or_nan(parse_decimal(text))}
     fields = split_lines(lines.where(line_fault(F.col("line")).isNull()))
     return fields.select(*(readers[field.type](F.col(field.name)).alias(field.name) for field in FIELDS))
+
+
+def _shifted_line_pattern() -> str:
+    """One capture per field. Each free text opens an atomic group, so a hopeless line fails in linear time."""
+    pattern = ""
+    for field in FIELDS:
+        if field.name in _FREE_TEXT_FIELDS:
+            pattern += ")(?>(.*?)"
+        elif field.name in _FIELD_FORMS:
+            pattern += rf"(\\N|{_FIELD_FORMS[field.name]})"
+        else:
+            pattern += r"([^\t]*+)"
+        pattern += r"\z" if field == FIELDS[-1] else r"\t"
+    return rf"(?s)\A(?>{pattern})"

@@ -3,10 +3,12 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from guestlist.functions.times import DAY_MS, utc_day, week_start
+from guestlist.functions.times import DAY_MS, HOUR_MS, instant_ms, utc_day, week_start
 from guestlist.functions.values import expected_people, floor_div, is_known, once
 from guestlist.operators.history import timed_answers
 from guestlist.operators.state import current_state
+from guestlist.operators.timeline import Timeline, previous
+from guestlist.session import materialize
 
 
 def event_attendance(records: DataFrame) -> DataFrame:
@@ -27,6 +29,30 @@ def event_attendance(records: DataFrame) -> DataFrame:
     )
 
 
+def double_bookings(records: DataFrame, within_ms: int = 2 * HOUR_MS) -> DataFrame:
+    """The events that a member has accepted although the one before starts less than ``within_ms`` earlier.
+
+    Each event is compared with the member's previous one only, so clashes among n events give n - 1 rows.
+    """
+    states = current_state(records, ["response", "mem_id", "event_id", "event_time"])
+    accepted = states.where((F.col("response") == "yes") & is_known("mem_id") & is_known("event_id"))
+    bookings = materialize(
+        accepted.withColumn("start_ms", once(instant_ms("event_time")))
+        .dropna(subset="start_ms")
+        .groupBy("mem_id", "event_id")
+        .agg(F.max_by("start_ms", "last_seq").alias("start_ms"), F.max("last_seq").alias("seq"))
+    )
+    timeline = Timeline.of(bookings, "mem_id", "start_ms", "seq")
+    steps = timeline.scan(bookings, before=previous(F.struct("event_id", "start_ms")))
+    return steps.select(
+        "mem_id",
+        "event_id",
+        F.timestamp_millis("start_ms").alias("starts_at"),
+        F.col("before.event_id").alias("clashing_event_id"),
+        (F.col("start_ms") - F.col("before.start_ms")).alias("gap_ms"),
+    ).where(F.col("gap_ms") < within_ms)
+
+
 def signup_curve(records: DataFrame) -> DataFrame:
     """How each event's sign-ups, the first yes of each RSVP, build up over the days before it starts."""
     accepted = timed_answers(records.where(F.col("response") == "yes"))

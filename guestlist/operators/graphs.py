@@ -9,10 +9,11 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from guestlist.session import cached, materialize, rows_per_task, spread
+from guestlist.session import cached, materialize, overridden, rows_per_task
 
 _ITERATIONS_PER_CHECKPOINT = 5
-_LINKS_PER_ROW = 1000
+_LINKS_PER_ROW = 1_000
+_LINKS_PER_TASK = 250_000
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -78,19 +79,22 @@ def page_rank(links: DataFrame, iterations: int, damping: float = 0.85) -> DataF
     node to itself with weight 0. Nodes without neighbours pass their score to all nodes equally. They all
     have the same score, so their share follows from a formula and no iteration has to wait for a total.
     """
+    spark = links.sparkSession
     links = materialize(links)
-    totals = materialize(
-        links.groupBy("source").agg(F.sum("weight").alias("total"), (F.count("*") - 1).alias("neighbours"))
-    )
-    nodes, isolated = totals.agg(F.count("*"), F.count_if(F.col("neighbours") == 0)).first()
+    totals = links.groupBy("source").agg(F.sum("weight").alias("total"), (F.count("*") - 1).alias("neighbours"))
+    nodes, isolated, size = totals.selectExpr("count(*)", "count_if(neighbours = 0)", "sum(neighbours)").first()
+    tasks = 1 + (nodes + (size or 0)) // _LINKS_PER_TASK
+    outlets = materialize(_outlets(links, totals))
     even_share = base_score = 1 / max(nodes, 1)
-    scores = totals.select("source", F.lit(even_share).alias("score"))
-    # The links stay where they are cached, so an iteration only shuffles partial sums of scores.
-    with cached(spread(_outlets(links, totals), "source")) as outlets:
+    # The links stay where they are cached, so an iteration only shuffles partial sums of scores. All sizes are
+    # known by now, and planning anew after each of these short stages would take longer than running it.
+    fixed_plan = {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": str(tasks)}
+    with overridden(spark, fixed_plan), cached(outlets.repartition(tasks, "source")) as outlets:
+        scores = outlets.select("source").distinct().withColumn("score", F.lit(even_share))
         for iteration in range(1, iterations + 1):
             base_score = (1 - damping + damping * isolated * base_score) * even_share
             passed = outlets.join(scores.hint("shuffle_hash"), "source").selectExpr("score", "inline(outlets)")
-            score = base_score + damping * F.expr("sum(score * share)")
+            score = F.expr(f"{base_score!r}D + {damping!r}D * sum(score * share)")
             scores = passed.groupBy("target").agg(score).toDF("source", "score")
             if iteration % _ITERATIONS_PER_CHECKPOINT == 0 or iteration == iterations:
                 scores = materialize(scores)

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from guestlist.functions.times import DAY_MS, instant_ms
 from guestlist.functions.values import floor_div, is_known, once
+from guestlist.functions.words import topic_names
 from guestlist.operators.timeline import Timeline, following, max_before, previous, sum_before
 from guestlist.session import materialize
 
@@ -76,6 +77,19 @@ def event_reschedules(records: DataFrame) -> DataFrame:
     )
 
 
+def topic_changes(records: DataFrame) -> DataFrame:
+    """The messages that show a group with other topics than its message before, and the names that differ."""
+    listed = records.where(is_known("group_id") & F.col("group_topics").isNotNull())
+    lists = listed.groupBy("group_id").agg(F.count_distinct("group_topics").alias("lists"))
+    changing = listed.join(lists.where(F.col("lists") > 1), "group_id").select("group_id", "seq", "group_topics")
+    timeline = Timeline.of(listed, "group_id", "seq")
+    steps = timeline.scan(timeline.distinct(changing), old_topics=previous(F.col("group_topics")))
+    old, new = topic_names(F.col("old_topics")), topic_names(F.col("group_topics"))
+    return steps.where((F.col("old_topics") != F.col("group_topics")) & (old != new)).select(
+        "group_id", "seq", F.array_except(new, old).alias("added"), F.array_except(old, new).alias("removed")
+    )
+
+
 def timed_answers(records: DataFrame) -> DataFrame:
     """The records of known events with readable times, which are added as ``answered_ms`` and ``start_ms``."""
     times = F.struct(instant_ms("mtime").alias("answered_ms"), instant_ms("event_time").alias("start_ms"))

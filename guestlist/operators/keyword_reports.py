@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from guestlist.functions.times import event_date, utc_day, week_start
-from guestlist.functions.values import expected_people, is_known, once
+from guestlist.functions.values import digest, expected_people, is_known, once
 from guestlist.functions.words import is_keyword, is_word
 from guestlist.operators.keywords import (
     daily_keyword_counts,
@@ -18,6 +18,7 @@ from guestlist.operators.ranking import top_per_group
 from guestlist.operators.state import current_state
 from guestlist.schema import CITY_COLUMNS
 from guestlist.session import materialize
+from guestlist.sources.text_archive import split_lines
 
 
 def daily_top_keywords(records: DataFrame, limit: int = 10) -> DataFrame:
@@ -103,5 +104,17 @@ def distinctive_keywords(records: DataFrame, limit: int = 5) -> DataFrame:
     return top.select(*CITY_COLUMNS, "place", "keyword", "occ_num", "city_count", "score")
 
 
+def replay_effect(lines: DataFrame) -> DataFrame:
+    """Each date's hot topic over all archive lines, beside the one that remains if every text counts once."""
+    texts = split_lines(lines).groupBy(event_date(), "group_topics", digest(F.col("line"))).count()
+    lists = texts.groupBy("event_date", "group_topics").agg(F.sum("count").alias("all"), F.count("*").alias("distinct"))
+    by = ["event_date", "counted"]
+    weighted = lists.unpivot(["event_date", "group_topics"], None, "counted", "weight")
+    leaders = hot_topics(keyword_tallies(weighted, by), by).withColumnRenamed("messages", "lines")
+    figures = (F.first(name).alias(name) for name in ("lines", "hot_topic", "occ_num"))
+    compared = leaders.groupBy("event_date").pivot("counted", ["all", "distinct"]).agg(*figures)
+    return compared.withColumn("leader_differs", F.col("all_hot_topic") != F.col("distinct_hot_topic"))
+
+
 def _with_event_day(records: DataFrame) -> DataFrame:
     return records.withColumn("event_day", once(utc_day("event_time"))).where(F.col("event_day").isNotNull())

@@ -14,6 +14,7 @@ LOCATION = ("event_lon", "event_lat")
 # What `with_venue_in` and `on_map` read of a record.
 MAP_COLUMNS = ("group_country", "venue_id", "venue_lon", "venue_lat")
 
+_FAR_KM = 100.0
 _REGION_LEVELS = ("world", "country", "state", "city")
 
 
@@ -87,17 +88,43 @@ def top_locations_per_state(records: DataFrame, country: str = HOME_COUNTRY, lim
     return top.select("group_state", "place", *LOCATION, "events_num", "venue_count", "venue_name")
 
 
-def venue_distances(records: DataFrame, far_km: float = 100.0) -> DataFrame:
+def venue_distances(records: DataFrame, far_km: float = _FAR_KM) -> DataFrame:
     """How far each venue last lay from the home of each group that uses it."""
+    is_far = (F.col("distance_km") > far_km).alias("is_far")
+    return _group_venues(records).select("group_id", "venue_id", "distance_km", is_far, "event_count")
+
+
+def coordinate_fixes(records: DataFrame, far_km: float = _FAR_KM) -> DataFrame:
+    """The venues far from their group that undoing a common slip brings near, each with the best such ``fix``."""
+    lon, lat = F.col("venue_lon"), F.col("venue_lat")
+    fixes = {"swap": (lat, lon), "negate_lon": (-lon, lat), "negate_lat": (lon, -lat), "negate_both": (-lon, -lat)}
+    options = (
+        F.struct(
+            haversine_km(new_lon, new_lat, F.col("group_lon"), F.col("group_lat")).alias("fixed_distance_km"),
+            F.lit(name).alias("fix"),
+            (new_lon + 0.0).alias("fixed_lon"),
+            (new_lat + 0.0).alias("fixed_lat"),
+        )
+        for name, (new_lon, new_lat) in fixes.items()
+    )
+    best = F.array_min(F.filter(F.array(*options), lambda option: F.abs(option["fixed_lat"]) <= 90))
+    far = _group_venues(records).where(F.col("distance_km") > far_km).select("*", F.inline(F.array(best)))
+    return far.where(F.col("fixed_distance_km") <= far_km).select(
+        "group_id", "venue_id", "distance_km", "fix", "fixed_lon", "fixed_lat", "fixed_distance_km"
+    )
+
+
+def _group_venues(records: DataFrame) -> DataFrame:
+    """Per group and venue, their latest usable coordinates, the distance between those, and their events."""
     usable = records.where(
         is_known("group_id")
         & is_known("venue_id")
         & is_usable("venue_lon", "venue_lat")
         & is_usable("group_lon", "group_lat")
     )
-    latest = (F.max_by(name, "seq") for name in ("venue_lon", "venue_lat", "group_lon", "group_lat"))
+    coordinates = ("venue_lon", "venue_lat", "group_lon", "group_lat")
     pairs = usable.groupBy("group_id", "venue_id").agg(
-        haversine_km(*latest).alias("distance_km"), F.count_distinct(if_known("event_id")).alias("event_count")
+        *(F.max_by(name, "seq").alias(name) for name in coordinates),
+        F.count_distinct(if_known("event_id")).alias("event_count"),
     )
-    is_far = (F.col("distance_km") > far_km).alias("is_far")
-    return pairs.select("group_id", "venue_id", "distance_km", is_far, "event_count")
+    return pairs.withColumn("distance_km", haversine_km(*map(F.col, coordinates)))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from guestlist.schema import VALUE_COLUMNS
-from guestlist.sources.cells import stored_texts
+from guestlist.sources.cells import stored_texts, to_store
 from guestlist.sources.text_archive import TABS_PER_LINE, split_lines, tab_count
 
 # The ``seq`` of rows that were there before any message.
@@ -36,6 +36,12 @@ def rebuilt_state(records: DataFrame) -> DataFrame:
     return current_state(records).join(messages, "id")
 
 
+def merged_store(store: DataFrame, records: DataFrame) -> DataFrame:
+    """The store after upserting flat records, in its own layout. Cells that no record writes keep their text."""
+    written = records.select("id", *(F.col(name).cast("string") for name in VALUE_COLUMNS), "seq")
+    return to_store(current_state(stored_texts(store).withColumn("seq", F.lit(BEFORE_ALL)).unionByName(written)))
+
+
 def change_feed(store: DataFrame, records: DataFrame) -> DataFrame:
     """The net effect of upserting flat records into the store, with values compared as cell texts."""
     incoming = current_state(records).alias("new")

@@ -45,3 +45,13 @@ def archive_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compact both archives into one typed table laid out by event day; return each day's totals."""
     records, lines = datasets.archive(spark, data_dir), datasets.archive_lines(spark, data_dir)
     return archive_upkeep.day_totals(archive_upkeep.compact(Workspace.scratch(spark), lines, records))
+
+
+def archive_shift_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Move the fields that tabs inside values shifted back into place, and tell which values held the tabs."""
+    return archive_upkeep.realign_lines(Workspace.scratch(spark), datasets.archive_lines(spark, data_dir))
+
+
+def archive_batch_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where batch folders are missing from the text archive, which shows the spans that need a replay."""
+    return archive_quality.batch_gaps(datasets.archive_lines(spark, data_dir))

@@ -90,3 +90,8 @@ def city_distinctive_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_heavy_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each country's keywords with a share of 1% or more, in memory that doesn't grow with the vocabulary."""
     return sketches.heavy_keywords(datasets.archive(spark, data_dir))
+
+
+def hot_topic_replay_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much the lines that restarts wrote again inflate each date's hot topic, and where they change it."""
+    return keyword_reports.replay_effect(datasets.archive_lines(spark, data_dir))

@@ -40,3 +40,8 @@ def store_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 def message_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keys and JSON types that messages really hold, and which of them the decoder ignores."""
     return drift.field_profile(datasets.messages(spark, data_dir))
+
+
+def store_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The keyed store after the topic, as rows of column families, to load in bulk or to start a new job from."""
+    return state.merged_store(datasets.store(spark, data_dir), decode.flatten(datasets.messages(spark, data_dir)))

@@ -1,6 +1,7 @@
 -- uses: records
 WITH weeks AS (
-    SELECT mem_id, date_trunc('week', answered_at)::DATE AS monday, min(monday) OVER (PARTITION BY mem_id) AS cohort_week
+    SELECT mem_id, date_trunc('week', answered_at)::DATE AS monday,
+           min(monday) OVER (PARTITION BY mem_id) AS cohort_week
     FROM records
     WHERE mem_id <> '' AND answered_at IS NOT NULL
 )

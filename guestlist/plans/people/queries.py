@@ -59,3 +59,13 @@ def approx_distinct_members(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_lead_time_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long before an event members answer, per country and response."""
     return sketches.lead_time_quantiles(datasets.archive(spark, data_dir))
+
+
+def group_topic_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When groups add or drop topics, which moves keyword counts without any change in what members do."""
+    return history.topic_changes(datasets.archive(spark, data_dir))
+
+
+def member_double_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Members with a standing yes to events less than two hours apart, who inflate one of the headcounts."""
+    return attendance.double_bookings(datasets.archive(spark, data_dir))

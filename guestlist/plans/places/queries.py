@@ -45,3 +45,8 @@ def venue_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
 def venue_duplicate_matching(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every venue id, the one id, name and location that its spellings and copies should count under."""
     return venues.duplicate_venues(datasets.archive(spark, data_dir))
+
+
+def venue_coordinate_fixes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The misplaced venues whose coordinates are merely swapped or of the wrong sign, with the right ones."""
+    return locations.coordinate_fixes(datasets.archive(spark, data_dir))

@@ -1,9 +1,8 @@
 """The flat RSVP record, and where each of its fields lives in a JSON message and in the keyed store."""
 
+from itertools import groupby
 from typing import NamedTuple
 
-MESSAGE_SCHEMA = "seq bigint, arrived_at timestamp, payload string"
-
 
 class Field(NamedTuple):
     """One column of the flat record."""
@@ -54,6 +53,13 @@ FIELDS = (
 
 FLAT_COLUMNS = tuple(field.name for field in FIELDS)
 VALUE_COLUMNS = FLAT_COLUMNS[1:]
-FLAT_SCHEMA = ", ".join(f"{field.name} {field.type}" for field in FIELDS)
-
 CITY_COLUMNS = ("group_country", "group_state", "group_city")
+FAMILIES = {family: tuple(fields) for family, fields in groupby(FIELDS, key=lambda field: field.family)}
+
+FLAT_SCHEMA = ", ".join(f"{field.name} {field.type}" for field in FIELDS)
+MESSAGE_SCHEMA = "seq bigint, arrived_at timestamp, payload string"
+LINE_SCHEMA = "line_seq bigint, file_path string, line string"
+STORE_SCHEMA = "rowkey string, " + ", ".join(
+    f"cf_{family} struct<{', '.join(f'{field.qualifier}: string' for field in fields)}>"
+    for family, fields in FAMILIES.items()
+)

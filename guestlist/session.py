@@ -1,9 +1,11 @@
 """Spark sessions, and the settings that the library reads from them."""
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 ROWS_PER_TASK = "spark.guestlist.rowsPerTask"
@@ -84,6 +86,14 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(max(spark.sparkContext.defaultParallelism, configured), *keys)
 
 
+def concurrently(spark: SparkSession, *actions: Callable[[], None]) -> None:
+    """Run independent Spark actions side by side, wait for all of them, and raise the first failure."""
+    with ThreadPoolExecutor() as pool:
+        runs = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+    for run in runs:
+        run.result()
+
+
 @contextmanager
 def overridden(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
     """Change session settings for the length of a block."""

@@ -1,10 +1,12 @@
 """The keyed store's format: sparse text cells, addressed by row key, column family and qualifier."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from guestlist.functions.values import parse_decimal, parse_integer
-from guestlist.schema import FIELDS, Field
+from guestlist.schema import FAMILIES, FIELDS, Field
 
 
 def to_cells(records: DataFrame) -> DataFrame:
@@ -20,6 +22,17 @@ def to_cells(records: DataFrame) -> DataFrame:
     )
 
 
+def to_store(records: DataFrame) -> DataFrame:
+    """Flat records, one per id, in the layout of a store export. A family without any cell is null."""
+
+    def family(fields: Sequence[Field]) -> Column:
+        cells = [F.col(field.name).cast("string").alias(field.qualifier) for field in fields]
+        return F.when(F.coalesce(*cells).isNotNull(), F.struct(*cells))
+
+    families = (family(fields).alias(f"cf_{name}") for name, fields in FAMILIES.items())
+    return records.select(F.col("id").alias("rowkey"), *families)
+
+
 def stored_texts(store: DataFrame) -> DataFrame:
     """A store export under the names of the flat record, every value still the text of its cell."""
     cells = (F.col(f"cf_{field.family}.{field.qualifier}").alias(field.name) for field in FIELDS[1:])

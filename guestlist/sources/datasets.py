@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from guestlist.schema import FLAT_SCHEMA, LINE_SCHEMA, STORE_SCHEMA
 from guestlist.sources.text_archive import DEFAULT_FOLDER, export_lines
 from guestlist.sources.topic import file_messages, stored_messages
 from guestlist.storage.workspace import Workspace
@@ -19,12 +20,12 @@ def message_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """The columnar archive: ``seq`` and the flat record. Rows with the same ``seq`` are copies."""
-    return spark.read.parquet(f"{data_dir}/rsvp_archive.parquet")
+    return spark.read.schema(f"seq bigint, {FLAT_SCHEMA}").parquet(f"{data_dir}/rsvp_archive.parquet")
 
 
 def archive_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The text archive as a table: ``line_seq``, ``file_path`` and ``line``."""
-    return spark.read.parquet(f"{data_dir}/archive_lines.parquet")
+    return spark.read.schema(LINE_SCHEMA).parquet(f"{data_dir}/archive_lines.parquet")
 
 
 def archive_folders(workspace: Workspace, data_dir: str) -> str:
@@ -36,4 +37,4 @@ def archive_folders(workspace: Workspace, data_dir: str) -> str:
 
 def store(spark: SparkSession, data_dir: str) -> DataFrame:
     """An export of the keyed store: ``rowkey`` and one struct of text cells per column family."""
-    return spark.read.parquet(f"{data_dir}/rsvp_store.parquet")
+    return spark.read.schema(STORE_SCHEMA).parquet(f"{data_dir}/rsvp_store.parquet")

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from guestlist.schema import FIELDS, FLAT_COLUMNS
-from guestlist.session import materialize
+from guestlist.session import materialize, overridden
 from guestlist.storage import files
 from guestlist.storage.workspace import Workspace, sql_text
 
@@ -105,7 +105,9 @@ def stage_lines(lines: DataFrame, root: str, delivery: int) -> None:
     """
     rows = lines.select(F.lit(delivery).alias("delivery"), "folder", "line").hint("rebalance", "folder")
     writer = rows.write.partitionBy("delivery", "folder").options(**_STAGING_OPTIONS)
-    writer.mode("overwrite").text(f"{root}/_staging")
+    # Creating a folder costs more than its few bytes suggest, so small partitions are not merged.
+    with overridden(lines.sparkSession, {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}):
+        writer.mode("overwrite").text(f"{root}/_staging")
 
 
 def publish_lines(spark: SparkSession, root: str, delivery: int) -> None:

@@ -30,7 +30,7 @@ def restart_drill(workspace: Workspace, messages: DataFrame, cuts: tuple[float,
     job = Ingest(workspace).catch_up(_send(workspace, before))
     outage = Outage()
     try:
-        FanOut(workspace, [*job.outputs[:2], outage, *job.outputs[2:]]).catch_up(_send(workspace, during))
+        FanOut(workspace, [job.rsvps, job.locations, outage]).catch_up(_send(workspace, during))
     except StreamingQueryException:
         if not outage.was_reached:
             raise

@@ -30,7 +30,10 @@ class LiveHotTopic(DeliveryJob):
             workspace, "recent_topic_lists", "batch_id bigint, event_date string, group_topics string, weight bigint"
         )
         self._totals = KeyedTable(
-            workspace, "keyword_totals", "event_date string, keyword string, occ_num bigint", {"occ_num": "sum(occ_num)"}
+            workspace,
+            "keyword_totals",
+            "event_date string, keyword string, occ_num bigint",
+            {"occ_num": "sum(occ_num)"},
         )
         self._log = DeliveryTable(
             workspace,

@@ -1,6 +1,7 @@
 """The ingest job: each message is decoded once and fed to several outputs."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from guestlist.functions.values import floor_div
 from guestlist.operators.decode import decode
 from guestlist.operators.locations import HOME_COUNTRY
 from guestlist.operators.unions import union_all
+from guestlist.session import concurrently
 from guestlist.storage.receipts import Delivery
 from guestlist.storage.workspace import Workspace
 from guestlist.streaming.job import DeliveryJob
@@ -50,8 +52,8 @@ class FanOut(DeliveryJob):
         self._publish()
 
     def write(self, delivery: Delivery) -> None:
-        for output in self.outputs:
-            output.write(delivery.rows, delivery.number)
+        writes = (partial(output.write, delivery.rows, delivery.number) for output in self.outputs)
+        concurrently(delivery.rows.sparkSession, *writes)
 
     def result(self) -> DataFrame:
         """The number of ``messages`` taken in per batch."""

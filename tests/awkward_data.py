@@ -17,9 +17,11 @@ TOPICS = [
     *("Chess", "Go", "end\u2028", "\x1f \x0e", "😀", "\uffee"),
 ]
 ODD_PLACES = [(0.0, 0.0), (-0.0, 0.0), (-0.0, 5.5), (0.0, 5.5), (math.nan, math.nan), (math.nan, 3.0), (200.0, 95.0)]
+MISTYPED_PLACES = [(40.75, -74.0), (74.0, 40.75), (-74.0, -40.75), (74.0, -40.75)]
 CENTRES = [(-74.0, 40.75), (179.995, -16.5), (20.0, 89.995)]
 UNREADABLE_TIMES = ["", "2024-02-30T10:00:00Z", "2024-03-01T24:00:00Z", "2024-03-01T10:00:00.12Z", "2024-03-01", "x"]
 FILES = ["rsvps-7/part-1", "deep/er/rsvps-0012/part-0", "rsvps-1/sub/part-0", "loose.txt", "_logs/a b%41=:.txt"]
+FILES += ["rsvps-17/part-0", "rsvps-33/part-0"]
 BROKEN_PAYLOADS = [None, "", "[]", '{"rsvp_id":', '{"mtime":1}', '{"rsvp_id":1,"guests":""}', '{"rsvp_id":1} x']
 
 
@@ -48,7 +50,7 @@ def _place(random: Random) -> tuple[float, float]:
 
 
 def _archive(random: Random) -> list[dict]:
-    places = [_place(random) for _ in range(250)]
+    places = [_place(random) for _ in range(250)] + MISTYPED_PLACES * 3
     lists = [",".join(random.choices(TOPICS, k=random.randrange(10))) for _ in range(40)]
     # The clocks of the tests' time zone go forward in this span.
     first_day = datetime(2024, 3, 3, tzinfo=UTC)
@@ -128,9 +130,10 @@ def _lines(random: Random, archive: list[dict]) -> list[dict]:
     rows = []
     for row in random.choices(archive, k=300):
         line, cut = line_of(row), random.randrange(1, 120)
-        damaged = [[line[:cut], "", line[cut:]], [line[:cut]], [line + "\t"], [""], ['"'], [line_of(row | {"id": None})]]
-        damaged += [[line.replace("null", "\\N")], [line_of(row | {"guests": "1.0"})], [line_of(row | {"venue_lon": "?"})]]
-        file_path = random.choice([*FILES, FILES[0]])
+        damaged = [[line[:cut], "", line[cut:]], [line[:cut]], [line + "\t"], [""], ['"']]
+        damaged += [[line_of(row | fault)] for fault in ({"id": None}, {"guests": "1.0"}, {"venue_lon": "?"})]
+        damaged.append([line.replace("null", "\\N")])
+        file_path = random.choice([*FILES, FILES[0], FILES[0]])
         for text in random.choice(damaged) if random.random() < 0.4 else [line]:
             rows.append({"line_seq": 3 * len(rows), "file_path": file_path, "line": text})
     random.shuffle(rows)

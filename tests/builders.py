@@ -9,13 +9,12 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
-from guestlist.schema import FIELDS
+from guestlist.schema import FAMILIES, FIELDS
 
 START = datetime(2024, 5, 5, 23, 30, tzinfo=UTC)
 FIRST_BATCH = 171_495_180
 
 _TYPES = {"string": pa.string(), "int": pa.int32(), "double": pa.float64()}
-_FAMILIES = {f.family: [g for g in FIELDS if g.family == f.family] for f in FIELDS}
 
 SCHEMAS = {
     "rsvp_messages": pa.schema({"seq": pa.int64(), "arrived_at": pa.timestamp("us", "UTC"), "payload": pa.string()}),
@@ -23,7 +22,7 @@ SCHEMAS = {
     "archive_lines": pa.schema({"line_seq": pa.int64(), "file_path": pa.string(), "line": pa.string()}),
     "rsvp_store": pa.schema(
         {"rowkey": pa.string()}
-        | {f"cf_{name}": pa.struct({f.qualifier: pa.string() for f in fields}) for name, fields in _FAMILIES.items()}
+        | {f"cf_{name}": pa.struct({f.qualifier: pa.string() for f in fields}) for name, fields in FAMILIES.items()}
     ),
 }
 
@@ -76,7 +75,7 @@ def line_of(row: dict) -> str:
 
 def stored(row: dict) -> dict:
     """A record as a row of the keyed store."""
-    cells = {f"cf_{name}": {f.qualifier: _cell(row[f.name]) for f in fields} for name, fields in _FAMILIES.items()}
+    cells = {f"cf_{name}": {f.qualifier: _cell(row[f.name]) for f in fields} for name, fields in FAMILIES.items()}
     return {"rowkey": row["id"]} | cells
 
 

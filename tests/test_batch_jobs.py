@@ -3,6 +3,7 @@
 from guestlist.jobs import archive_upkeep, hot_topics, serving
 from guestlist.operators.archive_quality import first_copies
 from guestlist.sources import datasets, text_archive
+from guestlist.sources.cells import stored_texts
 from tests.builders import frame, group, line_of, message, record
 from tests.comparing import assert_same_rows
 
@@ -77,3 +78,34 @@ def test_repaired_and_unrepaired_runs_go_to_separate_tables(spark, workspace):
     archive_upkeep.repair_lines(workspace, frame(spark, "archive_lines", rows))
     assert_same_rows(workspace.read("repaired_lines"), [(0, "part-0", 2, True, whole.replace("Two ", " "))])
     assert_same_rows(workspace.read("unrepaired_lines"), [(3, "part-0", 1, False, "stray note")])
+
+
+def test_shifted_lines_are_restored_to_what_the_archive_should_hold(spark, workspace):
+    damages = [
+        {"venue_name": "The\t1.5\tHall"},
+        {"event_name": "Tea\tand cake", "event_time": None},
+        {"mem_name": "Sam\t(host)", "group_topics": "Field\tNotes,Go\u2028"},
+        {"group_city": "North\tHarbour", "group_lon": float("nan")},
+    ]
+    records = [record(seq, group_id="77", **damage) for seq, damage in enumerate(damages)]
+    hopeless = record(8, venue_lon="east", venue_lat="north", mem_name="\t" * 5000)
+    result = archive_upkeep.realign_lines(workspace, lines_of(spark, *records, hopeless, record(9)))
+    expected = [(8, False, "", line_of(hopeless))]
+    for row in records:
+        cleaned = {name: value.replace("\t", " ") for name, value in row.items() if "\t" in str(value)}
+        expected.append((row["seq"], True, ",".join(cleaned), line_of(row | cleaned)))
+    assert_same_rows(result.drop("file_path"), expected)
+
+
+def test_realigned_sample_lines_agree_with_the_keyed_store(spark, workspace, data_root):
+    data_dir = str(data_root / "sf0.1")
+    realigned = archive_upkeep.realign_lines(workspace, datasets.archive_lines(spark, data_dir))
+    stored = {(row.id, row.mtime): row for row in stored_texts(datasets.store(spark, data_dir)).collect()}
+    lines = text_archive.split_lines(realigned.select("repaired", "line")).collect()
+    pairs = [(line, stored[line.id, line.mtime]) for line in lines if (line.id, line.mtime) in stored]
+    assert all(line.repaired for line in lines)
+    assert len(pairs) > 100
+    for line, row in pairs:
+        for name in ("venue_name", "event_name", "event_time", "mem_name", "group_name", "group_topics", "group_city"):
+            # Only the archive marks a member as the host.
+            assert line[name] is None or line[name].removesuffix(" (host)") == row[name].replace("\t", " ")

@@ -59,11 +59,10 @@ def test_cuts_inside_batches_change_nothing(spark, workspace, tmp_path, awkward_
 def test_resumes_after_a_stop_between_writes(spark, workspace, tmp_path, awkward_dir, rows, store, outputs_written):
     send(tmp_path / "topic", rows[:200])
     topic = file_messages(spark, str(tmp_path / "topic"))
-    outputs = list(Ingest(workspace, store).catch_up(topic).outputs)
+    outputs = Ingest(workspace, store).catch_up(topic).outputs
     send(tmp_path / "topic", rows[200:])
-    outputs.insert(outputs_written, Outage())
     with pytest.raises(StreamingQueryException, match="planned outage"):
-        FanOut(workspace, outputs).catch_up(topic)
+        FanOut(workspace, [*outputs[:outputs_written], Outage()]).catch_up(topic)
 
     # Another database name stands for a new process with an empty catalog.
     reopened = Workspace.open(spark, workspace.root, f"{workspace.database}_again")

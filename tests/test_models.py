@@ -49,9 +49,10 @@ def assert_settled_regions(regions, count):
 
 
 def test_regions_are_settled(spark, sample_dir, awkward_dir):
+    sql = "SELECT event_lon, event_lat, count(*) FROM records WHERE is_on_map GROUP BY ALL"
     for data_dir in (sample_dir, awkward_dir):
         regions = queries.venue_regions(spark, data_dir).toPandas()
-        points = from_records(data_dir, "SELECT event_lon, event_lat, count(*) FROM records WHERE is_on_map GROUP BY ALL")
+        points = from_records(data_dir, sql)
         assert_same_rows(regions.iloc[:, :3].itertuples(index=False), points.itertuples(index=False))
         assert_settled_regions(regions, 12)
 

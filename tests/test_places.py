@@ -22,14 +22,15 @@ def clumps(spacing_km, width_km):
     """Tight clumps of events along the equator, across the 180th meridian, each nearly in reach of the next."""
     random = Random(5)
     for seq in range(600):
-        east_km = spacing_km * random.choice([-2.05, -1, 0, 0, 0, 1, 2.2]) + random.choice([0, 1]) * random.random() * width_km
+        east_km, north_km = (random.choice([0, 1]) * random.random() * width_km for _ in range(2))
+        east_km += spacing_km * random.choice([-2.05, -1, 0, 0, 0, 1, 2.2])
         yield record(
             seq,
             event_id=f"e{seq}",
             group_id=f"g{random.choice([0, 0, 0, 1, 2, seq])}",
             event_time=iso(START + timedelta(hours=random.choice([0, 0, 0, 3, 4]))),
             venue_lon=(east_km * DEGREES_PER_KM) % 360 - 180,
-            venue_lat=random.choice([0, 1]) * random.random() * width_km * DEGREES_PER_KM,
+            venue_lat=north_km * DEGREES_PER_KM,
         )
 
 
