@@ -85,7 +85,7 @@ def _upkeep(options: Options) -> None:
     workspace = _workspace(options)
     lines = text_archive.read_numbered_lines(workspace.spark, _archive_root(workspace, options))
     if options.task == "audit":
-        archive_upkeep.audit_files(workspace, lines)
+        archive_upkeep.audit(workspace, lines)
     elif options.task == "repair":
         archive_upkeep.repair_lines(workspace, lines)
         archive_upkeep.realign_lines(workspace, lines)

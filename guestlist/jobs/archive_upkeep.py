@@ -6,46 +6,35 @@ from pyspark.sql import functions as F
 from guestlist.functions.times import utc_day
 from guestlist.operators import archive_quality
 from guestlist.operators.state import rebuilt_state
-from guestlist.schema import FLAT_COLUMNS, FLAT_SCHEMA, LINE_SCHEMA
+from guestlist.schema import FLAT_COLUMNS
 from guestlist.session import cached
 from guestlist.sources.text_archive import export_lines
-from guestlist.storage.tables import Table
+from guestlist.storage.tables import replace_table
 from guestlist.storage.workspace import Workspace
 
-_RUN_SCHEMA = "first_line_seq bigint, file_path string, pieces bigint, repaired boolean, line string"
-
 
 def rebuild_keyed_table(workspace: Workspace, records: DataFrame) -> DataFrame:
-    """Write the current state of every archived RSVP to ``rebuilt_rsvps``, and return that table."""
-    table = Table(workspace, "rebuilt_rsvps", f"{FLAT_SCHEMA}, last_seq bigint, messages bigint")
-    table.overwrite(rebuilt_state(records))
-    return table.read()
+    """Replace ``rebuilt_rsvps`` with the current state of every archived RSVP, and return that table."""
+    return replace_table(workspace, "rebuilt_rsvps", rebuilt_state(records))
 
 
-def audit_files(workspace: Workspace, lines: DataFrame) -> DataFrame:
-    """Replace ``archive_audit`` with the damaged and repeated lines of each file, and return that table."""
-    audit = archive_quality.file_audit(lines)
-    table = Table(workspace, "archive_audit", ", ".join(map(" ".join, audit.dtypes)))
-    table.overwrite(audit)
-    return table.read()
+def audit(workspace: Workspace, lines: DataFrame) -> None:
+    """Replace ``archive_audit`` with each file's damaged lines, and ``archive_gaps`` with the missing batches."""
+    replace_table(workspace, "archive_audit", archive_quality.file_audit(lines))
+    replace_table(workspace, "archive_gaps", archive_quality.batch_gaps(lines))
 
 
 def repair_lines(workspace: Workspace, lines: DataFrame) -> DataFrame:
     """Write rejoined records to ``repaired_lines`` and the other runs to ``unrepaired_lines``; return both."""
-    repaired = Table(workspace, "repaired_lines", _RUN_SCHEMA)
-    unrepaired = Table(workspace, "unrepaired_lines", _RUN_SCHEMA)
     with cached(archive_quality.fragment_runs(lines)) as runs:
-        repaired.overwrite(runs.where("repaired"))
-        unrepaired.overwrite(runs.where("NOT repaired"))
-    return repaired.read().unionByName(unrepaired.read())
+        repaired = replace_table(workspace, "repaired_lines", runs.where("repaired"))
+        unrepaired = replace_table(workspace, "unrepaired_lines", runs.where("NOT repaired"))
+    return repaired.unionByName(unrepaired)
 
 
 def realign_lines(workspace: Workspace, lines: DataFrame) -> DataFrame:
     """Replace ``realigned_lines`` with the lines that tabs inside values shifted, and return that table."""
-    schema = "line_seq bigint, file_path string, repaired boolean, fields string, line string"
-    table = Table(workspace, "realigned_lines", schema)
-    table.overwrite(archive_quality.realigned_lines(lines))
-    return table.read()
+    return replace_table(workspace, "realigned_lines", archive_quality.realigned_lines(lines))
 
 
 def remove_replays(workspace: Workspace, lines: DataFrame, new_root: str) -> DataFrame:
@@ -53,10 +42,9 @@ def remove_replays(workspace: Workspace, lines: DataFrame, new_root: str) -> Dat
 
     The table ``deduplicated_lines``, which is returned, tells where each kept line came from.
     """
-    table = Table(workspace, "deduplicated_lines", f"{LINE_SCHEMA}, copies bigint, files bigint")
-    table.overwrite(archive_quality.first_copies(lines))
-    export_lines(table.read(), new_root)
-    return table.read()
+    kept = replace_table(workspace, "deduplicated_lines", archive_quality.first_copies(lines))
+    export_lines(kept, new_root)
+    return kept
 
 
 def compact(workspace: Workspace, lines: DataFrame, records: DataFrame | None = None) -> DataFrame:
@@ -65,14 +53,12 @@ def compact(workspace: Workspace, lines: DataFrame, records: DataFrame | None =
     Lines that are not sound replace ``unsound_lines``. Rebalancing gives a quiet day a single file and
     spreads a busy one over many tasks.
     """
-    Table(workspace, "unsound_lines", f"{LINE_SCHEMA}, fault string").overwrite(archive_quality.unsound_lines(lines))
+    replace_table(workspace, "unsound_lines", archive_quality.unsound_lines(lines))
     rows = archive_quality.sound_records(lines).withColumn("from_text", F.lit(True))
     if records is not None:
         rows = rows.unionByName(records.select(*FLAT_COLUMNS, F.lit(False).alias("from_text")))
-    dated = rows.withColumn("event_day", utc_day("event_time"))
-    table = Table(workspace, "compacted_rsvps", f"{FLAT_SCHEMA}, from_text boolean", "event_day date")
-    table.overwrite(dated.hint("rebalance", "event_day"))
-    return table.read()
+    dated = rows.withColumn("event_day", utc_day("event_time")).hint("rebalance", "event_day")
+    return replace_table(workspace, "compacted_rsvps", dated, partition_by=["event_day"])
 
 
 def day_totals(compacted: DataFrame) -> DataFrame:

@@ -3,13 +3,10 @@
 from pyspark.sql import DataFrame
 
 from guestlist.operators.sketches import daily_member_sketches
-from guestlist.storage.tables import Table
+from guestlist.storage.tables import replace_table
 from guestlist.storage.workspace import Workspace
 
 
 def store_member_sketches(workspace: Workspace, records: DataFrame) -> DataFrame:
     """Replace ``member_sketches`` with one sketch per country and event day, and return that table."""
-    schema = "group_country string, event_day date, messages bigint, members binary"
-    table = Table(workspace, "member_sketches", schema)
-    table.overwrite(daily_member_sketches(records))
-    return table.read()
+    return replace_table(workspace, "member_sketches", daily_member_sketches(records))

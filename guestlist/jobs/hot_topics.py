@@ -11,26 +11,29 @@ from guestlist.operators.keywords import daily_hot_topics, daily_tallies, hot_to
 from guestlist.sources.text_archive import register_archive, split_lines
 from guestlist.storage.keyed import KeyedTable
 from guestlist.storage.receipts import Delivery, Receipts
-from guestlist.storage.tables import DeliveryTable, Table
+from guestlist.storage.tables import DeliveryTable, open_table, replace_table
 from guestlist.storage.workspace import Workspace
 from guestlist.streaming.ingest import FanOut
 from guestlist.streaming.outputs import Quarantine, RecordArchive
 
 HOT_TOPIC_TABLE = "daily_hot_topic"
 
+_FIGURES = ("hot_topic", "occ_num", "messages")
 _SCHEMA = "event_date string, hot_topic string, occ_num bigint, messages bigint"
 
 
-class HotTopicTable(Table):
-    """One row per event date. Its ``rowkey`` is the date, or the word null for messages without an event."""
+def stored_hot_topics(workspace: Workspace) -> DataFrame:
+    """The table of hot topics, which is registered if absent."""
+    return open_table(workspace, HOT_TOPIC_TABLE, f"rowkey string, {_SCHEMA}")
 
-    def __init__(self, workspace: Workspace, name: str = HOT_TOPIC_TABLE):
-        super().__init__(workspace, name, f"rowkey string, {_SCHEMA}")
 
-    def replace(self, leaders: DataFrame) -> DataFrame:
-        """Replace the table whole, leaving no stale dates, and return it as read back."""
-        self.overwrite(leaders.withColumn("rowkey", F.coalesce("event_date", F.lit("null"))))
-        return self.read()
+def replace_hot_topics(workspace: Workspace, leaders: DataFrame, table: str = HOT_TOPIC_TABLE) -> DataFrame:
+    """Replace the table whole, leaving no stale dates, and return it as read back.
+
+    A row's ``rowkey`` is its date, or the word null for the messages without an event.
+    """
+    rowkey = F.coalesce("event_date", F.lit("null")).alias("rowkey")
+    return replace_table(workspace, table, leaders.select(rowkey, "event_date", *_FIGURES))
 
 
 def refresh_from_text(
@@ -38,14 +41,14 @@ def refresh_from_text(
 ) -> DataFrame:
     """The daily job: find the hot topics of the whole text archive and replace the result table."""
     records = register_archive(workspace, archive_root)
-    return HotTopicTable(workspace, table).replace(daily_hot_topics(records, stop_words))
+    return replace_hot_topics(workspace, daily_hot_topics(records, stop_words), table)
 
 
 def backfill(workspace: Workspace, messages: DataFrame) -> DataFrame:
     """Archive or quarantine the messages not seen before, then replace the hot topics from that archive."""
     archive = RecordArchive(workspace)
     FanOut(workspace, [archive, Quarantine(workspace)]).load(messages)
-    return HotTopicTable(workspace).replace(daily_hot_topics(archive.read()))
+    return replace_hot_topics(workspace, daily_hot_topics(archive.read()))
 
 
 class IncrementalRefresh:
@@ -56,7 +59,7 @@ class IncrementalRefresh:
     """
 
     def __init__(self, workspace: Workspace, records: DataFrame):
-        self.table = HotTopicTable(workspace)
+        self._workspace = workspace
         self._receipts = Receipts(workspace, "hot_topic_refresh")
         self._versions = DeliveryTable(workspace, "hot_topic_versions", f"{_SCHEMA}, refresh bigint")
         self._tallies = KeyedTable(
@@ -83,7 +86,8 @@ class IncrementalRefresh:
         )
         is_same = (F.col("hot_topic") == F.col("previous_hot_topic")) & (F.col("occ_num") == F.col("previous_occ_num"))
         status = F.when(F.col("previous_occ_num").isNull(), "added").when(is_same, "same").otherwise("changed")
-        compared = self.table.read().join(before, F.col("event_date").eqNullSafe(F.col("date")), "left")
+        table = stored_hot_topics(self._workspace)
+        compared = table.join(before, F.col("event_date").eqNullSafe(F.col("date")), "left")
         return compared.select(
             "event_date", "hot_topic", "occ_num", "previous_hot_topic", "previous_occ_num", status.alias("status")
         )
@@ -96,8 +100,8 @@ class IncrementalRefresh:
     def _store(self, tallies: DataFrame, refresh: int) -> None:
         """Record the leaders of the dates in ``tallies`` and merge them into the table."""
         self._versions.append(hot_topics(tallies, ["event_date"]).withColumn("refresh", F.lit(refresh)), refresh)
-        self.table.replace(self._latest(before=refresh + 1))
+        replace_hot_topics(self._workspace, self._latest(before=refresh + 1))
 
     def _latest(self, before: int) -> DataFrame:
-        newest = (F.max_by(name, "refresh").alias(name) for name in ("hot_topic", "occ_num", "messages"))
+        newest = (F.max_by(name, "refresh").alias(name) for name in _FIGURES)
         return self._versions.read(before=before).groupBy("event_date").agg(*newest)

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from guestlist.jobs.hot_topics import HotTopicTable
+from guestlist.jobs.hot_topics import HOT_TOPIC_TABLE, stored_hot_topics
 from guestlist.storage.workspace import Workspace
 from guestlist.streaming.outputs import LocationCounts
 
@@ -26,9 +26,10 @@ def register_hot_topics(workspace: Workspace) -> DataFrame:
 
     ``occurance`` is spelled the way that existing dashboards expect.
     """
+    stored_hot_topics(workspace)
     query = f"""
         SELECT rowkey, event_date, hot_topic AS hot_topic_keyword, occ_num AS occurance
-        FROM {HotTopicTable(workspace).name}
+        FROM {workspace.full_name(HOT_TOPIC_TABLE)}
     """
     workspace.register_view(HOT_TOPIC_VIEW, query)
     return workspace.read(HOT_TOPIC_VIEW)

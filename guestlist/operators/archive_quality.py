@@ -12,7 +12,7 @@ from guestlist.schema import FIELDS
 from guestlist.session import materialize
 from guestlist.sources.text_archive import NULL_TEXTS, TABS_PER_LINE, folder_batch_ms, one_line, split_lines, tab_count
 
-_FREE_TEXT_FIELDS = ("venue_name", "event_name", "mem_name", "group_topics", "group_city")
+_FREE_TEXT_FIELDS = ("venue_name", "event_name", "mem_name", "group_topics")
 _FIELD_FORMS = {field.name: "-?[0-9][0-9.E-]*|NaN" for field in FIELDS if field.type == "double"} | {
     "event_time": "[0-9-]{10}T[0-9:.]+Z|null|",
     "group_id": "[0-9]*|null",
@@ -69,7 +69,8 @@ def realigned_lines(lines: DataFrame) -> DataFrame:
     """The lines with too many tabs, ``repaired`` where those can be traced to free text, named in ``fields``.
 
     Coordinates, times and the group's id have a known form, and show where each free text ends. A tab between
-    a group's name and its topics is taken to lie in the topics. Unrepaired lines stay as they are.
+    a group's name and its topics is taken to lie in the topics. Tabs at the end of a line are dropped. Lines that
+    cannot be repaired stay as they are.
     """
     line, values, pattern = F.col("line"), F.col("values"), _shifted_line_pattern()
     captured = F.array(*(F.regexp_extract(line, pattern, 1 + position) for position in range(len(FIELDS))))
@@ -147,5 +148,5 @@ def _shifted_line_pattern() -> str:
             pattern += rf"(\\N|{_FIELD_FORMS[field.name]})"
         else:
             pattern += r"([^\t]*+)"
-        pattern += r"\z" if field == FIELDS[-1] else r"\t"
+        pattern += r"\t*\z" if field == FIELDS[-1] else r"\t"
     return rf"(?s)\A(?>{pattern})"

@@ -18,7 +18,7 @@ def daily_hot_topic(spark: SparkSession, data_dir: str) -> DataFrame:
 def serve_daily_hot_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the archive's daily hot topics and read them through the view ``daily_hot_topic_keyword``."""
     workspace = Workspace.scratch(spark)
-    hot_topics.HotTopicTable(workspace).replace(keywords.daily_hot_topics(datasets.archive(spark, data_dir)))
+    hot_topics.replace_hot_topics(workspace, keywords.daily_hot_topics(datasets.archive(spark, data_dir)))
     return serving.register_hot_topics(workspace)
 
 

@@ -48,6 +48,16 @@ def snapshot_every(spark: SparkSession) -> int:
     return max(1, int(spark.conf.get(SNAPSHOT_EVERY, "360")))
 
 
+def shuffle_width(spark: SparkSession) -> int:
+    """The partitions for a shuffle that adaptive execution does not size: as configured, and at least one per core.
+
+    Spark's default of 200 is far too many for one machine, where an unset value counts for nothing.
+    """
+    setting = "spark.sql.shuffle.partitions"
+    configured = spark.conf.get(setting, None) if _is_one_machine(spark) else spark.conf.get(setting)
+    return max(spark.sparkContext.defaultParallelism, int(configured or 0))
+
+
 def limit_listing_tasks(spark: SparkSession) -> None:
     """List folders with one task per core unless the session says otherwise; Spark takes one per folder."""
     if spark.conf.get(_LISTING_TASKS, None) is None:
@@ -62,7 +72,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
-        if context.master.partition("[")[0] != "local":
+        if not _is_one_machine(spark):
             raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="guestlist-")
     if context.getCheckpointDir() is None:
@@ -81,9 +91,12 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
 
     Adaptive execution sizes partitions by their bytes, and would leave such a step to a few tasks.
     """
-    spark = rows.sparkSession
-    configured = int(spark.conf.get("spark.sql.shuffle.partitions", None) or 0)
-    return rows.repartition(max(spark.sparkContext.defaultParallelism, configured), *keys)
+    return rows.repartition(shuffle_width(rows.sparkSession), *keys)
+
+
+def no_rows(spark: SparkSession, schema: str) -> DataFrame:
+    """An empty DataFrame that the optimizer knows to be empty, so it drops the joins and unions with it."""
+    return spark.createDataFrame([], schema).limit(0)
 
 
 def concurrently(spark: SparkSession, *actions: Callable[[], None]) -> None:
@@ -118,3 +131,7 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
             yield rows.persist()
         finally:
             rows.unpersist()
+
+
+def _is_one_machine(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.partition("[")[0] == "local"

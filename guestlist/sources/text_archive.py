@@ -6,8 +6,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from guestlist.schema import FIELDS, FLAT_COLUMNS
-from guestlist.session import materialize, overridden
+from guestlist.session import materialize, no_rows, overridden
 from guestlist.storage import files
+from guestlist.storage.versions import Versions
 from guestlist.storage.workspace import Workspace, sql_text
 
 ARCHIVE_TABLE = "rsvps_hive"
@@ -20,8 +21,7 @@ FOLDER_PREFIX = "rsvps-"
 NULL_TEXTS = ("null", "\\N")
 
 # The raw local file system leaves no checksum file beside each text file; other file systems are unaffected.
-_STAGING_OPTIONS = {
-    "partitionOverwriteMode": "static",
+_WITHOUT_CHECKSUM_FILES = {
     "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
     "fs.file.impl.disable.cache": "true",
 }
@@ -82,7 +82,7 @@ def register_archive(workspace: Workspace, root: str, name: str = ARCHIVE_TABLE)
 def read_lines(spark: SparkSession, root: str) -> DataFrame:
     """Every ``line`` of the files below ``root``, with the ``file_path`` below that root."""
     if not files.exists(spark, root):
-        return spark.createDataFrame([], "file_path string, line string")
+        return no_rows(spark, "file_path string, line string")
     return _scan(spark, root).select("file_path", "line")
 
 
@@ -98,21 +98,30 @@ def read_numbered_lines(spark: SparkSession, root: str) -> DataFrame:
     return lines.join(shifts, ["file_path", "block"]).selectExpr("position + shift AS line_seq", "file_path", "line")
 
 
-def stage_lines(lines: DataFrame, root: str, delivery: int) -> None:
-    """Write each ``line`` into its ``folder``, in a place below ``root`` that readers skip.
+class ArchiveWriter:
+    """Adds lines to the archive at ``root`` in two steps, since they cannot be taken back once readers see them."""
 
-    Rebalancing gives a small folder one file, and spreads a large one over many tasks.
-    """
-    rows = lines.select(F.lit(delivery).alias("delivery"), "folder", "line").hint("rebalance", "folder")
-    writer = rows.write.partitionBy("delivery", "folder").options(**_STAGING_OPTIONS)
-    # Creating a folder costs more than its few bytes suggest, so small partitions are not merged.
-    with overridden(lines.sparkSession, {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}):
-        writer.mode("overwrite").text(f"{root}/_staging")
+    def __init__(self, spark: SparkSession, root: str):
+        self._spark = spark
+        self._root = root
+        self._staging = Versions(spark, f"{root}/_staging")
+
+    def stage(self, lines: DataFrame, delivery: int) -> None:
+        """Write each ``line`` into its ``folder``, in a place that readers skip.
 
+        Rebalancing gives a small folder one file, and spreads a large one over many tasks.
+        """
+        rows = lines.select("folder", "line").hint("rebalance", "folder")
+        writer = rows.write.format("text").partitionBy("folder").options(**_WITHOUT_CHECKSUM_FILES)
+        # Creating a folder costs more than its few bytes suggest, so small partitions are not merged.
+        with overridden(lines.sparkSession, {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}):
+            self._staging.write(writer, delivery=delivery)
 
-def publish_lines(spark: SparkSession, root: str, delivery: int) -> None:
-    """Move what is staged for a delivery into the archive. Doing so again changes nothing."""
-    files.move_partitions(spark, f"{root}/_staging/delivery={delivery}", root)
+    def publish(self, delivery: int) -> None:
+        """Move what was last staged for a delivery into the archive. Doing so again changes nothing."""
+        attempts = [staged for staged in self._staging.complete if staged.labels["delivery"] == delivery]
+        if attempts:
+            files.move_partitions(self._spark, attempts[-1].path, self._root)
 
 
 def export_lines(lines: DataFrame, root: str) -> None:
@@ -125,8 +134,9 @@ def export_lines(lines: DataFrame, root: str) -> None:
         raise FileExistsError(f"{root} exists already")
     folder = F.regexp_replace("file_path", r"\A/+|/*[^/]*\z", "")
     visible = F.replace(F.regexp_replace(folder, r"(?<![^/])(?=[._])", "+"), F.lit(":"), F.lit("+"))
-    stage_lines(lines.withColumn("folder", F.when(folder == "", ".").otherwise(visible)), root, 0)
-    publish_lines(spark, root, 0)
+    writer = ArchiveWriter(spark, root)
+    writer.stage(lines.withColumn("folder", F.when(folder == "", ".").otherwise(visible)), delivery=1)
+    writer.publish(delivery=1)
 
 
 def _scan(spark: SparkSession, root: str) -> DataFrame:

@@ -20,9 +20,12 @@ def file_messages(spark: SparkSession, path: str, files_per_trigger: int | None
     reader = spark.readStream.schema(MESSAGE_SCHEMA)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    # The file source takes a plain path for a folder, whereas a pattern may also match a single file.
-    parent, slash, name = files.literal_pattern(path.rstrip("/")).rpartition("/")
-    return _on_all_cores(reader.parquet(f"{parent}{slash}{{{name}}}"), path)
+    pattern = files.literal_pattern(path)
+    if files.is_file(spark, path):
+        # The file source takes a plain path for a folder, whereas a pattern may also match a single file.
+        parent, slash, name = pattern.rpartition("/")
+        pattern = f"{parent}{slash}{{{name}}}"
+    return _on_all_cores(reader.parquet(pattern), path)
 
 
 def kafka_options(brokers: str, topic: str, messages_per_trigger: int | None = None) -> dict[str, str]:

@@ -16,6 +16,18 @@ def exists(spark: SparkSession, location: str) -> bool:
     return file_system.exists(path)
 
 
+def is_file(spark: SparkSession, location: str) -> bool:
+    """Whether an existing location is a file and not a folder."""
+    file_system, path = _resolve(spark, location)
+    return file_system.getFileStatus(path).isFile()
+
+
+def make_folder(spark: SparkSession, location: str) -> None:
+    """Create a folder and its parents, if absent."""
+    file_system, path = _resolve(spark, location)
+    file_system.mkdirs(path)
+
+
 def size_bytes(spark: SparkSession, location: str) -> int:
     """The size of a file, or of all files below a folder."""
     file_system, path = _resolve(spark, location)
@@ -52,16 +64,14 @@ def move_partitions(spark: SparkSession, source: str, target: str) -> None:
     Where that folder exists already, the files join the ones in it. Nothing is replaced, and calling this
     again after an interruption moves what is left.
     """
-    file_system, source_path = _resolve(spark, source)
-    if not file_system.exists(source_path):
-        return
+    file_system, partitions = _resolve(spark, f"{literal_pattern(source)}/*=*")
     new_path = spark._jvm.org.apache.hadoop.fs.Path
 
     def move(origin: JavaObject, destination: JavaObject) -> None:
         if not file_system.rename(origin, destination):
             raise OSError(f"could not move {origin.toString()} to {destination.toString()}")
 
-    for status in file_system.listStatus(source_path):
+    for status in file_system.globStatus(partitions) or ():
         partition = status.getPath()
         name = unquote(partition.getName().partition("=")[2])
         folder = new_path(f"{target}/{name}")

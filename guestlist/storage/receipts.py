@@ -2,18 +2,16 @@
 
 The rows that a job has not seen before form a *delivery*. The job writes each of its outputs under the
 delivery's number, and only then are the rows' ``seq`` values filed as its receipt. After a crash the number
-is handed out again, so half-written outputs are overwritten. After a replay the receipts hold back the rows
-that were taken in before. Neither depends on how the input is cut, or on Spark's streaming checkpoint.
+is handed out again, so the new attempt takes the place of the unfinished one. After a replay the receipts hold
+back the rows that were taken in before. Neither depends on how the input is cut, or on Spark's checkpoint.
 """
 
 import math
 from collections.abc import Callable
 from contextlib import ExitStack
 from dataclasses import dataclass
-from functools import cached_property
 
-from pyspark.sql import DataFrame, Row
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from guestlist.session import cached
 from guestlist.storage.tables import DeliveryTable
@@ -25,26 +23,27 @@ _MIN_PARTITION_ROWS = 20_000
 
 @dataclass(frozen=True)
 class Delivery:
-    """New rows for a job: never empty, cached while the job writes, and numbered from 1."""
+    """New rows for a job: never empty, cached while the job writes, and numbered from 1.
+
+    ``earliest`` and ``latest`` bound the rows' clock, which for messages is their arrival in epoch milliseconds.
+    """
 
     number: int
     rows: DataFrame
-
-    @cached_property
-    def arrivals_ms(self) -> tuple[int, int]:
-        """The earliest and the latest ``arrived_at`` of the rows, in epoch milliseconds."""
-        arrival = F.unix_millis("arrived_at")
-        return tuple(self.rows.agg(F.min(arrival), F.max(arrival)).first())
+    earliest: int
+    latest: int
 
 
 class Receipts:
     """The record of the rows that a job has taken in. Only one process may deliver to it at a time.
 
-    A receipt is labelled with its range of ``seq``, so none is read while the input moves forward.
+    ``clock`` is SQL for a whole number that a row keeps on a replay and that roughly grows as the input moves
+    on. A receipt is labelled with its range of the clock, and only read for rows within that range.
     """
 
-    def __init__(self, workspace: Workspace, job: str, schema: str = "seq bigint"):
-        self._table = DeliveryTable(workspace, f"{job}_receipts", schema, labels=["first_seq", "last_seq"])
+    def __init__(self, workspace: Workspace, job: str, schema: str = "seq bigint", clock: str = "seq"):
+        self._table = DeliveryTable(workspace, f"{job}_receipts", schema)
+        self._clock = clock
 
     def read(self) -> DataFrame:
         """One row for every row taken in so far."""
@@ -57,20 +56,23 @@ class Receipts:
     def deliver(self, rows: DataFrame, write: Callable[[Delivery], None]) -> None:
         """Pass the unseen ones of ``rows`` to ``write``, if there are any, and file their receipt."""
         with ExitStack() as stack:
-            span = _span(stack.enter_context(cached(rows)))
-            if span.size and (overlapping := self._overlapping(span)):
+            size, earliest, latest = self._measure(stack.enter_context(cached(rows)))
+            if size and (overlapping := self._overlapping(earliest, latest)):
                 rows = rows.join(self._table.read_deliveries(overlapping).select("seq"), "seq", "left_anti")
-                span = _span(stack.enter_context(cached(rows)))
-            if not span.size:
+                size, earliest, latest = self._measure(stack.enter_context(cached(rows)))
+            if not size:
                 return
-            delivery = Delivery(self.last_delivery() + 1, rows.coalesce(math.ceil(span.size / _MIN_PARTITION_ROWS)))
+            packed = rows.coalesce(math.ceil(size / _MIN_PARTITION_ROWS))
+            delivery = Delivery(self.last_delivery() + 1, packed, earliest, latest)
             write(delivery)
-            self._table.append(delivery.rows, delivery.number, first_seq=span.first, last_seq=span.last)
-
-    def _overlapping(self, span: Row) -> list[int]:
-        receipts = self._table.deliveries.items()
-        return [n for n, seen in receipts if seen["first_seq"] <= span.last and span.first <= seen["last_seq"]]
+            self._table.append(packed, delivery.number, earliest=earliest, latest=latest)
 
+    def _measure(self, rows: DataFrame) -> tuple[int, int, int]:
+        return rows.selectExpr("count(*)", f"min({self._clock})", f"max({self._clock})").first()
 
-def _span(rows: DataFrame) -> Row:
-    return rows.selectExpr("count(*) AS size", "min(seq) AS first", "max(seq) AS last").first()
+    def _overlapping(self, earliest: int, latest: int) -> list[int]:
+        return [
+            number
+            for number, receipt in self._table.deliveries.items()
+            if receipt.labels["earliest"] <= latest and earliest <= receipt.labels["latest"]
+        ]

@@ -1,72 +1,85 @@
-"""Parquet tables in a workspace. Constructing one takes up whatever its folder holds already."""
+"""Parquet tables in a workspace: those that are replaced whole, and those that grow by deliveries."""
 
-import re
 from collections.abc import Iterable, Sequence
+from itertools import batched
 from typing import Self
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from guestlist.functions.times import EARLIEST_MS
-from guestlist.storage import files
-from guestlist.storage.workspace import Workspace
+from guestlist.session import no_rows
+from guestlist.storage.versions import Versions
+from guestlist.storage.workspace import Workspace, sql_text
 
-_WHOLE_FOLDER = {"partitionOverwriteMode": "static", "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+_PARTITIONS_PER_STATEMENT = 500
 
 
-class Table:
-    """A catalog table that is written whole. It is created if absent."""
+def replace_table(workspace: Workspace, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Make ``rows`` the whole content of a table, and return it as read back.
 
-    def __init__(self, workspace: Workspace, name: str, schema: str, partitioned_by: str = ""):
-        self._workspace = workspace
-        self._schema = StructType.fromDDL(f"{schema}, {partitioned_by}" if partitioned_by else schema)
-        self.name = workspace.full_name(name)
-        workspace.register_table(name, schema, partitioned_by)
-
-    def read(self) -> DataFrame:
-        """All rows of the table."""
-        return self._workspace.spark.table(self.name)
-
-    def overwrite(self, rows: DataFrame) -> None:
-        """Put ``rows`` in place of the table's content."""
-        rows.to(self._schema).write.insertInto(self.name, overwrite=True)
+    The table is pointed at the new files only when they are complete, so until then readers see the old rows.
+    """
+    spark, full_name = workspace.spark, workspace.full_name(name)
+    version = Versions(spark, workspace.path(name)).write(rows.write.format("parquet").partitionBy(*partition_by))
+    if partition_by:
+        # The catalog keeps a location for each partition. The table is external, so its files stay.
+        spark.sql(f"DROP TABLE IF EXISTS {full_name}")
+    if spark.catalog.tableExists(full_name):
+        spark.sql(f"ALTER TABLE {full_name} SET LOCATION {sql_text(version.path)}")
+    else:
+        workspace.register_table(name, rows.schema, version.path, partition_by)
+    if partition_by:
+        spark.catalog.recoverPartitions(full_name)
+    return workspace.read(name)
+
+
+def open_table(workspace: Workspace, name: str, schema: str) -> DataFrame:
+    """An unpartitioned table of `replace_table`, registered if absent. It is empty until it is first written."""
+    if not workspace.spark.catalog.tableExists(workspace.full_name(name)):
+        written = Versions(workspace.spark, workspace.path(name)).complete
+        if not written:
+            return replace_table(workspace, name, no_rows(workspace.spark, schema))
+        workspace.register_table(name, StructType.fromDDL(schema), written[-1].path)
+    return workspace.read(name)
 
 
 class DeliveryTable:
-    """A table that grows by one folder per delivery. A retry rewrites that folder and no other.
+    """A table that grows by one partition per delivery. A retry takes the place of the earlier attempt.
 
-    A delivery counts once Spark has marked its folder with ``_SUCCESS``. It may carry whole-number ``labels``
-    that become further partition columns, so that readers can pick deliveries without opening a file.
-    `deliveries` is listed once and then kept current, since a table has a single writer.
+    `deliveries` maps the number of each delivery to its latest complete write.
     """
 
-    def __init__(self, workspace: Workspace, name: str, schema: str, labels: Sequence[str] = ()):
+    def __init__(self, workspace: Workspace, name: str, schema: str):
         self._workspace = workspace
         self._short_name = name
-        self._ddl = schema
-        self._partition_columns = ("delivery", *labels)
+        self._versions = Versions(workspace.spark, workspace.path(name))
         self._is_registered = False
         self.name = workspace.full_name(name)
         self.schema = StructType.fromDDL(schema)
-        self.deliveries = self._list_deliveries()
+        self.deliveries = {version.labels["delivery"]: version for version in self._versions.complete}
 
     def register(self) -> Self:
-        """Make the table known to SQL, if it is not yet. A job's private state does without."""
-        partitioned_by = ", ".join(f"{column} bigint" for column in self._partition_columns)
-        self._workspace.register_table(self._short_name, self._ddl, partitioned_by)
+        """Make the table known to SQL, keeping what it holds. A job's private state does without."""
+        schema = StructType([*self.schema]).add("delivery", "long")
+        self._workspace.register_table(self._short_name, schema, self._workspace.path(self._short_name), ["delivery"])
         self._is_registered = True
+        for numbers in batched(self.deliveries, _PARTITIONS_PER_STATEMENT):
+            self._add_partitions(numbers)
+        if self.deliveries:
+            # A run may have stopped between a retry's write and telling the catalog.
+            self._move_partition(max(self.deliveries))
         return self
 
     def append(self, rows: DataFrame, delivery: int, **labels: int) -> None:
-        """Store the rows of one delivery."""
-        labelled = rows.to(self.schema).select("*", *(F.lit(value).alias(name) for name, value in labels.items()))
-        writer = labelled.write.options(**_WHOLE_FOLDER).partitionBy(*labels)
-        writer.mode("overwrite").parquet(self._folder(delivery))
-        self.deliveries[delivery] = labels
-        if self._is_registered:
-            partition = ", ".join(f"{name} = {value}" for name, value in {"delivery": delivery, **labels}.items())
-            self._workspace.spark.sql(f"ALTER TABLE {self.name} ADD IF NOT EXISTS PARTITION ({partition})")
+        """Store the rows of one delivery. ``labels`` let readers pick deliveries without opening a file."""
+        is_retry = delivery in self.deliveries
+        writer = rows.to(self.schema).write.format("parquet")
+        self.deliveries[delivery] = self._versions.write(writer, delivery=delivery, **labels)
+        if self._is_registered and is_retry:
+            self._move_partition(delivery)
+        elif self._is_registered:
+            self._add_partitions([delivery])
 
     def read(self, before: int | None = None) -> DataFrame:
         """The rows of all deliveries, or of those before the given one."""
@@ -74,23 +87,19 @@ class DeliveryTable:
 
     def read_deliveries(self, numbers: Iterable[int]) -> DataFrame:
         """The rows of those of the given deliveries that exist."""
-        folders = [self._folder(number) for number in numbers if number in self.deliveries]
-        rows = self._workspace.spark.read.schema(self.schema).option("recursiveFileLookup", True).parquet(*folders)
-        # Telling Spark that there are no rows lets it drop the joins and unions that they would go into.
-        return rows if folders else rows.limit(0)
+        spark = self._workspace.spark
+        folders = [self.deliveries[number].path for number in numbers if number in self.deliveries]
+        if not folders:
+            return no_rows(spark, self.schema.simpleString())
+        return spark.read.schema(self.schema).parquet(*folders)
 
-    def _folder(self, delivery: int) -> str:
-        return self._workspace.path(f"{self._short_name}/delivery={delivery}")
+    def _add_partitions(self, numbers: Iterable[int]) -> None:
+        clauses = (f"PARTITION (delivery = {n}) LOCATION {sql_text(self.deliveries[n].path)}" for n in numbers)
+        self._workspace.spark.sql(f"ALTER TABLE {self.name} ADD IF NOT EXISTS {' '.join(clauses)}")
 
-    def _list_deliveries(self) -> dict[int, dict[str, int]]:
-        spark, location = self._workspace.spark, self._workspace.path(self._short_name)
-        complete = {path.partition("/")[0] for path in files.find(spark, location, "delivery=*/_SUCCESS")}
-        deliveries = {}
-        for path in files.find(spark, location, "/".join(f"{name}=*" for name in self._partition_columns)):
-            labels = {name: int(value) for name, value in re.findall(r"(\w+)=(-?\d+)", path)}
-            if path.partition("/")[0] in complete:
-                deliveries[labels.pop("delivery")] = labels
-        return deliveries
+    def _move_partition(self, number: int) -> None:
+        location = sql_text(self.deliveries[number].path)
+        self._workspace.spark.sql(f"ALTER TABLE {self.name} PARTITION (delivery = {number}) SET LOCATION {location}")
 
 
 class RecentTable:
@@ -101,7 +110,7 @@ class RecentTable:
     """
 
     def __init__(self, workspace: Workspace, name: str, schema: str):
-        self._table = DeliveryTable(workspace, name, schema, labels=["last_arrival_ms"])
+        self._table = DeliveryTable(workspace, name, schema)
 
     def append(self, rows: DataFrame, delivery: int, last_arrival_ms: int) -> None:
         """Remember the rows of one delivery."""
@@ -117,4 +126,4 @@ class RecentTable:
         return (clock - disorder_ms) // period_ms * period_ms
 
     def _clocks(self, before: int) -> dict[int, int]:
-        return {n: labels["last_arrival_ms"] for n, labels in self._table.deliveries.items() if n < before}
+        return {n: written.labels["last_arrival_ms"] for n, written in self._table.deliveries.items() if n < before}

@@ -2,10 +2,12 @@
 
 import re
 import uuid
+from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from guestlist.session import limit_listing_tasks, shared_folder
 from guestlist.storage import files
@@ -29,8 +31,7 @@ class Workspace:
     @classmethod
     def open(cls, spark: SparkSession, root: str, database: str = DEFAULT_DATABASE) -> Self:
         """The workspace in the folder ``root``. Its database is created if absent."""
-        if not re.fullmatch(r"\w+", database, re.ASCII):
-            raise ValueError(f"not a database name: {database!r}")
+        _check_name(database)
         limit_listing_tasks(spark)
         root = files.qualified(spark, root)
         if spark.catalog.databaseExists(database):
@@ -54,18 +55,18 @@ class Workspace:
 
     def full_name(self, name: str) -> str:
         """The name under which SQL finds a table or view of this workspace."""
-        return f"{self.database}.`{name}`"
-
-    def register_table(self, name: str, schema: str, partitioned_by: str = "") -> None:
-        """Register the Parquet folder ``name`` as a table if absent, with any partitions that it has."""
-        location = self.path(name)
-        partitioning = f"PARTITIONED BY ({partitioned_by})" if partitioned_by else ""
+        _check_name(name)
+        return f"{self.database}.{name}"
+
+    def register_table(self, name: str, schema: StructType, location: str, partition_by: Sequence[str] = ()) -> None:
+        """Register a folder of Parquet files as an external table, if absent."""
+        files.make_folder(self.spark, location)
+        columns = ", ".join(f"`{field.name}` {field.dataType.simpleString()}" for field in schema)
+        partitioning = f"PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
         self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self.full_name(name)} ({schema}) USING parquet {partitioning}"
-            f" OPTIONS (partitionOverwriteMode 'static') LOCATION {sql_text(location)}"
+            f"CREATE TABLE IF NOT EXISTS {self.full_name(name)} ({columns}) USING parquet {partitioning}"
+            f" LOCATION {sql_text(location)}"
         )
-        if partitioned_by and files.exists(self.spark, location):
-            self.spark.catalog.recoverPartitions(self.full_name(name))
 
     def register_view(self, name: str, query: str, replace: bool = False) -> None:
         """Register a view if absent, or also over an existing one with ``replace``."""
@@ -75,3 +76,8 @@ class Workspace:
     def read(self, name: str) -> DataFrame:
         """A table or view of this workspace, through its registered name."""
         return self.spark.table(self.full_name(name))
+
+
+def _check_name(name: str) -> None:
+    if not re.fullmatch(r"\w+", name, re.ASCII):
+        raise ValueError(f"a database or table name takes letters, digits and underscores only, not {name!r}")

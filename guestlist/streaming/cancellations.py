@@ -34,11 +34,10 @@ class QuickCancellations(DeliveryJob):
         return flatten(messages, ["id", "response", "event_id"]).where(F.col("response").isin("yes", "no"))
 
     def write(self, delivery: Delivery) -> None:
-        first_ms, last_ms = delivery.arrivals_ms
-        remembered = self._accepted.since(first_ms - self._horizon_ms, before=delivery.number)
+        remembered = self._accepted.since(delivery.earliest - self._horizon_ms, before=delivery.number)
         answers = delivery.rows.unionByName(remembered, allowMissingColumns=True)
         self._matches.append(quick_cancellations(answers, self._horizon_ms), delivery.number)
-        self._accepted.append(delivery.rows.where(F.col("response") == "yes"), delivery.number, last_ms)
+        self._accepted.append(delivery.rows.where(F.col("response") == "yes"), delivery.number, delivery.latest)
 
     def result(self) -> DataFrame:
         return self._matches.read()

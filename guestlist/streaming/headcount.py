@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from guestlist.functions.values import expected_people, is_known
 from guestlist.operators.decode import flatten
 from guestlist.operators.state import BEFORE_ALL, current_state, last_written
+from guestlist.operators.unions import union_all
 from guestlist.sources.cells import stored_records
 from guestlist.storage.keyed import KeyedTable
 from guestlist.storage.receipts import Delivery
@@ -43,12 +44,12 @@ class EventHeadcounts(DeliveryJob):
             self._events.seed(_event_totals(stored.withColumn("sign", F.lit(1))).withColumns(opening))
 
     def prepare(self, messages: DataFrame) -> DataFrame:
-        return flatten(messages, ["id", *_ANSWER]).drop("arrived_at")
+        return flatten(messages, ["id", *_ANSWER])
 
     def write(self, delivery: Delivery) -> None:
         old = self._answers.lookup(delivery.rows.select("id"), before=delivery.number)
-        new = current_state(old.unionByName(delivery.rows), _ANSWER).withColumnRenamed("last_seq", "seq")
-        movements = new.withColumn("sign", F.lit(1)).unionByName(old.withColumn("sign", F.lit(-1)))
+        new = current_state(old.unionByName(delivery.rows.drop("arrived_at")), _ANSWER)
+        movements = union_all([new.withColumn("sign", F.lit(1)), old.withColumn("sign", F.lit(-1))])
         self._events.upsert(_event_totals(movements), delivery.number)
         self._answers.upsert(delivery.rows, delivery.number)
 

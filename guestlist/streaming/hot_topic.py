@@ -47,8 +47,8 @@ class LiveHotTopic(DeliveryJob):
 
     def write(self, delivery: Delivery) -> None:
         number = delivery.number
-        _, clock_ms = delivery.arrivals_ms
-        self._lists.append(weighted_lists(delivery.rows, [batch_id(self.interval_ms), "event_date"]), number, clock_ms)
+        arrivals = weighted_lists(delivery.rows, [batch_id(self.interval_ms), "event_date"])
+        self._lists.append(arrivals, number, delivery.latest)
         lists = self._lists_from(self._first_open_batch(number), before=number + 1)
         finished = lists.where(F.col("batch_id") < self._first_open_batch(number + 1))
         self._log.append(self._changes(finished, before=number), number)

@@ -43,7 +43,7 @@ class FanOut(DeliveryJob):
         decoded = decode(messages, needed).withColumns(
             {"batch_id": batch, "batch_ms": batch * self.interval_ms, "payload": rejected_payload}
         )
-        return decoded.select("seq", "batch_id", "reject_reason", *needed)
+        return decoded.select("seq", "arrived_at", "batch_id", "reject_reason", *needed)
 
     def take(self, prepared: DataFrame) -> None:
         # The run before may have stopped between filing a receipt and publishing.

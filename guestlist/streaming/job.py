@@ -8,9 +8,10 @@ from abc import ABC, abstractmethod
 from typing import Self
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
 from guestlist.functions.times import BATCH_INTERVAL_MS, MINUTE_MS
+from guestlist.session import overridden, shuffle_width
 from guestlist.storage.receipts import Delivery, Receipts
 from guestlist.storage.workspace import Workspace
 
@@ -42,26 +43,31 @@ class StreamJob(ABC):
 
     def start(self, messages: DataFrame) -> StreamingQuery:
         """Follow a stream from where the last run stopped, one micro-batch per interval."""
-        return self._writer(messages).trigger(processingTime=f"{self.interval_ms} milliseconds").start()
+        return self._start(messages, processingTime=f"{self.interval_ms} milliseconds")
 
     def catch_up(self, messages: DataFrame) -> Self:
         """Process what a stream holds beyond where the last run stopped, then stop."""
-        self._writer(messages).trigger(availableNow=True).start().awaitTermination()
+        self._start(messages, availableNow=True).awaitTermination()
         return self
 
-    def _writer(self, messages: DataFrame) -> DataStreamWriter:
-        writer = self.prepare(messages).writeStream.outputMode(self.output_mode)
-        return writer.option("checkpointLocation", self.checkpoint).foreachBatch(lambda rows, _: self.take(rows))
+    def _start(self, messages: DataFrame, **trigger: str | bool) -> StreamingQuery:
+        spark = messages.sparkSession
+        writer = self.prepare(messages).writeStream.foreachBatch(lambda rows, _: self.take(rows)).trigger(**trigger)
+        with overridden(spark, {"spark.sql.shuffle.partitions": str(shuffle_width(spark))}):
+            return writer.start(outputMode=self.output_mode, checkpointLocation=self.checkpoint)
 
 
 class DeliveryJob(StreamJob):
-    """A job that keeps its state in tables and sees every message exactly once, even without its checkpoint."""
+    """A job that keeps its state in tables and sees every message exactly once, even without its checkpoint.
+
+    Its prepared rows must keep ``seq`` and ``arrived_at``.
+    """
 
     receipt_schema = "seq bigint"
 
     def __init__(self, workspace: Workspace, name: str):
         super().__init__(workspace, name)
-        self.receipts = Receipts(workspace, name, self.receipt_schema)
+        self.receipts = Receipts(workspace, name, self.receipt_schema, clock="unix_millis(arrived_at)")
 
     @abstractmethod
     def write(self, delivery: Delivery) -> None:

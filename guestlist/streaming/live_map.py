@@ -78,8 +78,7 @@ class LocationSurges(DeliveryJob):
         return on_map(flatten(messages, MAP_COLUMNS), self._country).select("seq", "arrived_at", *LOCATION)
 
     def write(self, delivery: Delivery) -> None:
-        _, clock_ms = delivery.arrivals_ms
-        self._counts.append(location_counts(delivery.rows, arrival_minute()), delivery.number, clock_ms)
+        self._counts.append(location_counts(delivery.rows, arrival_minute()), delivery.number, delivery.latest)
         alerts = self._alerts_from(self._open_from_ms(delivery.number), before=delivery.number + 1)
         is_over = F.unix_millis("minute_start") < self._open_from_ms(delivery.number + 1)
         self._alerts.append(alerts.where(is_over), delivery.number)

@@ -103,7 +103,7 @@ class LocationCounts(Output):
 class TextArchive(Output):
     """One tab-separated line per valid message, in a folder ``rsvps-<batch epoch ms>`` per batch.
 
-    Lines cannot be taken back once readers see them, so they stay hidden until their delivery is complete.
+    Lines stay hidden from readers until their delivery is complete.
     """
 
     columns = ("batch_ms", *FLAT_COLUMNS)
@@ -111,14 +111,15 @@ class TextArchive(Output):
     def __init__(self, workspace: Workspace, root: str | None = None):
         self.root = root or workspace.path(text_archive.DEFAULT_FOLDER)
         self._spark = workspace.spark
+        self._writer = text_archive.ArchiveWriter(workspace.spark, self.root)
 
     def write(self, decoded: DataFrame, delivery: int) -> None:
         folder = F.concat(F.lit(text_archive.FOLDER_PREFIX), F.col("batch_ms").cast("string"))
         lines = valid(decoded).select(folder.alias("folder"), text_archive.format_line())
-        text_archive.stage_lines(lines, self.root, delivery)
+        self._writer.stage(lines, delivery)
 
     def publish(self, delivery: int) -> None:
-        text_archive.publish_lines(self._spark, self.root, delivery)
+        self._writer.publish(delivery)
 
     def read(self) -> DataFrame:
         """Every ``line``, with the ``batch_ms`` of its folder."""

@@ -35,12 +35,11 @@ class RedeliveryFilter(DeliveryJob):
         return valid(decode(messages, columns)).select("seq", "arrived_at", *columns, payload)
 
     def write(self, delivery: Delivery) -> None:
-        first_ms, last_ms = delivery.arrivals_ms
-        remembered = self._recent.since(first_ms - self._horizon_ms, before=delivery.number)
+        remembered = self._recent.since(delivery.earliest - self._horizon_ms, before=delivery.number)
         firsts = first_deliveries(delivery.rows.unionByName(remembered, allowMissingColumns=True), self._horizon_ms)
-        is_new = F.col("id").isNotNull()
-        self._passed.append(firsts.where(is_new), delivery.number)
-        self._recent.append(delivery.rows, delivery.number, last_ms)
+        # Remembered messages were passed on before; they are the ones without an id.
+        self._passed.append(firsts.where(F.col("id").isNotNull()), delivery.number)
+        self._recent.append(delivery.rows, delivery.number, delivery.latest)
 
     def result(self) -> DataFrame:
         return self._passed.read()

@@ -46,8 +46,7 @@ class MemberSessions(DeliveryJob):
         carried = self._open.read_deliveries([delivery.number - 1])
         pieces = join_sessions(arrivals.unionByName(carried), self._gap_ms)
         visits = pieces.groupBy(*_SESSION, "event_id").agg(*(F.sum(name).alias(name) for name in _COUNTS))
-        _, clock_ms = delivery.arrivals_ms
-        is_open = F.unix_millis("session_end") >= clock_ms - self._disorder_ms - self._gap_ms
+        is_open = F.unix_millis("session_end") >= delivery.latest - self._disorder_ms - self._gap_ms
         with cached(visits):
             self._closed.append(_totals(visits.where(~is_open)), delivery.number)
             self._open.append(visits.where(is_open), delivery.number)

@@ -85,12 +85,14 @@ def test_shifted_lines_are_restored_to_what_the_archive_should_hold(spark, works
         {"venue_name": "The\t1.5\tHall"},
         {"event_name": "Tea\tand cake", "event_time": None},
         {"mem_name": "Sam\t(host)", "group_topics": "Field\tNotes,Go\u2028"},
-        {"group_city": "North\tHarbour", "group_lon": float("nan")},
+        {"group_topics": "\tGo", "group_lon": float("nan")},
     ]
     records = [record(seq, group_id="77", **damage) for seq, damage in enumerate(damages)]
     hopeless = record(8, venue_lon="east", venue_lat="north", mem_name="\t" * 5000)
-    result = archive_upkeep.realign_lines(workspace, lines_of(spark, *records, hopeless, record(9)))
-    expected = [(8, False, "", line_of(hopeless))]
+    with_extra_field = record(9, group_id="77", group_country="us\textra")
+    lines = lines_of(spark, *records, hopeless, with_extra_field, record(10))
+    result = archive_upkeep.realign_lines(workspace, lines)
+    expected = [(row["seq"], False, "", line_of(row)) for row in (hopeless, with_extra_field)]
     for row in records:
         cleaned = {name: value.replace("\t", " ") for name, value in row.items() if "\t" in str(value)}
         expected.append((row["seq"], True, ",".join(cleaned), line_of(row | cleaned)))
@@ -101,9 +103,9 @@ def test_realigned_sample_lines_agree_with_the_keyed_store(spark, workspace, dat
     data_dir = str(data_root / "sf0.1")
     realigned = archive_upkeep.realign_lines(workspace, datasets.archive_lines(spark, data_dir))
     stored = {(row.id, row.mtime): row for row in stored_texts(datasets.store(spark, data_dir)).collect()}
-    lines = text_archive.split_lines(realigned.select("repaired", "line")).collect()
+    lines = text_archive.split_lines(realigned.select("line")).collect()
     pairs = [(line, stored[line.id, line.mtime]) for line in lines if (line.id, line.mtime) in stored]
-    assert all(line.repaired for line in lines)
+    assert realigned.where("NOT repaired").isEmpty()
     assert len(pairs) > 100
     for line, row in pairs:
         for name in ("venue_name", "event_name", "event_time", "mem_name", "group_name", "group_topics", "group_city"):

@@ -3,11 +3,12 @@
 from pathlib import Path
 
 import pytest
+from pyspark.errors import PySparkException
 
 from guestlist.session import overridden, shared_folder
 from guestlist.storage.keyed import KeyedTable
 from guestlist.storage.receipts import Receipts
-from guestlist.storage.tables import DeliveryTable, RecentTable, Table
+from guestlist.storage.tables import DeliveryTable, RecentTable, open_table, replace_table
 from guestlist.storage.workspace import Workspace
 from tests.comparing import assert_same_rows
 
@@ -33,12 +34,21 @@ def test_scratch_space_lies_in_the_shared_folder(spark, tmp_path):
             assert Workspace.scratch(spark).root.startswith(f"file:{tmp_path}/")
 
 
-def test_overwriting_leaves_no_stale_partition_whatever_the_session_says(spark, workspace):
-    table = Table(workspace, "days", "seq bigint", "day bigint")
-    with overridden(spark, {"spark.sql.sources.partitionOverwriteMode": "dynamic"}):
-        table.overwrite(numbers(spark, 0, 2).selectExpr("seq AS day", "seq"))
-        table.overwrite(numbers(spark, 5, 6).selectExpr("seq AS day", "seq"))
-    assert values(Table(workspace, "days", "seq bigint", "day bigint").read()) == [5]
+@pytest.mark.parametrize("partition_by", [[], ["day"]])
+def test_a_replacement_leaves_nothing_stale_and_a_failed_one_changes_nothing(spark, workspace, partition_by):
+    replace_table(workspace, "days", numbers(spark, 0, 2).selectExpr("seq", "seq AS day"), partition_by)
+    replace_table(workspace, "days", numbers(spark, 5, 6).selectExpr("seq", "seq AS day"), partition_by)
+    failing = numbers(spark, 7, 8).selectExpr("bigint(raise_error('no luck')) AS seq", "seq AS day")
+    with pytest.raises(PySparkException, match="no luck"):
+        replace_table(workspace, "days", failing, partition_by)
+    assert values(workspace.read("days")) == [5]
+
+
+def test_an_empty_catalog_finds_the_latest_content(spark, workspace):
+    assert open_table(workspace, "latest", "seq bigint").isEmpty()
+    replace_table(workspace, "latest", numbers(spark, 5, 6))
+    reopened = Workspace.open(spark, workspace.root, f"{workspace.database}_again")
+    assert values(open_table(reopened, "latest", "seq bigint")) == [5]
 
 
 def test_a_retry_replaces_only_its_own_delivery(spark, workspace):
@@ -50,12 +60,15 @@ def test_a_retry_replaces_only_its_own_delivery(spark, workspace):
     assert values(table.read()) == values(workspace.read("log")) == [0, 1]
 
 
-def test_a_delivery_without_its_marker_does_not_count(spark, workspace):
-    table = DeliveryTable(workspace, "log", "seq bigint", labels=["clock"])
+def test_a_write_without_its_marker_does_not_count(spark, workspace):
+    table = DeliveryTable(workspace, "log", "seq bigint")
     table.append(numbers(spark, 0, 1), 1, clock=-5)
     table.append(numbers(spark, 1, 2), 2, clock=7)
-    Path(workspace.path("log/delivery=2/_SUCCESS").removeprefix("file:")).unlink()
-    assert DeliveryTable(workspace, "log", "seq bigint", labels=["clock"]).deliveries == {1: {"clock": -5}}
+    Path(table.deliveries[2].path.removeprefix("file:"), "_SUCCESS").unlink()
+    reopened = DeliveryTable(workspace, "log", "seq bigint").register()
+    assert [written.labels["clock"] for written in reopened.deliveries.values()] == [-5]
+    reopened.append(numbers(spark, 2, 3), 2, clock=7)
+    assert values(workspace.read("log")) == [0, 2]
 
 
 def test_looking_back_opens_only_recent_deliveries(spark, workspace):
@@ -76,7 +89,7 @@ def test_snapshots_and_retries_leave_a_keyed_table_unchanged(spark, workspace):
     table.seed(changes.limit(0))
     assert_same_rows(workspace.read("totals"), [("a", 12), (None, 60)])
     assert_same_rows(table.lookup(changes.where("name IS NULL").select("name"), before=5), [(None, 50)])
-    assert {Path(file).parent.name for file in table.read().inputFiles()} == {"delivery=4", "delivery=5"}
+    assert {Path(file).parent.suffix for file in table.read().inputFiles()} == {".delivery=4", ".delivery=5"}
 
 
 def test_receipts_pass_every_row_once_in_any_order(spark, workspace):
