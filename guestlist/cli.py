@@ -10,6 +10,7 @@ from guestlist.functions.times import BATCH_INTERVAL_MS
 from guestlist.functions.words import STOP_WORDS
 from guestlist.jobs import archive_upkeep, hot_topics, serving
 from guestlist.jobs.directory import GroupDirectory
+from guestlist.operators.archive_quality import number_lines
 from guestlist.operators.locations import HOME_COUNTRY
 from guestlist.plans.catalog import all_queries
 from guestlist.session import build_session
@@ -83,7 +84,7 @@ def _serve(options: Options) -> None:
 def _upkeep(options: Options) -> None:
     """Audit, repair, deduplicate or compact the text archive, leaving it as it is."""
     workspace = _workspace(options)
-    lines = text_archive.read_numbered_lines(workspace.spark, _archive_root(workspace, options))
+    lines = number_lines(text_archive.read_lines(workspace.spark, _archive_root(workspace, options)))
     if options.task == "audit":
         archive_upkeep.audit(workspace, lines)
     elif options.task == "repair":

@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from guestlist.execution import cached
 from guestlist.functions.times import utc_day
 from guestlist.operators import archive_quality
 from guestlist.operators.state import rebuilt_state
 from guestlist.schema import FLAT_COLUMNS
-from guestlist.session import cached
 from guestlist.sources.text_archive import export_lines
 from guestlist.storage.tables import replace_table
 from guestlist.storage.workspace import Workspace

@@ -7,10 +7,10 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from guestlist.execution import materialize
 from guestlist.functions.times import HOUR_MS, instant_ms
 from guestlist.functions.values import if_known
 from guestlist.models.encoding import epoch_ms, with_track_record
-from guestlist.session import materialize
 
 # The ids whose track record is a feature, and the number of answers that the overall share weighs against it.
 _PRIOR_STRENGTHS = {"group_id": 10.0, "mem_id": 5.0}

@@ -5,6 +5,8 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from guestlist.operators.combine import attach
+
 
 def epoch_ms(moment: datetime) -> int:
     """A cutoff in epoch milliseconds; one without a time zone is taken as UTC."""
@@ -22,4 +24,4 @@ def with_track_record(rows: DataFrame, training: DataFrame, key: str, prior: flo
     others_sum = F.col("label_sum") - F.coalesce("label", F.lit(0))
     others_count = F.col("label_count") - F.col("label").isNotNull().cast("int")
     mean = F.coalesce((others_sum + strength * prior) / (others_count + strength), F.lit(prior))
-    return rows.join(totals, key, "left").select(*rows.columns, mean.alias(f"{key}_mean"))
+    return attach(rows, totals, key, "left").select(*rows.columns, mean.alias(f"{key}_mean"))

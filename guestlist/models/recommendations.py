@@ -5,13 +5,14 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from guestlist.execution import materialize, spread
 from guestlist.functions.times import instant_ms
 from guestlist.functions.values import is_known
 from guestlist.models.encoding import epoch_ms
+from guestlist.operators.combine import attach
 from guestlist.operators.ranking import top_per_group
 from guestlist.operators.timeline import Timeline, sum_before
 from guestlist.schema import CITY_COLUMNS
-from guestlist.session import materialize, spread
 
 # Imagined members who answer nothing, added to every audience so that a small one promises less.
 _SHRINKAGE = 20
@@ -28,7 +29,7 @@ def group_recommendations(records: DataFrame, cutoff: datetime, limit: int = 5)
     memberships = materialize(_memberships(records, cutoff))
     members = materialize(spread(_members(memberships, limit), "mem_id"))
     ranking = _home_rankings(memberships, members)
-    offers = _down_to_depth(members).join(ranking, ["home", "rank"])
+    offers = attach(_down_to_depth(members), ranking, ["home", "rank"])
     unseen = offers.join(memberships, ["mem_id", "group_id"], "left_anti")
     best = top_per_group(unseen, ["mem_id"], [F.desc("score"), "group_id"], limit)
     return best.select("mem_id", "place", "group_id", "score")
@@ -53,8 +54,8 @@ def _home_rankings(memberships: DataFrame, members: DataFrame) -> DataFrame:
     audiences = homes.withColumn("audience", audience)
     sizes = audiences.groupBy("audience").agg((F.sum("members") + _SHRINKAGE).alias("size"))
     fans = memberships.join(members, "mem_id").withColumn("audience", audience).groupBy("audience", "group_id").count()
-    shares = fans.join(sizes, "audience").selectExpr("audience", "group_id", "count / size AS score")
-    offers = _down_to_depth(audiences).join(_ranked(shares, "audience"), ["audience", "rank"])
+    shares = attach(fans, sizes, "audience").selectExpr("audience", "group_id", "count / size AS score")
+    offers = attach(_down_to_depth(audiences), _ranked(shares, "audience"), ["audience", "rank"])
     return _ranked(offers.groupBy("home", "group_id").agg(F.max("score").alias("score")), "home")
 
 

@@ -5,8 +5,8 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from guestlist.execution import materialize
 from guestlist.operators.locations import HOME_COUNTRY, LOCATION, location_counts, on_map
-from guestlist.session import materialize
 
 Centre = tuple[float, float]
 

@@ -7,11 +7,12 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from guestlist.execution import materialize
 from guestlist.functions.times import DAY_MS
 from guestlist.functions.values import if_known
 from guestlist.models.encoding import epoch_ms, with_track_record
+from guestlist.operators.combine import attach
 from guestlist.operators.history import timed_answers
-from guestlist.session import materialize
 
 # The number of events that the mean of all groups weighs against a group's own.
 _PRIOR_STRENGTH = 0.5
@@ -62,8 +63,7 @@ def _events(records: DataFrame, notice_ms: int) -> DataFrame:
     deadline = F.col("start_ms") - notice_ms
     early_group = F.when(F.col("naming.answered_ms") <= deadline, F.col("naming.group_id"))
     return (
-        rsvps.select("event_id", "signup", answered)
-        .join(events.select("event_id", "start_ms", early_group.alias("group_id")), "event_id")
+        attach(rsvps.select("event_id", "signup", answered), events.withColumn("group_id", early_group), "event_id")
         .groupBy("event_id", "start_ms", "group_id")
         .agg(
             F.count(F.when(answered <= deadline, F.col("signup"))).alias("early_signups"),

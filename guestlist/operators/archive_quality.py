@@ -3,13 +3,13 @@
 The input is a table of lines with ``line_seq``, ``file_path`` and ``line``.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from guestlist.execution import materialize
 from guestlist.functions.values import digest, once, or_nan, parse_decimal, parse_integer
-from guestlist.operators.timeline import Timeline, max_before, previous
+from guestlist.operators.timeline import Timeline, max_before, previous, sum_before
 from guestlist.schema import FIELDS
-from guestlist.session import materialize
 from guestlist.sources.text_archive import NULL_TEXTS, TABS_PER_LINE, folder_batch_ms, one_line, split_lines, tab_count
 
 _FREE_TEXT_FIELDS = ("venue_name", "event_name", "mem_name", "group_topics")
@@ -19,6 +19,23 @@ _FIELD_FORMS = {field.name: "-?[0-9][0-9.E-]*|NaN" for field in FIELDS if field.
 }
 
 
+def number_lines(lines: DataFrame) -> DataFrame:
+    """Give lines fresh from their files a ``line_seq`` that ascends by batch, by file and within the file.
+
+    Lines are numbered within the file blocks that Spark reads, and only the blocks are put in order.
+    """
+    lines = materialize(lines.withColumn("position", F.monotonically_increasing_id()))
+    blocks = materialize(
+        lines.groupBy("file_path", "block")
+        .agg(F.min("position").alias("first"), F.count("*").alias("size"), F.lit(0).alias("archive"))
+        .withColumn("batch_ms", F.coalesce(folder_batch_ms(F.col("file_path")), F.lit(-1)))
+        .withColumn("turn", F.row_number().over(Window.partitionBy("batch_ms").orderBy("file_path", "block")))
+    )
+    placed = Timeline.of(blocks, "archive", "batch_ms", "turn").scan(blocks, start=sum_before(F.col("size")))
+    numbered = lines.join(placed, ["file_path", "block"])
+    return numbered.selectExpr("start + (position - first) AS line_seq", "file_path", "line")
+
+
 def file_audit(lines: DataFrame) -> DataFrame:
     """Per file, its lines by kind of damage, and how many of them repeat an earlier line of any file."""
     line, tabs = F.col("line"), F.col("tabs")
@@ -43,7 +60,10 @@ def file_audit(lines: DataFrame) -> DataFrame:
 
 
 def fragment_runs(lines: DataFrame) -> DataFrame:
-    """Neighbouring short lines of a file joined by spaces, ``repaired`` if that gives an intact line."""
+    """Neighbouring short lines of a file joined by spaces, ``repaired`` if that gives an intact line.
+
+    A large file is searched in slices. Only the lines of one run, which become one value, are ever gathered.
+    """
     line = F.col("line")
     # Lines that are no fragments only mark where a run ends, so their text stays out of the shuffle.
     marked = lines.where(line != "").select(

@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from guestlist.execution import materialize
 from guestlist.functions.times import DAY_MS, HOUR_MS, instant_ms, utc_day, week_start
 from guestlist.functions.values import expected_people, floor_div, is_known, once
 from guestlist.operators.history import timed_answers
 from guestlist.operators.state import current_state
 from guestlist.operators.timeline import Timeline, previous
-from guestlist.session import materialize
 
 
 def event_attendance(records: DataFrame) -> DataFrame:

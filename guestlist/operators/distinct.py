@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from guestlist.functions.values import if_known
+from guestlist.operators.combine import attach
 
 
 def reach_ids() -> dict[str, Column]:
@@ -27,20 +28,20 @@ def distinct_counts(
     Expanding every row by its labels would multiply the shuffle. But most ids occur with one source only,
     and those are counted per source before expanding; only the others are expanded one by one.
     """
+    # Rows are counted as an id of kind 0 that never recurs under another source and weighs as much as its rows.
     names = ["messages", *ids]
-    values = F.posexplode(F.array(F.lit(""), *ids.values())).alias("kind", "value")
+    is_id = F.col("kind") > 0
+    values = F.posexplode(F.array(F.hash(source).cast("string"), *ids.values())).alias("kind", "value")
     sightings = (
         rows.select(source.alias("source"), values)
         .where(F.col("value").isNotNull())
         .groupBy("kind", "value", "source")
-        .agg(F.count("*").alias("rows"))
-        .withColumn("weight", F.when(F.col("kind") == 0, F.col("rows")).otherwise(1))
+        .agg(F.when(is_id, 1).otherwise(F.count("*")).alias("weight"))
     )
-    sources = sightings.groupBy("kind", "value").agg(F.sum("weight").alias("sources"))
-    shared = sources.where(F.when(F.col("kind") > 0, F.col("sources")) > 1)
+    sources = sightings.groupBy("kind", "value").agg(F.sum(F.when(is_id, F.col("weight"))).alias("sources"))
     shared_value = F.when(F.col("sources").isNotNull(), F.col("value")).alias("shared_value")
     per_source = (
-        sightings.join(shared, ["kind", "value"], "left")
+        attach(sightings, sources.where(F.col("sources") > 1), ["kind", "value"], "left")
         .groupBy("kind", shared_value, "source")
         .agg(F.sum("weight").alias("weight"))
     )

@@ -3,10 +3,11 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from guestlist.execution import materialize
 from guestlist.functions.json import parse_strictly
 from guestlist.functions.values import digest
 from guestlist.schema import FIELDS
-from guestlist.session import materialize, overridden
+from guestlist.session import overridden
 
 _OBJECT = "map<string, variant>"
 

@@ -9,11 +9,12 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from guestlist.session import cached, materialize, overridden, rows_per_task
+from guestlist.execution import cached, materialize
+from guestlist.operators.combine import attach
+from guestlist.session import overridden, rows_per_task
 
 _ITERATIONS_PER_CHECKPOINT = 5
 _LINKS_PER_ROW = 1_000
-_LINKS_PER_TASK = 250_000
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -83,7 +84,7 @@ def page_rank(links: DataFrame, iterations: int, damping: float = 0.85) -> DataF
     links = materialize(links)
     totals = links.groupBy("source").agg(F.sum("weight").alias("total"), (F.count("*") - 1).alias("neighbours"))
     nodes, isolated, size = totals.selectExpr("count(*)", "count_if(neighbours = 0)", "sum(neighbours)").first()
-    tasks = 1 + (nodes + (size or 0)) // _LINKS_PER_TASK
+    tasks = 1 + (nodes + (size or 0)) // rows_per_task(spark)
     outlets = materialize(_outlets(links, totals))
     even_share = base_score = 1 / max(nodes, 1)
     # The links stay where they are cached, so an iteration only shuffles partial sums of scores. All sizes are
@@ -105,4 +106,4 @@ def _outlets(links: DataFrame, totals: DataFrame) -> DataFrame:
     """Each source's targets with their share of its score. A hub's are spread over rows of bounded length."""
     row = F.pmod(F.xxhash64("target"), 1 + F.floor(F.col("neighbours") / _LINKS_PER_ROW)).alias("row")
     outlet = F.struct("target", F.coalesce(F.try_divide("weight", "total"), F.lit(0.0)).alias("share"))
-    return links.join(totals, "source").groupBy("source", row).agg(F.collect_list(outlet).alias("outlets"))
+    return attach(links, totals, "source").groupBy("source", row).agg(F.collect_list(outlet).alias("outlets"))

@@ -5,10 +5,12 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from guestlist.execution import materialize, spread
 from guestlist.functions.values import is_known
+from guestlist.operators.combine import attach
 from guestlist.operators.graphs import connected_components
 from guestlist.operators.topics import group_topic_sets
-from guestlist.session import materialize, pairs_per_block, spread
+from guestlist.session import pairs_per_block
 
 _HASHES_PER_BAND = 5
 _MISS_CHANCE = 0.01
@@ -26,7 +28,7 @@ def group_communities(records: DataFrame) -> DataFrame:
         memberships.agg((F.min("id") < F.max("id")).alias("is_regular")).where("is_regular").drop("is_regular")
     )
     homes = regulars.groupBy("mem_id").agg(F.min("group_id").alias("home"))
-    links = regulars.join(homes, "mem_id").where(F.col("group_id") != F.col("home"))
+    links = attach(regulars, homes, "mem_id").where(F.col("group_id") != F.col("home"))
     components = connected_components(links.selectExpr("group_id AS a", "home AS b").distinct())
     at_home = homes.groupBy(F.col("home").alias("group_id")).agg(F.count("*").alias("regulars"))
     groups = materialize(
@@ -41,7 +43,7 @@ def group_communities(records: DataFrame) -> DataFrame:
         F.count("*").alias("community_groups"),
         F.coalesce(F.sum("regulars"), F.lit(0)).alias("community_regulars"),
     )
-    return groups.join(communities, "component").drop("component", "regulars")
+    return attach(groups, communities, "component").drop("component", "regulars")
 
 
 def similar_groups(records: DataFrame, min_percent: int = 70, min_topics: int = 5) -> DataFrame:
@@ -58,7 +60,7 @@ def similar_groups(records: DataFrame, min_percent: int = 70, min_topics: int =
     sets = materialize(sets)
     shared = F.size(F.array_intersect("topics_a", "topics_b"))
     either = F.size("topics_a") + F.size("topics_b") - F.col("shared_topics")
-    candidates = _candidate_sets(sets, min_percent / 100).unionByName(sets.selectExpr("set_id AS a", "set_id AS b"))
+    candidates = _candidate_sets(sets, min_percent).unionByName(sets.selectExpr("set_id AS a", "set_id AS b"))
     for side in "ab":
         candidates = candidates.join(sets.toDF(f"topics_{side}", side, f"tiles_{side}"), side)
     similar = (
@@ -78,21 +80,35 @@ def similar_groups(records: DataFrame, min_percent: int = 70, min_topics: int =
     )
 
 
-def _candidate_sets(sets: DataFrame, threshold: float) -> DataFrame:
-    """The pairs ``a`` < ``b`` of set ids that agree on some band. A crowded bucket is split into tiles."""
+def _candidate_sets(sets: DataFrame, min_percent: int) -> DataFrame:
+    """The pairs ``a`` < ``b`` of set ids that agree on some band. A crowded bucket is split into tiles.
+
+    Each topic sets one bit of a set's ``mask``. Two sets differ in at least as many topics as their masks do in
+    bits, which rules out most chance meetings before they are shuffled.
+    """
+    entries = materialize(_band_buckets(sets, min_percent / 100))
+    sizes = entries.groupBy("bucket").agg(F.count("*").alias("sets"), _tile_count(sets).alias("tiles"))
+    shared = attach(entries, sizes.where(F.col("sets") > 1), "bucket")
+    own_tile, every_tile = _tile("set_id"), F.explode(F.sequence(F.lit(0), F.col("tiles") - 1))
+    outline = F.struct("set_id", "size", "mask")
+    left = shared.select("bucket", own_tile, every_tile, outline).toDF("bucket", "tile_a", "tile_b", "a")
+    right = shared.select("bucket", every_tile, own_tile, outline).toDF("bucket", "tile_a", "tile_b", "b")
+    may_be_similar = f"{100 + min_percent} * bit_count(a.mask ^ b.mask) <= {100 - min_percent} * (a.size + b.size)"
+    pairs = left.join(right, ["bucket", "tile_a", "tile_b"]).where(f"{may_be_similar} AND a.set_id < b.set_id")
+    return pairs.selectExpr("a.set_id AS a", "b.set_id AS b").distinct()
+
+
+def _band_buckets(sets: DataFrame, threshold: float) -> DataFrame:
+    """One row per set and band, with the hash of the band's MinHash values as ``bucket``."""
     bands = math.ceil(math.log(_MISS_CHANCE) / math.log(1 - threshold**_HASHES_PER_BAND))
-    min_hashes = (
-        F.expr(f"array_min(transform(topics, topic -> xxhash64(topic, band, {row})))")
-        for row in range(_HASHES_PER_BAND)
+    min_hashes = (f"array_min(transform(hashes, h -> xxhash64(h, band, {row})))" for row in range(_HASHES_PER_BAND))
+    return (
+        spread(sets, "set_id")
+        .selectExpr("set_id", "size(topics) AS size", "transform(topics, topic -> xxhash64(topic)) AS hashes")
+        .selectExpr("*", "aggregate(hashes, 0L, (mask, h) -> mask | shiftleft(1L, int(h & 63))) AS mask")
+        .selectExpr("*", f"explode(sequence(1, {bands})) AS band")
+        .selectExpr(f"xxhash64({', '.join(min_hashes)}) AS bucket", "set_id", "size", "mask")
     )
-    banded = spread(sets, "set_id").withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(bands))))
-    entries = materialize(banded.select(F.xxhash64(*min_hashes).alias("bucket"), "set_id"))
-    sizes = entries.groupBy("bucket").agg(F.count("*").alias("sets"), _tile_count(sets).alias("tiles"))
-    shared = entries.join(sizes.where(F.col("sets") > 1), "bucket")
-    every_tile = F.explode(F.sequence(F.lit(0), F.col("tiles") - 1))
-    left = shared.select("bucket", _tile("set_id").alias("tile_a"), every_tile.alias("tile_b"), F.expr("set_id AS a"))
-    right = shared.select("bucket", every_tile.alias("tile_a"), _tile("set_id").alias("tile_b"), F.expr("set_id AS b"))
-    return left.join(right, ["bucket", "tile_a", "tile_b"]).where(F.col("a") < F.col("b")).select("a", "b").distinct()
 
 
 def _tile_count(rows: DataFrame) -> Column:

@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from guestlist.execution import materialize
 from guestlist.functions.times import DAY_MS, instant_ms
 from guestlist.functions.values import floor_div, is_known, once
 from guestlist.functions.words import topic_names
+from guestlist.operators.combine import attach
 from guestlist.operators.timeline import Timeline, following, max_before, previous, sum_before
-from guestlist.session import materialize
 
 
 def version_history(records: DataFrame) -> DataFrame:
@@ -81,7 +82,7 @@ def topic_changes(records: DataFrame) -> DataFrame:
     """The messages that show a group with other topics than its message before, and the names that differ."""
     listed = records.where(is_known("group_id") & F.col("group_topics").isNotNull())
     lists = listed.groupBy("group_id").agg(F.count_distinct("group_topics").alias("lists"))
-    changing = listed.join(lists.where(F.col("lists") > 1), "group_id").select("group_id", "seq", "group_topics")
+    changing = attach(listed, lists.where(F.col("lists") > 1), "group_id").select("group_id", "seq", "group_topics")
     timeline = Timeline.of(listed, "group_id", "seq")
     steps = timeline.scan(timeline.distinct(changing), old_topics=previous(F.col("group_topics")))
     old, new = topic_names(F.col("old_topics")), topic_names(F.col("group_topics"))
@@ -101,5 +102,5 @@ def _messages_of_moved_events(records: DataFrame) -> DataFrame:
     """Few events ever move, so an aggregate picks those out before anything is parsed or sorted."""
     announced = records.where(is_known("event_id") & is_known("event_time"))
     starts = announced.groupBy("event_id").agg(F.count_distinct("event_time").alias("starts"))
-    moved = announced.join(starts.where(F.col("starts") > 1), "event_id")
+    moved = attach(announced, starts.where(F.col("starts") > 1), "event_id")
     return timed_answers(moved).select("seq", "id", "event_id", "answered_ms", "start_ms").distinct()

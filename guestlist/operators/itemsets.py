@@ -7,8 +7,8 @@ every subset of that list. This grows sets one item at a time instead and stops
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from guestlist.execution import materialize
 from guestlist.functions.values import digest
-from guestlist.session import materialize
 
 
 def frequent_sets(baskets: DataFrame, min_weight: int, max_size: int) -> list[DataFrame]:

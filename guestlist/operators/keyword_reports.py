@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from guestlist.execution import materialize
 from guestlist.functions.times import event_date, utc_day, week_start
 from guestlist.functions.values import digest, expected_people, is_known, once
 from guestlist.functions.words import is_keyword, is_word
@@ -17,7 +18,6 @@ from guestlist.operators.keywords import (
 from guestlist.operators.ranking import top_per_group
 from guestlist.operators.state import current_state
 from guestlist.schema import CITY_COLUMNS
-from guestlist.session import materialize
 from guestlist.sources.text_archive import split_lines
 
 

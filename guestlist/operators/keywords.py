@@ -20,7 +20,10 @@ def topic_list_counts(records: DataFrame) -> DataFrame:
 
 
 def daily_topic_lists(records: DataFrame) -> DataFrame:
-    """The rows of `topic_list_counts` as one sorted array per date, with the date's total."""
+    """The rows of `topic_list_counts` as one sorted array per date, with the date's total.
+
+    The array holds a date's counts, never its messages. The hot topics do without it.
+    """
     entries = F.sort_array(F.collect_list(F.struct("group_topics", "num_of_events")))
     by_date = topic_list_counts(records).groupBy("event_date")
     return by_date.agg(entries.alias("topic_lists"), F.sum("num_of_events").alias("messages"))

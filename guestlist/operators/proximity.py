@@ -13,9 +13,10 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from guestlist.execution import materialize, spread
 from guestlist.functions.geo import chord_km
-from guestlist.operators.unions import union_all
-from guestlist.session import materialize, pairs_per_block, spread
+from guestlist.operators.combine import attach, union_all
+from guestlist.session import pairs_per_block
 
 # At this level a cell's diagonal is just below the reach, so all points of a cell are near each other.
 CLIQUE_LEVEL = 3
@@ -77,7 +78,7 @@ class ProximityGrid:
             if finer is None:
                 return union_all(found)
             cells = unsettled.selectExpr("explode(array(a.cell, b.cell)) AS cell").distinct()
-            placed = materialize(placed.join(cells, "cell", "left_semi").withColumn("cell", self.cell(finer)))
+            placed = materialize(attach(placed, cells, "cell", "left_semi").withColumn("cell", self.cell(finer)))
             pairs, level = self._inner_pairs(unsettled, level, placed), finer
 
     def _side(self, axis: str, level: int) -> float:
@@ -137,10 +138,10 @@ class ProximityGrid:
     def _point_pairs(self, pairs: DataFrame, placed: DataFrame) -> DataFrame:
         """Compare pairs of boxes point by point. Columns stay flat in this, the innermost loop."""
         names = [name for name in placed.columns if name != "cell"]
-        candidates = pairs.selectExpr("a.cell AS p_cell", "b.cell AS q_cell", "was_whole")
+        candidates = spread(pairs.selectExpr("a.cell AS p_cell", "b.cell AS q_cell", "was_whole"), "p_cell")
         for side in "pq":
             points = placed.toDF(*(f"{side}_{name}" for name in placed.columns))
-            candidates = spread(candidates, f"{side}_cell").join(points, f"{side}_cell")
+            candidates = candidates.join(points, f"{side}_cell")
         offsets = {axis: f"abs(p_{axis} - q_{axis})" for axis in self._reach}
         p, q = (f"struct({', '.join(f'{side}_{name} AS {name}' for name in names)}) AS {side}" for side in "pq")
         chord = f"sqrt({_squared_length(offsets)}) AS chord"
@@ -161,7 +162,7 @@ def chain_links(points: DataFrame, km: float) -> DataFrame:
     """
     grid = ProximityGrid(km, summaries=[F.min("hub").alias("hub")])
     placed = points.select("node", "scope", *_SPACE, grid.cell(CLIQUE_LEVEL))
-    tied = materialize(placed.join(placed.groupBy("cell").agg(F.min("node").alias("hub")), "cell"))
+    tied = materialize(attach(placed, placed.groupBy("cell").agg(F.min("node").alias("hub")), "cell"))
     edges = [tied.selectExpr("node AS a", "hub AS b")]
 
     def settle(crowded: DataFrame, _: DataFrame) -> DataFrame:

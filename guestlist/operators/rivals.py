@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from guestlist.execution import materialize
 from guestlist.functions.geo import arc_km, cartesian, is_usable
 from guestlist.functions.times import HOUR_MS, instant_ms
 from guestlist.functions.values import is_known, once
+from guestlist.operators.combine import attach, union_all
 from guestlist.operators.proximity import ProximityGrid
-from guestlist.operators.unions import union_all
-from guestlist.session import materialize
 
 
 def competing_events(records: DataFrame, km: float = 10.0, within_ms: int = 3 * HOUR_MS) -> DataFrame:
@@ -25,7 +25,7 @@ def competing_events(records: DataFrame, km: float = 10.0, within_ms: int = 3 *
         pairs = crowded.withColumn("cell", F.col("a.cell"))
         bounds = _distance_bounds(pairs)
         findings.append(_wholesale_rivals(placed, pairs.where("whole AND NOT was_whole")))
-        findings.append(placed.join(bounds, "cell").select("number", "chord"))
+        findings.append(attach(placed, bounds, "cell").select("number", "chord"))
         has_two_groups = F.expr("least(a.first_group, b.first_group) < greatest(a.last_group, b.last_group)")
         may_hold_nearest = F.col("chord").isNull() | (F.col("gap") < F.col("chord"))
         return pairs.join(bounds, "cell", "left").where(has_two_groups & (~F.col("whole") | may_hold_nearest))
@@ -63,7 +63,7 @@ def _wholesale_rivals(placed: DataFrame, whole_pairs: DataFrame) -> DataFrame:
         .groupBy("cell", "group_id")
         .agg(F.sum(F.col("size") - F.coalesce("own", F.lit(0))).alias("rivals"))
     )
-    return placed.join(rivals, ["cell", "group_id"]).select("number", "rivals")
+    return attach(placed, rivals, ["cell", "group_id"]).select("number", "rivals")
 
 
 def _distance_bounds(pairs: DataFrame) -> DataFrame:

@@ -7,9 +7,9 @@ stream jobs apply them to each micro-batch together with what they remember of e
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from guestlist.execution import materialize
 from guestlist.functions.values import floor_div
 from guestlist.operators.timeline import Timeline, max_before
-from guestlist.session import materialize
 
 
 def first_deliveries(messages: DataFrame, horizon_ms: int) -> DataFrame:

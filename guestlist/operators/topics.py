@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from guestlist.execution import materialize, spread
 from guestlist.functions.values import is_known
 from guestlist.functions.words import topic_names
+from guestlist.operators.combine import union_all
 from guestlist.operators.distinct import distinct_counts, reach_ids
 from guestlist.operators.graphs import page_rank
 from guestlist.operators.itemsets import frequent_sets
-from guestlist.operators.unions import union_all
-from guestlist.session import materialize, spread
 
 
 def group_topic_sets(records: DataFrame) -> DataFrame:
@@ -59,7 +59,11 @@ def frequent_topic_sets(
 
 
 def topic_centrality(records: DataFrame, iterations: int = 20) -> DataFrame:
-    """Each topic's PageRank, where a link weighs as much as the number of groups that list both topics."""
+    """Each topic's PageRank, where a link weighs as much as the number of groups that list both topics.
+
+    Links are listed once per distinct topic list, so their number depends on the lengths of those lists and not
+    on how many messages or groups share one.
+    """
     baskets, _ = _baskets(records)
     listings = baskets.select(F.explode("items").alias("source"), "items", "weight")
     # Every topic is linked to itself with no weight, which keeps those without neighbours in the graph.

@@ -3,12 +3,13 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from guestlist.execution import materialize, spread
 from guestlist.functions.geo import cartesian, event_location, is_usable
 from guestlist.functions.values import is_known, once
+from guestlist.operators.combine import attach
 from guestlist.operators.graphs import connected_components
 from guestlist.operators.locations import LOCATION, location_counts
 from guestlist.operators.proximity import CLIQUE_LEVEL, ProximityGrid, chain_links
-from guestlist.session import materialize, spread
 
 _LEADING_ARTICLE = r"\A\s*the\s+"
 _TRAILING_ROOM = r"[-,(]\s*(room|suite|floor|level)\b.*\z"
@@ -31,7 +32,7 @@ def venue_hotspots(records: DataFrame, km: float = 1.0, min_neighbours: int = 3)
     cores = materialize(places.join(fringe, "node", "left_anti"))
     clustered = _with_components(cores, chain_links(cores, km))
     labels = clustered.groupBy("component").agg(F.min(F.struct(*LOCATION)).alias("label"))
-    core_labels = clustered.join(labels, "component").select("node", "label")
+    core_labels = attach(clustered, labels, "component").select("node", "label")
     borders = neighbours.join(fringe, "node", "left_semi").join(core_labels.toDF("neighbour", "label"), "neighbour")
     assigned = core_labels.withColumn("is_core", F.lit(True)).unionByName(
         borders.groupBy("node").agg(F.min("label").alias("label")), allowMissingColumns=True
@@ -60,14 +61,14 @@ def duplicate_venues(records: DataFrame, km: float = 0.1) -> DataFrame:
         .select("node", *LOCATION, F.explode(_typo_variants(F.col("key"))).alias("scope"))
     )
     contested = spellings.groupBy("scope").count().where(F.col("count") > 1)
-    points = materialize(spellings.join(contested, "scope", "left_semi").withColumns(cartesian(*LOCATION)))
+    points = materialize(attach(spellings, contested, "scope", "left_semi").withColumns(cartesian(*LOCATION)))
     matched = _with_components(venues, chain_links(points, km).distinct())
     canonical = matched.groupBy("component").agg(
         F.min(F.struct(-F.col("messages"), "node", "venue_name", *LOCATION)).alias("shown"),
         F.count("*").alias("venue_ids"),
         F.sum("messages").alias("venue_messages"),
     )
-    return matched.join(canonical, "component").select(
+    return attach(matched, canonical, "component").select(
         F.col("node").alias("venue_id"),
         "venue_name",
         *LOCATION,

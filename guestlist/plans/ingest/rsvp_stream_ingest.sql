@@ -1,6 +1,6 @@
--- uses: judged_messages, flat_messages, located_messages
+-- uses: validated_messages, flat_messages, located_messages
 WITH batches AS (
-    SELECT batch_id, count(*) AS messages, count(reject_reason) AS rejected FROM judged_messages GROUP BY ALL
+    SELECT batch_id, count(*) AS messages, count(reject_reason) AS rejected FROM validated_messages GROUP BY ALL
 ),
 inserted AS (
     SELECT arg_min(batch_id, seq) AS batch_id FROM flat_messages ANTI JOIN rsvp_store ON id = rowkey GROUP BY id

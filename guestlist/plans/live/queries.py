@@ -51,7 +51,7 @@ def stream_member_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_group_newcomers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The members who answer a group for the first time, judged against the archive."""
+    """The members who answer a group for the first time, checked against the archive."""
     return _run(GroupNewcomers(Workspace.scratch(spark), datasets.archive(spark, data_dir)), data_dir)
 
 

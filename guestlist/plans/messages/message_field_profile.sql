@@ -1,7 +1,7 @@
--- uses: judged_messages
+-- uses: validated_messages
 WITH outer_fields AS (
     SELECT seq, entry.key AS path, entry.type, entry.value
-    FROM (SELECT seq, doc FROM judged_messages WHERE json_type(doc) = 'OBJECT'), json_each(doc) AS entry
+    FROM (SELECT seq, doc FROM validated_messages WHERE json_type(doc) = 'OBJECT'), json_each(doc) AS entry
 ),
 fields AS (
     SELECT seq, path, type FROM outer_fields

@@ -1,2 +1,2 @@
--- uses: judged_messages
-SELECT seq, reject_reason, payload FROM judged_messages WHERE reject_reason IS NOT NULL
+-- uses: validated_messages
+SELECT seq, reject_reason, payload FROM validated_messages WHERE reject_reason IS NOT NULL

@@ -1,4 +1,4 @@
--- uses: judged_messages
+-- uses: validated_messages
 -- The valid messages as typed, nested records.
 SELECT seq, arrived_at, arrived_ms, batch_id, payload,
     doc ->> '$.rsvp_id' AS rsvp_id,
@@ -36,6 +36,6 @@ FROM (
     SELECT *,
         [CASE WHEN regexp_full_match(number, '[-+.0-9eE]+') THEN try_cast(number AS DOUBLE) END
          FOR number IN doc ->> ['$.venue.lon', '$.venue.lat', '$.group.group_lon', '$.group.group_lat']] AS degrees
-    FROM judged_messages
+    FROM validated_messages
     WHERE reject_reason IS NULL
 )

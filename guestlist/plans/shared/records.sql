@@ -1,4 +1,4 @@
--- The columnar archive with its times read and its coordinates judged.
+-- The columnar archive with its times read and its coordinates checked.
 WITH timed AS (
     SELECT *,
         [CASE WHEN regexp_full_match(text, '\d{4}-\d\d-\d\dT([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d{3})?Z')

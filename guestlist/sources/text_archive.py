@@ -2,11 +2,11 @@
 
 import re
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from guestlist.schema import FIELDS, FLAT_COLUMNS
-from guestlist.session import materialize, no_rows, overridden
+from guestlist.session import overridden
 from guestlist.storage import files
 from guestlist.storage.versions import Versions
 from guestlist.storage.workspace import Workspace, sql_text
@@ -80,22 +80,15 @@ def register_archive(workspace: Workspace, root: str, name: str = ARCHIVE_TABLE)
 
 
 def read_lines(spark: SparkSession, root: str) -> DataFrame:
-    """Every ``line`` of the files below ``root``, with the ``file_path`` below that root."""
-    if not files.exists(spark, root):
-        return no_rows(spark, "file_path string, line string")
-    return _scan(spark, root).select("file_path", "line")
-
-
-def read_numbered_lines(spark: SparkSession, root: str) -> DataFrame:
-    """The rows of `read_lines` with a ``line_seq`` that ascends by batch, then by file, then within the file.
-
-    Lines are numbered within the blocks that Spark reads. Only the list of those blocks is put in order.
-    """
-    lines = materialize(_scan(spark, root).withColumn("position", F.monotonically_increasing_id()))
-    blocks = lines.groupBy("file_path", "block").agg(F.min("position").alias("first"), F.count("*").alias("size"))
-    in_order = Window.orderBy(folder_batch_ms(F.col("file_path")), "file_path", "block")
-    shifts = blocks.withColumn("shift", F.sum("size").over(in_order) - F.col("size") - F.col("first"))
-    return lines.join(shifts, ["file_path", "block"]).selectExpr("position + shift AS line_seq", "file_path", "line")
+    """Every ``line`` below ``root``, with its ``file_path`` below the root and the offset of its file ``block``."""
+    depth = len(re.findall("[^/]+", files.qualified(spark, root)))
+    escaped = F.regexp_replace("_metadata.file_path", rf"\A([^/]+/+){{{depth}}}", "")
+    text = spark.read.option("recursiveFileLookup", True).text(root)
+    return text.select(
+        F.url_decode(F.replace(escaped, F.lit("+"), F.lit("%2B"))).alias("file_path"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.col("value").alias("line"),
+    )
 
 
 class ArchiveWriter:
@@ -105,6 +98,7 @@ class ArchiveWriter:
         self._spark = spark
         self._root = root
         self._staging = Versions(spark, f"{root}/_staging")
+        files.make_folder(spark, root)
 
     def stage(self, lines: DataFrame, delivery: int) -> None:
         """Write each ``line`` into its ``folder``, in a place that readers skip.
@@ -139,16 +133,6 @@ def export_lines(lines: DataFrame, root: str) -> None:
     writer.publish(delivery=1)
 
 
-def _scan(spark: SparkSession, root: str) -> DataFrame:
-    depth = len(re.findall("[^/]+", files.qualified(spark, root)))
-    encoded = F.regexp_replace("_metadata.file_path", rf"\A([^/]+/+){{{depth}}}", "")
-    return spark.read.option("recursiveFileLookup", True).text(root).select(
-        F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B"))).alias("file_path"),
-        F.col("_metadata.file_block_start").alias("block"),
-        F.col("value").alias("line"),
-    )
-
-
 def _field_expressions() -> list[str]:
     nulls = ", ".join(map(sql_text, NULL_TEXTS))
     return [

@@ -25,7 +25,7 @@ def file_messages(spark: SparkSession, path: str, files_per_trigger: int | None
         # The file source takes a plain path for a folder, whereas a pattern may also match a single file.
         parent, slash, name = pattern.rpartition("/")
         pattern = f"{parent}{slash}{{{name}}}"
-    return _on_all_cores(reader.parquet(pattern), path)
+    return _on_all_cores(reader.parquet(pattern), path, files_per_trigger)
 
 
 def kafka_options(brokers: str, topic: str, messages_per_trigger: int | None = None) -> dict[str, str]:
@@ -41,7 +41,9 @@ def kafka_messages(
 ) -> DataFrame:
     """Stream a Kafka topic. Spark's ``spark-sql-kafka-0-10`` package must be on the class path."""
     options = kafka_options(brokers, topic, messages_per_trigger)
-    return from_kafka_records(spark.readStream.format("kafka").options(**options).load())
+    # With more tasks than topic partitions, Spark divides a busy partition's offsets among several.
+    reader = spark.readStream.format("kafka").options(minPartitions=spark.sparkContext.defaultParallelism, **options)
+    return from_kafka_records(reader.load())
 
 
 def from_kafka_records(records: DataFrame) -> DataFrame:
@@ -57,10 +59,9 @@ def from_kafka_records(records: DataFrame) -> DataFrame:
     )
 
 
-def _on_all_cores(messages: DataFrame, path: str) -> DataFrame:
+def _on_all_cores(messages: DataFrame, path: str, files_per_trigger: int | None = None) -> DataFrame:
     """Spread an input that may have fewer row groups than there are cores; parsing outweighs the shuffle."""
     spark = messages.sparkSession
     cores = spark.sparkContext.defaultParallelism
-    if files.size_bytes(spark, path) >= cores * _ROW_GROUP_BYTES:
-        return messages
-    return messages.repartition(cores, "seq")
+    is_small = (files_per_trigger or cores) < cores or files.size_bytes(spark, path) < cores * _ROW_GROUP_BYTES
+    return messages.repartition(cores, "seq") if is_small else messages

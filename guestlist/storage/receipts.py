@@ -13,7 +13,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from guestlist.session import cached
+from guestlist.execution import cached
 from guestlist.storage.tables import DeliveryTable
 from guestlist.storage.workspace import Workspace
 

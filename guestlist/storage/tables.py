@@ -7,8 +7,8 @@ from typing import Self
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
+from guestlist.execution import no_rows
 from guestlist.functions.times import EARLIEST_MS
-from guestlist.session import no_rows
 from guestlist.storage.versions import Versions
 from guestlist.storage.workspace import Workspace, sql_text
 

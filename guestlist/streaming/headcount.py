@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from guestlist.functions.values import expected_people, is_known
+from guestlist.operators.combine import union_all
 from guestlist.operators.decode import flatten
 from guestlist.operators.state import BEFORE_ALL, current_state, last_written
-from guestlist.operators.unions import union_all
 from guestlist.sources.cells import stored_records
 from guestlist.storage.keyed import KeyedTable
 from guestlist.storage.receipts import Delivery

@@ -6,12 +6,12 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from guestlist.execution import concurrently
 from guestlist.functions.times import BATCH_INTERVAL_MS, batch_id
 from guestlist.functions.values import floor_div
+from guestlist.operators.combine import union_all
 from guestlist.operators.decode import decode
 from guestlist.operators.locations import HOME_COUNTRY
-from guestlist.operators.unions import union_all
-from guestlist.session import concurrently
 from guestlist.storage.receipts import Delivery
 from guestlist.storage.workspace import Workspace
 from guestlist.streaming.job import DeliveryJob

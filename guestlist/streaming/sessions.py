@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from guestlist.execution import cached
 from guestlist.functions.times import MINUTE_MS
 from guestlist.functions.values import if_known, is_known
 from guestlist.operators.decode import flatten
 from guestlist.operators.sequences import join_sessions
-from guestlist.session import cached
 from guestlist.storage.receipts import Delivery
 from guestlist.storage.tables import DeliveryTable
 from guestlist.storage.workspace import Workspace

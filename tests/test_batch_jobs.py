@@ -1,7 +1,7 @@
 """What the batch jobs leave behind, and what running them again does."""
 
 from guestlist.jobs import archive_upkeep, hot_topics, serving
-from guestlist.operators.archive_quality import first_copies
+from guestlist.operators.archive_quality import first_copies, number_lines
 from guestlist.sources import datasets, text_archive
 from guestlist.sources.cells import stored_texts
 from tests.builders import frame, group, line_of, message, record
@@ -67,7 +67,7 @@ def test_compaction_accounts_for_every_row_and_can_be_repeated(spark, workspace,
 def test_the_deduplicated_archive_has_nothing_left_to_remove(spark, workspace, awkward_dir):
     lines = datasets.archive_lines(spark, awkward_dir)
     kept = archive_upkeep.remove_replays(workspace, lines, workspace.path("new"))
-    again = first_copies(text_archive.read_numbered_lines(spark, workspace.path("new")))
+    again = first_copies(number_lines(text_archive.read_lines(spark, workspace.path("new"))))
     assert_same_rows(again.select("line", "copies"), kept.selectExpr("line", "1"))
 
 

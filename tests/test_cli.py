@@ -1,5 +1,7 @@
 """The command line, from raw messages to served tables."""
 
+import re
+
 import pytest
 
 from guestlist.cli import main
@@ -48,3 +50,8 @@ def test_query_writes_its_result(spark, data_root, tmp_path):
 def test_list_describes_every_query(capsys):
     main(["list"])
     assert [line.partition(": ")[0] for line in capsys.readouterr().out.splitlines()] == list(all_queries())
+
+
+def test_the_documentation_names_every_query(pytestconfig):
+    text = (pytestconfig.rootpath / "docs/queries.md").read_text()
+    assert sorted(re.findall(r"^\| `(\w+)`", text, re.MULTILINE)) == sorted(all_queries())

@@ -3,7 +3,7 @@
 import pytest
 
 from guestlist.plans.catalog import all_queries
-from guestlist.plans.reference_sql import sql_for
+from guestlist.plans.expected_sql import sql_for
 from tests.builders import write_tables
 from tests.comparing import assert_same_rows, duckdb_rows
 

@@ -9,7 +9,7 @@ import pytest
 from guestlist.operators.graphs import connected_components
 from guestlist.operators.groups import similar_groups
 from guestlist.operators.topics import frequent_topic_sets, topic_centrality
-from guestlist.plans.reference_sql import with_shared_relations
+from guestlist.plans.expected_sql import with_shared_relations
 from guestlist.plans.topics.queries import approx_similar_groups
 from tests.builders import frame, record
 from tests.comparing import assert_same_rows, duckdb_rows

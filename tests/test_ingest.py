@@ -10,9 +10,9 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from guestlist.jobs.serving import register_event_spreading
+from guestlist.plans.expected_sql import sql_for
 from guestlist.plans.ingest import queries
 from guestlist.plans.messages.queries import rsvp_rejects
-from guestlist.plans.reference_sql import sql_for
 from guestlist.schema import FLAT_COLUMNS
 from guestlist.sources import datasets
 from guestlist.sources.topic import file_messages, from_kafka_records, kafka_options

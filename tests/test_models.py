@@ -13,8 +13,8 @@ from guestlist.models.recommendations import group_recommendations
 from guestlist.models.regions import venue_regions
 from guestlist.models.themes import daily_themes
 from guestlist.models.turnout import turnout_forecasts
+from guestlist.plans.expected_sql import with_shared_relations
 from guestlist.plans.learning import queries
-from guestlist.plans.reference_sql import with_shared_relations
 from guestlist.sources import datasets
 from tests.builders import frame, record
 from tests.comparing import assert_same_rows, duckdb_rows
@@ -182,3 +182,9 @@ def test_a_theme_can_lead_without_holding_the_most_frequent_word(spark):
 def test_every_date_with_a_keyword_gets_a_theme(spark, awkward_dir):
     sql = with_shared_relations("-- uses: record_keywords\nSELECT DISTINCT event_date FROM record_keywords")
     assert_same_rows(queries.group_themes(spark, awkward_dir).select("event_date"), duckdb_rows(awkward_dir, sql))
+
+
+@pytest.mark.parametrize("lists", [["Chess"], [f"word{number}" for number in range(300)]], ids=["one", "unrelated"])
+def test_themes_of_lists_that_form_no_clusters(spark, lists):
+    rows = [record(seq, group_topics=topics) for seq, topics in enumerate(lists)]
+    assert daily_themes(frame(spark, "rsvp_archive", rows)).count() == 1

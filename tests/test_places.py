@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from guestlist.functions.geo import cartesian
 from guestlist.operators.proximity import ProximityGrid, chain_links
 from guestlist.operators.venues import duplicate_venues
+from guestlist.plans.expected_sql import sql_for
 from guestlist.plans.places import queries
-from guestlist.plans.reference_sql import sql_for
 from tests.builders import START, frame, iso, record, write_tables
 from tests.comparing import assert_same_rows, duckdb_rows
 

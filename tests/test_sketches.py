@@ -6,9 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from guestlist.operators.sketches import daily_member_sketches, heavy_keywords
+from guestlist.plans.expected_sql import with_shared_relations
 from guestlist.plans.keywords.queries import approx_heavy_keywords
 from guestlist.plans.people.queries import approx_distinct_members, approx_lead_time_quantiles
-from guestlist.plans.reference_sql import with_shared_relations
 from guestlist.session import overridden
 from tests.comparing import duckdb_rows
 

@@ -7,9 +7,9 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from guestlist.jobs.directory import GroupDirectory
+from guestlist.plans.expected_sql import sql_for
 from guestlist.plans.live import queries
 from guestlist.plans.people.queries import group_directory
-from guestlist.plans.reference_sql import sql_for
 from guestlist.sources import datasets
 from guestlist.sources.topic import file_messages
 from guestlist.streaming.cancellations import QuickCancellations

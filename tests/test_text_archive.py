@@ -2,6 +2,7 @@
 
 import pytest
 
+from guestlist.operators.archive_quality import number_lines
 from guestlist.session import overridden
 from guestlist.sources import text_archive
 from tests.builders import frame, line_of, record
@@ -68,5 +69,5 @@ def test_lines_are_numbered_in_the_order_of_writing(spark, tmp_path):
     text = "".join(f"line {number}\n" for number in range(200))
     root = write_files(tmp_path / "the text", dict.fromkeys(names, text))
     with overridden(spark, {"spark.sql.files.maxPartitionBytes": "500"}):
-        lines = text_archive.read_numbered_lines(spark, root)
+        lines = number_lines(text_archive.read_lines(spark, root))
     assert_same_rows(lines, [(seq, *line) for seq, line in enumerate(expected)])
