@@ -11,6 +11,8 @@ from guestlist.execution import materialize
 from guestlist.functions.values import floor_div
 from guestlist.operators.timeline import Timeline, max_before
 
+_SALTS = 32
+
 
 def first_deliveries(messages: DataFrame, horizon_ms: int) -> DataFrame:
     """The messages for which no other with the same ``digest`` and a smaller seq arrived within the horizon.
@@ -45,30 +47,43 @@ def quick_cancellations(answers: DataFrame, horizon_ms: int) -> DataFrame:
     timed = answers.withColumn("at", F.unix_micros("arrived_at"))
     horizon = 1000 * horizon_ms
     is_yes = F.col("response") == "yes"
-    acceptance = F.struct("seq", "at")
     scanned = Timeline.of(answers, "id", "seq").scan(
-        timed, yes=max_before(F.when(is_yes, acceptance)), latest_yes_at=max_before(F.when(is_yes, F.col("at")))
+        timed,
+        yes=max_before(F.when(is_yes, F.struct("seq", "at"))),
+        latest_yes_at=max_before(F.when(is_yes, F.col("at"))),
     )
     refusals = materialize(
         scanned.where((F.col("response") == "no") & (F.col("at") - F.col("latest_yes_at") <= horizon))
     )
-    in_horizon = (F.col("at") - F.col("yes.at")).between(0, horizon)
-    matches = refusals.where(in_horizon)
-    disordered = refusals.where(~in_horizon).drop("yes")
+    matches = refusals.where(_is_cancelled(horizon))
+    disordered = refusals.where(~_is_cancelled(horizon)).drop("yes")
     if not disordered.isEmpty():
-        slot = floor_div(F.col("at"), horizon)
-        reach = F.explode(F.array(slot, slot + 1)).alias("slot")
-        candidates = disordered.withColumn("slot", slot).join(
-            timed.where(is_yes).select("id", reach, acceptance.alias("yes")), ["id", "slot"]
-        )
-        best = candidates.where(in_horizon).groupBy(*disordered.columns).agg(F.max("yes").alias("yes"))
-        matches = matches.unionByName(best)
+        matches = matches.unionByName(_search_acceptances(disordered, timed.where(is_yes), horizon))
     gap_ms = floor_div(F.col("at"), 1000) - floor_div(F.col("yes.at"), 1000)
     return matches.select(
         F.col("seq").alias("no_seq"), F.col("yes.seq").alias("yes_seq"), "id", "event_id", gap_ms.alias("gap_ms")
     )
 
 
+def _is_cancelled(horizon: int) -> Column:
+    """Whether a refusal matches the acceptance in its column ``yes``."""
+    return (F.col("yes.seq") < F.col("seq")) & (F.col("at") - F.col("yes.at")).between(0, horizon)
+
+
+def _search_acceptances(refusals: DataFrame, acceptances: DataFrame, horizon: int) -> DataFrame:
+    """Give each refusal its last matching ``yes``, if any. An RSVP's acceptances are salted over many tasks."""
+    slot = floor_div(F.col("at"), horizon)
+    probes = refusals.withColumn("slot", slot).withColumn("salt", F.explode(F.lit(list(range(_SALTS)))))
+    offered = acceptances.select(
+        "id",
+        F.explode(F.array(slot, slot + 1)).alias("slot"),
+        F.pmod(F.hash("seq"), F.lit(_SALTS)).alias("salt"),
+        F.struct("seq", "at").alias("yes"),
+    )
+    candidates = probes.join(offered, ["id", "slot", "salt"]).where(_is_cancelled(horizon))
+    return candidates.groupBy(*refusals.columns).agg(F.max("yes").alias("yes"))
+
+
 def stale_answers(answers: DataFrame, newest_before: DataFrame) -> DataFrame:
     """The answers whose RSVP already had one with a later ``answered_ms``, in them or in ``newest_before``."""
     timeline = Timeline.of(answers, "id", "seq")

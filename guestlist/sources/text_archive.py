@@ -1,7 +1,5 @@
 """The text archive: headerless files of tab-separated lines, without quoting or escaping."""
 
-import re
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,9 +32,12 @@ def one_line(text: Column) -> Column:
 
 
 def format_line() -> Column:
-    """The flat record as an archive line."""
-    texts = (one_line(F.col(f.name)) if f.type == "string" else F.col(f.name).cast("string") for f in FIELDS)
-    return F.array_join(F.array(*texts), "\t", null_replacement=NULL_TEXTS[0]).alias("line")
+    """The flat record as an archive line. Values are only cleaned one by one in the rare line that needs it."""
+    texts = F.array(*(F.col(name).cast("string") for name in FLAT_COLUMNS))
+    line = F.array_join(texts, "\t", null_replacement=NULL_TEXTS[0])
+    cleaned = F.array_join(F.transform(texts, one_line), "\t", null_replacement=NULL_TEXTS[0])
+    needs_cleaning = (tab_count(line) > TABS_PER_LINE) | line.contains("\r") | line.contains("\n")
+    return F.when(needs_cleaning, cleaned).otherwise(line).alias("line")
 
 
 def tab_count(line: Column) -> Column:
@@ -46,7 +47,8 @@ def tab_count(line: Column) -> Column:
 
 def folder_batch_ms(file_path: Column) -> Column:
     """The batch start that names a file's own folder; null if that is no batch folder."""
-    return F.regexp_extract(file_path, rf"(?:\A|/){FOLDER_PREFIX}([0-9]{{1,18}})/[^/]*\z", 1).try_cast("bigint")
+    folder_and_file = F.substring_index(file_path, "/", -2)
+    return F.regexp_extract(folder_and_file, rf"\A{FOLDER_PREFIX}([0-9]{{1,18}})/", 1).try_cast("bigint")
 
 
 def split_lines(lines: DataFrame) -> DataFrame:
@@ -81,11 +83,11 @@ def register_archive(workspace: Workspace, root: str, name: str = ARCHIVE_TABLE)
 
 def read_lines(spark: SparkSession, root: str) -> DataFrame:
     """Every ``line`` below ``root``, with its ``file_path`` below the root and the offset of its file ``block``."""
-    depth = len(re.findall("[^/]+", files.qualified(spark, root)))
-    escaped = F.regexp_replace("_metadata.file_path", rf"\A([^/]+/+){{{depth}}}", "")
+    uri = F.col("_metadata.file_path")
+    location = F.when(uri.contains("%"), F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))).otherwise(uri)
     text = spark.read.option("recursiveFileLookup", True).text(root)
     return text.select(
-        F.url_decode(F.replace(escaped, F.lit("+"), F.lit("%2B"))).alias("file_path"),
+        F.substr(location, F.lit(len(files.qualified(spark, root)) + 2)).alias("file_path"),
         F.col("_metadata.file_block_start").alias("block"),
         F.col("value").alias("line"),
     )
@@ -126,10 +128,10 @@ def export_lines(lines: DataFrame, root: str) -> None:
     spark = lines.sparkSession
     if files.exists(spark, root):
         raise FileExistsError(f"{root} exists already")
-    folder = F.regexp_replace("file_path", r"\A/+|/*[^/]*\z", "")
-    visible = F.replace(F.regexp_replace(folder, r"(?<![^/])(?=[._])", "+"), F.lit(":"), F.lit("+"))
+    folder = F.regexp_extract("file_path", r"(?s)\A/*(.*)/", 1)
+    visible = F.regexp_replace(folder, r"(?<![^/])(?=[._])|:", "+")
     writer = ArchiveWriter(spark, root)
-    writer.stage(lines.withColumn("folder", F.when(folder == "", ".").otherwise(visible)), delivery=1)
+    writer.stage(lines.withColumn("folder", F.when(visible == "", ".").otherwise(visible)), delivery=1)
     writer.publish(delivery=1)
 
 

@@ -1,6 +1,7 @@
 """Every stateful stream job, fed in several micro-batches and interrupted, against its SQL."""
 
 from itertools import pairwise
+from random import Random
 
 import pyarrow.parquet as pq
 import pytest
@@ -21,7 +22,8 @@ from guestlist.streaming.live_map import LocationSurges, SlidingSpread
 from guestlist.streaming.newcomers import GroupNewcomers
 from guestlist.streaming.redelivery import RedeliveryFilter
 from guestlist.streaming.sessions import MemberSessions
-from tests.builders import FIRST_BATCH, frame, group, message, send
+from tests import awkward_data
+from tests.builders import FIRST_BATCH, frame, group, message, send, write_tables
 from tests.comparing import assert_same_rows, duckdb_rows
 
 MINUTE = 60_000
@@ -71,6 +73,17 @@ def test_cuts_and_stops_change_nothing(spark, workspace, tmp_path, awkward_dir,
     assert_same_rows(new_job().result(), duckdb_rows(awkward_dir, sql_for(query)))
 
 
+@pytest.mark.parametrize("query", [job[2] for job in JOBS], ids=[job[0].__name__ for job in JOBS])
+def test_within_a_micro_batch_the_clock_may_disagree_with_seq(spark, tmp_path, query):
+    tables = awkward_data.tables(seed=2)
+    arrivals = [row["arrived_at"] for row in tables["rsvp_messages"]]
+    Random(9).shuffle(arrivals)
+    for row, arrived_at in zip(tables["rsvp_messages"], arrivals, strict=True):
+        row["arrived_at"] = arrived_at
+    data_dir = write_tables(tmp_path, **tables)
+    assert_same_rows(query(spark, data_dir), duckdb_rows(data_dir, sql_for(query)))
+
+
 def load_one_by_one(spark, job, messages):
     for row in messages:
         job.load(frame(spark, "rsvp_messages", [row]))
