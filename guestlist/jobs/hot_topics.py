@@ -45,9 +45,12 @@ def refresh_from_text(
 
 
 def backfill(workspace: Workspace, messages: DataFrame) -> DataFrame:
-    """Archive or quarantine the messages not seen before, then replace the hot topics from that archive."""
+    """Archive or quarantine the messages not seen before, then replace the hot topics from that archive.
+
+    The backfill keeps receipts and tables of its own, so it can share a workspace with the ingest job.
+    """
     archive = RecordArchive(workspace)
-    FanOut(workspace, [archive, Quarantine(workspace)]).load(messages)
+    FanOut(workspace, [archive, Quarantine(workspace, "backfill_quarantine")], name="backfill").load(messages)
     return replace_hot_topics(workspace, daily_hot_topics(archive.read()))
 
 

@@ -9,12 +9,15 @@ from guestlist.session import snapshot_every
 from guestlist.storage.tables import DeliveryTable
 from guestlist.storage.workspace import Workspace
 
+_NOTHING = -1
+
 
 class KeyedTable:
     """A table with one row per key.
 
     An upsert costs as much as its changes, not as much as the table. Every ``spark.guestlist.snapshotEvery``
-    deliveries the changes are merged into a new snapshot, which bounds what a reader has to merge.
+    deliveries the changes are merged into a snapshot, together with any earlier snapshots that are no larger. A
+    reader thus merges few folders, and a large table is only rewritten once as much again has been added.
 
     ``merges`` maps every column outside the key to the SQL aggregate that merges its values. Merging rows
     that are merged already must be as good as merging their parts.
@@ -44,45 +47,65 @@ class KeyedTable:
     def seed(self, rows: DataFrame) -> None:
         """Give a new table its starting rows. A table that has been written before stays as it is."""
         if self.last_delivery() is None:
-            self._snapshots.append(rows, 0)
+            self._snapshots.append(rows, 0, above=_NOTHING)
 
     def upsert(self, changes: DataFrame, delivery: int) -> None:
         """Apply the changes of one delivery. Applying the same delivery again changes nothing."""
         if delivery > self._latest_snapshot() + snapshot_every(self._workspace.spark):
-            self._snapshots.append(self.read(before=delivery), delivery - 1)
-            self._update_view()
+            self._take_snapshot(before=delivery)
         self._changes.append(changes, delivery)
 
     def read(self, before: int | None = None) -> DataFrame:
         """The current rows, or the rows as they stood before the delivery in progress."""
-        return self._merged(self._versions(before))
+        return self._merged(self._parts(self._layers(), before))
 
     def lookup(self, keys: DataFrame, before: int | None = None) -> DataFrame:
         """The rows of `read` that match ``keys``, which has all or some of the key columns."""
-        versions = self._versions(before)
-        matches = [versions[column].eqNullSafe(keys[column]) for column in keys.columns]
-        return self._merged(versions.join(keys.distinct(), matches, "left_semi"))
+        parts = self._parts(self._layers(), before)
+        matches = [parts[column].eqNullSafe(keys[column]) for column in keys.columns]
+        return self._merged(parts.join(keys.distinct(), matches, "left_semi"))
 
     def _latest_snapshot(self) -> int:
         return max(self._snapshots.deliveries, default=0)
 
-    def _versions(self, before: int | None) -> DataFrame:
+    def _layers(self) -> list[int]:
+        """The snapshots in force, newest first. Each is labelled with the one that it lies above."""
+        layers, number = [], self._latest_snapshot()
+        while number in self._snapshots.deliveries:
+            layers.append(number)
+            number = self._snapshots.deliveries[number].labels["above"]
+        return layers
+
+    def _pending(self, before: int | None) -> list[int]:
+        """The deliveries whose changes are in no snapshot yet."""
         base = self._latest_snapshot()
-        later = (n for n in self._changes.deliveries if n > base and (before is None or n < before))
-        return self._snapshots.read_deliveries([base]).unionByName(self._changes.read_deliveries(later))
+        return [n for n in self._changes.deliveries if n > base and (before is None or n < before)]
+
+    def _parts(self, layers: list[int], before: int | None) -> DataFrame:
+        return self._snapshots.read_deliveries(layers).unionByName(self._changes.read_deliveries(self._pending(before)))
+
+    def _take_snapshot(self, before: int) -> None:
+        kept, absorbed = self._layers(), []
+        size = sum(map(self._changes.size_bytes, self._pending(before)))
+        while kept and (layer_size := self._snapshots.size_bytes(kept[0])) <= size:
+            absorbed.append(kept.pop(0))
+            size += layer_size
+        rows = self._merged(self._parts(absorbed, before))
+        self._snapshots.append(rows, before - 1, above=kept[0] if kept else _NOTHING)
+        self._update_view()
 
-    def _merged(self, versions: DataFrame) -> DataFrame:
-        return versions.groupBy(*self._keys).agg(*map(F.expr, self._merges))
+    def _merged(self, parts: DataFrame) -> DataFrame:
+        return parts.groupBy(*self._keys).agg(*map(F.expr, self._merges))
 
     def _update_view(self) -> None:
         if not self._is_registered:
             return
-        base, keys = self._latest_snapshot(), ", ".join(self._keys)
+        keys, layers = ", ".join(self._keys), ", ".join(map(str, self._layers() or [0]))
         query = f"""
             SELECT {keys}, {", ".join(self._merges)}
-            FROM (SELECT * FROM {self._snapshots.name} WHERE delivery = {base}
+            FROM (SELECT * FROM {self._snapshots.name} WHERE delivery IN ({layers})
                   UNION ALL
-                  SELECT * FROM {self._changes.name} WHERE delivery > {base})
+                  SELECT * FROM {self._changes.name} WHERE delivery > {self._latest_snapshot()})
             GROUP BY {keys}
         """
         self._workspace.register_view(self._name, query, replace=True)

@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 
 from guestlist.execution import no_rows
 from guestlist.functions.times import EARLIEST_MS
+from guestlist.storage import files
 from guestlist.storage.versions import Versions
 from guestlist.storage.workspace import Workspace, sql_text
 
@@ -93,6 +94,10 @@ class DeliveryTable:
             return no_rows(spark, self.schema.simpleString())
         return spark.read.schema(self.schema).parquet(*folders)
 
+    def size_bytes(self, delivery: int) -> int:
+        """The size of a delivery's files."""
+        return files.size_bytes(self._workspace.spark, self.deliveries[delivery].path)
+
     def _add_partitions(self, numbers: Iterable[int]) -> None:
         clauses = (f"PARTITION (delivery = {n}) LOCATION {sql_text(self.deliveries[n].path)}" for n in numbers)
         self._workspace.spark.sql(f"ALTER TABLE {self.name} ADD IF NOT EXISTS {' '.join(clauses)}")

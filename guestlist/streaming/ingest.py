@@ -21,7 +21,7 @@ _LEDGER_COUNTS = ("messages", "rejected", "archived", "new_ids", "locations", "l
 
 
 class FanOut(DeliveryJob):
-    """Feeds any choice of outputs. A workspace takes each message once, so it should keep to one choice.
+    """Feeds any choice of outputs. A job takes each message once, so other outputs need another ``name``.
 
     A message belongs to the batch in which it arrived, not to the micro-batch that happens to read it. A
     backlog or a replay therefore gives the same batches as a live run.
@@ -29,10 +29,16 @@ class FanOut(DeliveryJob):
 
     receipt_schema = "seq bigint, batch_id bigint"
 
-    def __init__(self, workspace: Workspace, outputs: Sequence[Output], interval_ms: int = BATCH_INTERVAL_MS):
+    def __init__(
+        self,
+        workspace: Workspace,
+        outputs: Sequence[Output],
+        interval_ms: int = BATCH_INTERVAL_MS,
+        name: str = "ingest",
+    ):
         if interval_ms <= 0:
             raise ValueError("the batch interval must be positive")
-        super().__init__(workspace, "ingest")
+        super().__init__(workspace, name)
         self.outputs = tuple(outputs)
         self.interval_ms = interval_ms
 

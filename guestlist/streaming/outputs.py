@@ -30,13 +30,13 @@ class Output(ABC):
 
 
 class Quarantine(Output):
-    """The table ``rsvp_quarantine``: invalid messages with their reason and unchanged payload."""
+    """A table of the invalid messages with their reason and unchanged payload."""
 
     columns = ("payload",)
 
-    def __init__(self, workspace: Workspace):
+    def __init__(self, workspace: Workspace, name: str = "rsvp_quarantine"):
         schema = "seq bigint, batch_id bigint, reject_reason string, payload string"
-        self.table = DeliveryTable(workspace, "rsvp_quarantine", schema).register()
+        self.table = DeliveryTable(workspace, name, schema).register()
 
     def write(self, decoded: DataFrame, delivery: int) -> None:
         self.table.append(rejected(decoded), delivery)

@@ -36,7 +36,7 @@ def test_a_backfill_can_be_repeated_and_extended(spark, workspace):
     hot_topics.backfill(workspace, frame(spark, "rsvp_messages", messages[:2]))
     table = hot_topics.backfill(workspace, frame(spark, "rsvp_messages", messages))
     assert_same_rows(table, [("null", None, "null", 1, 2)])
-    assert workspace.read("rsvp_quarantine").count() == 1
+    assert workspace.read("backfill_quarantine").count() == 1
 
 
 def test_an_incremental_refresh_takes_lines_once_and_never_rereads_the_archive(spark, workspace):

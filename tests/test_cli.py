@@ -37,9 +37,11 @@ def test_stream_job_with_options_from_a_file(workspace, run, messages, tmp_path)
     assert workspace.read("feed_health").selectExpr("sum(messages)").first()[0] == 300
 
 
-def test_backfill(workspace, run, messages):
+def test_a_backfill_takes_no_messages_from_the_ingest_job(workspace, run, messages):
     run("backfill", "--files", messages)
+    run("ingest", "--files", messages, "--once", "--interval-ms", "600000")
     assert workspace.read("daily_hot_topic_keyword").count() > 0
+    assert workspace.read("rsvps").count() == workspace.read("rsvp_records").select("id").distinct().count() > 0
 
 
 def test_query_writes_its_result(spark, data_root, tmp_path):

@@ -21,6 +21,10 @@ def values(rows):
     return sorted(row[0] for row in rows.collect())
 
 
+def deliveries_read(table):
+    return {Path(file).parent.name.split(".")[1] for file in table.read().inputFiles()}
+
+
 def test_a_database_belongs_to_one_folder(spark, workspace, tmp_path):
     assert Workspace.open(spark, workspace.root, workspace.database) == workspace
     with pytest.raises(ValueError, match="belongs to"):
@@ -89,7 +93,19 @@ def test_snapshots_and_retries_leave_a_keyed_table_unchanged(spark, workspace):
     table.seed(changes.limit(0))
     assert_same_rows(workspace.read("totals"), [("a", 12), (None, 60)])
     assert_same_rows(table.lookup(changes.where("name IS NULL").select("name"), before=5), [(None, 50)])
-    assert {Path(file).parent.suffix for file in table.read().inputFiles()} == {".delivery=4", ".delivery=5"}
+    assert deliveries_read(table) == {"delivery=4", "delivery=5"}
+
+
+@pytest.mark.usefixtures("small_limits")
+def test_small_changes_never_rewrite_a_large_keyed_table(spark, workspace):
+    def reopen():
+        return KeyedTable(workspace, "totals", "seq bigint, total bigint", {"total": "sum(total)"}).register()
+
+    reopen().seed(numbers(spark, 0, 20_000).selectExpr("seq", "1 AS total"))
+    for delivery in range(1, 6):
+        reopen().upsert(numbers(spark, 0, 2).selectExpr("seq", "1 AS total"), delivery)
+    assert deliveries_read(reopen()) == {"delivery=0", "delivery=4", "delivery=5"}
+    assert_same_rows(workspace.read("totals").groupBy("total").count(), [(1, 19_998), (6, 2)])
 
 
 def test_receipts_pass_every_row_once_in_any_order(spark, workspace):
