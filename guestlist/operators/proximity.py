@@ -32,8 +32,8 @@ class ProximityGrid:
     """A grid for points that are near if they share a ``scope`` and lie within ``km`` and, if given, ``ms``.
 
     Points have ``scope``, the ``x``, ``y`` and ``z`` of `guestlist.functions.geo.cartesian`, a time ``t`` if
-    ``ms`` is given, and any other columns. A box has its ``cell``, its ``size`` in points, its corners ``low``
-    and ``high``, and a field for each of the named aggregates in ``summaries``.
+    ``ms`` is given, and any other columns. A box has its ``cell``, its ``size`` in points, its corners, and a
+    column for each of the named aggregates in ``summaries``.
     """
 
     def __init__(self, km: float, ms: int | None = None, summaries: Sequence[Column] = ()):
@@ -43,43 +43,45 @@ class ProximityGrid:
         if min(self._reach.values()) <= 0:
             raise ValueError("the reach must be positive")
 
-    def cell(self, level: int, point: str = "") -> Column:
-        """The ``cell`` of the row's own point, or of the point in the named struct column."""
-        prefix = f"{point}." if point else ""
-        indexes = ", ".join(f"{self._index(prefix + axis, axis, level)} AS {axis}" for axis in self._reach)
-        return F.expr(f"struct({prefix}scope AS scope, {indexes}) AS cell")
+    def cell(self, level: int, corner: str = "") -> Column:
+        """The ``cell`` of a point, or with ``corner="low_"`` the one that holds a box."""
+        indexes = ", ".join(f"{self._index(corner + axis, axis, level)} AS {axis}" for axis in self._reach)
+        return F.expr(f"struct(scope, {indexes}) AS cell")
 
     def search(
         self, points: DataFrame, level: int = 0, wanted: Column | None = None, settle: Settle | None = None
     ) -> DataFrame:
-        """The near pairs of points ``p`` and ``q``, with their distance as ``chord``, that were not settled.
+        """The near pairs of points that were not settled, as ``p_*``, ``q_*`` and their distance ``chord``.
 
-        The search reads ``points`` several times, and starts with the pairs of boxes ``a`` and ``b`` at
+        The search reads ``points`` several times, and starts with the pairs of boxes, ``a_*`` and ``b_*``, at
         ``level`` that are ``wanted``. At each level, ``settle`` gets the crowded pairs and the points with their
         ``cell``, and returns the pairs that it needs to see in more detail.
 
-        A pair of boxes has the least and greatest distance between them as ``gap`` and ``span``. It is
+        A crowded pair has the least and greatest distance between its boxes as ``gap`` and ``span``. It is
         ``in_time`` if all its points are near in time, and ``whole`` if they are all near in every way.
         ``was_whole``, which pairs of points have too, tells that ``settle`` saw them within a whole pair.
         """
         placed = points.withColumn("cell", self.cell(level))
-        pairs = self._first_pairs(placed).where(F.lit(True) if wanted is None else wanted)
-        exceeds_block = F.col("a.size").cast("double") * F.col("b.size") > pairs_per_block(points.sparkSession)
+        boxes = self._boxes(placed)
+        pairs = self._first_pairs(boxes).where(F.lit(True) if wanted is None else wanted)
+        exceeds_block = F.col("a_size").cast("double") * F.col("b_size") > pairs_per_block(points.sparkSession)
         found = []
         while True:
-            pairs = materialize(pairs)
-            is_crowded = exceeds_block & F.lit(level < _LAST_LEVEL)
-            found.append(self._point_pairs(pairs.where(~is_crowded), placed))
-            crowded = pairs.where(is_crowded)
+            is_crowded = (exceeds_block & F.lit(level < _LAST_LEVEL)).alias("is_crowded")
+            in_reach = pairs.where(self._is_near(self._gaps()))
+            cell_pairs = materialize(in_reach.select("a_cell", "b_cell", "was_whole", is_crowded))
+            small, crowded = cell_pairs.where("NOT is_crowded"), cell_pairs.where("is_crowded")
             if crowded.isEmpty():
-                return union_all(found)
+                return union_all([*found, self._point_pairs(small, placed)])
+            found.append(self._point_pairs(small, _points_in(small, placed)))
+            crowded = self._measured(crowded, boxes)
             unsettled = materialize(settle(crowded, placed)) if settle else crowded
             finer = self._finer_level(unsettled, level)
             if finer is None:
                 return union_all(found)
-            cells = unsettled.selectExpr("explode(array(a.cell, b.cell)) AS cell").distinct()
-            placed = materialize(attach(placed, cells, "cell", "left_semi").withColumn("cell", self.cell(finer)))
-            pairs, level = self._inner_pairs(unsettled, level, placed), finer
+            placed = materialize(_points_in(unsettled, placed).withColumn("cell", self.cell(finer)))
+            boxes = self._boxes(placed)
+            pairs, level = self._inner_pairs(unsettled, level, boxes), finer
 
     def _side(self, axis: str, level: int) -> float:
         return _TOP_SIDE_IN_REACHES * self._reach[axis] / 2**level
@@ -88,64 +90,59 @@ class ProximityGrid:
         return f"floor(({position}) / {self._side(axis, level)!r}D)"
 
     def _boxes(self, placed: DataFrame) -> DataFrame:
-        boxes = placed.groupBy("cell").agg(
-            F.count("*").alias("size"),
-            F.struct("cell.scope", *(F.min(axis).alias(axis) for axis in self._reach)).alias("low"),
-            F.struct(*(F.max(axis).alias(axis) for axis in self._reach)).alias("high"),
-            *self._summaries,
-        )
-        return materialize(boxes.select(F.struct("*").alias("box")))
+        lows = (F.min(axis).alias(f"low_{axis}") for axis in self._reach)
+        highs = (F.max(axis).alias(f"high_{axis}") for axis in self._reach)
+        size = F.count("*").alias("size")
+        return materialize(placed.groupBy("cell", "scope").agg(size, *lows, *highs, *self._summaries))
 
-    def _first_pairs(self, placed: DataFrame) -> DataFrame:
+    def _first_pairs(self, boxes: DataFrame) -> DataFrame:
         """Join each box to those in the top-level cells that its reach touches."""
-        boxes = self._boxes(placed)
-        probes = boxes.selectExpr("box AS a", "box.low.scope")
+        probes = _as_side(boxes, "a").withColumn("scope", F.col("a_scope"))
         for axis, reach in self._reach.items():
-            first = self._index(f"a.low.{axis} - {reach!r}D", axis, 0)
-            last = self._index(f"a.high.{axis} + {reach!r}D", axis, 0)
+            first = self._index(f"a_low_{axis} - {reach!r}D", axis, 0)
+            last = self._index(f"a_high_{axis} + {reach!r}D", axis, 0)
             probes = probes.selectExpr("*", f"explode(sequence({first}, {last})) AS {axis}")
-        targets = boxes.select(F.col("box").alias("b"), self.cell(0, "box.low")).select("b", "cell.*")
-        pairs = probes.join(targets, ["scope", *self._reach])
-        return self._in_reach(pairs.selectExpr("a", "b", "false AS was_whole"))
+        targets = _as_side(boxes.withColumn("top", self.cell(0, "low_")), "b").select("*", "b_top.*")
+        return probes.join(targets, ["scope", *self._reach]).withColumn("was_whole", F.lit(False))
+
+    def _measured(self, cell_pairs: DataFrame, boxes: DataFrame) -> DataFrame:
+        """Pairs of cells with their boxes, and with how far apart the points in those can be."""
+        pairs = cell_pairs.join(_as_side(boxes, "a"), "a_cell").join(_as_side(boxes, "b"), "b_cell")
+        spans = {x: f"greatest(a_high_{x} - b_low_{x}, b_high_{x} - a_low_{x})" for x in self._reach}
+        return materialize(
+            pairs.selectExpr(
+                "*",
+                f"sqrt({_squared_length(self._gaps())}) AS gap",
+                f"sqrt({_squared_length(spans)}) AS span",
+                f"{self._is_in_time(spans)} AS in_time",
+                f"{self._is_near(spans)} AS whole",
+            )
+        )
 
     def _finer_level(self, pairs: DataFrame, level: int) -> int | None:
         """The next level whose cells are smaller than one of the boxes; None if there are no pairs."""
-        extents = (f"({box}.high.{x} - {box}.low.{x}) / {self._side(x, 0)!r}D" for box in "ab" for x in self._reach)
+        extents = (f"({box}_high_{x} - {box}_low_{x}) / {self._side(x, 0)!r}D" for box in "ab" for x in self._reach)
         widest = pairs.selectExpr(f"max(greatest({', '.join(extents)}))").first()[0]
         if widest is None:
             return None
         return max(level + 1, math.ceil(-math.log2(max(widest, 0.5**_LAST_LEVEL))))
 
-    def _inner_pairs(self, pairs: DataFrame, level: int, finer_points: DataFrame) -> DataFrame:
+    def _inner_pairs(self, pairs: DataFrame, level: int, finer_boxes: DataFrame) -> DataFrame:
         """Replace pairs of boxes at ``level`` by the pairs of the finer boxes inside them."""
-        boxes = self._boxes(finer_points).select(self.cell(level, "box.low"), "box")
-        inner = pairs.selectExpr("a.cell AS cell_a", "b.cell AS cell_b", "whole AS was_whole")
-        for side in "ab":
-            inner = inner.join(boxes.toDF(f"cell_{side}", side), f"cell_{side}")
-        return self._in_reach(inner.select("a", "b", "was_whole"))
-
-    def _in_reach(self, pairs: DataFrame) -> DataFrame:
-        gaps = {x: f"greatest(a.low.{x} - b.high.{x}, b.low.{x} - a.high.{x}, 0)" for x in self._reach}
-        spans = {x: f"greatest(a.high.{x} - b.low.{x}, b.high.{x} - a.low.{x})" for x in self._reach}
-        return pairs.where(self._is_near(gaps)).selectExpr(
-            "*",
-            f"sqrt({_squared_length(gaps)}) AS gap",
-            f"sqrt({_squared_length(spans)}) AS span",
-            f"{self._is_in_time(spans)} AS in_time",
-            f"{self._is_near(spans)} AS whole",
-        )
-
-    def _point_pairs(self, pairs: DataFrame, placed: DataFrame) -> DataFrame:
-        """Compare pairs of boxes point by point. Columns stay flat in this, the innermost loop."""
-        names = [name for name in placed.columns if name != "cell"]
-        candidates = spread(pairs.selectExpr("a.cell AS p_cell", "b.cell AS q_cell", "was_whole"), "p_cell")
-        for side in "pq":
-            points = placed.toDF(*(f"{side}_{name}" for name in placed.columns))
-            candidates = candidates.join(points, f"{side}_cell")
+        inside = finer_boxes.withColumn("outer", self.cell(level, "low_"))
+        outer = pairs.selectExpr("a_cell AS a_outer", "b_cell AS b_outer", "whole AS was_whole")
+        return outer.join(_as_side(inside, "a"), "a_outer").join(_as_side(inside, "b"), "b_outer")
+
+    def _point_pairs(self, cell_pairs: DataFrame, placed: DataFrame) -> DataFrame:
+        """Compare pairs of cells point by point. The second join does the work, so it is kept on all cores."""
+        cells = cell_pairs.selectExpr("a_cell AS p_cell", "b_cell AS q_cell", "was_whole")
+        probes = spread(cells.join(_as_side(placed, "p"), "p_cell"), "q_cell")
+        candidates = probes.join(_as_side(placed, "q").hint("merge"), "q_cell")
         offsets = {axis: f"abs(p_{axis} - q_{axis})" for axis in self._reach}
-        p, q = (f"struct({', '.join(f'{side}_{name} AS {name}' for name in names)}) AS {side}" for side in "pq")
-        chord = f"sqrt({_squared_length(offsets)}) AS chord"
-        return candidates.where(self._is_near(offsets)).selectExpr(p, q, chord, "was_whole")
+        return candidates.where(self._is_near(offsets)).selectExpr("*", f"sqrt({_squared_length(offsets)}) AS chord")
+
+    def _gaps(self) -> dict[str, str]:
+        return {x: f"greatest(a_low_{x} - b_high_{x}, b_low_{x} - a_high_{x}, 0)" for x in self._reach}
 
     def _is_near(self, offsets: dict[str, str]) -> str:
         return f"{self._is_in_time(offsets)} AND {_squared_length(offsets)} <= {self._chord**2!r}D"
@@ -166,15 +163,24 @@ def chain_links(points: DataFrame, km: float) -> DataFrame:
     edges = [tied.selectExpr("node AS a", "hub AS b")]
 
     def settle(crowded: DataFrame, _: DataFrame) -> DataFrame:
-        pairs = crowded.selectExpr("*", "a.hub AS hub_a", "b.hub AS hub_b")
-        linked = pairs.where("whole").select("hub_a", "hub_b").distinct()
+        linked = crowded.where("whole").select("a_hub", "b_hub").distinct()
         edges.append(linked.toDF("a", "b"))
-        return pairs.join(linked, linked.columns, "left_anti")
+        return crowded.join(linked, linked.columns, "left_anti")
 
-    near = grid.search(tied, CLIQUE_LEVEL, F.col("a.hub") < F.col("b.hub"), settle)
-    edges.append(near.selectExpr("p.hub AS a", "q.hub AS b").distinct())
+    near = grid.search(tied, CLIQUE_LEVEL, F.col("a_hub") < F.col("b_hub"), settle)
+    edges.append(near.selectExpr("p_hub AS a", "q_hub AS b").distinct())
     return union_all(edges).where(F.col("a") != F.col("b"))
 
 
+def _points_in(cell_pairs: DataFrame, placed: DataFrame) -> DataFrame:
+    cells = cell_pairs.selectExpr("explode(array(a_cell, b_cell)) AS cell").distinct()
+    return attach(placed, cells, "cell", "left_semi")
+
+
+def _as_side(rows: DataFrame, side: str) -> DataFrame:
+    """Prefix all columns. Flat columns, unlike structs, keep a join's generated code small enough to run fast."""
+    return rows.toDF(*(f"{side}_{name}" for name in rows.columns))
+
+
 def _squared_length(offsets: dict[str, str]) -> str:
     return " + ".join(f"{offsets[axis]} * {offsets[axis]}" for axis in _SPACE)

@@ -22,16 +22,16 @@ def competing_events(records: DataFrame, km: float = 10.0, within_ms: int = 3 *
     findings = []
 
     def settle(crowded: DataFrame, placed: DataFrame) -> DataFrame:
-        pairs = crowded.withColumn("cell", F.col("a.cell"))
+        pairs = crowded.withColumn("cell", F.col("a_cell"))
         bounds = _distance_bounds(pairs)
         findings.append(_wholesale_rivals(placed, pairs.where("whole AND NOT was_whole")))
         findings.append(attach(placed, bounds, "cell").select("number", "chord"))
-        has_two_groups = F.expr("least(a.first_group, b.first_group) < greatest(a.last_group, b.last_group)")
+        has_two_groups = F.expr("least(a_first_group, b_first_group) < greatest(a_last_group, b_last_group)")
         may_hold_nearest = F.col("chord").isNull() | (F.col("gap") < F.col("chord"))
         return pairs.join(bounds, "cell", "left").where(has_two_groups & (~F.col("whole") | may_hold_nearest))
 
-    near = grid.search(events, settle=settle).where("p.group_id <> q.group_id")
-    by_event = near.groupBy(F.col("p.number").alias("number"))
+    near = grid.search(events, settle=settle).where("p_group_id <> q_group_id")
+    by_event = near.groupBy(F.col("p_number").alias("number"))
     findings.append(by_event.agg(F.count_if(~F.col("was_whole")).alias("rivals"), F.min("chord").alias("chord")))
     totals = union_all(findings).groupBy("number").agg(F.sum("rivals").alias("rivals"), F.min("chord").alias("chord"))
     return events.join(totals, "number", "left").select(
@@ -57,16 +57,16 @@ def _wholesale_rivals(placed: DataFrame, whole_pairs: DataFrame) -> DataFrame:
     """Credit each event with all events of the boxes wholly in its reach, less those of its own group."""
     by_group = placed.groupBy("cell", "group_id").count()
     rivals = (
-        whole_pairs.select("cell", F.col("b.cell").alias("other"), "b.size")
+        whole_pairs.select("cell", F.col("b_cell").alias("other"), "b_size")
         .join(by_group.select("cell", "group_id"), "cell")
         .join(by_group.toDF("other", "group_id", "own"), ["other", "group_id"], "left")
         .groupBy("cell", "group_id")
-        .agg(F.sum(F.col("size") - F.coalesce("own", F.lit(0))).alias("rivals"))
+        .agg(F.sum(F.col("b_size") - F.coalesce("own", F.lit(0))).alias("rivals"))
     )
     return attach(placed, rivals, ["cell", "group_id"]).select("number", "rivals")
 
 
 def _distance_bounds(pairs: DataFrame) -> DataFrame:
     """Per cell, a distance ``chord`` within which every one of its events is sure to have a rival."""
-    offers_rival = F.expr("b.first_group < b.last_group OR b.first_group NOT BETWEEN a.first_group AND a.last_group")
+    offers_rival = F.expr("b_first_group < b_last_group OR b_first_group NOT BETWEEN a_first_group AND a_last_group")
     return pairs.where(F.col("in_time") & offers_rival).groupBy("cell").agg(F.min("span").alias("chord"))

@@ -26,8 +26,8 @@ def venue_hotspots(records: DataFrame, km: float = 1.0, min_neighbours: int = 3)
         location_counts(located).withColumns(cartesian(*LOCATION) | {"node": node, "scope": F.lit(0)})
     )
     # Every point of a fuller cell is a core, so neighbours are only listed for the points of sparse cells.
-    near = ProximityGrid(km).search(places, CLIQUE_LEVEL, wanted=F.col("a.size") <= min_neighbours)
-    neighbours = materialize(near.select("p.node", F.col("q.node").alias("neighbour")))
+    near = ProximityGrid(km).search(places, CLIQUE_LEVEL, wanted=F.col("a_size") <= min_neighbours)
+    neighbours = materialize(near.selectExpr("p_node AS node", "q_node AS neighbour"))
     fringe = neighbours.groupBy("node").count().where(F.col("count") <= min_neighbours)
     cores = materialize(places.join(fringe, "node", "left_anti"))
     clustered = _with_components(cores, chain_links(cores, km))
