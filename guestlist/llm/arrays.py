@@ -37,6 +37,12 @@ class Ragged(NamedTuple):
         offsets = np.frombuffer(offsets, np.int64, len(texts) + 1, 8 * texts.offset)
         return cls(np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0])
 
+    @classmethod
+    def of_binary(cls, rows: pa.ChunkedArray, dtype: type) -> Self:
+        """The numbers that `to_binary` wrote."""
+        data = cls.of_texts(rows.combine_chunks())
+        return cls(data.values.view(dtype), data.offsets // np.dtype(dtype).itemsize)
+
     @property
     def lengths(self) -> np.ndarray:
         """The length of each row."""

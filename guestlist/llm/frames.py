@@ -42,6 +42,13 @@ def broadcast_if_small(rows: DataFrame, row_bytes: Column | int) -> DataFrame:
     return F.broadcast(rows) if size <= limit else rows.hint("rebalance").hint("merge")
 
 
+def hash_sample(rows: DataFrame, key: str, limit: int, total: int) -> DataFrame:
+    """Of ``total`` rows with distinct keys, the ``limit`` whose keys hash lowest, however they are partitioned."""
+    draw = F.shiftrightunsigned(F.xxhash64(key), 1) / float(1 << 63)
+    # Without the filter, every partition would send its own lowest rows to the one task that merges them.
+    return rows.where(draw <= (2 * limit + 100) / max(total, 1)).orderBy(draw, key).limit(limit)
+
+
 def python_text(spark: SparkSession, name: str) -> Column:
     """A text column on its way to Python: valid UTF-8, in small batches unless the session has chosen their size."""
     if spark.conf.get(_ARROW_BATCH_BYTES, None) is None:

@@ -8,10 +8,17 @@ from pyspark.sql import functions as F
 from guestlist.execution import materialize
 from guestlist.llm import tables
 from guestlist.llm.decontamination import find_contamination
+from guestlist.llm.jaccard import near_duplicate_classes
+from guestlist.llm.language import fit_languages, identify_languages
 from guestlist.llm.license_templates import FAMILY_NAMES, NOTICES
 from guestlist.llm.licenses import scan_licenses
+from guestlist.llm.likelihood import score_likelihood
+from guestlist.llm.neighbours import build_index, nearest_neighbours
+from guestlist.llm.packing import cut_pieces, pack
 from guestlist.llm.pseudonyms import pseudonymize
 from guestlist.llm.sharding import assign_shards, assign_slots, uniform_tree
+from guestlist.llm.subwords import Subwords
+from guestlist.llm.toxicity import TOXIC_FROM, fit_toxicity, score_toxicity
 
 PSEUDONYM_SECRET = "spark.guestlist.pseudonymSecret"
 SHARDS = 40
@@ -25,6 +32,27 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     return report.select("doc_id", "n_words", "n_hit", n_items, digest, "contaminated")
 
 
+def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten nearest of all other vectors for each vector whose id is divisible by 100."""
+    vectors = tables.embeddings(spark, data_dir)
+    return nearest_neighbours(build_index(vectors), vectors.where(F.col("vec_id") % 100 == 0))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is toxic. The labels of a quarter of the documents are held out, to measure it by."""
+    docs, held_out = tables.documents(spark, data_dir), tables.in_fold(2, 4)
+    scored = score_toxicity(docs, fit_toxicity(docs, tables.labels(spark, data_dir).where(~held_out)))
+    predicted = (F.col("score") >= TOXIC_FROM).cast("int")
+    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's language as told from its text. A quarter of the documents are held out, to measure it by."""
+    docs, held_out = tables.documents(spark, data_dir), tables.in_fold(2, 4)
+    identified = identify_languages(docs, fit_languages(docs.where(~held_out)))
+    return identified.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "bits_per_byte")
+
+
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's shard and slot among 40 shards in four regions, and its shard once a 41st opens a fifth."""
     text = F.col("text").cast("binary")
@@ -42,6 +70,17 @@ def pseudonymized_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return rewritten.select("doc_id", "text", F.size("replaced").cast("long").alias("n_replaced"), kinds)
 
 
+def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each piece of each document lies in the training sequences of 1,024 tokens, with a checksum of its ids."""
+    pieces = cut_pieces(tables.documents(spark, data_dir), Subwords())
+    return pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+
+
+def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class of near duplicates and its number of links, at 75% of five-word shingles."""
+    return near_duplicate_classes(tables.documents(spark, data_dir))
+
+
 def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """The licenses that each document names or quotes. The *base* columns cover the bare names of families only."""
     scanned = scan_licenses(tables.documents(spark, data_dir), FAMILY_NAMES + NOTICES)
@@ -58,6 +97,11 @@ def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log10 probability under self-attention and under word counts. A tenth of them are held out."""
+    return score_likelihood(tables.documents(spark, data_dir), Subwords(), tables.in_fold(0, 10))
+
+
 def pseudonym_secret(spark: SparkSession) -> bytes:
     """The setting ``spark.guestlist.pseudonymSecret``, or with a warning a public value that is only fit for trials."""
     secret = spark.conf.get(PSEUDONYM_SECRET, None)
