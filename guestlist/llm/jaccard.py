@@ -44,7 +44,8 @@ def near_duplicate_classes(
     """
     rows, texts = _classify(docs, shingle_words, min_percent, id_col, text_col)
     classes = attach(rows, texts.select("digest", "size", "component_id", "n_links"), "digest")
-    return classes.select(F.col("id").alias(id_col), F.col("size").alias("n_shingles"), "component_id", "n_links")
+    component_id = F.when(F.col("n_links") > 0, F.col("component_id")).otherwise(F.col("id")).alias("component_id")
+    return classes.select(F.col("id").alias(id_col), F.col("size").alias("n_shingles"), component_id, "n_links")
 
 
 def drop_near_duplicates(
