@@ -78,7 +78,9 @@ class Deobfuscator:
         return pc.binary_slice(restored.to_binary(), 0, -2).cast(pa.large_string())
 
     def decode(self, passage: str) -> str:
-        """The cheapest path through the lattice of one passage in lower case."""
+        """The cheapest path through the lattice of one passage in lower case. Without a letter, it is no word."""
+        if not any(map(str.isalpha, passage)):
+            return passage
         # For each context, the best path to it: its cost, and its characters as a linked list from the end.
         paths = {0: (0.0, None)}
         for char in passage:

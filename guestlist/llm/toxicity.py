@@ -56,7 +56,7 @@ def fit_toxicity(
 
     ``labels`` has the id and ``toxic``. Labels that are neither 0 nor 1 or match no document are ignored, and of
     repeated ones the highest counts. Near copies count as one example, so that their other words do not become cues.
-    Unless both classes have examples there is nothing to tell apart, and every text scores nearly 0.
+    If a class has no example, or no cue tells the classes apart, every text scores nearly 0.
     """
     deobfuscator = fit_deobfuscator(docs, text_col)
     texts = docs.select(column(id_col).alias("id"), column(text_col).alias("text"))
@@ -64,12 +64,14 @@ def fit_toxicity(
     judged = judged.groupBy("id").agg(F.max("toxic").alias("toxic"))
     judged = materialize(judged.join(texts.select("id").distinct(), "id"))
     sizes = judged.selectExpr("count_if(toxic = 0)", "count_if(toxic = 1)").first()
+    undecided = ToxicityModel(deobfuscator, _matcher([]), np.array([-10.0]))
     if not all(sizes):
-        return ToxicityModel(deobfuscator, _matcher([]), np.array([-10.0]))
+        return undecided
 
     clean, toxic = (hash_sample(judged.where(judged.toxic == n), "id", examples_per_class, sizes[n]) for n in (0, 1))
     examples = materialize(_distinct_examples(texts.join(F.broadcast(clean.union(toxic)), "id"), deobfuscator))
-    cues = _matcher(_select_cues(examples, max_cues))
+    if not (cues := _matcher(_select_cues(examples, max_cues))):
+        return undecided
 
     def featurize(words: pa.Array) -> Iterator[pa.Array]:
         features, values = _features(cues, words)
