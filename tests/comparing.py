@@ -11,10 +11,10 @@ from pyspark.sql import DataFrame
 TABLES = ("rsvp_messages", "rsvp_archive", "archive_lines", "rsvp_store")
 
 
-def duckdb_rows(data_dir: str, sql: str) -> list[dict]:
+def duckdb_rows(data_dir: str, sql: str, tables: Iterable[str] = TABLES) -> list[dict]:
     """The rows of a statement over the tables of a data folder."""
     with duckdb.connect() as connection:
-        for table in TABLES:
+        for table in tables:
             path = Path(data_dir, f"{table}.parquet")
             connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(table)
         cursor = connection.execute(sql)
