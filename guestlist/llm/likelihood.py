@@ -4,6 +4,7 @@ Words are runs of anything but ASCII white space, with A-Z in lower case. The se
 `guestlist.llm.attention` reads the subword ids of the words, each with one blank before it, and then an end.
 """
 
+import copy
 import math
 from collections.abc import Iterator
 from typing import NamedTuple
@@ -15,8 +16,8 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from guestlist.execution import materialize
-from guestlist.llm.arrays import WHITESPACE, Ragged, split_words, word_hashes
+from guestlist.execution import materialize, spread
+from guestlist.llm.arrays import WHITESPACE, Ragged, mixed, ranges, split_words, word_hashes
 from guestlist.llm.attention import CONTEXT, PADDING, STRIDE, AttentionModel, cut_windows
 from guestlist.llm.frames import column, python_text
 from guestlist.llm.subwords import Subwords
@@ -57,12 +58,13 @@ def score_likelihood(
     end) under their exact counts in all ``train_tokens`` of the training texts, with 0.1 added to each count and for
     one unknown word; ``n_known`` tokens have a count. Words are told apart by 64-bit hashes.
 
-    Every input row gives one row and counts, repeats included. A null text is empty, a null in ``held_out`` is false,
-    and other columns are ignored. Without training rows, all subwords are equally likely.
+    The training rows alone decide the model, however they are partitioned. Every input row gives one row and counts,
+    repeats included. A null text is empty, a null in ``held_out`` is false, and other columns are ignored. Without
+    training rows, all subwords are equally likely.
     """
     is_held_out = F.coalesce(F.lit(held_out), F.lit(False)).alias("held_out")
     rows = docs.select(column(id_col).alias("id"), is_held_out, python_text(docs.sparkSession, text_col).alias("text"))
-    blocks = store_blocks(rows)
+    blocks = store_blocks(rows.withColumn("seed", F.xxhash64("id", "text")))
     answers = materialize(tally(blocks, _token_hashes))
     train_tokens, vocabulary = (total or 0 for total in answers.agg(F.sum("counted"), F.sum("distinct")).first())
     model = _fit(blocks, subwords, train_tokens, training)
@@ -112,51 +114,60 @@ def _fit(blocks: Blocks, subwords: Subwords, train_tokens: int, training: Traini
     counts = np.zeros(subwords.size + 1, np.int64)
     counts[totals["id"].to_numpy()] = totals["count"].to_numpy()
     model = AttentionModel(counts)
-    windows = gathered.select("block", F.posexplode("windows").alias("number", "window"))
+    windows = gathered.select(F.inline("windows")).withColumn("replica", F.pmod(F.xxhash64("draw"), F.lit(replicas)))
     for phase in range(training.averagings if train_tokens else 0):
-        share = windows.where(F.pmod(F.col("block") + F.col("number"), F.lit(training.averagings)) == phase)
-        share = share.select("window", F.xxhash64("block", "number").alias("draw")).repartition(replicas)
+        share = windows.where(F.pmod("draw", F.lit(training.averagings)) == phase)
         model.parameters = _averaged_replicas(share, model, training, phase)
     return model
 
 
 def _counts_and_windows(blocks: Blocks, subwords: Subwords, windows_per_token: float) -> DataFrame:
-    """For each block's training texts, the ``counts`` of their subwords and ``windows`` drawn from them at random."""
+    """For each block's training texts, the ``counts`` of their subwords and the ``windows`` drawn from them."""
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for block, payload in zip(batch["block"].to_pylist(), batch["payload"], strict=True):
-                rows = unpack(payload)
-                texts = rows["text"].filter(~rows["held_out"].to_numpy(zero_copy_only=False))
-                if not len(texts):
-                    continue
-                words, offsets = split_words(texts, WHITESPACE)
-                windows, _ = cut_windows(subwords.encode(_spaced(words, offsets)), subwords.size)
-                targets = windows[:, -STRIDE:]
-                counts = np.bincount(targets[targets != PADDING])
-                counts = pa.StructArray.from_arrays([np.flatnonzero(counts), counts[counts > 0]], ["id", "count"])
-                wanted = math.ceil(windows_per_token * (offsets[-1] + len(texts)))
-                drawn = windows[np.resize(np.random.default_rng(block).permutation(len(windows)), wanted)]
-                drawn = Ragged.of_lengths(drawn.ravel(), np.full(wanted, CONTEXT + 1)).to_binary().cast(pa.binary())
-                lists = [pa.ListArray.from_arrays([0, len(values)], values) for values in (counts, drawn)]
-                yield pa.record_batch([pa.array([block]), *lists], ["block", "counts", "windows"])
-
-    schema = "block bigint, counts array<struct<id: bigint, count: bigint>>, windows array<binary>"
+        for rows in (unpack(payload) for batch in batches for payload in batch["payload"]):
+            rows = rows.filter(~rows["held_out"].to_numpy(zero_copy_only=False))
+            if not len(rows):
+                continue
+            words, offsets = split_words(rows["text"], WHITESPACE)
+            windows, n_windows = cut_windows(subwords.encode(_spaced(words, offsets)), subwords.size)
+            targets = windows[:, -STRIDE:]
+            counts = np.bincount(targets[targets != PADDING])
+            counts = pa.StructArray.from_arrays([np.flatnonzero(counts), counts[counts > 0]], ["id", "count"])
+            drawn = _draw(windows, n_windows, rows["seed"].to_numpy(), windows_per_token * (np.diff(offsets) + 1))
+            lists = [pa.ListArray.from_arrays([0, len(values)], values) for values in (counts, drawn)]
+            yield pa.record_batch(lists, ["counts", "windows"])
+
+    schema = "counts array<struct<id: bigint, count: bigint>>, windows array<struct<draw: bigint, window: binary>>"
     return blocks.rows.mapInArrow(gather, schema)
 
 
-def _averaged_replicas(windows: DataFrame, model: AttentionModel, training: Training, phase: int) -> np.ndarray:
-    """Train a replica on each partition of the windows, and return the mean of their parameters."""
+def _draw(windows: np.ndarray, n_windows: np.ndarray, seeds: np.ndarray, expected: np.ndarray) -> pa.Array:
+    """On average ``expected`` windows of each text, evenly spaced from a start that its seed decides."""
+    seeds = seeds.view(np.uint64)
+    wanted = (expected + seeds / 2**64).astype(np.int64)
+    texts, numbers = np.repeat(np.arange(len(seeds)), wanted), ranges(0, wanted)
+    places = (mixed(seeds) >> 1).astype(np.int64)[texts] + numbers * n_windows[texts] // wanted[texts]
+    drawn = windows[(np.cumsum(n_windows) - n_windows)[texts] + places % n_windows[texts]]
+    packed = Ragged.of_lengths(drawn.ravel(), np.full(len(drawn), CONTEXT + 1)).to_binary().cast(pa.binary())
+    draws = mixed(seeds[texts] + numbers.astype(np.uint64)).view(np.int64)
+    return pa.StructArray.from_arrays([draws, packed], ["draw", "window"])
 
-    def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if batches := list(batches):
-            own = Ragged.of_binary(pa.Table.from_batches(batches).sort_by("draw")["window"], np.int32).values
-            minibatches = np.array_split(own.reshape(-1, CONTEXT + 1), min(training.steps, len(own) // (CONTEXT + 1)))
-            progress = (phase + np.arange(len(minibatches)) / len(minibatches)) / training.averagings
-            model.train(zip(minibatches, (training.learning_rate * (1 - progress)).tolist(), strict=True))
-        borders = np.append(np.arange(0, len(model.parameters), _PARAMETERS_PER_ROW), len(model.parameters))
-        yield pa.record_batch({"start": borders[:-1], "values": Ragged(model.parameters, borders).to_lists()})
 
+def _averaged_replicas(windows: DataFrame, model: AttentionModel, training: Training, phase: int) -> np.ndarray:
+    """Train each ``replica`` on its windows, and return the mean of their parameters."""
+
+    def train(own: pa.Table) -> pa.Table:
+        shuffled = Ragged.of_binary(own.sort_by("draw")["window"], np.int32).values.reshape(len(own), -1)
+        minibatches = np.array_split(shuffled, min(training.steps, len(own)))
+        progress = (phase + np.arange(len(minibatches)) / len(minibatches)) / training.averagings
+        replica = copy.copy(model)
+        replica.train(zip(minibatches, (training.learning_rate * (1 - progress)).tolist(), strict=True))
+        borders = np.append(np.arange(0, len(replica.parameters), _PARAMETERS_PER_ROW), len(replica.parameters))
+        return pa.table({"start": borders[:-1], "values": Ragged(replica.parameters, borders).to_lists()})
+
+    # Rows that repeat in id and text draw the same windows, which would all meet in one replica.
+    replicas = spread(windows.distinct(), "replica").groupBy("replica")
     mean = vector_to_array(Summarizer.mean(array_to_vector(F.col("values"))), "float32").alias("values")
-    averaged = windows.mapInArrow(train, "start bigint, values array<float>").groupBy("start").agg(mean)
-    return Ragged.of_lists(averaged.toArrow().sort_by("start")["values"]).values
+    averaged = replicas.applyInArrow(train, "start bigint, values array<float>").groupBy("start").agg(mean).toArrow()
+    return Ragged.of_lists(averaged.sort_by("start")["values"]).values if len(averaged) else model.parameters

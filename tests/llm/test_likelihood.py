@@ -76,6 +76,10 @@ def test_base_scores_follow_exact_counts_over_many_buckets(spark, monkeypatch):
     assert_same_rows([row[:6] for row in scored], expected)
     assert all(-math.inf < row.score < 0 for row in scored)
 
+    alone = score_likelihood(docs.where("NOT doc_id % 5 <=> 0").repartition(5), Subwords(), training=training)
+    beside_held_out = sorted(row.score for row in scored if not row.held_out)
+    assert sorted(row.score for row in alone.collect()) == pytest.approx(beside_held_out, rel=1e-6)
+
 
 def test_averaged_replicas_learn_a_dependency_several_words_back(spark):
     random, closing = Random(1), {"red": "one", "green": "two", "blue": "three"}
