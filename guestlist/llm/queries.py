@@ -16,7 +16,7 @@ from guestlist.llm.likelihood import score_likelihood
 from guestlist.llm.neighbours import build_index, nearest_neighbours
 from guestlist.llm.packing import cut_pieces, pack
 from guestlist.llm.pseudonyms import pseudonymize
-from guestlist.llm.sharding import assign_shards, assign_slots, uniform_tree
+from guestlist.llm.sharding import assign_shards, assign_slots, expanded, uniform_tree
 from guestlist.llm.subwords import Subwords
 from guestlist.llm.toxicity import TOXIC_FROM, fit_toxicity, score_toxicity
 
@@ -59,7 +59,7 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     size = F.coalesce(F.octet_length(text), F.lit(0)).cast("long") + 16
     docs = tables.documents(spark, data_dir).select("doc_id", size.alias("size"), F.crc32(text).alias("text_crc32"))
     placed = assign_slots(assign_shards(materialize(docs), uniform_tree(SHARDS)), ["doc_id", "text_crc32"])
-    grown = assign_shards(placed, uniform_tree(SHARDS + 1), shard_col="grown_shard")
+    grown = assign_shards(placed, expanded(uniform_tree(SHARDS)), shard_col="grown_shard")
     return grown.select("doc_id", "size", "text_crc32", F.lit("key").alias("law"), "shard", "slot", "grown_shard")
 
 

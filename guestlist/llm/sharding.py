@@ -36,14 +36,20 @@ def uniform_tree(shards: int, shards_per_rack: int = 5, racks_per_region: int =
     return [Shard(f"region-{rack // racks_per_region}", f"rack-{rack}", number) for number, rack in enumerate(racks)]
 
 
+def expanded(tree: Sequence[Shard], shards: int = 1, shards_per_rack: int = 5) -> list[Shard]:
+    """A tree with more shards of weight 1. They form a region of their own, so rows move only into them."""
+    first = max(shard.number for shard in tree) + 1
+    return [*tree, *(Shard(f"expansion-{first}", f"rack-{n // shards_per_rack}", first + n) for n in range(shards))]
+
+
 def assign_shards(
     rows: DataFrame, tree: Sequence[Shard], key_col: str = "doc_id", shard_col: str = "shard"
 ) -> DataFrame:
     """``rows`` with the number of their shard, which only the key and the tree decide. Nothing is shuffled.
 
     Rows with equal keys, null included, share a shard; so a text as the key keeps its copies together. A shard
-    added in a region of its own takes rows only into itself. One added to an existing rack also draws some rows
-    into the rest of its region, but moves none among the other regions. An input column ``shard_col`` is replaced.
+    added by `expanded` takes rows only into itself. One added to an existing rack also draws some rows into the
+    rest of its region, but moves none among the other regions. An input column ``shard_col`` is replaced.
     """
     if len({shard.number for shard in tree}) < len(tree):
         raise ValueError("shard numbers must be distinct")

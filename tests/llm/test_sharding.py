@@ -5,7 +5,7 @@ from collections import Counter
 import pyarrow.parquet as pq
 import pytest
 
-from guestlist.llm.sharding import Shard, assign_shards, assign_slots, uniform_tree, write_shards
+from guestlist.llm.sharding import Shard, assign_shards, assign_slots, expanded, uniform_tree, write_shards
 from tests.llm.corpora import ODD_ROWS, assert_clashes_kept, corpus, with_clashes
 
 ROWS = 60_000
@@ -23,10 +23,11 @@ def test_shards_fill_in_proportion_to_their_weights_in_an_uneven_tree(spark):
     assert sizes == pytest.approx({shard.number: ROWS * shard.weight / 10 for shard in tree}, rel=0.05)
 
 
-def test_a_shard_in_a_new_region_takes_rows_only_into_itself(spark):
-    moved = moves(spark, uniform_tree(40), uniform_tree(41))
-    assert {new for _, new in moved} == {40}
-    assert sum(moved.values()) == pytest.approx(ROWS / 41, rel=0.1)
+@pytest.mark.parametrize("tree", [uniform_tree(40), expanded(uniform_tree(13), 7)], ids=["even", "grown before"])
+def test_one_more_shard_takes_rows_only_into_itself(spark, tree):
+    moved = moves(spark, tree, expanded(tree))
+    assert {new for _, new in moved} == {len(tree)}
+    assert sum(moved.values()) == pytest.approx(ROWS / (len(tree) + 1), rel=0.1)
 
 
 def test_movement_is_confined_to_the_subtrees_whose_weights_change(spark):
