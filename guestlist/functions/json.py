@@ -1,5 +1,8 @@
 """JSON parsing without Spark's leniencies."""
 
+import secrets
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -8,20 +11,24 @@ _OPTIONS = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "misfit",
 }
+# A key that no sender can know.
+_SEAL = f"seal_{secrets.token_hex(8)}"
 
 
-def parse_strictly(text: Column, schema: str) -> Column:
-    """An array of one element: the parsed text, or null unless it is exactly one value that fits ``schema``.
+def parse_strictly(text: Column, fields: Sequence[str] = ()) -> Column:
+    """An array of one element: the parsed text, or null unless it is exactly one object that fits the ``fields``.
 
-    ``from_json`` stops reading after the first value. The text is therefore parsed inside an envelope whose
-    closing field is only reached if nothing trails it. The array lets callers use the value many times,
-    through ``transform`` or a generator, for the price of one parse.
+    ``from_json`` stops reading after the first value. The text is therefore parsed as the first element of an array
+    whose second and last is a seal. A text that closes the array cannot supply the seal, and cannot open the array
+    again either, because the seal is also its name. The result is an array so that callers can use the value many
+    times, through ``transform`` or a generator, for the price of one parse.
     """
 
     def sole_value(envelope: Column) -> Column:
-        is_whole = envelope["closed"] & envelope["misfit"].isNull() & (F.size(envelope["values"]) == 1)
-        return F.when(is_whole, F.get(envelope["values"], 0))
+        values = envelope[_SEAL]
+        return F.when(envelope["misfit"].isNull() & (F.size(values) == 2) & F.get(values, 1)[_SEAL], F.get(values, 0))
 
-    enveloped = F.concat(F.lit('{"values":['), text, F.lit('],"closed":true}'))
-    parsed = F.from_json(enveloped, f"values array<{schema}>, closed boolean, misfit string", _OPTIONS)
+    enveloped = F.concat(F.lit(f'{{"{_SEAL}":['), text, F.lit(f',{{"{_SEAL}":true}}]}}'))
+    element = ", ".join([*fields, f"{_SEAL}: boolean"])
+    parsed = F.from_json(enveloped, f"{_SEAL} array<struct<{element}>>, misfit string", _OPTIONS)
     return F.transform(F.array(parsed), sole_value)

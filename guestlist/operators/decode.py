@@ -59,8 +59,8 @@ def decode_nested(messages: DataFrame) -> DataFrame:
     )
 
 
-def _message_schema(columns: Collection[str]) -> str:
-    """The part of the message schema that holds the given flat columns.
+def _message_schema(columns: Collection[str]) -> tuple[str, ...]:
+    """The top-level fields of the message schema, as far as they hold the given flat columns.
 
     Every leaf is read as text, because senders write numbers both with and without quotes.
     """
@@ -73,7 +73,7 @@ def _message_schema(columns: Collection[str]) -> str:
         ]
 
     objects = [f"{name}: struct<{', '.join(leaves(name))}>" for name in _OBJECTS]
-    return f"struct<{', '.join(leaves('') + objects)}>"
+    return (*leaves(""), *objects)
 
 
 def _validated(messages: DataFrame, columns: Collection[str]) -> DataFrame:
@@ -81,7 +81,7 @@ def _validated(messages: DataFrame, columns: Collection[str]) -> DataFrame:
 
 
 @cache
-def _message_and_reason(schema: str) -> Column:
+def _message_and_reason(schema: tuple[str, ...]) -> Column:
     """A generator of exactly one row: the parsed ``message`` and its ``reject_reason``.
 
     Spark pushes no filter through a generator, so later filters cannot make it parse a payload again.

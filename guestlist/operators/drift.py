@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from guestlist.execution import materialize
 from guestlist.functions.json import parse_strictly
-from guestlist.functions.values import digest
+from guestlist.functions.values import digest, once
 from guestlist.schema import FIELDS
 from guestlist.session import overridden
 
@@ -17,7 +17,8 @@ def field_profile(messages: DataFrame) -> DataFrame:
 
     Messages come in few shapes, so they are counted per shape and only one example of each is taken apart.
     """
-    parsed = messages.select("seq", F.explode(parse_strictly(F.col("payload"), "variant")).alias("value"))
+    objects = messages.where(parse_strictly(F.col("payload"))[0].isNotNull())
+    parsed = objects.select("seq", once(F.from_json("payload", "variant")).alias("value"))
     shapes = parsed.groupBy(digest(F.schema_of_variant("value"))).agg(
         F.count("*").alias("messages"), F.min("seq").alias("first_seq"), F.any_value("value").alias("example")
     )

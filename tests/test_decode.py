@@ -2,6 +2,7 @@
 
 import json
 import math
+from random import Random
 
 import pytest
 from pyspark.sql import functions as F
@@ -12,12 +13,16 @@ from guestlist.schema import FLAT_COLUMNS
 from tests.builders import frame, group, message
 from tests.comparing import assert_same_rows
 
+# Texts that would close, and open again, an array that they are pasted into.
+BREAKOUTS = ('{"rsvp_id":1}],"x":[1', '{"rsvp_id":1}],"closed":true} junk', '],"values":[{"rsvp_id":2}')
+
 VERDICTS = {
     "malformed_json": [
         *(None, "", " ", "{bad", "[]", "null", "42", '"text"', '[{"rsvp_id":1}]', "{'rsvp_id':1}"),
         *('{"rsvp_id":1} x', '{"rsvp_id":1}}', '{"rsvp_id":1},{"rsvp_id":2}', '{"rsvp_id":1,"guests":NaN}'),
         *('{"rsvp_id":1,"venue":"x"}', '{"rsvp_id":1,"event":""}', '{"rsvp_id":1,"member":[]}', '{"group":5}'),
         '{"rsvp_id":1,"group":{"group_topics":["a"]},"venue":1}',
+        *BREAKOUTS,
     ],
     "missing_id": ["{}", '{"rsvp_id":null}', '{"RSVP_ID":1}', '{"a":{"rsvp_id":1}}', '{"group":{"group_topics":1}}'],
     "bad_topics": [
@@ -57,6 +62,26 @@ def test_the_first_fault_is_the_reject_reason(spark, columns):
     assert_same_rows(decoded.select("payload", "reject_reason"), expected)
 
 
+def test_exactly_what_a_strict_parser_takes_for_an_object_is_well_formed(spark):
+    def is_object(text):
+        try:
+            return isinstance(json.loads(text), dict)
+        except ValueError:
+            return False
+
+    random, parts = Random(5), ["{", '"rsvp_id"', ":", "1", ",", '"a"', ":", "[", "{", "}", ",", "null", "]", "}"]
+    payloads = []
+    for _ in range(3_000):
+        pieces = list(parts)
+        for _ in range(random.randrange(4)):
+            place = random.choice([0, len(pieces), random.randrange(len(pieces))])
+            noise = random.choices([*parts, '],"b":[', "]}", " ", "\n", '"', "\\", "0", "/**/"], k=random.randrange(3))
+            pieces[place : place + random.randrange(2)] = noise
+        payloads.append("".join(pieces))
+    verdicts = decode(messages_of(spark, *payloads), ()).selectExpr("payload", "reject_reason <=> 'malformed_json'")
+    assert_same_rows(verdicts, [(payload, not is_object(payload)) for payload in payloads])
+
+
 def test_absent_objects_and_absent_fields_have_different_defaults(spark):
     empty = {"rsvp_id": "2", "venue": {}, "event": {}, "member": {}, "group": {"group_topics": []}}
     nan = math.nan
@@ -106,7 +131,7 @@ def test_nested_records_keep_lists_and_apply_no_defaults(spark):
 
 def test_the_profile_enters_one_level_of_objects(spark):
     payload = {"mtime": "5", "client": {"os": {"name": "x"}, "beta": False}, "tags": [{"a": 1}], "venue": None}
-    profile = field_profile(messages_of(spark, "[1]", payload, {"mtime": 1.5}, {"mtime": 2}, "{cut"))
+    profile = field_profile(messages_of(spark, "[1]", payload, {"mtime": 1.5}, {"mtime": 2}, "{cut", *BREAKOUTS))
     assert_same_rows(
         profile,
         [
