@@ -11,7 +11,7 @@ from guestlist.functions.times import instant
 from guestlist.models.declines import decline_probabilities
 from guestlist.models.recommendations import group_recommendations
 from guestlist.models.regions import venue_regions
-from guestlist.models.themes import daily_themes
+from guestlist.models.themes import daily_themes, list_themes
 from guestlist.models.turnout import turnout_forecasts
 from guestlist.plans.expected_sql import with_shared_relations
 from guestlist.plans.learning import queries
@@ -179,6 +179,15 @@ def test_a_theme_can_lead_without_holding_the_most_frequent_word(spark):
     )
 
 
+def test_rare_words_form_themes_beside_thousands_of_common_ones(spark):
+    common = " ".join(f"word{number}" for number in range(2_116))
+    kinds = {common: 40, "Jazz,Choir,Banjo": 30, "Golf,Putting,Caddies": 30}
+    lists = [(f"{topics},own{len(topics)}_{n}", len(topics)) for topics, size in kinds.items() for n in range(size)]
+    themed = list_themes(spark.createDataFrame(lists, "group_topics string, kind int"), themes=3, seed=7)
+    pairs = themed.select("kind", "theme").distinct().collect()
+    assert len(pairs) == len({pair.theme for pair in pairs}) == 3
+
+
 def test_every_date_with_a_keyword_gets_a_theme(spark, awkward_dir):
     sql = with_shared_relations("-- uses: record_keywords\nSELECT DISTINCT event_date FROM record_keywords")
     assert_same_rows(queries.group_themes(spark, awkward_dir).select("event_date"), duckdb_rows(awkward_dir, sql))
