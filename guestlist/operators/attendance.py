@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from guestlist.execution import materialize
 from guestlist.functions.times import DAY_MS, HOUR_MS, instant_ms, utc_day, week_start
 from guestlist.functions.values import expected_people, floor_div, is_known, once
+from guestlist.operators.combine import attach
 from guestlist.operators.history import timed_answers
 from guestlist.operators.state import current_state
 from guestlist.operators.timeline import Timeline, previous
@@ -32,16 +33,15 @@ def event_attendance(records: DataFrame) -> DataFrame:
 def double_bookings(records: DataFrame, within_ms: int = 2 * HOUR_MS) -> DataFrame:
     """The events that a member has accepted although the one before starts less than ``within_ms`` earlier.
 
-    Each event is compared with the member's previous one only, so clashes among n events give n - 1 rows.
+    An event starts when its latest message with a readable time says, whoever sent that. Each event is compared
+    with the member's previous one only, so clashes among n events give n - 1 rows.
     """
-    states = current_state(records, ["response", "mem_id", "event_id", "event_time"])
-    accepted = states.where((F.col("response") == "yes") & is_known("mem_id") & is_known("event_id"))
-    bookings = materialize(
-        accepted.withColumn("start_ms", once(instant_ms("event_time")))
-        .dropna(subset="start_ms")
-        .groupBy("mem_id", "event_id")
-        .agg(F.max_by("start_ms", "last_seq").alias("start_ms"), F.max("last_seq").alias("seq"))
-    )
+    announced = records.where(is_known("event_id")).groupBy("event_id", "event_time").agg(F.max("seq").alias("seq"))
+    readable = announced.withColumn("start_ms", once(instant_ms("event_time"))).dropna(subset="start_ms")
+    starts = readable.groupBy("event_id").agg(F.max_by("start_ms", "seq").alias("start_ms"))
+    states = current_state(records, ["response", "mem_id", "event_id"])
+    accepted = states.where((F.col("response") == "yes") & is_known("mem_id")).groupBy("mem_id", "event_id")
+    bookings = materialize(attach(accepted.agg(F.max("last_seq").alias("seq")), starts, "event_id"))
     timeline = Timeline.of(bookings, "mem_id", "start_ms", "seq")
     steps = timeline.scan(bookings, before=previous(F.struct("event_id", "start_ms")))
     return steps.select(

@@ -7,6 +7,7 @@ from guestlist.execution import materialize
 from guestlist.functions.times import event_date, utc_day, week_start
 from guestlist.functions.values import digest, expected_people, is_known, once
 from guestlist.functions.words import is_keyword, is_word
+from guestlist.operators.combine import attach
 from guestlist.operators.keywords import (
     daily_keyword_counts,
     hot_topics,
@@ -98,7 +99,7 @@ def distinctive_keywords(records: DataFrame, limit: int = 5) -> DataFrame:
     lists = weighted_lists(records.where(is_known("group_city")), CITY_COLUMNS)
     counts = materialize(keyword_counts(lists, CITY_COLUMNS))
     cities = counts.select(*CITY_COLUMNS).distinct().count()
-    spread = counts.withColumn("city_count", F.count("*").over(Window.partitionBy("keyword")))
+    spread = attach(counts, counts.groupBy("keyword").agg(F.count("*").alias("city_count")), "keyword")
     scored = spread.withColumn("score", F.col("occ_num") * F.ln(cities / F.col("city_count")))
     top = top_per_group(scored, CITY_COLUMNS, [F.round("score", 6).desc(), "keyword"], limit)
     return top.select(*CITY_COLUMNS, "place", "keyword", "occ_num", "city_count", "score")

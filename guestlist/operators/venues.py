@@ -14,6 +14,7 @@ from guestlist.operators.proximity import CLIQUE_LEVEL, ProximityGrid, chain_lin
 _LEADING_ARTICLE = r"\A\s*the\s+"
 _TRAILING_ROOM = r"[-,(]\s*(room|suite|floor|level)\b.*\z"
 _NOT_ALPHANUMERIC = r"[^\p{L}\p{N}]+"
+_LONE_LETTER = r"(?<![\p{L}\p{N}'’])\p{L}(?![\p{L}\p{N}'’])"
 _ACCENTED, _PLAIN = "àáâãäåçèéêëìíîïñòóôõöøùúûüýÿ", "aaaaaaceeeeiiiinoooooouuuuyy"
 _SHORTEST_WITH_TYPO = 6
 
@@ -58,7 +59,8 @@ def duplicate_venues(records: DataFrame, km: float = 0.1) -> DataFrame:
         spread(venues.where(is_usable(*LOCATION)), "node")
         .withColumn("key", once(name_key(F.col("venue_name"))))
         .where(F.col("key") != "")
-        .select("node", *LOCATION, F.explode(_typo_variants(F.col("key"))).alias("scope"))
+        .withColumn("outline", once(name_key(F.regexp_replace("venue_name", _LONE_LETTER, "0"))))
+        .select("node", *LOCATION, F.explode(_typo_variants(F.col("key"), F.col("outline"))).alias("scope"))
     )
     contested = spellings.groupBy("scope").count().where(F.col("count") > 1)
     points = materialize(attach(spellings, contested, "scope", "left_semi").withColumns(cartesian(*LOCATION)))
@@ -88,14 +90,15 @@ def name_key(name: Column) -> Column:
     return F.regexp_replace(F.regexp_replace(plain, f"{_LEADING_ARTICLE}|{_TRAILING_ROOM}", ""), _NOT_ALPHANUMERIC, "")
 
 
-def _typo_variants(key: Column) -> Column:
+def _typo_variants(key: Column, outline: Column) -> Column:
     """Hashes of a key and of the key less any one letter; two keys that are one typo apart share one.
 
-    Digits are never left out, because 'Pier 17' and 'Pier 18' are different places.
+    Digits are never left out, because 'Pier 17' and 'Pier 18' are different places. Nor are lone letters, as in
+    'Building A', for which ``outline`` is the key with digits in their places.
     """
 
     def without(position: Column) -> Column:
-        is_letter = F.substring(key, position, 1).rlike(r"\p{L}") & (F.length(key) >= _SHORTEST_WITH_TYPO)
+        is_letter = F.substring(outline, position, 1).rlike(r"\p{L}") & (F.length(key) >= _SHORTEST_WITH_TYPO)
         return F.xxhash64(F.when(is_letter, F.overlay(key, F.lit(""), position, 1)).otherwise(key))
 
     return F.array_distinct(F.transform(F.sequence(F.lit(1), F.length(key) + 1), without))

@@ -1,9 +1,15 @@
 -- uses: current_states, records
-WITH bookings AS (
-    SELECT mem_id, event_id, arg_max(starts_at, last_seq) AS starts_at, max(last_seq) AS seq
-    FROM current_states JOIN (SELECT DISTINCT event_time, starts_at FROM records) USING (event_time)
-    WHERE response = 'yes' AND mem_id <> '' AND event_id <> '' AND starts_at IS NOT NULL
-    GROUP BY mem_id, event_id
+WITH starts AS (
+    SELECT event_id, arg_max(starts_at, seq) AS starts_at
+    FROM records
+    WHERE event_id <> '' AND starts_at IS NOT NULL
+    GROUP BY event_id
+),
+bookings AS (
+    SELECT mem_id, event_id, starts_at, max(last_seq) AS seq
+    FROM current_states JOIN starts USING (event_id)
+    WHERE response = 'yes' AND mem_id <> ''
+    GROUP BY ALL
 )
 SELECT mem_id, event_id, starts_at, lag(event_id) OVER diary AS clashing_event_id,
        epoch_ms(starts_at) - epoch_ms(lag(starts_at) OVER diary) AS gap_ms

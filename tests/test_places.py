@@ -61,6 +61,8 @@ def test_spellings_of_a_venue_match_only_nearby(spark):
         "upstairs": ("Chess Loft", 0),
         "pier17": ("Pier Hall 17", 0),
         "pier18": ("Pier Hall 18", 0),
+        "building a": ("Building A", 0),
+        "building b": ("Building B", 0.078),
         "unnamed": ("", 0),
         "unnamed too": (None, 0),
         "nowhere": ("Harbour Café", math.nan),
