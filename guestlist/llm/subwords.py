@@ -1,83 +1,92 @@
-"""Subword ids for batches of texts, with each distinct word going through the tokenizer once per task."""
+"""Subword ids for batches of texts, with each distinct word of a batch encoded once."""
 
 import json
 import os
-import string
-from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow.compute as pc
+from tiktoken import Encoding
 from tokenizers import Tokenizer
 
-from guestlist.llm.arrays import Ragged, bounded_slices, translated
+from guestlist.llm.arrays import Ragged, translated
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 
-_REMEMBERED_BYTES = 64 << 20
-_ENTRY_BYTES = 150
-_TOKENIZER_CALL_BYTES = 4096
-
-_ASCII_LETTER = bytes(chr(code) in string.ascii_letters for code in range(256))
-_OTHER_ASCII = bytes(code < 128 and not _ASCII_LETTER[code] for code in range(256))
+# How a byte-level tokenizer splits a text before it merges bytes.
+_SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# Its file spells these bytes as the characters of the same number, and the others as those from 256 on.
+_PRINTABLE = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
 # The first bytes of characters that cannot be white space, in ASCII or in Unicode.
 _VISIBLE = bytes(code > 32 and code not in (0xC2, 0xE1, 0xE2, 0xE3) for code in range(256))
+# tiktoken may run out of stack on a very long run of like characters.
+_LONGEST_FAST_WORD = 2_000
 
 
 class Subwords:
-    """A byte-level BPE tokenizer of the ``tokenizers`` library, which gives exactly that library's ids.
+    """The ids that the ``tokenizers`` library gives for a byte-level BPE file, several times faster.
 
     The file, by default ``byte_bpe_50k.json`` in the folder ``$TOKENIZER_DIR``, is read where the application starts
-    and travels with the tasks.
+    and travels with the tasks. Ordinary words are merged by tiktoken under the file's vocabulary. Very long ones,
+    and texts that spell an added token, go through ``tokenizers`` itself.
     """
 
     def __init__(self, path: str | None = None):
         self._definition = Path(path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER)).read_text("utf-8")
         settings = json.loads(self._definition)
-        splitter = {"use_regex": True} | (settings["pre_tokenizer"] or {})
-        required = {"type": "ByteLevel", "add_prefix_space": False, "use_regex": True}
-        alters_text = settings["normalizer"] or settings["truncation"] or settings["padding"]
-        if alters_text or any(splitter.get(name) != value for name, value in required.items()):
-            raise ValueError("only plain byte-level BPE tokenizers can be applied word by word")
-        self._added = {token["id"]: token["content"].encode() for token in settings["added_tokens"]}
-        spellings = {number: token for token, number in settings["model"]["vocab"].items()} | self._added
-        self.size = max(spellings) + 1
-        self._token_bytes = np.array([len(spellings.get(number, "")) for number in range(self.size)], np.int32)
-        self._tokenizer: Tokenizer | None = None
-        self._known: dict[str, bytes] = {}
-        self._known_bytes = 0
+        if not _is_plain(settings):
+            raise ValueError("only a plain byte-level BPE tokenizer with its ids in merge order can be used")
+        added = {token["content"].encode(): token["id"] for token in settings["added_tokens"]}
+        unprintable = dict(enumerate(sorted(set(range(256)).difference(_PRINTABLE)), 256))
+        vocabulary = settings["model"]["vocab"].items()
+        self._ranks = {t.translate(unprintable).encode("latin-1"): n for t, n in vocabulary if t.encode() not in added}
+        self._added = list(added)
+        ids = self._ranks | added
+        self.size = max(ids.values()) + 1
+        self._token_bytes = np.zeros(self.size, np.int64)
+        self._token_bytes[list(ids.values())] = list(map(len, ids))
+        self._fast: Encoding | None = None
+        self._general: Tokenizer | None = None
 
     def encode(self, texts: Ragged) -> Ragged:
         """The unsigned 32-bit ids of each row of UTF-8 bytes, with no special token added."""
-        borders = np.append(np.flatnonzero(self._chunk_starts(texts)), len(texts.values))
-        chunks = Ragged(texts.values, borders).to_binary().dictionary_encode()
-        ids = self._look_up(chunks.dictionary.cast("large_string").to_numpy(zero_copy_only=False).tolist())
-        ids = ids.take(chunks.indices.to_numpy())
+        # The tokenizer splits before a blank that leads a word, whatever stands around the two.
+        leads_word = np.zeros(len(texts.values), bool)
+        leads_word[:-1] = (texts.values[:-1] == ord(" ")) & translated(texts.values, _VISIBLE)[1:].view(bool)
+        for spelling in self._added:
+            for row in pc.indices_nonzero(pc.match_substring(texts.to_binary(), spelling)).to_pylist():
+                leads_word[texts.offsets[row] : texts.offsets[row + 1]] = False
+        borders = np.append(np.flatnonzero(leads_word | texts.row_starts()), len(texts.values))
+        words = Ragged(texts.values, borders).to_binary().dictionary_encode()
+        distinct, places = Ragged.of_texts(words.dictionary), words.indices.to_numpy()
+
+        # Such words can thus be strung together and encoded in one call.
+        is_strung = np.zeros(len(words.dictionary), bool)
+        is_strung[places[leads_word[borders[:-1]]]] = True
+        is_strung &= distinct.lengths <= _LONGEST_FAST_WORD
+        self._fast = self._fast or Encoding("", pat_str=_SPLIT_PATTERN, mergeable_ranks=self._ranks, special_tokens={})
+        strung = self._fast.encode_to_numpy(distinct.values[np.repeat(is_strung, distinct.lengths)].tobytes().decode())
+        ends = np.searchsorted(np.cumsum(self._token_bytes[strung]), np.cumsum(distinct.lengths[is_strung]), "right")
+        singles = [self._encode_alone(word) for word in words.dictionary.filter(~is_strung).to_pylist()]
+
+        lengths = np.concatenate([np.diff(ends, prepend=0), np.fromiter(map(len, singles), np.int64)])
+        rows = np.where(is_strung, np.cumsum(is_strung), len(ends) + np.cumsum(~is_strung)) - 1
+        ids = Ragged.of_lengths(np.concatenate([strung, *singles], dtype="<u4"), lengths).take(rows[places])
         return Ragged(ids.values, ids.offsets[np.searchsorted(borders, texts.offsets)])
 
-    def _chunk_starts(self, texts: Ragged) -> np.ndarray:
-        """Places where the tokenizer splits whatever is around them: after ASCII letters, and before a word's blank."""
-        data, starts = texts.values, texts.row_starts()
-        starts[1:] |= (translated(data, _ASCII_LETTER)[:-1] & translated(data, _OTHER_ASCII)[1:]).view(bool)
-        starts[:-1] |= (data[:-1] == 32) & translated(data, _VISIBLE)[1:].view(bool)
-        for spelling in self._added.values():
-            for row in pc.indices_nonzero(pc.match_substring(texts.to_binary(), spelling)).to_pylist():
-                starts[texts.offsets[row] + 1 : texts.offsets[row + 1]] = False
-        return starts
+    def _encode_alone(self, word: bytes) -> np.ndarray:
+        if len(word) <= _LONGEST_FAST_WORD and not any(spelling in word for spelling in self._added):
+            return self._fast.encode_to_numpy(word.decode())
+        self._general = self._general or Tokenizer.from_str(self._definition)
+        return np.array(self._general.encode(word.decode(), add_special_tokens=False).ids, np.uint32)
+
 
-    def _look_up(self, chunks: list[str]) -> Ragged:
-        if self._known_bytes > _REMEMBERED_BYTES:
-            self._known, self._known_bytes = {}, 0
-        self._tokenizer = self._tokenizer or Tokenizer.from_str(self._definition)
-        new = [chunk for chunk in chunks if chunk not in self._known]
-        sizes = np.fromiter(map(len, map(str.encode, new)), np.int64, len(new))
-        for part in bounded_slices(sizes, _TOKENIZER_CALL_BYTES):
-            encoded = self._tokenizer.encode(new[part], is_pretokenized=True, add_special_tokens=False)
-            ids = np.array(encoded.ids, "<u4")
-            ends = 4 * np.searchsorted(np.cumsum(self._token_bytes[ids]), np.cumsum(sizes[part]), "right")
-            packed = ids.tobytes()
-            self._known.update(zip(new[part], [packed[a:b] for a, b in pairwise([0, *ends.tolist()])], strict=True))
-            self._known_bytes += _ENTRY_BYTES * len(ends) + 2 * len(packed)
-        rows = list(map(self._known.__getitem__, chunks))
-        lengths = np.fromiter(map(len, rows), np.int64, len(rows)) // 4
-        return Ragged.of_lengths(np.frombuffer(b"".join(rows), "<u4"), lengths)
+def _is_plain(settings: dict) -> bool:
+    model, splitter = settings["model"], {"use_regex": True} | (settings["pre_tokenizer"] or {})
+    required = {"type": "ByteLevel", "add_prefix_space": False, "use_regex": True}
+    if any(splitter.get(name) != value for name, value in required.items()) or "merges" not in model:
+        return False
+    extras = [settings[name] for name in ("normalizer", "truncation", "padding")]
+    extras += [model.get(name) for name in ("dropout", "continuing_subword_prefix", "end_of_word_suffix")]
+    merged = [model["vocab"].get("".join(pair).replace(" ", ""), -1) for pair in model["merges"]]
+    return not any(extras) and merged == sorted(set(merged))
