@@ -2,26 +2,29 @@
 
 import argparse
 import inspect
+import warnings
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from guestlist.functions.times import BATCH_INTERVAL_MS
 from guestlist.functions.words import STOP_WORDS
-from guestlist.jobs import archive_upkeep, hot_topics, serving
+from guestlist.jobs import archive_upkeep, hot_topics, serving, star_schema
 from guestlist.jobs.directory import GroupDirectory
 from guestlist.operators.archive_quality import number_lines
 from guestlist.operators.locations import HOME_COUNTRY
 from guestlist.plans.catalog import all_queries
 from guestlist.session import build_session
 from guestlist.sources import text_archive, topic
+from guestlist.storage import files
 from guestlist.storage.workspace import DEFAULT_DATABASE, Workspace
 from guestlist.streaming.cancellations import QuickCancellations
+from guestlist.streaming.consumer import DEFAULT_GROUP, Consumer
 from guestlist.streaming.headcount import EventHeadcounts
 from guestlist.streaming.health import LagMonitor
 from guestlist.streaming.hot_topic import LiveHotTopic
 from guestlist.streaming.ingest import Ingest
-from guestlist.streaming.job import StreamJob
+from guestlist.streaming.job import SETTLE_MS, DeliveryJob
 from guestlist.streaming.live_map import LocationSurges, SlidingSpread
 from guestlist.streaming.newcomers import GroupNewcomers
 from guestlist.streaming.redelivery import RedeliveryFilter
@@ -29,17 +32,17 @@ from guestlist.streaming.sessions import MemberSessions
 
 Options = argparse.Namespace
 
-_STREAM_JOBS: dict[str, Callable[[Workspace, Options], StreamJob]] = {
+_STREAM_JOBS: dict[str, Callable[[Workspace, Options], DeliveryJob]] = {
     "cancellations": lambda workspace, _: QuickCancellations(workspace),
     "directory": lambda workspace, options: GroupDirectory(workspace, _optional(workspace, options.records)),
     "headcounts": lambda workspace, options: EventHeadcounts(workspace, _optional(workspace, options.store)),
     "health": lambda workspace, _: LagMonitor(workspace),
-    "hot-topic": lambda workspace, _: LiveHotTopic(workspace),
+    "hot-topic": lambda workspace, options: LiveHotTopic(workspace, settle_ms=options.settle_ms),
     "newcomers": lambda workspace, options: GroupNewcomers(workspace, _optional(workspace, options.records)),
     "redeliveries": lambda workspace, _: RedeliveryFilter(workspace),
-    "sessions": lambda workspace, _: MemberSessions(workspace),
+    "sessions": lambda workspace, options: MemberSessions(workspace, settle_ms=options.settle_ms),
     "sliding-spread": lambda workspace, options: SlidingSpread(workspace, options.country),
-    "surges": lambda workspace, options: LocationSurges(workspace, options.country),
+    "surges": lambda workspace, options: LocationSurges(workspace, options.country, options.settle_ms),
 }
 
 
@@ -67,6 +70,13 @@ def _hot_topic(options: Options) -> None:
     hot_topics.refresh_from_text(workspace, _archive_root(workspace, options), options.table, options.stop_words)
 
 
+def _refresh(options: Options) -> None:
+    """Bring the daily hot topics up to date from the archive files that are new since the last refresh."""
+    workspace = _workspace(options)
+    refresh = hot_topics.IncrementalRefresh(workspace, _optional(workspace, options.records), options.stop_words)
+    refresh.take(_archive_root(workspace, options))
+
+
 def _backfill(options: Options) -> None:
     """Archive stored messages, replace the daily hot topics from them and register their view."""
     workspace = _workspace(options)
@@ -75,25 +85,36 @@ def _backfill(options: Options) -> None:
 
 
 def _serve(options: Options) -> None:
-    """Register the views that dashboards read, if they are absent."""
+    """Publish the views that dashboards read."""
     workspace = _workspace(options)
-    serving.register_event_spreading(workspace)
-    serving.register_hot_topics(workspace)
+    serving.publish(workspace)
+    if workspace.spark.conf.get("spark.sql.catalogImplementation") == "in-memory":
+        advice = "use a persistent one, or let readers call guestlist.jobs.serving.open_published"
+        warnings.warn(f"the catalog is in memory and ends with this command: {advice}", stacklevel=1)
+
+
+def _split(options: Options) -> None:
+    """Split a Parquet archive of flat records into a fact table and four dimension tables."""
+    workspace = _workspace(options)
+    star_schema.split_archive(workspace, workspace.spark.read.parquet(options.records))
 
 
 def _upkeep(options: Options) -> None:
-    """Audit, repair, deduplicate or compact the text archive, leaving it as it is."""
+    """Audit, repair, deduplicate, restore or compact the text archive, leaving it as it is."""
     workspace = _workspace(options)
     lines = number_lines(text_archive.read_lines(workspace.spark, _archive_root(workspace, options)))
+    records = _optional(workspace, options.records)
     if options.task == "audit":
         archive_upkeep.audit(workspace, lines)
     elif options.task == "repair":
         archive_upkeep.repair_lines(workspace, lines)
-        archive_upkeep.realign_lines(workspace, lines)
+        archive_upkeep.realign_lines(workspace, lines, records)
     elif options.task == "deduplicate":
-        archive_upkeep.remove_replays(workspace, lines, options.new_root or workspace.path("deduplicated_archive"))
+        archive_upkeep.remove_replays(workspace, lines, _new_root(workspace, options, "deduplicated_archive"))
+    elif options.task == "restore":
+        archive_upkeep.restore(workspace, lines, _new_root(workspace, options, "restored_archive"), records)
     else:
-        archive_upkeep.compact(workspace, lines, _optional(workspace, options.records))
+        archive_upkeep.compact(workspace, lines, records)
 
 
 def _query(options: Options) -> None:
@@ -127,16 +148,29 @@ def _archive_root(workspace: Workspace, options: Options) -> str:
     return options.archive_root or workspace.path(text_archive.DEFAULT_FOLDER)
 
 
-def _follow(job: StreamJob, options: Options) -> None:
+def _new_root(workspace: Workspace, options: Options, default_name: str) -> str:
+    roots = _archive_root(workspace, options), options.new_root or workspace.path(default_name)
+    old, new = (files.qualified(workspace.spark, root) + "/" for root in roots)
+    if old.startswith(new) or new.startswith(old):
+        raise ValueError("the new archive must lie apart from the old one")
+    return roots[1]
+
+
+def _follow(job: DeliveryJob, options: Options) -> None:
     spark = job.workspace.spark
     if options.files:
         messages = topic.file_messages(spark, options.files, options.per_trigger)
+    elif options.record_files:
+        messages = topic.file_records(spark, options.record_files, options.per_trigger)
     else:
-        messages = topic.kafka_messages(spark, options.brokers, options.topic, options.per_trigger)
+        client = dict(setting.split("=", 1) for setting in options.consumer_option)
+        source = topic.kafka_options(options.brokers, options.topic, options.per_trigger, options.group, client)
+        messages = topic.kafka_records(spark, source)
+    follower = job if options.files else Consumer(job, options.group or DEFAULT_GROUP)
     if options.once:
-        job.catch_up(messages)
+        follower.catch_up(messages)
     else:
-        job.start(messages).awaitTermination()
+        follower.start(messages).awaitTermination()
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -154,15 +188,18 @@ def _parser() -> argparse.ArgumentParser:
     ingest.add_argument("--interval-ms", type=int, default=BATCH_INTERVAL_MS, help="length of a batch")
     stream = command("stream", _stream, _workspace_options, _stream_options, _records_option)
     stream.add_argument("job", choices=_STREAM_JOBS)
-    hot_topic = command("hot-topic", _hot_topic, _workspace_options, _archive_option)
+    stream.add_argument("--settle-ms", type=int, default=SETTLE_MS, help="wait before a finished period is written")
+    command("refresh", _refresh, _workspace_options, _archive_option, _records_option, _stop_words_option)
+    hot_topic = command("hot-topic", _hot_topic, _workspace_options, _archive_option, _stop_words_option)
     hot_topic.add_argument("--table", default=hot_topics.HOT_TOPIC_TABLE, help="the table to replace")
-    hot_topic.add_argument("--stop-words", nargs="*", default=STOP_WORDS, help="words that are no keywords")
     backfill = command("backfill", _backfill, _workspace_options)
     backfill.add_argument("--files", required=True, help="Parquet file or folder of messages")
     command("serve", _serve, _workspace_options)
     upkeep = command("upkeep", _upkeep, _workspace_options, _archive_option, _records_option)
-    upkeep.add_argument("task", choices=["audit", "repair", "deduplicate", "compact"])
-    upkeep.add_argument("--new-root", help="where the deduplicated archive goes; must not exist yet")
+    upkeep.add_argument("task", choices=["audit", "repair", "deduplicate", "restore", "compact"])
+    upkeep.add_argument("--new-root", help="where the deduplicated or restored archive goes")
+    split = command("split", _split, _workspace_options)
+    split.add_argument("--records", required=True, help="Parquet archive of flat records")
     query = command("query", _query)
     query.add_argument("name", choices=all_queries(), metavar="name", help="see the command list")
     query.add_argument("--data-dir", required=True, help="folder of the input tables")
@@ -180,7 +217,10 @@ def _stream_options(parser: argparse.ArgumentParser) -> None:
     source = parser.add_mutually_exclusive_group(required=True)
     source.add_argument("--brokers", help="Kafka bootstrap servers")
     source.add_argument("--files", help="Parquet file or folder of messages that stands in for the topic")
+    source.add_argument("--record-files", help="the same with topic_partition and topic_offset in place of seq")
     parser.add_argument("--topic", default="rsvps", help="Kafka topic")
+    parser.add_argument("--group", help="consumer group; give each running job its own")
+    parser.add_argument("--consumer-option", action="append", default=[], metavar="NAME=VALUE", help="Kafka setting")
     parser.add_argument("--per-trigger", type=int, help="most Kafka messages, or files, in a micro-batch")
     parser.add_argument("--once", action="store_true", help="stop after the messages that are there now")
     parser.add_argument("--store", help="Parquet export of the keyed store that new tables start from")
@@ -193,3 +233,7 @@ def _archive_option(parser: argparse.ArgumentParser) -> None:
 
 def _records_option(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--records", help="Parquet archive of older flat records")
+
+
+def _stop_words_option(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--stop-words", nargs="*", default=STOP_WORDS, help="words that are no keywords")

@@ -8,7 +8,7 @@ from guestlist.functions.times import utc_day
 from guestlist.operators import archive_quality
 from guestlist.operators.state import rebuilt_state
 from guestlist.schema import FLAT_COLUMNS
-from guestlist.sources.text_archive import export_lines
+from guestlist.sources.text_archive import export_files
 from guestlist.storage.tables import replace_table
 from guestlist.storage.workspace import Workspace
 
@@ -32,21 +32,38 @@ def repair_lines(workspace: Workspace, lines: DataFrame) -> DataFrame:
     return repaired.unionByName(unrepaired)
 
 
-def realign_lines(workspace: Workspace, lines: DataFrame) -> DataFrame:
-    """Replace ``realigned_lines`` with the lines that tabs inside values shifted, and return that table."""
-    return replace_table(workspace, "realigned_lines", archive_quality.realigned_lines(lines))
+def realign_lines(workspace: Workspace, lines: DataFrame, records: DataFrame | None = None) -> DataFrame:
+    """Replace ``realigned_lines`` with the lines that tabs inside values shifted, and return that table.
+
+    Older flat ``records`` only serve as evidence of groups' names and topics.
+    """
+    return replace_table(workspace, "realigned_lines", archive_quality.realigned_lines(lines, records))
 
 
 def remove_replays(workspace: Workspace, lines: DataFrame, new_root: str) -> DataFrame:
-    """Write the first copy of every line as a new text archive at ``new_root``, which must not exist yet.
+    """Make the first copy of every line, in its file and order, the text archive at ``new_root``.
 
-    The table ``deduplicated_lines``, which is returned, tells where each kept line came from.
+    The table ``deduplicated_lines``, which is returned, tells where each kept line came from. Two cut records may
+    share a piece, so repair an archive before this, or do both with `restore`.
     """
     kept = replace_table(workspace, "deduplicated_lines", archive_quality.first_copies(lines))
-    export_lines(kept, new_root)
+    export_files(kept, new_root)
     return kept
 
 
+def restore(workspace: Workspace, lines: DataFrame, new_root: str, records: DataFrame | None = None) -> DataFrame:
+    """Make every record that can be recovered, once and in its file and order, the text archive at ``new_root``.
+
+    Replaces ``quarantined_lines`` with what stays broken, and ``restoration_ledger``, which accounts for every line
+    and is returned.
+    """
+    ledger = replace_table(workspace, "restoration_ledger", archive_quality.restoration_ledger(lines, records))
+    broken = lines.join(ledger.where("fate = 'quarantined'"), "line_seq", "left_semi")
+    replace_table(workspace, "quarantined_lines", broken)
+    export_files(ledger.where("fate = 'kept'").withColumnRenamed("record", "line"), new_root)
+    return ledger
+
+
 def compact(workspace: Workspace, lines: DataFrame, records: DataFrame | None = None) -> DataFrame:
     """Replace ``compacted_rsvps``, partitioned by event day, with the sound lines and any older records; return it.
 

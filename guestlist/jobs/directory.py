@@ -8,7 +8,6 @@ from guestlist.operators.decode import flatten
 from guestlist.operators.state import last_written
 from guestlist.storage.keyed import KeyedTable
 from guestlist.storage.receipts import Delivery
-from guestlist.storage.tables import DeliveryTable
 from guestlist.storage.workspace import Workspace
 from guestlist.streaming.job import DeliveryJob
 
@@ -26,7 +25,13 @@ class GroupDirectory(DeliveryJob):
 
     def __init__(self, workspace: Workspace, archive: DataFrame | None = None):
         super().__init__(workspace, "group_directory")
-        self._contacts = DeliveryTable(workspace, "group_contacts", "group_id string, kind string, contact string")
+        self._contacts = KeyedTable(
+            workspace,
+            "group_contacts",
+            "group_id string, kind string, contact string, since bigint",
+            {"since": "min(since)"},
+            lookup_by="contact",
+        )
         columns = [f"{name} string" for name in ("group_id", *_DETAILS)]
         columns += [f"{name} bigint" for name in (*_COUNTS, "revision")]
         merges = {name: last_written(name, "revision") for name in _DETAILS}
@@ -47,10 +52,13 @@ class GroupDirectory(DeliveryJob):
     def _count_in(self, records: DataFrame, delivery: int) -> DataFrame:
         """File the records' new contacts, and return what the records add to each of their groups."""
         contacts = records.unpivot("group_id", ["event_id", "mem_id"], "kind", "contact").where(is_known("contact"))
-        known = self._contacts.read(before=delivery)
-        self._contacts.append(contacts.distinct().join(known, contacts.columns, "left_anti"), delivery)
-        gained = self._contacts.read_deliveries([delivery]).groupBy("group_id")
-        contact_counts = gained.agg(
+        gained = contacts.distinct().withColumn("since", F.lit(delivery))
+        if delivery:
+            known = self._contacts.lookup(contacts, before=delivery)
+            self._contacts.upsert(gained.join(known, contacts.columns, "left_anti"), delivery)
+        else:
+            self._contacts.seed(gained)
+        contact_counts = self._contacts.written(delivery).groupBy("group_id").agg(
             F.count_if(F.col("kind") == "event_id").alias("event_count"),
             F.count_if(F.col("kind") == "mem_id").alias("member_count"),
         )

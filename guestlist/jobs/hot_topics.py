@@ -1,14 +1,14 @@
 """The jobs that fill the table ``daily_hot_topic``: in full, incrementally, or straight from raw messages."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from guestlist.functions.times import event_date
 from guestlist.functions.words import STOP_WORDS
 from guestlist.operators.keywords import daily_hot_topics, daily_tallies, hot_topics
-from guestlist.sources.text_archive import register_archive, split_lines
+from guestlist.sources.text_archive import folder_batch_ms, list_files, read_lines, register_archive, split_lines
 from guestlist.storage.keyed import KeyedTable
 from guestlist.storage.receipts import Delivery, Receipts
 from guestlist.storage.tables import DeliveryTable, open_table, replace_table
@@ -55,30 +55,34 @@ def backfill(workspace: Workspace, messages: DataFrame) -> DataFrame:
 
 
 class IncrementalRefresh:
-    """Keeps the hot topics up to date from new archive lines, without reading older records again.
+    """Keeps the hot topics up to date from new archive files, without reading older records again.
 
     A date's runner-up may overtake its leader, so the counts of all keywords are stored, and each refresh
-    ranks only the dates that it touches. ``records`` is the archive that a new workspace starts from.
+    ranks only the dates that it touches. ``records`` is the archive that a new workspace starts from, if any.
+    A file is known by its path and counts once, whenever it turns up; archive files never change.
     """
 
-    def __init__(self, workspace: Workspace, records: DataFrame):
+    def __init__(self, workspace: Workspace, records: DataFrame | None = None, stop_words: Sequence[str] = STOP_WORDS):
         self._workspace = workspace
-        self._receipts = Receipts(workspace, "hot_topic_refresh")
+        self._stop_words = stop_words
+        self._receipts = Receipts(workspace, "hot_topic_refresh", "file_path string", clock="coalesce(batch_ms, 0)")
         self._versions = DeliveryTable(workspace, "hot_topic_versions", f"{_SCHEMA}, refresh bigint")
         self._tallies = KeyedTable(
             workspace,
             "keyword_tallies",
             "event_date string, keyword string, occ_num bigint, messages bigint",
             {"occ_num": "sum(occ_num)", "messages": "sum(messages)"},
+            lookup_by="event_date",
         )
-        if self._receipts.last_delivery() == 0:
-            self._tallies.seed(daily_tallies(records))
+        if records is not None and self._receipts.last_delivery() == 0:
+            self._tallies.seed(daily_tallies(records, stop_words))
             self._store(self._tallies.read(before=1), 0)
 
-    def take(self, lines: DataFrame) -> None:
-        """Count the lines whose ``line_seq`` has not been taken in before."""
-        records = split_lines(lines).select(F.col("line_seq").alias("seq"), "event_time", "group_topics")
-        self._receipts.deliver(records, self._refresh)
+    def take(self, archive_root: str) -> None:
+        """Count the files below the root that have not been taken in before. No other file is opened."""
+        listed = list_files(self._workspace.spark, archive_root)
+        dated = listed.withColumn("batch_ms", folder_batch_ms(F.col("file_path")))
+        self._receipts.deliver(dated, partial(self._refresh, archive_root))
 
     def changes(self) -> DataFrame:
         """The table beside its state before the last refresh, each date 'added', 'changed' or the 'same'."""
@@ -95,9 +99,11 @@ class IncrementalRefresh:
             "event_date", "hot_topic", "occ_num", "previous_hot_topic", "previous_occ_num", status.alias("status")
         )
 
-    def _refresh(self, delivery: Delivery) -> None:
-        self._tallies.upsert(daily_tallies(delivery.rows), delivery.number)
-        dates = delivery.rows.select(event_date())
+    def _refresh(self, archive_root: str, delivery: Delivery) -> None:
+        # Spark plans a scan from a list of its files, so the names of the new ones pass through this process anyway.
+        lines = read_lines(self._workspace.spark, archive_root, [row.file_path for row in delivery.rows.collect()])
+        self._tallies.upsert(daily_tallies(split_lines(lines), self._stop_words), delivery.number)
+        dates = self._tallies.written(delivery.number)
         self._store(self._tallies.lookup(dates, before=delivery.number + 1), delivery.number)
 
     def _store(self, tallies: DataFrame, refresh: int) -> None:

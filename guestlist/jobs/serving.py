@@ -1,14 +1,36 @@
 """The tables that SQL users and dashboards query. They are views, so they copy nothing and are never stale."""
 
-from pyspark.sql import DataFrame
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
 
 from guestlist.jobs.hot_topics import HOT_TOPIC_TABLE, stored_hot_topics
+from guestlist.storage import files
 from guestlist.storage.workspace import Workspace
 from guestlist.streaming.outputs import LocationCounts
 
 SPREADING_VIEW = "events_spreading_rsvps"
 HOT_TOPIC_VIEW = "daily_hot_topic_keyword"
 
+_PUBLISHED = "_published"
+
+
+def publish(workspace: Workspace) -> None:
+    """Register both views, and note in the workspace's folder that they are served, for `open_published`."""
+    register_event_spreading(workspace)
+    register_hot_topics(workspace)
+    files.make_folder(workspace.spark, workspace.path(_PUBLISHED))
+
+
+def open_published(spark: SparkSession, root: str, database: str | None = None) -> Workspace:
+    """Find both views again from a workspace's folder alone, in a session with any catalog. Nothing is computed."""
+    if not files.exists(spark, f"{root}/{_PUBLISHED}"):
+        raise FileNotFoundError(f"nothing has been published at {root}")
+    workspace = Workspace.open(spark, root, database or f"served_{uuid.uuid4().hex}")
+    register_event_spreading(workspace)
+    register_hot_topics(workspace)
+    return workspace
+
 
 def register_event_spreading(workspace: Workspace) -> DataFrame:
     """Register the view over the location counts if absent, and return its rows."""

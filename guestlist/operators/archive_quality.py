@@ -8,14 +8,17 @@ from pyspark.sql import functions as F
 
 from guestlist.execution import materialize
 from guestlist.functions.values import digest, once, or_nan, parse_decimal, parse_integer
+from guestlist.operators.combine import attach, union_all
 from guestlist.operators.timeline import Timeline, max_before, previous, sum_before
-from guestlist.schema import FIELDS
+from guestlist.schema import FIELDS, FLAT_COLUMNS
 from guestlist.sources.text_archive import NULL_TEXTS, TABS_PER_LINE, folder_batch_ms, one_line, split_lines, tab_count
 
-_FREE_TEXT_FIELDS = ("venue_name", "event_name", "mem_name", "group_topics")
+# Between the member's id and the group's coordinates, no field has a known form that would show its borders.
+_LOOSE_FIELDS = ("mem_name", "group_id", "group_name", "group_topics")
+_FREE_TEXT_FIELDS = ("venue_name", "event_name", _LOOSE_FIELDS[0])
+_CAPTURED_FIELDS = [field.name for field in FIELDS if field.name not in _LOOSE_FIELDS[1:]]
 _FIELD_FORMS = {field.name: "-?[0-9][0-9.E-]*|NaN" for field in FIELDS if field.type == "double"} | {
-    "event_time": "[0-9-]{10}T[0-9:.]+Z|null|",
-    "group_id": "[0-9]*|null",
+    "event_time": "[0-9-]{10}T[0-9:.]+Z|null|"
 }
 
 
@@ -64,6 +67,11 @@ def fragment_runs(lines: DataFrame) -> DataFrame:
 
     A large file is searched in slices. Only the lines of one run, which become one value, are ever gathered.
     """
+    return _runs(_placed_fragments(lines)).select("first_line_seq", "file_path", "pieces", "repaired", "line")
+
+
+def _placed_fragments(lines: DataFrame) -> DataFrame:
+    """Each short line as a ``fragment``, with the last other line before it in its file as ``after_line``."""
     line = F.col("line")
     # Lines that are no fragments only mark where a run ends, so their text stays out of the shuffle.
     marked = lines.where(line != "").select(
@@ -71,40 +79,112 @@ def fragment_runs(lines: DataFrame) -> DataFrame:
     )
     boundary = F.when(F.col("fragment").isNull(), F.col("line_seq"))
     placed = Timeline.of(lines, "file_path", "line_seq").scan(marked, after_line=max_before(boundary))
+    return placed.where(F.col("fragment").isNotNull())
+
+
+def _runs(fragments: DataFrame) -> DataFrame:
     in_order = F.sort_array(F.collect_list(F.struct("line_seq", "fragment")))["fragment"]
-    runs = (
-        placed.where(F.col("fragment").isNotNull())
-        .groupBy("file_path", "after_line")
-        .agg(
-            F.min("line_seq").alias("first_line_seq"),
-            F.count("*").alias("pieces"),
-            F.array_join(in_order, " ").alias("line"),
-        )
+    runs = fragments.groupBy("file_path", "after_line").agg(
+        F.min("line_seq").alias("first_line_seq"),
+        F.count("*").alias("pieces"),
+        F.array_join(in_order, " ").alias("line"),
     )
-    repaired = (tab_count(line) == TABS_PER_LINE).alias("repaired")
-    return runs.select("first_line_seq", "file_path", "pieces", repaired, "line")
+    return runs.withColumn("repaired", tab_count(F.col("line")) == TABS_PER_LINE)
 
 
-def realigned_lines(lines: DataFrame) -> DataFrame:
+def realigned_lines(lines: DataFrame, records: DataFrame | None = None) -> DataFrame:
     """The lines with too many tabs, ``repaired`` where those can be traced to free text, named in ``fields``.
 
-    Coordinates, times and the group's id have a known form, and show where each free text ends. A tab between
-    a group's name and its topics is taken to lie in the topics. Tabs at the end of a line are dropped. Lines that
-    cannot be repaired stay as they are.
+    Coordinates and times have a known form, and show where the names of the venue and the event end. A tab from the
+    member's name to the group's topics is placed by what intact lines and any flat ``records`` say of the group. If
+    they do not single out one reading, the line is ``ambiguous``. Tabs at the end of a line are dropped. Lines that
+    are not repaired stay as they are.
     """
     line, values, pattern = F.col("line"), F.col("values"), _shifted_line_pattern()
-    captured = F.array(*(F.regexp_extract(line, pattern, 1 + position) for position in range(len(FIELDS))))
+    captures = (F.regexp_extract(line, pattern, number).alias(name) for number, name in enumerate(_CAPTURED_FIELDS, 1))
     shifted = lines.where(tab_count(line) > TABS_PER_LINE)
-    names = (F.when(values[position].contains("\t"), field.name) for position, field in enumerate(FIELDS))
-    return shifted.withColumn("values", once(F.when(line.rlike(pattern), captured))).select(
+    shifted = shifted.withColumn("captured", once(F.when(line.rlike(pattern), F.struct(*captures))))
+    shifted = materialize(shifted.withColumn("loose", F.split(F.col("captured")[_LOOSE_FIELDS[0]], "\t")))
+    is_plain = F.size("loose") == len(_LOOSE_FIELDS)
+    readings = _supported_readings(shifted.where(~is_plain).select("line_seq", "loose"), _known_groups(lines, records))
+    read = shifted.join(readings, "line_seq", "left")
+    reading = F.when(is_plain, F.col("loose")).otherwise(F.col("reading"))
+    found = (reading[_LOOSE_FIELDS.index(n)] if n in _LOOSE_FIELDS else F.col("captured")[n] for n in FLAT_COLUMNS)
+    names = (F.when(values[position].contains("\t"), name) for position, name in enumerate(FLAT_COLUMNS))
+    return read.withColumn("values", once(F.when(reading.isNotNull(), F.array(*found)))).select(
         "line_seq",
         "file_path",
         values.isNotNull().alias("repaired"),
+        (values.isNull() & F.col("captured").isNotNull()).alias("ambiguous"),
         F.concat_ws(",", *names).alias("fields"),
         F.coalesce(F.array_join(F.transform(values, one_line), "\t"), line).alias("line"),
     )
 
 
+def _known_groups(lines: DataFrame, records: DataFrame | None) -> DataFrame:
+    """The distinct ids, names and topics of groups, as a line would hold them."""
+    groups = split_lines(lines.where(tab_count(F.col("line")) == TABS_PER_LINE)).select(*_LOOSE_FIELDS[1:])
+    groups = groups.unionByName(records.select(*groups.columns)) if records else groups
+    spelled = groups.distinct().withColumn("null_text", F.explode(F.lit(list(NULL_TEXTS))))
+    return spelled.select(*(one_line(F.coalesce(name, "null_text")).alias(name) for name in groups.columns)).distinct()
+
+
+def _supported_readings(shifted: DataFrame, groups: DataFrame) -> DataFrame:
+    """The one ``reading`` of each line's ``loose`` pieces that agrees best with a known group, if there is just one.
+
+    A reading needs a known id, and beyond that a known name, known topics, or no choice about where they part.
+    """
+    pieces = shifted.select("line_seq", F.size("loose").alias("size"), F.posexplode("loose").alias("at", "group_id"))
+    ids = attach(pieces.where("at BETWEEN 1 AND size - 3"), groups, "group_id").join(shifted, "line_seq")
+    ids = ids.withColumns(
+        {
+            "mem_name": F.array_join(F.slice("loose", 1, F.col("at")), "\t"),
+            "rest": F.array_join(F.slice("loose", F.col("at") + 2, F.col("size")), "\t"),
+        }
+    )
+    rest, border = F.col("rest"), F.col("border")
+    borders = F.array(
+        F.when(one_line(rest).startswith(F.col("group_name")), F.length("group_name") + 1),
+        F.when(one_line(rest).endswith(F.col("group_topics")), F.length(rest) - F.length("group_topics")),
+        F.when(tab_count(rest) == 1, F.instr(rest, "\t")),
+    )
+    reading = F.array("mem_name", "group_id", F.left(rest, border - 1), F.substr(rest, border + 1)).alias("reading")
+    votes = ids.select("*", F.posexplode(borders).alias("evidence", "border"))
+    votes = votes.where((border > 0) & (F.substr(rest, border, F.lit(1)) == "\t"))
+    support = votes.groupBy("line_seq", reading).agg(F.count_distinct("evidence").alias("support"))
+    at_least_as_good = F.count("*").over(Window.partitionBy("line_seq").orderBy(F.desc("support")))
+    return support.withColumn("rivals", at_least_as_good - 1).where("rivals = 0").select("line_seq", "reading")
+
+
+def restoration_ledger(lines: DataFrame, records: DataFrame | None = None) -> DataFrame:
+    """The ``fate`` of every line when the archive is rejoined, realigned and rid of copies.
+
+    A record stands at an intact line, a realigned one, or the first line of a rejoined run. The first with each text
+    is 'kept', with that text as ``record``, and the others are a 'copy'. The later lines of a rejoined run are
+    'joined'. All these have the ``kept_seq`` of their text. Any other line is 'blank' or 'quarantined'.
+    """
+    line, seq, text = F.col("line"), F.col("line_seq"), F.col("text")
+    fragments = materialize(_placed_fragments(lines))
+    runs = materialize(_runs(fragments).where("repaired"))
+    intact = lines.where(tab_count(line) == TABS_PER_LINE)
+    rejoined = runs.withColumnRenamed("first_line_seq", "line_seq")
+    sources = intact, realigned_lines(lines, records).where("repaired"), rejoined
+    standing = union_all(rows.select(seq, line.alias("text")) for rows in sources)
+    standing = materialize(standing.withColumn("key", digest(text)))
+    is_piece = (F.col("piece.file_path") == F.col("run.file_path")) & F.expr("piece.after_line <=> run.after_line")
+    pieces = fragments.alias("piece").join(runs.withColumn("key", digest(line)).alias("run"), is_piece)
+    joined = pieces.where(seq != F.col("first_line_seq")).select(seq, "key")
+    firsts = standing.groupBy("key").agg(F.min(seq).alias("kept_seq"))
+    is_kept = seq == F.col("kept_seq")
+    fate = F.when(text.isNull(), "joined").when(is_kept, "kept").otherwise("copy").alias("fate")
+    fates = attach(union_all([standing, joined]), firsts, "key").select(
+        seq, fate, "kept_seq", F.when(is_kept, text).alias("record")
+    )
+    unused = F.when(line == "", "blank").otherwise("quarantined").alias("unused")
+    ledger = lines.select(seq, "file_path", unused).join(fates, "line_seq", "left")
+    return ledger.select(seq, "file_path", F.coalesce("fate", "unused").alias("fate"), "kept_seq", "record")
+
+
 def batch_gaps(lines: DataFrame) -> DataFrame:
     """The stretches between neighbouring batch folders that have room for batches at the usual interval.
 
@@ -159,14 +239,19 @@ def sound_records(lines: DataFrame) -> DataFrame:
 
 
 def _shifted_line_pattern() -> str:
-    """One capture per field. Each free text opens an atomic group, so a hopeless line fails in linear time."""
+    """One capture per field, and one for all loose fields.
+
+    Each free text opens an atomic group, so a hopeless line fails in linear time.
+    """
     pattern = ""
-    for field in FIELDS:
-        if field.name in _FREE_TEXT_FIELDS:
+    for name in _CAPTURED_FIELDS:
+        if name == _LOOSE_FIELDS[0]:
+            pattern += rf")(?>((?:[^\t]*+\t){{{len(_LOOSE_FIELDS) - 1}}}.*?)"
+        elif name in _FREE_TEXT_FIELDS:
             pattern += ")(?>(.*?)"
-        elif field.name in _FIELD_FORMS:
-            pattern += rf"(\\N|{_FIELD_FORMS[field.name]})"
+        elif name in _FIELD_FORMS:
+            pattern += rf"(\\N|{_FIELD_FORMS[name]})"
         else:
             pattern += r"([^\t]*+)"
-        pattern += r"\t*\z" if field == FIELDS[-1] else r"\t"
+        pattern += r"\t*\z" if name == _CAPTURED_FIELDS[-1] else r"\t"
     return rf"(?s)\A(?>{pattern})"

@@ -9,10 +9,9 @@ from pyspark.sql import functions as F
 
 from guestlist.execution import materialize
 from guestlist.functions.values import floor_div
+from guestlist.operators.combine import union_all
 from guestlist.operators.timeline import Timeline, max_before
 
-_SALTS = 32
-
 
 def first_deliveries(messages: DataFrame, horizon_ms: int) -> DataFrame:
     """The messages for which no other with the same ``digest`` and a smaller seq arrived within the horizon.
@@ -42,7 +41,7 @@ def quick_cancellations(answers: DataFrame, horizon_ms: int) -> DataFrame:
     """Match each 'no' with the last 'yes' of its RSVP that has a smaller seq and arrived within the horizon.
 
     That is normally the 'yes' just before it, which one ordered pass finds. Only a 'no' for which the
-    arrival clock ran backwards has to be compared with the RSVP's other acceptances.
+    arrival clock ran backwards has to be looked up among the RSVP's other acceptances.
     """
     timed = answers.withColumn("at", F.unix_micros("arrived_at"))
     horizon = 1000 * horizon_ms
@@ -71,17 +70,22 @@ def _is_cancelled(horizon: int) -> Column:
 
 
 def _search_acceptances(refusals: DataFrame, acceptances: DataFrame, horizon: int) -> DataFrame:
-    """Give each refusal its last matching ``yes``, if any. An RSVP's acceptances are salted over many tasks."""
-    slot = floor_div(F.col("at"), horizon)
-    probes = refusals.withColumn("slot", slot).withColumn("salt", F.explode(F.lit(list(range(_SALTS)))))
-    offered = acceptances.select(
-        "id",
-        F.explode(F.array(slot, slot + 1)).alias("slot"),
-        F.pmod(F.hash("seq"), F.lit(_SALTS)).alias("salt"),
-        F.struct("seq", "at").alias("yes"),
-    )
-    candidates = probes.join(offered, ["id", "slot", "salt"]).where(_is_cancelled(horizon))
-    return candidates.groupBy(*refusals.columns).agg(F.max("yes").alias("yes"))
+    """Give each refusal its last matching ``yes``, if any, without comparing them in pairs.
+
+    Time is cut into spans of 1, 2, 4 and so on microseconds. An acceptance lies in one span of each length, and two
+    spans of each length cover a refusal's horizon exactly. One ordered pass over every span finds its last acceptance.
+    """
+    levels = F.explode(F.lit(list(range((horizon + 1).bit_length()))))
+    first, last = F.expr(f"-shiftright({horizon}L - at, level)"), F.expr("shiftright(at + 1, level) - 1")
+    probes = refusals.select("id", "seq", "at").withColumn("level", levels).where(first <= last)
+    probes = probes.withColumn("number", F.explode(F.array_distinct(F.array(first, last))))
+    offers = acceptances.join(refusals.select("id").distinct(), "id", "left_semi").withColumn("level", levels)
+    offers = offers.withColumns({"number": F.expr("shiftright(at, level)"), "yes": F.struct("seq", "at")})
+    span = F.struct("id", "level", "number").alias("span")
+    entries = materialize(union_all([probes.select(span, "seq"), offers.select(span, "seq", "yes")]))
+    found = Timeline.of(entries, "span", "seq").scan(entries, match=max_before(F.col("yes")))
+    matches = found.where("yes IS NULL AND match IS NOT NULL").groupBy("seq").agg(F.max("match").alias("yes"))
+    return refusals.join(matches, "seq")
 
 
 def stale_answers(answers: DataFrame, newest_before: DataFrame) -> DataFrame:

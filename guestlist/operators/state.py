@@ -2,10 +2,10 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from guestlist.schema import VALUE_COLUMNS
+from guestlist.schema import POSITION_TYPE, VALUE_COLUMNS
 from guestlist.sources.cells import stored_texts, to_store
 from guestlist.sources.text_archive import TABS_PER_LINE, split_lines, tab_count
 
@@ -20,6 +20,11 @@ def last_written(column: str, order: str = "seq") -> str:
     return f"max_by({column}, if({column} IS NULL, NULL, {order}))"
 
 
+def single_partition_position(seq: Column) -> Column:
+    """The ``position`` of a message from a topic without partitions. It lies before any from a partitioned one."""
+    return F.struct(F.lit(BEFORE_ALL), F.lit(0), seq).cast(POSITION_TYPE)
+
+
 def current_state(records: DataFrame, columns: Sequence[str] = VALUE_COLUMNS) -> DataFrame:
     """Per ``id``, the last non-null value of each column, and the id's greatest seq as ``last_seq``.
 

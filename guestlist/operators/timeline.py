@@ -90,6 +90,10 @@ class Timeline:
         """``rows`` without copies. If no key is large, a following `scan` reuses this shuffle."""
         return rows.distinct() if self.cuts else rows.repartition(self.key).distinct()
 
+    def slice_of_large_key(self) -> Column:
+        """A number that ascends with the slices of a large key; null for any other key."""
+        return F.when(self._is_cut(), self._slice()) if self.cuts else F.lit(None).cast("int")
+
     def scan(self, rows: DataFrame, **functions: Running) -> DataFrame:
         """Add one column for each of the named window functions."""
         if not self.cuts:

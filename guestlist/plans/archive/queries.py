@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from guestlist.jobs import archive_upkeep
+from guestlist.jobs import archive_upkeep, star_schema
 from guestlist.operators import archive_quality, state
 from guestlist.sources import datasets, text_archive
 from guestlist.storage.workspace import Workspace
@@ -49,9 +49,22 @@ def archive_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def archive_shift_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     """Move the fields that tabs inside values shifted back into place, and tell which values held the tabs."""
-    return archive_upkeep.realign_lines(Workspace.scratch(spark), datasets.archive_lines(spark, data_dir))
+    records, lines = datasets.archive(spark, data_dir), datasets.archive_lines(spark, data_dir)
+    return archive_upkeep.realign_lines(Workspace.scratch(spark), lines, records)
 
 
 def archive_batch_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where batch folders are missing from the text archive, which shows the spans that need a replay."""
     return archive_quality.batch_gaps(datasets.archive_lines(spark, data_dir))
+
+
+def archive_restore(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rejoin, realign and deduplicate the text archive into a clean one; return what became of every line."""
+    workspace = Workspace.scratch(spark)
+    records, lines = datasets.archive(spark, data_dir), datasets.archive_lines(spark, data_dir)
+    return archive_upkeep.restore(workspace, lines, workspace.path("archive"), records)
+
+
+def archive_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Split the archive without loss into facts and tables of venues, events, members and groups; return the facts."""
+    return star_schema.split_archive(Workspace.scratch(spark), datasets.archive(spark, data_dir))

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from guestlist.functions.values import floor_div
-from guestlist.jobs.serving import register_event_spreading
+from guestlist.jobs import hot_topics, serving
+from guestlist.operators.combine import union_all
 from guestlist.operators.locations import location_totals
 from guestlist.sources import datasets
 from guestlist.storage.workspace import Workspace
@@ -59,4 +60,17 @@ def serve_event_spreading(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the topic's location counts and read them through the view ``events_spreading_rsvps``."""
     workspace = Workspace.scratch(spark)
     FanOut(workspace, [LocationCounts(workspace)]).load(datasets.messages(spark, data_dir))
-    return register_event_spreading(workspace)
+    return serving.register_event_spreading(workspace)
+
+
+def ingest_analyse_serve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run ingest, the daily job and publishing in turn, sharing only files; return what a later reader finds."""
+    workspace = Workspace.scratch(spark)
+    archive_root = datasets.archive_folders(workspace, data_dir)
+    Ingest(workspace, archive_root=archive_root).catch_up(datasets.message_stream(spark, data_dir))
+    # A database of its own gives each step the empty catalog of a new process.
+    hot_topics.refresh_from_text(Workspace.open(spark, workspace.root, f"{workspace.database}_daily"), archive_root)
+    serving.publish(Workspace.open(spark, workspace.root, f"{workspace.database}_serve"))
+    reader = serving.open_published(spark, workspace.root)
+    views = serving.SPREADING_VIEW, serving.HOT_TOPIC_VIEW
+    return union_all(reader.read(view).select(F.lit(view).alias("served_table"), "*") for view in views)

@@ -31,9 +31,10 @@ def messages_to_hot_topic(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def hot_topic_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Update the older archive's hot topics from the newer text lines alone, and tell which dates changed."""
-    refresh = hot_topics.IncrementalRefresh(Workspace.scratch(spark), datasets.archive(spark, data_dir))
-    refresh.take(datasets.archive_lines(spark, data_dir))
+    """Update the older archive's hot topics from the newer text files alone, and tell which dates changed."""
+    workspace = Workspace.scratch(spark)
+    refresh = hot_topics.IncrementalRefresh(workspace, datasets.archive(spark, data_dir))
+    refresh.take(datasets.archive_folders(workspace, data_dir))
     return refresh.changes()
 
 

@@ -58,6 +58,8 @@ FAMILIES = {family: tuple(fields) for family, fields in groupby(FIELDS, key=lamb
 
 FLAT_SCHEMA = ", ".join(f"{field.name} {field.type}" for field in FIELDS)
 MESSAGE_SCHEMA = "seq bigint, arrived_at timestamp, payload string"
+RECORD_SCHEMA = "topic_partition int, topic_offset bigint, arrived_at timestamp, payload string"
+POSITION_TYPE = "struct<clock: bigint, topic_partition: int, topic_offset: bigint>"
 LINE_SCHEMA = "line_seq bigint, file_path string, line string"
 STORE_SCHEMA = "rowkey string, " + ", ".join(
     f"cf_{family} struct<{', '.join(f'{field.qualifier}: string' for field in fields)}>"

@@ -10,6 +10,9 @@ ROWS_PER_TASK = "spark.guestlist.rowsPerTask"
 PAIRS_PER_BLOCK = "spark.guestlist.pairsPerBlock"
 SNAPSHOT_EVERY = "spark.guestlist.snapshotEvery"
 
+# For writes into many folders. Creating one costs more than its few bytes suggest, so small partitions stay apart.
+SMALL_PARTITIONS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k"}
+
 _SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",

@@ -1,10 +1,14 @@
 """The text archive: headerless files of tab-separated lines, without quoting or escaping."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
+from guestlist.execution import spread
+from guestlist.operators.timeline import Timeline
 from guestlist.schema import FIELDS, FLAT_COLUMNS
-from guestlist.session import overridden
+from guestlist.session import SMALL_PARTITIONS, overridden
 from guestlist.storage import files
 from guestlist.storage.versions import Versions
 from guestlist.storage.workspace import Workspace, sql_text
@@ -81,16 +85,16 @@ def register_archive(workspace: Workspace, root: str, name: str = ARCHIVE_TABLE)
     return workspace.read(name)
 
 
-def read_lines(spark: SparkSession, root: str) -> DataFrame:
-    """Every ``line`` below ``root``, with its ``file_path`` below the root and the offset of its file ``block``."""
-    uri = F.col("_metadata.file_path")
-    location = F.when(uri.contains("%"), F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))).otherwise(uri)
-    text = spark.read.option("recursiveFileLookup", True).text(root)
-    return text.select(
-        F.substr(location, F.lit(len(files.qualified(spark, root)) + 2)).alias("file_path"),
-        F.col("_metadata.file_block_start").alias("block"),
-        F.col("value").alias("line"),
-    )
+def list_files(spark: SparkSession, root: str) -> DataFrame:
+    """The ``file_path`` below ``root`` of every file with any lines. No file is opened."""
+    return spark.read.format("binaryFile").load(root, recursiveFileLookup=True).select(_file_path(spark, root))
+
+
+def read_lines(spark: SparkSession, root: str, file_paths: Sequence[str] | None = None) -> DataFrame:
+    """Every ``line`` below ``root``, or in the given files, with its ``file_path`` and the offset of its ``block``."""
+    paths = root if file_paths is None else [files.literal_pattern(f"{root}/{path}") for path in file_paths]
+    text = spark.read.option("recursiveFileLookup", True).text(paths)
+    return text.select(_file_path(spark, root), F.expr("_metadata.file_block_start AS block"), F.expr("value AS line"))
 
 
 class ArchiveWriter:
@@ -99,7 +103,7 @@ class ArchiveWriter:
     def __init__(self, spark: SparkSession, root: str):
         self._spark = spark
         self._root = root
-        self._staging = Versions(spark, f"{root}/_staging")
+        self._published: int | None = None
         files.make_folder(spark, root)
 
     def stage(self, lines: DataFrame, delivery: int) -> None:
@@ -108,31 +112,68 @@ class ArchiveWriter:
         Rebalancing gives a small folder one file, and spreads a large one over many tasks.
         """
         rows = lines.select("folder", "line").hint("rebalance", "folder")
-        writer = rows.write.format("text").partitionBy("folder").options(**_WITHOUT_CHECKSUM_FILES)
-        # Creating a folder costs more than its few bytes suggest, so small partitions are not merged.
-        with overridden(lines.sparkSession, {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}):
-            self._staging.write(writer, delivery=delivery)
+        self._attempts(delivery).write(_text_writer(rows, "folder"))
 
     def publish(self, delivery: int) -> None:
         """Move what was last staged for a delivery into the archive. Doing so again changes nothing."""
-        attempts = [staged for staged in self._staging.complete if staged.labels["delivery"] == delivery]
-        if attempts:
+        if delivery != self._published and (attempts := self._attempts(delivery).complete):
             files.move_partitions(self._spark, attempts[-1].path, self._root)
+        self._published = delivery
+
+    def _attempts(self, delivery: int) -> Versions:
+        return Versions(self._spark, f"{self._root}/_staging/{delivery}")
 
 
 def export_lines(lines: DataFrame, root: str) -> None:
-    """Write a table of ``file_path`` and ``line`` as a new archive, each line into its file's folder.
+    """Write a table of ``file_path`` and ``line`` as a new archive, each line into its file's folder, in any order.
 
-    A folder name that readers would skip, or that would lead out of the root, gets a ``+`` in front.
+    That suffices for counting and needs no sort; `export_files` also keeps what repairs rely on. A name that
+    readers would skip, or that would lead out of the root, gets a ``+`` in front.
     """
     spark = lines.sparkSession
     if files.exists(spark, root):
         raise FileExistsError(f"{root} exists already")
-    folder = F.regexp_extract("file_path", r"(?s)\A/*(.*)/", 1)
-    visible = F.regexp_replace(folder, r"(?<![^/])(?=[._])|:", "+")
+    folder = F.regexp_extract(_visible_path(), r"(?s)\A(.*)/", 1)
     writer = ArchiveWriter(spark, root)
-    writer.stage(lines.withColumn("folder", F.when(visible == "", ".").otherwise(visible)), delivery=1)
-    writer.publish(delivery=1)
+    with overridden(spark, SMALL_PARTITIONS):
+        writer.stage(lines.withColumn("folder", F.when(folder == "", ".").otherwise(folder)), delivery=0)
+    writer.publish(delivery=0)
+
+
+def export_files(lines: DataFrame, root: str) -> None:
+    """Make a table of ``file_path``, ``line_seq`` and ``line`` the archive at ``root``, file by file and in order.
+
+    Only a file of more than ``spark.guestlist.rowsPerTask`` lines is written in parts, with numbers after its name.
+    Names are made safe as in `export_lines`. An earlier export moves into ``_exports``, which readers skip, and a
+    root that holds anything else is refused.
+    """
+    spark, exports = lines.sparkSession, f"{root}/_exports"
+    present = [name for name in files.find(spark, root, "*") if name != "_exports"]
+    if present and not files.exists(spark, exports):
+        raise FileExistsError(f"{root} exists already and was not written by an export")
+    placed = lines.select(_visible_path().alias("file"), "line_seq", "line")
+    part = F.lpad(Timeline.of(placed, "file", "line_seq").slice_of_large_key().cast("string"), 5, "0")
+    placed = spread(placed.withColumn("file", F.concat_ws(".", "file", part)), "file")
+    writer = _text_writer(placed.sortWithinPartitions("file", "line_seq").drop("line_seq"), "file")
+    staged = Versions(spark, exports).write(writer.option("maxRecordsPerFile", 0)).path
+    parts = files.find(spark, staged, "*=*/part-*")
+    files.move_all(spark, root, f"{staged}/replaced", {name: name for name in present})
+    files.move_all(spark, staged, root, {name: files.partition_value(name) for name in parts})
+
+
+def _text_writer(rows: DataFrame, partition: str) -> DataFrameWriter:
+    return rows.write.format("text").partitionBy(partition).options(**_WITHOUT_CHECKSUM_FILES)
+
+
+def _visible_path() -> Column:
+    without_empty_names = F.regexp_replace("file_path", r"(?<![^/])/+", "")
+    return F.regexp_replace(without_empty_names, r"(?<![^/])(?=[._]|\z)|:", "+")
+
+
+def _file_path(spark: SparkSession, root: str) -> Column:
+    uri = F.col("_metadata.file_path")
+    location = F.when(uri.contains("%"), F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))).otherwise(uri)
+    return F.substr(location, F.lit(len(files.qualified(spark, root)) + 2)).alias("file_path")
 
 
 def _field_expressions() -> list[str]:

@@ -1,12 +1,17 @@
-"""The message topic as a stream of ``seq``, ``arrived_at`` and ``payload``, from Kafka or from files."""
+"""The topic as a stream, from Kafka or from files.
+
+*Messages* have ``seq``, ``arrived_at`` and ``payload``. The *records* of a partitioned topic have a partition and an
+offset instead of ``seq``; a `guestlist.streaming.consumer.Consumer` turns them into messages.
+"""
+
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from guestlist.schema import MESSAGE_SCHEMA
+from guestlist.schema import MESSAGE_SCHEMA, RECORD_SCHEMA
 from guestlist.storage import files
 
-_PARTITION_BITS = 16
 _ROW_GROUP_BYTES = 128 * 1024 * 1024
 
 
@@ -16,49 +21,62 @@ def stored_messages(spark: SparkSession, path: str) -> DataFrame:
 
 
 def file_messages(spark: SparkSession, path: str, files_per_trigger: int | None = None) -> DataFrame:
-    """Stream a Parquet file, or a folder that receives Parquet files, oldest file first."""
-    reader = spark.readStream.schema(MESSAGE_SCHEMA)
-    if files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    pattern = files.literal_pattern(path)
-    if files.is_file(spark, path):
-        # The file source takes a plain path for a folder, whereas a pattern may also match a single file.
-        parent, slash, name = pattern.rpartition("/")
-        pattern = f"{parent}{slash}{{{name}}}"
-    return _on_all_cores(reader.parquet(pattern), path, files_per_trigger)
+    """Stream the messages in a Parquet file, or in a folder that receives Parquet files, oldest file first."""
+    return _on_all_cores(_file_stream(spark, path, MESSAGE_SCHEMA, files_per_trigger), path, files_per_trigger)
+
+
+def file_records(spark: SparkSession, path: str, files_per_trigger: int | None = None) -> DataFrame:
+    """Stream Parquet files that stand in for a partitioned topic. Each partition must come in the order of offsets."""
+    return _file_stream(spark, path, RECORD_SCHEMA, files_per_trigger)
+
 
+def kafka_options(
+    brokers: str,
+    topic: str,
+    messages_per_trigger: int | None = None,
+    group: str | None = None,
+    consumer_options: Mapping[str, str] | None = None,
+) -> dict[str, str]:
+    """Options that read a topic from its earliest retained message. Progress lives in the workspace.
 
-def kafka_options(brokers: str, topic: str, messages_per_trigger: int | None = None) -> dict[str, str]:
-    """Options that read a topic from its earliest retained message. Progress lives in the checkpoint."""
-    options = {"kafka.bootstrap.servers": brokers, "subscribe": topic, "startingOffsets": "earliest"}
+    ``consumer_options`` go to the Kafka client under its own names, such as ``security.protocol``.
+    """
+    client = {**(consumer_options or {}), "bootstrap.servers": brokers} | ({"group.id": group} if group else {})
+    options = {f"kafka.{name}": value for name, value in client.items()}
     if messages_per_trigger:
         options["maxOffsetsPerTrigger"] = str(messages_per_trigger)
-    return options
+    return options | {"subscribe": topic, "startingOffsets": "earliest"}
 
 
-def kafka_messages(
-    spark: SparkSession, brokers: str, topic: str, messages_per_trigger: int | None = None
-) -> DataFrame:
+def kafka_records(spark: SparkSession, options: Mapping[str, str]) -> DataFrame:
     """Stream a Kafka topic. Spark's ``spark-sql-kafka-0-10`` package must be on the class path."""
-    options = kafka_options(brokers, topic, messages_per_trigger)
     # With more tasks than topic partitions, Spark divides a busy partition's offsets among several.
     reader = spark.readStream.format("kafka").options(minPartitions=spark.sparkContext.defaultParallelism, **options)
     return from_kafka_records(reader.load())
 
 
 def from_kafka_records(records: DataFrame) -> DataFrame:
-    """Turn Kafka records into messages.
-
-    ``seq`` packs offset and partition. It is unique, the same on every replay, and ascending within a
-    partition, which is the only order that Kafka defines.
-    """
+    """The rows of Spark's Kafka source under this library's names."""
     return records.select(
-        (F.shiftleft("offset", _PARTITION_BITS) + F.col("partition")).alias("seq"),
+        F.col("partition").alias("topic_partition"),
+        F.col("offset").alias("topic_offset"),
         F.col("timestamp").alias("arrived_at"),
         F.col("value").cast("string").alias("payload"),
     )
 
 
+def _file_stream(spark: SparkSession, path: str, schema: str, files_per_trigger: int | None) -> DataFrame:
+    reader = spark.readStream.schema(schema)
+    if files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    pattern = files.literal_pattern(path)
+    if files.is_file(spark, path):
+        # The file source takes a plain path for a folder, whereas a pattern may also match a single file.
+        parent, slash, name = pattern.rpartition("/")
+        pattern = f"{parent}{slash}{{{name}}}"
+    return reader.parquet(pattern)
+
+
 def _on_all_cores(messages: DataFrame, path: str, files_per_trigger: int | None = None) -> DataFrame:
     """Spread an input that may have fewer row groups than there are cores; parsing outweighs the shuffle."""
     spark = messages.sparkSession

@@ -4,11 +4,15 @@ They go through Hadoop's ``FileSystem``, so they reach whatever storage Spark re
 """
 
 import re
+from collections.abc import Mapping
+from concurrent.futures import ThreadPoolExecutor
 from urllib.parse import unquote
 
-from py4j.java_gateway import JavaObject
+from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import SparkSession
 
+_MOVERS, _MOVES_PER_MOVER = 64, 32
+
 
 def exists(spark: SparkSession, location: str) -> bool:
     """Whether a file or folder exists."""
@@ -58,32 +62,40 @@ def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return ["/".join(match.split("/")[-depth:]) for match in matches]
 
 
+def move_all(spark: SparkSession, source: str, target: str, new_names: Mapping[str, str]) -> None:
+    """Move files or folders from below ``source`` to new names below ``target``, many at a time."""
+    file_system, _ = _resolve(spark, source)
+    new_path = _path_type(spark)
+
+    def move(name: str) -> None:
+        if not file_system.rename(new_path(f"{source}/{name}"), new_path(f"{target}/{new_names[name]}")):
+            raise OSError(f"could not move {source}/{name} to {target}/{new_names[name]}")
+
+    parents = {f"{target}/{name}".rpartition("/")[0] for name in new_names.values()}
+    with ThreadPoolExecutor(min(_MOVERS, 1 + len(new_names) // _MOVES_PER_MOVER)) as pool:
+        list(pool.map(lambda parent: file_system.mkdirs(new_path(parent)), parents))
+        list(pool.map(move, new_names))
+
+
+def partition_value(name: str) -> str:
+    """The value in a relative path that starts with one of Spark's folders ``<column>=<value>``."""
+    return unquote(name.partition("/")[0].partition("=")[2])
+
+
 def move_partitions(spark: SparkSession, source: str, target: str) -> None:
-    """Move every folder ``source/<column>=<value>`` that Spark wrote to ``target/<value>``.
+    """Move the files of every folder ``source/<column>=<value>`` that Spark wrote into ``target/<value>``.
 
-    Where that folder exists already, the files join the ones in it. Nothing is replaced, and calling this
-    again after an interruption moves what is left.
+    They join any files that are there. Nothing is replaced, and calling this again after an interruption moves
+    what is left.
     """
-    file_system, partitions = _resolve(spark, f"{literal_pattern(source)}/*=*")
-    new_path = spark._jvm.org.apache.hadoop.fs.Path
-
-    def move(origin: JavaObject, destination: JavaObject) -> None:
-        if not file_system.rename(origin, destination):
-            raise OSError(f"could not move {origin.toString()} to {destination.toString()}")
-
-    for status in file_system.globStatus(partitions) or ():
-        partition = status.getPath()
-        name = unquote(partition.getName().partition("=")[2])
-        folder = new_path(f"{target}/{name}")
-        if file_system.exists(folder):
-            for file in file_system.listStatus(partition):
-                move(file.getPath(), new_path(folder, file.getPath().getName()))
-        else:
-            if "/" in name:
-                file_system.mkdirs(folder.getParent())
-            move(partition, folder)
+    parts = find(spark, source, "*=*/part-*")
+    move_all(spark, source, target, {part: f"{partition_value(part)}/{part.partition('/')[2]}" for part in parts})
+
+
+def _path_type(spark: SparkSession) -> JavaClass:
+    return getattr(spark._jvm, "org.apache.hadoop.fs.Path")
 
 
 def _resolve(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
-    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    path = _path_type(spark)(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

@@ -1,15 +1,21 @@
 """Upserts on plain Parquet: changes are appended, and an aggregation merges them when the table is read."""
 
+from itertools import batched
 from typing import Self
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from guestlist.session import snapshot_every
+from guestlist.session import rows_per_task, snapshot_every
 from guestlist.storage.tables import DeliveryTable
 from guestlist.storage.workspace import Workspace
 
 _NOTHING = -1
+# Up to this many keys are looked up through Parquet's page index, for which small pages are written.
+_INDEXED_KEYS = 500
+_SMALL_PAGES = {"parquet.page.row.count.limit": "1000", "parquet.enable.dictionary": "false"}
+# Spark hands a longer IN list to Parquet as little more than its least and greatest value.
+_KEYS_PER_LIST = 10
 
 
 class KeyedTable:
@@ -20,16 +26,21 @@ class KeyedTable:
     reader thus merges few folders, and a large table is only rewritten once as much again has been added.
 
     ``merges`` maps every column outside the key to the SQL aggregate that merges its values. Merging rows
-    that are merged already must be as good as merging their parts.
+    that are merged already must be as good as merging their parts. ``lookup_by`` names the key column for `lookup`;
+    snapshots are sorted by its hash.
     """
 
-    def __init__(self, workspace: Workspace, name: str, schema: str, merges: dict[str, str]):
+    def __init__(
+        self, workspace: Workspace, name: str, schema: str, merges: dict[str, str], lookup_by: str | None = None
+    ):
         self._workspace = workspace
         self._name = name
+        self._lookup_by = lookup_by
         self._merges = [f"{merge} AS {column}" for column, merge in merges.items()]
-        self._snapshots = DeliveryTable(workspace, f"{name}_snapshots", schema)
-        self._changes = DeliveryTable(workspace, f"{name}_changes", schema)
-        self._keys = [column for column in self._changes.schema.names if column not in merges]
+        stored = f"{schema}, key_hash bigint" if lookup_by else schema
+        self._snapshots = DeliveryTable(workspace, f"{name}_snapshots", stored)
+        self._changes = DeliveryTable(workspace, f"{name}_changes", stored, keeps_history=False)
+        self._keys = [column for column in self._changes.schema.names if column not in (*merges, "key_hash")]
         self._is_registered = False
 
     def register(self) -> Self:
@@ -47,23 +58,50 @@ class KeyedTable:
     def seed(self, rows: DataFrame) -> None:
         """Give a new table its starting rows. A table that has been written before stays as it is."""
         if self.last_delivery() is None:
-            self._snapshots.append(rows, 0, above=_NOTHING)
+            self._write_snapshot(rows, 0, above=_NOTHING)
 
     def upsert(self, changes: DataFrame, delivery: int) -> None:
         """Apply the changes of one delivery. Applying the same delivery again changes nothing."""
         if delivery > self._latest_snapshot() + snapshot_every(self._workspace.spark):
             self._take_snapshot(before=delivery)
-        self._changes.append(changes, delivery)
+        self._changes.append(self._hashed(changes), delivery)
 
     def read(self, before: int | None = None) -> DataFrame:
         """The current rows, or the rows as they stood before the delivery in progress."""
         return self._merged(self._parts(self._layers(), before))
 
-    def lookup(self, keys: DataFrame, before: int | None = None) -> DataFrame:
-        """The rows of `read` that match ``keys``, which has all or some of the key columns."""
-        parts = self._parts(self._layers(), before)
-        matches = [parts[column].eqNullSafe(keys[column]) for column in keys.columns]
-        return self._merged(parts.join(keys.distinct(), matches, "left_semi"))
+    def written(self, delivery: int) -> DataFrame:
+        """The changes of the delivery in progress as they were stored, or the seed for 0."""
+        return (self._changes if delivery else self._snapshots).read_deliveries([delivery])
+
+    def lookup(self, rows: DataFrame, before: int | None = None) -> DataFrame:
+        """The rows of `read` whose value of ``lookup_by`` occurs in ``rows``.
+
+        Few keys read only their own pages of the snapshots. More are broadcast to a scan, so the table is only
+        shuffled for a delivery with more keys than ``spark.guestlist.rowsPerTask``.
+        """
+        parts, limit = self._parts(self._layers(), before), rows_per_task(self._workspace.spark)
+        if self.last_delivery() is None:
+            return self._merged(parts)
+        keys = rows.select(F.col(self._lookup_by).alias("wanted")).distinct()
+        hashes = keys.select(F.xxhash64("wanted").alias("key_hash"))
+        few = [str(row.key_hash) for row in hashes.take(_INDEXED_KEYS + 1)]
+        if len(few) <= min(_INDEXED_KEYS, limit):
+            lists = (f"key_hash IN ({', '.join(some)})" for some in batched(few, _KEYS_PER_LIST))
+            parts = parts.where(" OR ".join(lists) or "false")
+        elif hashes.count() <= limit:
+            parts = parts.join(F.broadcast(hashes), "key_hash", "left_semi")
+        return self._merged(parts.join(keys, F.col(self._lookup_by).eqNullSafe(F.col("wanted")), "left_semi"))
+
+    def _hashed(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn("key_hash", F.xxhash64(self._lookup_by)) if self._lookup_by else rows
+
+    def _write_snapshot(self, rows: DataFrame, number: int, above: int) -> None:
+        if self._lookup_by:
+            # The whole key takes part in the order, so the rows of a frequent value are divided among tasks.
+            self._snapshots.put(self._hashed(rows).orderBy("key_hash", *self._keys), number, _SMALL_PAGES, above=above)
+        else:
+            self._snapshots.put(rows, number, {}, above=above)
 
     def _latest_snapshot(self) -> int:
         return max(self._snapshots.deliveries, default=0)
@@ -91,7 +129,7 @@ class KeyedTable:
             absorbed.append(kept.pop(0))
             size += layer_size
         rows = self._merged(self._parts(absorbed, before))
-        self._snapshots.append(rows, before - 1, above=kept[0] if kept else _NOTHING)
+        self._write_snapshot(rows, before - 1, above=kept[0] if kept else _NOTHING)
         self._update_view()
 
     def _merged(self, parts: DataFrame) -> DataFrame:

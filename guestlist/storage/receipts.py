@@ -37,8 +37,9 @@ class Delivery:
 class Receipts:
     """The record of the rows that a job has taken in. Only one process may deliver to it at a time.
 
-    ``clock`` is SQL for a whole number that a row keeps on a replay and that roughly grows as the input moves
-    on. A receipt is labelled with its range of the clock, and only read for rows within that range.
+    The first column of ``schema`` tells rows apart. ``clock`` is SQL for a whole number that a row keeps on a
+    replay and that roughly grows as the input moves on. A receipt is labelled with its range of the clock, and only
+    read for rows within that range.
     """
 
     def __init__(self, workspace: Workspace, job: str, schema: str = "seq bigint", clock: str = "seq"):
@@ -58,7 +59,8 @@ class Receipts:
         with ExitStack() as stack:
             size, earliest, latest = self._measure(stack.enter_context(cached(rows)))
             if size and (overlapping := self._overlapping(earliest, latest)):
-                rows = rows.join(self._table.read_deliveries(overlapping).select("seq"), "seq", "left_anti")
+                identity = self._table.schema.names[0]
+                rows = rows.join(self._table.read_deliveries(overlapping).select(identity), identity, "left_anti")
                 size, earliest, latest = self._measure(stack.enter_context(cached(rows)))
             if not size:
                 return

@@ -1,16 +1,18 @@
 """Parquet tables in a workspace: those that are replaced whole, and those that grow by deliveries."""
 
 from collections.abc import Iterable, Sequence
-from itertools import batched
+from itertools import batched, chain
 from typing import Self
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from guestlist.execution import no_rows
 from guestlist.functions.times import EARLIEST_MS
+from guestlist.session import snapshot_every
 from guestlist.storage import files
-from guestlist.storage.versions import Versions
+from guestlist.storage.versions import Version, Versions
 from guestlist.storage.workspace import Workspace, sql_text
 
 _PARTITIONS_PER_STATEMENT = 500
@@ -48,42 +50,66 @@ def open_table(workspace: Workspace, name: str, schema: str) -> DataFrame:
 class DeliveryTable:
     """A table that grows by one partition per delivery. A retry takes the place of the earlier attempt.
 
-    `deliveries` maps the number of each delivery to its latest complete write.
+    `deliveries` maps the number of each delivery to its latest complete write. Deliveries are filed in *eras* of
+    ``spark.guestlist.snapshotEvery``. Every era but the last two is rolled up into one write under the number of its
+    last delivery, and its folders are never listed again. Without ``keeps_history``, its rows are left behind.
     """
 
-    def __init__(self, workspace: Workspace, name: str, schema: str):
+    def __init__(self, workspace: Workspace, name: str, schema: str, keeps_history: bool = True):
         self._workspace = workspace
         self._short_name = name
-        self._versions = Versions(workspace.spark, workspace.path(name))
+        self._keeps_history = keeps_history
         self._is_registered = False
         self.name = workspace.full_name(name)
         self.schema = StructType.fromDDL(schema)
-        self.deliveries = {version.labels["delivery"]: version for version in self._versions.complete}
+        self.deliveries: dict[int, Version] = {}
+
+        starts = sorted(int(files.partition_value(era)) for era in files.find(workspace.spark, self._path, "era=*"))
+        rolled_up = Versions(workspace.spark, f"{self._path}/rollups").complete if len(starts) > 1 else []
+        self._eras = {start: self._open_era(start) for start in [0, *starts][len(rolled_up) :]}
+        for version in chain(rolled_up, *(era.complete for era in self._eras.values())):
+            self.deliveries[version.labels["delivery"]] = version
 
     def register(self) -> Self:
         """Make the table known to SQL, keeping what it holds. A job's private state does without."""
-        schema = StructType([*self.schema]).add("delivery", "long")
-        self._workspace.register_table(self._short_name, schema, self._workspace.path(self._short_name), ["delivery"])
+        spark, schema = self._workspace.spark, StructType([*self.schema]).add("delivery", "long")
+        self._workspace.register_table(self._short_name, schema, self._path, ["delivery"])
         self._is_registered = True
         for numbers in batched(self.deliveries, _PARTITIONS_PER_STATEMENT):
             self._add_partitions(numbers)
         if self.deliveries:
-            # A run may have stopped between a retry's write and telling the catalog.
-            self._move_partition(max(self.deliveries))
+            # A run may have stopped between writing a retry or a roll-up and telling the catalog.
+            listed = spark.sql(f"SHOW PARTITIONS {self.name}").collect()
+            self._drop_partitions({int(files.partition_value(row[0])) for row in listed} - set(self.deliveries))
+            rolled_up = [number for number in self.deliveries if number < min(self._eras)]
+            for number in [*sorted(rolled_up)[-1:], max(self.deliveries)]:
+                self._move_partition(number)
         return self
 
     def append(self, rows: DataFrame, delivery: int, **labels: int) -> None:
-        """Store the rows of one delivery. ``labels`` let readers pick deliveries without opening a file."""
+        """Store the rows of one delivery. ``labels`` let readers pick deliveries without opening a file.
+
+        A roll-up keeps the least of the labels ``earliest``, and the greatest of any other.
+        """
+        current = max(self._eras)
+        if self._eras[current].complete and delivery >= current + snapshot_every(self._workspace.spark):
+            for start in sorted(self._eras)[:-1]:
+                self._roll_up(self._eras.pop(start))
+            self._eras[delivery] = self._open_era(delivery)
+        self.put(rows, delivery, {}, **labels)
+
+    def put(self, rows: DataFrame, delivery: int, options: dict[str, str], **labels: int) -> None:
+        """Like `append` with options for the Parquet writer, for rare writes that are never rolled up."""
         is_retry = delivery in self.deliveries
-        writer = rows.to(self.schema).write.format("parquet")
-        self.deliveries[delivery] = self._versions.write(writer, delivery=delivery, **labels)
+        writer = rows.to(self.schema).write.format("parquet").options(**options)
+        self.deliveries[delivery] = self._eras[max(self._eras)].write(writer, delivery=delivery, **labels)
         if self._is_registered and is_retry:
             self._move_partition(delivery)
         elif self._is_registered:
             self._add_partitions([delivery])
 
     def read(self, before: int | None = None) -> DataFrame:
-        """The rows of all deliveries, or of those before the given one."""
+        """The rows of all deliveries, or of those before a recent one."""
         return self.read_deliveries(number for number in self.deliveries if before is None or number < before)
 
     def read_deliveries(self, numbers: Iterable[int]) -> DataFrame:
@@ -98,6 +124,25 @@ class DeliveryTable:
         """The size of a delivery's files."""
         return files.size_bytes(self._workspace.spark, self.deliveries[delivery].path)
 
+    @property
+    def _path(self) -> str:
+        return self._workspace.path(self._short_name)
+
+    def _open_era(self, start: int) -> Versions:
+        return Versions(self._workspace.spark, f"{self._path}/era={start}" if start else self._path)
+
+    def _roll_up(self, era: Versions) -> None:
+        numbers, labels = {version.labels["delivery"] for version in era.complete}, {}
+        for name, value in chain.from_iterable(self.deliveries[number].labels.items() for number in numbers):
+            labels[name] = (min if name == "earliest" else max)(value, labels.get(name, value))
+        writer = self.read_deliveries(numbers if self._keeps_history else []).write.format("parquet")
+        rollup = Versions(self._workspace.spark, f"{self._path}/rollups").write(writer, **labels)
+        last = labels["delivery"]
+        self.deliveries = {n: version for n, version in self.deliveries.items() if n not in numbers} | {last: rollup}
+        if self._is_registered:
+            self._drop_partitions(numbers - {last})
+            self._move_partition(last)
+
     def _add_partitions(self, numbers: Iterable[int]) -> None:
         clauses = (f"PARTITION (delivery = {n}) LOCATION {sql_text(self.deliveries[n].path)}" for n in numbers)
         self._workspace.spark.sql(f"ALTER TABLE {self.name} ADD IF NOT EXISTS {' '.join(clauses)}")
@@ -106,29 +151,75 @@ class DeliveryTable:
         location = sql_text(self.deliveries[number].path)
         self._workspace.spark.sql(f"ALTER TABLE {self.name} PARTITION (delivery = {number}) SET LOCATION {location}")
 
+    def _drop_partitions(self, numbers: Iterable[int]) -> None:
+        """The table is external, so their files stay."""
+        for some in batched(numbers, _PARTITIONS_PER_STATEMENT):
+            clauses = ", ".join(f"PARTITION (delivery = {number})" for number in some)
+            self._workspace.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS {clauses}")
+
 
 class RecentTable:
-    """A stream job's short-term memory.
+    """A stream job's memory, which is read backwards from the present.
 
-    Each delivery is filed under its last arrival time, so looking back reads only the latest folders, however
-    long the job has been running.
+    Each delivery is filed under the stream's clock, the latest arrival so far. Looking back thus reads only as many
+    folders as it reaches, however long the job has been running.
     """
 
     def __init__(self, workspace: Workspace, name: str, schema: str):
-        self._table = DeliveryTable(workspace, name, schema)
+        self.table = DeliveryTable(workspace, name, schema)
 
     def append(self, rows: DataFrame, delivery: int, last_arrival_ms: int) -> None:
         """Remember the rows of one delivery."""
-        self._table.append(rows, delivery, last_arrival_ms=last_arrival_ms)
+        self.table.append(rows, delivery, last_arrival_ms=max(last_arrival_ms, self.clock_ms(before=delivery)))
 
     def since(self, arrival_ms: int, before: int) -> DataFrame:
         """Of the deliveries before the given one, at least the rows that arrived from ``arrival_ms`` on."""
-        return self._table.read_deliveries(n for n, clock in self._clocks(before).items() if clock >= arrival_ms)
+        return self.table.read_deliveries(n for n, clock in self._clocks(before).items() if clock >= arrival_ms)
+
+    def clock_ms(self, before: int) -> int:
+        """The latest arrival in the deliveries before the given one."""
+        return max(self._clocks(before).values(), default=EARLIEST_MS)
 
-    def open_from_ms(self, before: int, period_ms: int, disorder_ms: int) -> int:
-        """The start of the first period that messages may still fall into, just before the given delivery."""
-        clock = max(self._clocks(before).values(), default=EARLIEST_MS)
-        return (clock - disorder_ms) // period_ms * period_ms
+    def open_from_ms(self, before: int, period_ms: int, settle_ms: int) -> int:
+        """The start of the first period that had not been over for ``settle_ms`` before the given delivery."""
+        return (self.clock_ms(before) - settle_ms) // period_ms * period_ms
 
     def _clocks(self, before: int) -> dict[int, int]:
-        return {n: written.labels["last_arrival_ms"] for n, written in self._table.deliveries.items() if n < before}
+        return {n: written.labels["last_arrival_ms"] for n, written in self.table.deliveries.items() if n < before}
+
+
+class RevisedTable:
+    """Distinct result rows that a late message can take back.
+
+    The log ``<name>_revisions`` holds each row with ``sign`` 1 when it is found and with -1 if it is withdrawn.
+    """
+
+    def __init__(self, workspace: Workspace, name: str, schema: str):
+        self._workspace = workspace
+        self._name = name
+        self._log = RecentTable(workspace, f"{name}_revisions", f"{schema}, sign bigint")
+        self._columns = self._log.table.schema.names[:-1]
+
+    def register(self) -> Self:
+        """Serve the rows in force to SQL as a view under the table's name."""
+        columns, log = ", ".join(self._columns), self._log.table.register().name
+        self._workspace.register_view(self._name, f"SELECT {columns} FROM {log} GROUP BY ALL HAVING sum(sign) > 0")
+        return self
+
+    def revise(self, old: DataFrame | None, new: DataFrame, delivery: int, last_arrival_ms: int) -> None:
+        """Put ``new`` rows in the place of ``old`` ones, if any. A row that is in both is not written again."""
+        changes = new.withColumn("sign", F.lit(1))
+        if old is not None:
+            changes = self._net(changes.unionByName(old.withColumn("sign", F.lit(-1))))
+        self._log.append(changes, delivery, last_arrival_ms)
+
+    def read(self, before: int, since_ms: int = EARLIEST_MS) -> DataFrame:
+        """The rows in force before a delivery. They are complete and right for times from ``since_ms`` on."""
+        return self._net(self._log.since(since_ms, before)).where("sign > 0").drop("sign")
+
+    def clock_ms(self, before: int) -> int:
+        """The latest arrival in the deliveries before the given one."""
+        return self._log.clock_ms(before)
+
+    def _net(self, changes: DataFrame) -> DataFrame:
+        return changes.groupBy(*self._columns).agg(F.sum("sign").alias("sign")).where("sign != 0")

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from guestlist.functions.values import floor_div
@@ -11,7 +11,7 @@ from guestlist.sources.text_archive import one_line
 from guestlist.sources.topic import file_messages
 from guestlist.storage.workspace import Workspace
 from guestlist.streaming.ingest import FanOut, Ingest
-from guestlist.streaming.outputs import Output
+from guestlist.streaming.outputs import Output, RecordArchive
 
 
 class Outage(Output):
@@ -25,9 +25,9 @@ class Outage(Output):
 
 
 def restart_drill(workspace: Workspace, messages: DataFrame, cuts: tuple[float, float] = (0.3, 0.6)) -> Ingest:
-    """Stop the job while the messages between two quantiles have reached half its outputs, then resume it."""
+    """Stop the job while the messages between two quantiles have reached some of its outputs, then resume it."""
     before, during, after = _instalments(messages, cuts)
-    job = Ingest(workspace).catch_up(_send(workspace, before))
+    job = Ingest(workspace, more=[RecordArchive(workspace)]).catch_up(_send(workspace, before))
     outage = Outage()
     try:
         FanOut(workspace, [job.rsvps, job.locations, outage]).catch_up(_send(workspace, during))
@@ -35,7 +35,7 @@ def restart_drill(workspace: Workspace, messages: DataFrame, cuts: tuple[float,
         if not outage.was_reached:
             raise
     topic = _send(workspace, after)
-    return Ingest(workspace).catch_up(topic).catch_up(topic)
+    return Ingest(workspace, more=[RecordArchive(workspace)]).catch_up(topic).catch_up(topic)
 
 
 def replay_drill(workspace: Workspace, messages: DataFrame, cut: float = 0.5) -> Ingest:
@@ -47,12 +47,19 @@ def replay_drill(workspace: Workspace, messages: DataFrame, cut: float = 0.5) ->
 
 
 def archived_answers(job: Ingest) -> DataFrame:
-    """Per batch and RSVP, its number of archive lines beside its response in the keyed table."""
+    """Per batch and RSVP of a `restart_drill`, its number of archive lines beside its response in the keyed table.
+
+    Ids that differ only in tabs, line breaks and spaces are written alike. The record archive tells how many of
+    those lines are the others', so a lost or doubled line still shows.
+    """
     batch = floor_div(F.col("batch_ms"), job.interval_ms).alias("batch_id")
     written_id = F.substring_index("line", "\t", 1).alias("written_id")
-    lines = job.archive.read().groupBy(batch, written_id).agg(F.count("*").alias("archived"))
-    answers = lines.join(job.rsvps.read(), F.col("written_id") == one_line(F.col("id")), "left")
-    return answers.select("batch_id", "id", "archived", F.col("response").alias("current_response"))
+    lines = job.archive.read().groupBy(batch, written_id).agg(F.count("*").alias("lines"))
+    records = RecordArchive(job.workspace).read().groupBy("batch_id", "id").count()
+    of_others = F.sum("count").over(Window.partitionBy("batch_id", "written_id")) - F.col("count")
+    records = records.withColumn("written_id", one_line(F.col("id"))).withColumn("of_others", of_others)
+    answers = lines.join(records, ["batch_id", "written_id"], "full").join(job.rsvps.read(), "id", "left").fillna(0)
+    return answers.selectExpr("batch_id", "id", "lines - of_others AS archived", "response AS current_response")
 
 
 def _instalments(messages: DataFrame, quantiles: Sequence[float]) -> list[DataFrame]:

@@ -30,6 +30,7 @@ class EventHeadcounts(DeliveryJob):
             "standing_answers",
             "id string, event_id string, response string, guests int, seq bigint",
             {name: last_written(name) for name in _ANSWER} | {"seq": "max(seq)"},
+            lookup_by="id",
         )
         self._events = KeyedTable(
             workspace,
@@ -47,7 +48,7 @@ class EventHeadcounts(DeliveryJob):
         return flatten(messages, ["id", *_ANSWER])
 
     def write(self, delivery: Delivery) -> None:
-        old = self._answers.lookup(delivery.rows.select("id"), before=delivery.number)
+        old = self._answers.lookup(delivery.rows, before=delivery.number)
         new = current_state(old.unionByName(delivery.rows.drop("arrived_at")), _ANSWER)
         movements = union_all([new.withColumn("sign", F.lit(1)), old.withColumn("sign", F.lit(-1))])
         self._events.upsert(_event_totals(movements), delivery.number)

@@ -25,7 +25,7 @@ class LagMonitor(DeliveryJob):
         super().__init__(workspace, "lag_monitor")
         self._late_after_ms = late_after_ms
         self._newest = KeyedTable(
-            workspace, "newest_answers", "id string, answered_ms bigint", {"answered_ms": "max(answered_ms)"}
+            workspace, "newest_answers", "id string, answered_ms bigint", {"answered_ms": "max(answered_ms)"}, "id"
         )
         merges = {name: f"coalesce(sum({name}), 0)" for name in _COUNTS} | {"max_lag_ms": "max(max_lag_ms)"}
         schema = ", ".join(["minute_start timestamp", *(f"{name} bigint" for name in merges)])
@@ -48,7 +48,7 @@ class LagMonitor(DeliveryJob):
             F.max(lag).alias("max_lag_ms"),
         )
         timed = delivery.rows.where(F.col("answered_ms").isNotNull())
-        newest = self._newest.lookup(timed.select("id"), before=delivery.number)
+        newest = self._newest.lookup(timed, before=delivery.number)
         stale = stale_answers(timed, newest.withColumn("seq", F.lit(BEFORE_ALL)))
         stale_counts = stale.groupBy(arrival_minute()).agg(F.count("*").alias("stale"))
         self._minutes.upsert(figures.unionByName(stale_counts, allowMissingColumns=True), delivery.number)

@@ -8,34 +8,26 @@ from guestlist.operators.decode import flatten
 from guestlist.operators.keywords import keyword_counts, leading_keyword, weighted_lists
 from guestlist.storage.keyed import KeyedTable
 from guestlist.storage.receipts import Delivery
-from guestlist.storage.tables import DeliveryTable, RecentTable
+from guestlist.storage.tables import RecentTable, RevisedTable
 from guestlist.storage.workspace import Workspace
-from guestlist.streaming.job import MAX_DISORDER_MS, DeliveryJob
+from guestlist.streaming.job import SETTLE_MS, DeliveryJob
 
 
 class LiveHotTopic(DeliveryJob):
-    """Appends to ``hot_topic_changes`` the batches after which an event date has a new leading keyword.
+    """Logs in ``hot_topic_changes`` the batches after which an event date has a new leading keyword.
 
-    A batch is added to the running ``keyword_totals`` and logged once it is over, since its leader may still
-    change before. Until then `result` derives its changes from the messages so far.
+    A batch is logged once it has settled, since its leader may still change before; until then `result` derives
+    its changes from the messages so far. A message for a settled batch revises the log from that batch on.
     """
 
-    def __init__(
-        self, workspace: Workspace, interval_ms: int = BATCH_INTERVAL_MS, disorder_ms: int = MAX_DISORDER_MS
-    ):
+    def __init__(self, workspace: Workspace, interval_ms: int = BATCH_INTERVAL_MS, settle_ms: int = SETTLE_MS):
         super().__init__(workspace, "live_hot_topic")
         self.interval_ms = interval_ms
-        self._disorder_ms = disorder_ms
-        self._lists = RecentTable(
-            workspace, "recent_topic_lists", "batch_id bigint, event_date string, group_topics string, weight bigint"
-        )
-        self._totals = KeyedTable(
-            workspace,
-            "keyword_totals",
-            "event_date string, keyword string, occ_num bigint",
-            {"occ_num": "sum(occ_num)"},
-        )
-        self._log = DeliveryTable(
+        self._settle_ms = settle_ms
+        counts = "event_date string, keyword string, occ_num bigint"
+        self._counts = RecentTable(workspace, "recent_keyword_counts", f"batch_id bigint, {counts}")
+        self._totals = KeyedTable(workspace, "keyword_totals", counts, {"occ_num": "sum(occ_num)"}, "event_date")
+        self._log = RevisedTable(
             workspace,
             "hot_topic_changes",
             "event_date string, batch_id bigint, hot_topic string, occ_num bigint, previous_hot_topic string",
@@ -46,30 +38,35 @@ class LiveHotTopic(DeliveryJob):
         return records.select("seq", "arrived_at", event_date(), "group_topics")
 
     def write(self, delivery: Delivery) -> None:
-        number = delivery.number
-        arrivals = weighted_lists(delivery.rows, [batch_id(self.interval_ms), "event_date"])
-        self._lists.append(arrivals, number, delivery.latest)
-        lists = self._lists_from(self._first_open_batch(number), before=number + 1)
-        finished = lists.where(F.col("batch_id") < self._first_open_batch(number + 1))
-        self._log.append(self._changes(finished, before=number), number)
-        daily = finished.groupBy("event_date", "group_topics").agg(F.sum("weight").alias("weight"))
-        self._totals.upsert(keyword_counts(daily, ["event_date"]), number)
+        number, batch = delivery.number, F.col("batch_id")
+        lists = weighted_lists(delivery.rows, [batch_id(self.interval_ms), "event_date"])
+        self._counts.append(keyword_counts(lists, ["batch_id", "event_date"]), number, delivery.latest)
+        was_open, is_open = self._first_open_batch(number), self._first_open_batch(number + 1)
+        first = min(was_open, delivery.earliest // self.interval_ms)
+        earlier, counts = self._counts_from(first, before=number), self._counts_from(first, before=number + 1)
+        opening = self._opening(counts, earlier, before=number)
+        old = leader_changes(opening, earlier.where(batch < was_open)) if first < was_open else None
+        self._log.revise(old, leader_changes(opening, counts.where(batch < is_open)), number, delivery.latest)
+        added = self._counts.table.read_deliveries([number]).groupBy("event_date", "keyword")
+        self._totals.upsert(added.agg(F.sum("occ_num").alias("occ_num")), number)
 
     def result(self) -> DataFrame:
         upcoming = self.receipts.last_delivery() + 1
-        pending = self._lists_from(self._first_open_batch(upcoming), before=upcoming)
-        return self._log.read(before=upcoming).unionByName(self._changes(pending, before=upcoming))
+        pending = self._counts_from(self._first_open_batch(upcoming), before=upcoming)
+        opening = self._opening(pending, pending, before=upcoming)
+        return self._log.read(before=upcoming).unionByName(leader_changes(opening, pending))
 
     def _first_open_batch(self, before: int) -> int:
-        return self._lists.open_from_ms(before, self.interval_ms, self._disorder_ms) // self.interval_ms
+        return self._counts.open_from_ms(before, self.interval_ms, self._settle_ms) // self.interval_ms
 
-    def _lists_from(self, first_batch: int, before: int) -> DataFrame:
-        return self._lists.since(first_batch * self.interval_ms, before).where(F.col("batch_id") >= first_batch)
+    def _counts_from(self, first_batch: int, before: int) -> DataFrame:
+        return self._counts.since(first_batch * self.interval_ms, before).where(F.col("batch_id") >= first_batch)
 
-    def _changes(self, lists: DataFrame, before: int) -> DataFrame:
-        """The changes of leader that ``lists`` cause on top of the totals before a delivery."""
-        opening = self._totals.lookup(lists.select("event_date"), before)
-        return leader_changes(opening, keyword_counts(lists, ["event_date", "batch_id"]))
+    def _opening(self, dates: DataFrame, recent: DataFrame, before: int) -> DataFrame:
+        """The totals of the given dates before a delivery, less the ``recent`` counts that they include."""
+        taken_back = recent.select("event_date", "keyword", (-F.col("occ_num")).alias("occ_num"))
+        totals = self._totals.lookup(dates, before).unionByName(taken_back).groupBy("event_date", "keyword")
+        return totals.agg(F.sum("occ_num").alias("occ_num")).where("occ_num > 0")
 
 
 def leader_changes(opening: DataFrame, batch_counts: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ from guestlist.functions.values import floor_div
 from guestlist.operators.combine import union_all
 from guestlist.operators.decode import decode
 from guestlist.operators.locations import HOME_COUNTRY
+from guestlist.operators.state import single_partition_position
 from guestlist.storage.receipts import Delivery
 from guestlist.storage.workspace import Workspace
 from guestlist.streaming.job import DeliveryJob
@@ -45,6 +46,8 @@ class FanOut(DeliveryJob):
     def prepare(self, messages: DataFrame) -> DataFrame:
         needed = dict.fromkeys(column for output in self.outputs for column in output.columns)
         batch = batch_id(self.interval_ms)
+        if "position" not in messages.columns:
+            messages = messages.withColumn("position", single_partition_position(F.col("seq")))
         rejected_payload = F.when(F.col("reject_reason").isNotNull(), F.col("payload"))
         decoded = decode(messages, needed).withColumns(
             {"batch_id": batch, "batch_ms": batch * self.interval_ms, "payload": rejected_payload}
@@ -72,7 +75,7 @@ class FanOut(DeliveryJob):
 
 
 class Ingest(FanOut):
-    """The whole job: the keyed table, the location counts, the text archive and the quarantine."""
+    """The whole job: the keyed table, the location counts, the text archive, the quarantine and any ``more``."""
 
     def __init__(
         self,
@@ -81,12 +84,13 @@ class Ingest(FanOut):
         archive_root: str | None = None,
         country: str = HOME_COUNTRY,
         interval_ms: int = BATCH_INTERVAL_MS,
+        more: Sequence[Output] = (),
     ):
         self.rsvps = KeyedRsvps(workspace, store)
         self.locations = LocationCounts(workspace, country)
         self.archive = TextArchive(workspace, archive_root)
         self.quarantine = Quarantine(workspace)
-        super().__init__(workspace, [self.rsvps, self.locations, self.archive, self.quarantine], interval_ms)
+        super().__init__(workspace, [self.rsvps, self.locations, self.archive, self.quarantine, *more], interval_ms)
 
     def result(self) -> DataFrame:
         """The ledger: per batch, the messages taken in and what each output holds of them."""

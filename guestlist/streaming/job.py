@@ -1,7 +1,7 @@
 """What all stream jobs share: how they start, record their progress and resume.
 
 Jobs take the stream in arrival order, so a later micro-batch holds greater ``seq`` values for any one RSVP.
-Where the cuts between micro-batches fall does not change a result.
+``arrived_at`` may run backwards by any amount. Where the cuts between micro-batches fall does not change a result.
 """
 
 from abc import ABC, abstractmethod
@@ -11,22 +11,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from guestlist.functions.times import BATCH_INTERVAL_MS, MINUTE_MS
-from guestlist.session import overridden, shuffle_width
+from guestlist.session import SMALL_PARTITIONS, overridden, shuffle_width
 from guestlist.storage.receipts import Delivery, Receipts
 from guestlist.storage.workspace import Workspace
 
-# How far ``arrived_at`` may lie behind that of an earlier micro-batch, as when one topic partition lags.
-MAX_DISORDER_MS = MINUTE_MS
+# How long a minute, batch or session must have been over before it is written. A message that comes later still
+# counts, by a revision, so this only trades early rows against revised ones.
+SETTLE_MS = MINUTE_MS
 
 
 class StreamJob(ABC):
-    """A job over the message stream, with its tables and its checkpoint in a workspace."""
+    """A job over a stream, with its tables and its checkpoint in a workspace."""
 
-    output_mode = "append"
     interval_ms = BATCH_INTERVAL_MS
 
     def __init__(self, workspace: Workspace, name: str):
         self.workspace = workspace
+        self.name = name
         self.checkpoint = workspace.path(f"_checkpoints/{name}")
 
     @abstractmethod
@@ -50,11 +51,17 @@ class StreamJob(ABC):
         self._start(messages, availableNow=True).awaitTermination()
         return self
 
+    def load(self, messages: DataFrame) -> Self:
+        """Take in a table of messages as if it were the next micro-batch."""
+        self.take(self.prepare(messages))
+        return self
+
     def _start(self, messages: DataFrame, **trigger: str | bool) -> StreamingQuery:
         spark = messages.sparkSession
         writer = self.prepare(messages).writeStream.foreachBatch(lambda rows, _: self.take(rows)).trigger(**trigger)
-        with overridden(spark, {"spark.sql.shuffle.partitions": str(shuffle_width(spark))}):
-            return writer.start(outputMode=self.output_mode, checkpointLocation=self.checkpoint)
+        # The query runs in a copy of the session, which keeps these settings.
+        with overridden(spark, SMALL_PARTITIONS | {"spark.sql.shuffle.partitions": str(shuffle_width(spark))}):
+            return writer.start(checkpointLocation=self.checkpoint)
 
 
 class DeliveryJob(StreamJob):
@@ -75,8 +82,3 @@ class DeliveryJob(StreamJob):
 
     def take(self, prepared: DataFrame) -> None:
         self.receipts.deliver(prepared, self.write)
-
-    def load(self, messages: DataFrame) -> Self:
-        """Take in a table of messages as if it were the next micro-batch."""
-        self.take(self.prepare(messages))
-        return self

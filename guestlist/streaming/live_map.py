@@ -8,9 +8,9 @@ from guestlist.operators.decode import flatten
 from guestlist.operators.locations import HOME_COUNTRY, LOCATION, MAP_COLUMNS, location_counts, on_map, with_venue_in
 from guestlist.storage.keyed import KeyedTable
 from guestlist.storage.receipts import Delivery
-from guestlist.storage.tables import DeliveryTable, RecentTable
+from guestlist.storage.tables import RecentTable, RevisedTable
 from guestlist.storage.workspace import Workspace
-from guestlist.streaming.job import MAX_DISORDER_MS, DeliveryJob, StreamJob
+from guestlist.streaming.job import SETTLE_MS, DeliveryJob
 
 _COUNT_SCHEMA = "event_lon double, event_lat double, events_num bigint"
 
@@ -19,69 +19,60 @@ _SURGE_FACTOR = 3
 _SURGE_MINIMUM = 3
 
 
-class SlidingSpread(StreamJob):
+class SlidingSpread(DeliveryJob):
     """Keeps in ``sliding_spread`` the messages per location in five-minute windows of the time of answering.
 
-    Messages that arrive further than ``max_lag_ms`` from their ``mtime`` are left out. Two kept messages can
-    thus be twice that far out of order, and the watermark waits so long that it drops none of them.
+    Messages that arrive further than ``max_lag_ms`` from their ``mtime`` are left out. Each delivery adds its own
+    counts to the table, so there is no watermark and no other message is ever too late.
     """
 
-    output_mode = "update"
-
-    def __init__(
-        self,
-        workspace: Workspace,
-        country: str = HOME_COUNTRY,
-        max_lag_ms: int = 10 * MINUTE_MS,
-        disorder_ms: int = MAX_DISORDER_MS,
-    ):
+    def __init__(self, workspace: Workspace, country: str = HOME_COUNTRY, max_lag_ms: int = 10 * MINUTE_MS):
         super().__init__(workspace, "sliding_spread")
         self._country = country
         self._max_lag_ms = max_lag_ms
-        self._disorder_ms = disorder_ms
-        # A window's count only grows, so the greatest one wins and a repeated update is harmless.
-        merges = {"events_num": "max(events_num)"}
         schema = f"window_start timestamp, {_COUNT_SCHEMA}"
-        self._counts = KeyedTable(workspace, "sliding_spread", schema, merges).register()
+        self._counts = KeyedTable(workspace, "sliding_spread", schema, {"events_num": "sum(events_num)"}).register()
 
     def prepare(self, messages: DataFrame) -> DataFrame:
         located = with_venue_in(flatten(messages, [*MAP_COLUMNS, "mtime"]), self._country)
-        timed = located.select(*LOCATION, "arrived_at", instant("mtime").alias("answered_at"))
+        timed = located.select("seq", "arrived_at", *LOCATION, instant("mtime").alias("answered_at"))
         lag_micros = F.unix_micros("arrived_at") - F.unix_micros("answered_at")
-        punctual = timed.where(F.abs(lag_micros) <= 1000 * self._max_lag_ms)
-        marked = punctual.withWatermark("answered_at", f"{2 * self._max_lag_ms + self._disorder_ms} milliseconds")
-        counts = location_counts(marked, F.window("answered_at", "5 minutes", "1 minute"))
-        return counts.select(F.col("window.start").alias("window_start"), *LOCATION, "events_num")
+        return timed.where(F.abs(lag_micros) <= 1000 * self._max_lag_ms)
 
-    def take(self, prepared: DataFrame) -> None:
-        self._counts.upsert(prepared, 1 + (self._counts.last_delivery() or 0))
+    def write(self, delivery: Delivery) -> None:
+        counts = location_counts(delivery.rows, F.window("answered_at", "5 minutes", "1 minute"))
+        self._counts.upsert(counts.withColumn("window_start", F.col("window.start")), delivery.number)
 
     def result(self) -> DataFrame:
         return self._counts.read()
 
 
 class LocationSurges(DeliveryJob):
-    """Appends to ``location_surges`` the minutes in which a location gets far more messages than before.
+    """Logs in ``location_surges`` the minutes in which a location gets far more messages than before.
 
-    An alert is written once, when its minute is over. Until then `result` derives it from the counts so far.
+    An alert is written once, when its minute has settled; until then `result` derives it from the counts so far.
+    A message for a settled minute adds, corrects or withdraws just the alerts that it changes.
     """
 
-    def __init__(self, workspace: Workspace, country: str = HOME_COUNTRY, disorder_ms: int = MAX_DISORDER_MS):
+    def __init__(self, workspace: Workspace, country: str = HOME_COUNTRY, settle_ms: int = SETTLE_MS):
         super().__init__(workspace, "location_surges")
         self._country = country
-        self._disorder_ms = disorder_ms
+        self._settle_ms = settle_ms
         schema = f"minute_start timestamp, {_COUNT_SCHEMA}"
         self._counts = RecentTable(workspace, "recent_location_counts", schema)
-        self._alerts = DeliveryTable(workspace, "location_surges", f"{schema}, prior_num bigint").register()
+        self._alerts = RevisedTable(workspace, "location_surges", f"{schema}, prior_num bigint").register()
 
     def prepare(self, messages: DataFrame) -> DataFrame:
         return on_map(flatten(messages, MAP_COLUMNS), self._country).select("seq", "arrived_at", *LOCATION)
 
     def write(self, delivery: Delivery) -> None:
-        self._counts.append(location_counts(delivery.rows, arrival_minute()), delivery.number, delivery.latest)
-        alerts = self._alerts_from(self._open_from_ms(delivery.number), before=delivery.number + 1)
-        is_over = F.unix_millis("minute_start") < self._open_from_ms(delivery.number + 1)
-        self._alerts.append(alerts.where(is_over), delivery.number)
+        number, minute = delivery.number, F.unix_millis("minute_start")
+        self._counts.append(location_counts(delivery.rows, arrival_minute()), number, delivery.latest)
+        was_open, is_open = self._open_from_ms(number), self._open_from_ms(number + 1)
+        first = min(was_open, delivery.earliest // MINUTE_MS * MINUTE_MS)
+        old = self._alerts_from(first, before=number).where(minute < was_open) if first < was_open else None
+        new = self._alerts_from(first, before=number + 1).where(minute < is_open)
+        self._alerts.revise(old, new, number, delivery.latest)
 
     def result(self) -> DataFrame:
         upcoming = self.receipts.last_delivery() + 1
@@ -89,7 +80,7 @@ class LocationSurges(DeliveryJob):
         return self._alerts.read(before=upcoming).unionByName(pending)
 
     def _open_from_ms(self, before: int) -> int:
-        return self._counts.open_from_ms(before, MINUTE_MS, self._disorder_ms)
+        return self._counts.open_from_ms(before, MINUTE_MS, self._settle_ms)
 
     def _alerts_from(self, start_ms: int, before: int) -> DataFrame:
         counts = self._counts.since(start_ms - _PRIOR_MINUTES * MINUTE_MS, before)

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from guestlist.functions.values import is_known
 from guestlist.operators.decode import flatten
+from guestlist.storage.keyed import KeyedTable
 from guestlist.storage.receipts import Delivery
 from guestlist.storage.tables import DeliveryTable
 from guestlist.storage.workspace import Workspace
@@ -16,31 +17,39 @@ _PAIR = ["group_id", "mem_id"]
 class GroupNewcomers(DeliveryJob):
     """Appends to ``group_newcomers`` the first message of each group and member that ``archive`` never pairs.
 
-    The archive is boiled down to its distinct pairs once, and not read again.
+    The archive is boiled down to its distinct pairs once, and a delivery looks up only its own members in those.
     """
 
     def __init__(self, workspace: Workspace, archive: DataFrame | None = None):
         super().__init__(workspace, "group_newcomers")
-        self._archived = DeliveryTable(workspace, "archived_memberships", "group_id string, mem_id string")
+        self._memberships = KeyedTable(
+            workspace,
+            "memberships",
+            "group_id string, mem_id string, is_archived boolean",
+            {"is_archived": "max(is_archived)"},
+            lookup_by="mem_id",
+        )
         self._newcomers = DeliveryTable(
             workspace,
             "group_newcomers",
             "group_id string, mem_id string, seq bigint, arrived_at timestamp, response string, seen_elsewhere boolean",
         ).register()
-        if archive is not None and not self._archived.deliveries:
-            self._archived.append(archive.where(is_known("mem_id")).select(*_PAIR).distinct(), 0)
+        if archive is not None:
+            pairs = archive.where(is_known("mem_id")).select(*_PAIR).distinct()
+            self._memberships.seed(pairs.withColumn("is_archived", F.lit(True)))
 
     def prepare(self, messages: DataFrame) -> DataFrame:
         return flatten(messages, [*_PAIR, "response"]).where(is_known("group_id") & is_known("mem_id"))
 
     def write(self, delivery: Delivery) -> None:
-        archived = self._archived.read()
-        known = archived.unionByName(self._newcomers.read(before=delivery.number).select(*_PAIR))
-        members = archived.select("mem_id", F.lit(True).alias("seen_elsewhere")).distinct()
+        known = self._memberships.lookup(delivery.rows, before=delivery.number)
+        members = known.groupBy("mem_id").agg(F.max("is_archived").alias("seen_elsewhere"))
         first = (F.min_by(name, "seq").alias(name) for name in ("seq", "arrived_at", "response"))
         new_pairs = delivery.rows.groupBy(*_PAIR).agg(*first).join(known, _PAIR, "left_anti")
         newcomers = new_pairs.join(members, "mem_id", "left").fillna({"seen_elsewhere": False})
         self._newcomers.append(newcomers, delivery.number)
+        joined = self._newcomers.read_deliveries([delivery.number])
+        self._memberships.upsert(joined.withColumn("is_archived", F.lit(False)), delivery.number)
 
     def result(self) -> DataFrame:
         return self._newcomers.read()

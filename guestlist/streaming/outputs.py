@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from guestlist.operators.decode import rejected, valid
 from guestlist.operators.locations import HOME_COUNTRY, LOCATION, MAP_COLUMNS, location_counts, with_venue_in
-from guestlist.operators.state import BEFORE_ALL, last_written
-from guestlist.schema import FLAT_COLUMNS, FLAT_SCHEMA, VALUE_COLUMNS
+from guestlist.operators.state import BEFORE_ALL, last_written, single_partition_position
+from guestlist.schema import FIELDS, FLAT_COLUMNS, FLAT_SCHEMA, POSITION_TYPE, Field
 from guestlist.sources import text_archive
 from guestlist.sources.cells import stored_records
 from guestlist.storage.keyed import KeyedTable
@@ -16,6 +16,15 @@ from guestlist.storage.tables import DeliveryTable
 from guestlist.storage.workspace import Workspace
 
 
+def _order_of(field: Field) -> str:
+    """The position that decides a field. The texts of an optional object are null together; nothing else ever is."""
+    return f"{field.json_parent}_position" if field.json_parent and field.type == "string" else "position"
+
+
+# For each optional object's position, a text that tells whether a message has the object.
+_OBJECT_POSITIONS = {_order_of(field): field.name for field in FIELDS if _order_of(field) != "position"}
+
+
 class Output(ABC):
     """A destination for decoded messages. ``columns`` names those of their columns that it reads."""
 
@@ -30,16 +39,16 @@ class Output(ABC):
 
 
 class Quarantine(Output):
-    """A table of the invalid messages with their reason and unchanged payload."""
+    """A table of the invalid messages with their reason, their unchanged payload and their place in the topic."""
 
-    columns = ("payload",)
+    columns = ("payload", "position")
 
     def __init__(self, workspace: Workspace, name: str = "rsvp_quarantine"):
         schema = "seq bigint, batch_id bigint, reject_reason string, payload string"
-        self.table = DeliveryTable(workspace, name, schema).register()
+        self.table = DeliveryTable(workspace, name, f"{schema}, topic_partition int, topic_offset bigint").register()
 
     def write(self, decoded: DataFrame, delivery: int) -> None:
-        self.table.append(rejected(decoded), delivery)
+        self.table.append(rejected(decoded).select("*", "position.*"), delivery)
 
     def read(self) -> DataFrame:
         """All quarantined messages."""
@@ -47,34 +56,45 @@ class Quarantine(Output):
 
 
 class KeyedRsvps(Output):
-    """The table ``rsvps``: per RSVP id, the last non-null value of every column.
+    """The table ``rsvps``: per RSVP id, the non-null value of every column that is last by ``position``.
 
-    A new table starts as ``store``, if one is given. Besides the flat record, a row has the ``seq`` of its
-    last message, and the ``first_seq`` and ``first_batch_id`` of the message that inserted it.
+    A new table starts as ``store``, if one is given. Besides the flat record, a row has its number of ``messages``,
+    the ``position`` of the last, and the ``first_seq`` and ``first_batch_id`` of the one that inserted it. It also
+    keeps the position of the last message with each optional object, so that one from a lagging partition
+    overwrites only what is older than itself.
     """
 
-    columns = FLAT_COLUMNS
+    columns = (*FLAT_COLUMNS, "position")
 
     def __init__(self, workspace: Workspace, store: DataFrame | None = None):
-        merges = {name: last_written(name) for name in VALUE_COLUMNS} | {
-            "seq": "max(seq)",
+        positions = ["position", *_OBJECT_POSITIONS]
+        merges = {field.name: last_written(field.name, _order_of(field)) for field in FIELDS[1:]}
+        merges |= {name: f"max({name})" for name in positions} | {
+            "messages": "sum(messages)",
             "first_seq": "min(first_seq)",
             "first_batch_id": "min_by(first_batch_id, first_seq)",
         }
-        schema = f"{FLAT_SCHEMA}, seq bigint, first_seq bigint, first_batch_id bigint"
-        self.table = KeyedTable(workspace, "rsvps", schema, merges).register()
+        schema = [FLAT_SCHEMA, *(f"{name} {POSITION_TYPE}" for name in positions)]
+        schema.append("messages bigint, first_seq bigint, first_batch_id bigint")
+        self.table = KeyedTable(workspace, "rsvps", ", ".join(schema), merges).register()
         if store is not None:
-            origin = {"seq": F.lit(BEFORE_ALL), "first_seq": F.lit(BEFORE_ALL), "first_batch_id": F.lit(None)}
+            origin = dict.fromkeys(positions, single_partition_position(F.lit(BEFORE_ALL)))
+            origin |= {"messages": F.lit(0), "first_seq": F.lit(BEFORE_ALL), "first_batch_id": F.lit(None)}
             self.table.seed(stored_records(store).withColumns(origin))
 
     def write(self, decoded: DataFrame, delivery: int) -> None:
-        origin = {"first_seq": F.col("seq"), "first_batch_id": F.col("batch_id")}
-        self.table.upsert(valid(decoded).withColumns(origin), delivery)
+        positions = (f"if({text} IS NULL, NULL, position) AS {name}" for name, text in _OBJECT_POSITIONS.items())
+        origin = "1 AS messages", "seq AS first_seq", "batch_id AS first_batch_id"
+        self.table.upsert(valid(decoded).selectExpr("*", *positions, *origin), delivery)
 
     def read(self) -> DataFrame:
         """The flat record of every RSVP."""
         return self.table.read().select(*FLAT_COLUMNS)
 
+    def read_with_origin(self) -> DataFrame:
+        """Like `read`, with the partition and offset of each RSVP's last message and its number of ``messages``."""
+        return self.table.read().select(*FLAT_COLUMNS, "position.topic_partition", "position.topic_offset", "messages")
+
     def insertions(self) -> DataFrame:
         """The ``id`` and ``batch_id`` of every RSVP that a message inserted."""
         return self.table.read().select("id", F.col("first_batch_id").alias("batch_id")).dropna()

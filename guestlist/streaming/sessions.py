@@ -6,12 +6,13 @@ from pyspark.sql import functions as F
 from guestlist.execution import cached
 from guestlist.functions.times import MINUTE_MS
 from guestlist.functions.values import if_known, is_known
+from guestlist.operators.combine import union_all
 from guestlist.operators.decode import flatten
 from guestlist.operators.sequences import join_sessions
 from guestlist.storage.receipts import Delivery
-from guestlist.storage.tables import DeliveryTable
+from guestlist.storage.tables import DeliveryTable, RevisedTable
 from guestlist.storage.workspace import Workspace
-from guestlist.streaming.job import MAX_DISORDER_MS, DeliveryJob
+from guestlist.streaming.job import SETTLE_MS, DeliveryJob
 
 _SESSION = ("mem_id", "session_start", "session_end")
 _COUNTS = ("messages", "yes_messages")
@@ -19,17 +20,19 @@ _SCHEMA = "mem_id string, session_start timestamp, session_end timestamp, messag
 
 
 class MemberSessions(DeliveryJob):
-    """Appends a session to ``member_sessions`` once no message can extend it, and carries the others along.
+    """Logs a session in ``member_sessions`` once it has settled, and carries the others along.
 
-    An open session is kept as one row per event, so counting its distinct events needs no set in memory.
+    A session is kept as one row per event, so counting its distinct events needs no set in memory. A late message
+    takes back the settled sessions of its member that it might extend or join, and they are worked out anew.
     """
 
-    def __init__(self, workspace: Workspace, gap_ms: int = 5 * MINUTE_MS, disorder_ms: int = MAX_DISORDER_MS):
+    def __init__(self, workspace: Workspace, gap_ms: int = 5 * MINUTE_MS, settle_ms: int = SETTLE_MS):
         super().__init__(workspace, "member_sessions")
         self._gap_ms = gap_ms
-        self._disorder_ms = disorder_ms
-        self._open = DeliveryTable(workspace, "open_sessions", f"{_SCHEMA}, event_id string")
-        self._closed = DeliveryTable(workspace, "member_sessions", f"{_SCHEMA}, event_count bigint").register()
+        self._settle_ms = settle_ms
+        self._open = DeliveryTable(workspace, "open_sessions", f"{_SCHEMA}, event_id string", keeps_history=False)
+        self._settled = RevisedTable(workspace, "session_visits", f"{_SCHEMA}, event_id string")
+        self._sessions = RevisedTable(workspace, "member_sessions", f"{_SCHEMA}, event_count bigint").register()
 
     def prepare(self, messages: DataFrame) -> DataFrame:
         return flatten(messages, ["mem_id", "response", "event_id"]).where(is_known("mem_id"))
@@ -43,17 +46,28 @@ class MemberSessions(DeliveryJob):
             (F.col("response") == "yes").cast("int").alias("yes_messages"),
             if_known("event_id").alias("event_id"),
         )
-        carried = self._open.read_deliveries([delivery.number - 1])
-        pieces = join_sessions(arrivals.unionByName(carried), self._gap_ms)
+        number, reopened = delivery.number, self._reopened(delivery)
+        carried = [self._open.read_deliveries([number - 1]), *([reopened] if reopened else [])]
+        pieces = join_sessions(union_all([arrivals, *carried]), self._gap_ms)
         visits = pieces.groupBy(*_SESSION, "event_id").agg(*(F.sum(name).alias(name) for name in _COUNTS))
-        is_open = F.unix_millis("session_end") >= delivery.latest - self._disorder_ms - self._gap_ms
+        clock_ms = max(delivery.latest, self._settled.clock_ms(before=number))
+        is_open = F.unix_millis("session_end") >= clock_ms - self._settle_ms - self._gap_ms
         with cached(visits):
-            self._closed.append(_totals(visits.where(~is_open)), delivery.number)
-            self._open.append(visits.where(is_open), delivery.number)
+            self._sessions.revise(reopened and _totals(reopened), _totals(visits.where(~is_open)), number, clock_ms)
+            self._settled.revise(reopened, visits.where(~is_open), number, clock_ms)
+            self._open.append(visits.where(is_open), number)
 
     def result(self) -> DataFrame:
         last = self.receipts.last_delivery()
-        return self._closed.read(before=last + 1).unionByName(_totals(self._open.read_deliveries([last])))
+        return self._sessions.read(before=last + 1).unionByName(_totals(self._open.read_deliveries([last])))
+
+    def _reopened(self, delivery: Delivery) -> DataFrame | None:
+        """The visits of the settled sessions within reach of a delivery's members; None if it is not late."""
+        if delivery.earliest >= self._settled.clock_ms(before=delivery.number) - self._settle_ms:
+            return None
+        reach_ms = delivery.earliest - self._gap_ms
+        recent = self._settled.read(delivery.number, reach_ms).where(F.unix_millis("session_end") >= reach_ms)
+        return recent.join(delivery.rows.select("mem_id").distinct(), "mem_id", "left_semi")
 
 
 def _totals(visits: DataFrame) -> DataFrame:

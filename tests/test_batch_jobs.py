@@ -1,11 +1,18 @@
 """What the batch jobs leave behind, and what running them again does."""
 
-from guestlist.jobs import archive_upkeep, hot_topics, serving
+import pytest
+
+from guestlist.jobs import archive_upkeep, hot_topics, serving, star_schema
 from guestlist.operators.archive_quality import first_copies, number_lines
+from guestlist.operators.keywords import daily_hot_topics
+from guestlist.plans.expected_sql import sql_for
+from guestlist.plans.ingest.queries import ingest_analyse_serve, serve_event_spreading, stream_text_archive
+from guestlist.plans.keywords.queries import daily_hot_topic
 from guestlist.sources import datasets, text_archive
 from guestlist.sources.cells import stored_texts
-from tests.builders import frame, group, line_of, message, record
-from tests.comparing import assert_same_rows
+from tests import awkward_data
+from tests.builders import frame, group, line_of, message, record, write_tables
+from tests.comparing import assert_same_rows, duckdb_rows
 
 
 def on_day(seq, day, topics):
@@ -17,6 +24,11 @@ def lines_of(spark, *records):
     return frame(spark, "archive_lines", rows)
 
 
+def add_file(root, batch, *records):
+    (root / f"rsvps-{batch}").mkdir(parents=True)
+    (root / f"rsvps-{batch}/part [0]").write_text("".join(line_of(row) + "\n" for row in records))
+
+
 def test_a_refresh_leaves_no_stale_date_and_shows_in_the_view(workspace, tmp_path):
     root = tmp_path / "text"
     root.mkdir()
@@ -39,7 +51,8 @@ def test_a_backfill_can_be_repeated_and_extended(spark, workspace):
     assert workspace.read("backfill_quarantine").count() == 1
 
 
-def test_an_incremental_refresh_takes_lines_once_and_never_rereads_the_archive(spark, workspace):
+def test_an_incremental_refresh_takes_lines_once_and_never_rereads_the_archive(spark, workspace, tmp_path):
+    add_file(tmp_path / "text", 1, on_day(3, 10, "Go,Go"), on_day(4, 12, "C++"))
     older = frame(spark, "rsvp_archive", [on_day(1, 10, "Chess Chess Go"), on_day(2, 11, "Yoga")])
     hot_topics.IncrementalRefresh(workspace, older)
     unreadable = older.selectExpr("event_time", "CAST(raise_error('read again') AS string) AS group_topics")
@@ -50,10 +63,44 @@ def test_an_incremental_refresh_takes_lines_once_and_never_rereads_the_archive(s
     ]
     for _ in range(2):
         refresh = hot_topics.IncrementalRefresh(workspace, unreadable)
-        refresh.take(lines_of(spark, on_day(3, 10, "Go,Go"), on_day(4, 12, "C++")))
+        refresh.take(str(tmp_path / "text"))
         assert_same_rows(refresh.changes(), expected)
 
 
+def test_an_incremental_refresh_equals_a_full_one_in_whatever_order_files_turn_up(workspace, tmp_path):
+    root = tmp_path / "text"
+    steps = [(20, "Chess", "Chess", 1), (30, "Chess", "Chess", 2), (10, "Go " * 5, "Go", 5), (None, None, "Go", 5)]
+    for batch, topics, *leader in steps:
+        if batch:
+            add_file(root, batch, on_day(batch, 10, topics))
+        hot_topics.IncrementalRefresh(workspace).take(str(root))
+        table = workspace.read("daily_hot_topic").drop("rowkey")
+        assert_same_rows(table.select("hot_topic", "occ_num"), [leader])
+        assert_same_rows(table, daily_hot_topics(text_archive.register_archive(workspace, str(root))))
+
+
+def test_a_later_reader_finds_both_served_tables_over_old_and_new_lines(spark, awkward_dir, tmp_path):
+    new_lines = duckdb_rows(awkward_dir, sql_for(stream_text_archive))
+    all_lines = write_tables(tmp_path, archive_lines=awkward_data.tables()["archive_lines"] + new_lines)
+    expected = [
+        (serving.SPREADING_VIEW, *row.values(), None, None, None)
+        for row in duckdb_rows(awkward_dir, sql_for(serve_event_spreading))
+    ]
+    for row in duckdb_rows(all_lines, sql_for(daily_hot_topic)):
+        rowkey = "null" if row["event_date"] is None else row["event_date"]
+        expected.append((serving.HOT_TOPIC_VIEW, rowkey, None, None, None, *row.values()))
+    assert_same_rows(ingest_analyse_serve(spark, awkward_dir), expected)
+    with pytest.raises(FileNotFoundError):
+        serving.open_published(spark, all_lines)
+
+
+def test_the_star_schema_gives_back_every_row_once(spark, workspace, awkward_dir):
+    records = datasets.archive(spark, awkward_dir)
+    for _ in range(2):
+        star_schema.split_archive(workspace, records)
+    assert_same_rows(workspace.read(star_schema.REJOINED_VIEW), records.distinct())
+
+
 def test_compaction_accounts_for_every_row_and_can_be_repeated(spark, workspace, awkward_dir):
     records, lines = datasets.archive(spark, awkward_dir), datasets.archive_lines(spark, awkward_dir)
     for _ in range(2):
@@ -91,17 +138,61 @@ def test_shifted_lines_are_restored_to_what_the_archive_should_hold(spark, works
     hopeless = record(8, venue_lon="east", venue_lat="north", mem_name="\t" * 5000)
     with_extra_field = record(9, group_id="77", group_country="us\textra")
     lines = lines_of(spark, *records, hopeless, with_extra_field, record(10))
-    result = archive_upkeep.realign_lines(workspace, lines)
-    expected = [(row["seq"], False, "", line_of(row)) for row in (hopeless, with_extra_field)]
+    result = archive_upkeep.realign_lines(workspace, lines, frame(spark, "rsvp_archive", records))
+    expected = [(row["seq"], False, False, "", line_of(row)) for row in (hopeless, with_extra_field)]
     for row in records:
         cleaned = {name: value.replace("\t", " ") for name, value in row.items() if "\t" in str(value)}
-        expected.append((row["seq"], True, ",".join(cleaned), line_of(row | cleaned)))
+        expected.append((row["seq"], True, False, ",".join(cleaned), line_of(row | cleaned)))
     assert_same_rows(result.drop("file_path"), expected)
 
 
+def test_a_tab_beside_the_group_name_is_placed_by_intact_lines_or_not_at_all(spark, workspace):
+    intact = record(1, group_id="g7", group_name="Chess Club", group_topics="Go")
+    in_name = intact | {"seq": 2, "group_name": "Chess\tClub"}
+    in_topics = intact | {"seq": 3, "group_topics": "Board\tGames"}
+    unknown = in_name | {"seq": 4, "group_id": "8"}
+    assert_same_rows(
+        archive_upkeep.realign_lines(workspace, lines_of(spark, intact, in_name, in_topics, unknown)).drop("file_path"),
+        [
+            (2, True, False, "group_name", line_of(intact)),
+            (3, True, False, "group_topics", line_of(intact | {"group_topics": "Board Games"})),
+            (4, False, True, "", line_of(unknown)),
+        ],
+    )
+
+
+def test_restoring_accounts_for_every_line_and_can_be_repeated(spark, workspace, tmp_path):
+    first, second = line_of(record(1, event_name="Two words")), line_of(record(2))
+    texts = {
+        "rsvps-1/a": [first.split(" ")[0], "", first.split(" ", 1)[1], second, "stray note"],
+        "rsvps-2/b": [first.replace(" ", "\t", 1), second],
+    }
+    rows = [{"file_path": path, "line": line} for path, lines in texts.items() for line in lines]
+    lines = frame(spark, "archive_lines", (row | {"line_seq": seq} for seq, row in enumerate(rows)))
+    for _ in range(2):
+        ledger = archive_upkeep.restore(workspace, lines, str(tmp_path / "new"))
+    fates = [("kept", 0, first), ("blank", None, None), ("joined", 0, None), ("kept", 3, second)]
+    fates += [("quarantined", None, None), ("copy", 0, None), ("copy", 3, None)]
+    assert_same_rows(ledger.drop("file_path"), [(seq, *fate) for seq, fate in enumerate(fates)])
+    assert_same_rows(workspace.read("quarantined_lines"), [(4, "rsvps-1/a", "stray note")])
+    assert (tmp_path / "new/rsvps-1/a").read_text() == f"{first}\n{second}\n"
+    assert text_archive.read_lines(spark, str(tmp_path / "new")).count() == 2
+
+
+@pytest.mark.usefixtures("small_limits")
+def test_restoring_a_restored_archive_changes_nothing(spark, workspace, awkward_dir):
+    lines = datasets.archive_lines(spark, awkward_dir)
+    ledger = sorted(archive_upkeep.restore(workspace, lines, workspace.path("new")).collect())
+    restored = number_lines(text_archive.read_lines(spark, workspace.path("new")))
+    again = archive_upkeep.restore(workspace, restored, workspace.path("newer"))
+    assert len(ledger) == lines.count()
+    assert_same_rows(again.select("fate", "record"), [("kept", row.record) for row in ledger if row.fate == "kept"])
+
+
 def test_realigned_sample_lines_agree_with_the_keyed_store(spark, workspace, data_root):
     data_dir = str(data_root / "sf0.1")
-    realigned = archive_upkeep.realign_lines(workspace, datasets.archive_lines(spark, data_dir))
+    records = datasets.archive(spark, data_dir)
+    realigned = archive_upkeep.realign_lines(workspace, datasets.archive_lines(spark, data_dir), records)
     stored = {(row.id, row.mtime): row for row in stored_texts(datasets.store(spark, data_dir)).collect()}
     lines = text_archive.split_lines(realigned.select("line")).collect()
     pairs = [(line, stored[line.id, line.mtime]) for line in lines if (line.id, line.mtime) in stored]

@@ -21,9 +21,15 @@ def messages(data_root):
 def test_ingest_daily_job_serving_and_upkeep(workspace, run, messages):
     run("ingest", "--files", messages, "--once", "--interval-ms", "600000")
     run("hot-topic")
-    run("serve")
-    for task in ("audit", "repair", "deduplicate", "compact"):
+    in_full = set(workspace.read("daily_hot_topic").collect())
+    run("refresh", "--archive-root", workspace.path("archive"))
+    assert set(workspace.read("daily_hot_topic").collect()) == in_full
+    with pytest.warns(UserWarning, match="catalog is in memory"):
+        run("serve")
+    for task in ("audit", "repair", "deduplicate", "restore", "compact"):
         run("upkeep", task)
+    with pytest.raises(ValueError, match="apart from the old one"):
+        run("upkeep", "restore", "--new-root", workspace.path("archive/inside"))
     archived = 300 - workspace.read("rsvp_quarantine").count()
     assert workspace.read("rsvps_hive").count() == workspace.read("compacted_rsvps").count() == archived
     assert workspace.read("archive_audit").selectExpr("count(*)", "sum(intact_lines)").first() == (6, archived)
@@ -37,6 +43,14 @@ def test_stream_job_with_options_from_a_file(workspace, run, messages, tmp_path)
     assert workspace.read("feed_health").selectExpr("sum(messages)").first()[0] == 300
 
 
+def test_stream_job_on_files_of_a_partitioned_topic(spark, workspace, run, messages, tmp_path):
+    records = spark.read.parquet(messages).selectExpr("int(seq % 3) AS topic_partition", "seq AS topic_offset", "*")
+    records.write.parquet(str(tmp_path / "topic"))
+    for group in ("first", "second"):
+        run("stream", "health", "--record-files", str(tmp_path / "topic"), "--group", group, "--once")
+    assert workspace.read("feed_health").selectExpr("sum(messages)").first()[0] == 300
+
+
 def test_a_backfill_takes_no_messages_from_the_ingest_job(workspace, run, messages):
     run("backfill", "--files", messages)
     run("ingest", "--files", messages, "--once", "--interval-ms", "600000")

@@ -5,7 +5,8 @@ from pathlib import Path
 import pytest
 from pyspark.errors import PySparkException
 
-from guestlist.session import overridden, shared_folder
+from guestlist.session import ROWS_PER_TASK, overridden, shared_folder
+from guestlist.storage import files
 from guestlist.storage.keyed import KeyedTable
 from guestlist.storage.receipts import Receipts
 from guestlist.storage.tables import DeliveryTable, RecentTable, open_table, replace_table
@@ -80,12 +81,12 @@ def test_looking_back_opens_only_recent_deliveries(spark, workspace):
     for delivery in (1, 2, 3):
         table.append(numbers(spark, delivery, delivery + 1), delivery, last_arrival_ms=100 * delivery)
     assert values(table.since(200, before=3)) == [2]
-    assert table.open_from_ms(before=4, period_ms=60, disorder_ms=10) == 240
+    assert table.open_from_ms(before=4, period_ms=60, settle_ms=10) == 240
 
 
 @pytest.mark.usefixtures("small_limits")
 def test_snapshots_and_retries_leave_a_keyed_table_unchanged(spark, workspace):
-    table = KeyedTable(workspace, "totals", "name string, total bigint", {"total": "sum(total)"}).register()
+    table = KeyedTable(workspace, "totals", "name string, total bigint", {"total": "sum(total)"}, "name").register()
     changes = spark.sql("VALUES ('a', 1), ('a', 1), (NULL, 10)").toDF("name", "total")
     table.seed(changes)
     for delivery in (1, 2, 3, 3, 4, 5):
@@ -115,3 +116,43 @@ def test_receipts_pass_every_row_once_in_any_order(spark, workspace):
             numbers(spark, start, end), lambda delivery: deliveries.append((delivery.number, values(delivery.rows)))
         )
     assert deliveries == [(1, [4, 5]), (2, [0, 1]), (3, [2, 3, 6])]
+
+
+@pytest.mark.parametrize(
+    ("keys", "evidence"),
+    [(3, "PushedFilters: [In(key_hash"), (600, "BroadcastHashJoin [key_hash"), (1500, "SortMergeJoin")],
+    ids=["pruned", "broadcast", "shuffled"],
+)
+def test_only_a_huge_lookup_shuffles_the_stored_state(spark, workspace, capsys, keys, evidence):
+    table = KeyedTable(workspace, "totals", "seq bigint, total bigint", {"total": "sum(total)"}, lookup_by="seq")
+    table.seed(numbers(spark, 0, 5_000).selectExpr("seq", "1 AS total"))
+    with overridden(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", ROWS_PER_TASK: "1000"}):
+        found = table.lookup(numbers(spark, 0, keys))
+        found.explain()
+        assert values(found) == list(range(keys))
+    assert evidence in capsys.readouterr().out
+
+
+@pytest.mark.usefixtures("small_limits")
+def test_a_start_lists_only_roll_ups_and_the_last_two_eras(spark, workspace, monkeypatch):
+    table = DeliveryTable(workspace, "log", "seq bigint").register()
+    for delivery in (1, 2, 3, 4, 5, 6, 6, 7):
+        table.append(numbers(spark, delivery, delivery + 1), delivery, earliest=delivery, latest=delivery)
+    assert values(workspace.read("log")) == list(range(1, 8))
+
+    listed, find = set(), files.find
+    monkeypatch.setattr(files, "find", lambda *arguments: listed.add(Path(arguments[1]).name) or find(*arguments))
+    reopened = DeliveryTable(workspace, "log", "seq bigint").register()
+    assert listed == {"log", "rollups", "era=4", "era=6"}
+    assert reopened.deliveries[3].labels.items() >= {"earliest": 2, "latest": 3}.items()
+    assert values(reopened.read()) == values(workspace.read("log")) == list(range(1, 8))
+    assert spark.sql(f"SHOW PARTITIONS {reopened.name}").count() == 6
+
+
+def test_many_folders_are_published_and_join_existing_ones(spark, tmp_path):
+    for folder in [*(f"staged/folder=batch-{number}" for number in range(2_000)), "archive/batch-7"]:
+        (tmp_path / folder).mkdir(parents=True)
+        (tmp_path / folder / f"part-{folder[0]}").touch()
+    for _ in range(2):
+        files.move_partitions(spark, str(tmp_path / "staged"), str(tmp_path / "archive"))
+    assert len(list(tmp_path.glob("archive/batch-*/part-*"))) == 2_001

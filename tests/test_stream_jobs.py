@@ -17,7 +17,6 @@ from guestlist.streaming.cancellations import QuickCancellations
 from guestlist.streaming.headcount import EventHeadcounts
 from guestlist.streaming.health import LagMonitor
 from guestlist.streaming.hot_topic import LiveHotTopic
-from guestlist.streaming.job import DeliveryJob
 from guestlist.streaming.live_map import LocationSurges, SlidingSpread
 from guestlist.streaming.newcomers import GroupNewcomers
 from guestlist.streaming.redelivery import RedeliveryFilter
@@ -42,27 +41,40 @@ JOBS = [
 ]
 
 
+@pytest.fixture(scope="module")
+def disordered_dir(tmp_path_factory):
+    """A data folder whose arrival times are shuffled over the whole stream, which spans hours."""
+    tables = awkward_data.tables(seed=2)
+    arrivals = [row["arrived_at"] for row in tables["rsvp_messages"]]
+    Random(9).shuffle(arrivals)
+    for row, arrived_at in zip(tables["rsvp_messages"], arrivals, strict=True):
+        row["arrived_at"] = arrived_at
+    return write_tables(tmp_path_factory.mktemp("disordered"), **tables)
+
+
 def fail_after_writing(job):
     """Make a job stop when a micro-batch is in its tables but not yet recorded as done."""
-    name = "write" if isinstance(job, DeliveryJob) else "take"
-    step = getattr(job, name)
+    write = job.write
 
-    def failing(rows):
-        step(rows)
+    def failing(delivery):
+        write(delivery)
         raise ConnectionError("stopped by the test")
 
-    setattr(job, name, failing)
+    job.write = failing
     return job
 
 
+@pytest.mark.parametrize("folder", ["awkward_dir", "disordered_dir"])
 @pytest.mark.parametrize(("job_type", "inputs", "query"), JOBS, ids=[job[0].__name__ for job in JOBS])
 @pytest.mark.usefixtures("small_limits")
-def test_cuts_and_stops_change_nothing(spark, workspace, tmp_path, awkward_dir, job_type, inputs, query):
+def test_cuts_and_stops_change_nothing(spark, workspace, tmp_path, request, folder, job_type, inputs, query):
+    data_dir = request.getfixturevalue(folder)
+
     def new_job():
-        return job_type(workspace, *(read(spark, awkward_dir) for read in inputs))
+        return job_type(workspace, *(read(spark, data_dir) for read in inputs))
 
-    rows = pq.read_table(f"{awkward_dir}/rsvp_messages.parquet").to_pylist()
-    for start, end in pairwise([0, 170, 175, 330, len(rows)]):
+    rows = pq.read_table(f"{data_dir}/rsvp_messages.parquet").to_pylist()
+    for start, end in pairwise([0, 170, 175, 330, 400, len(rows)]):
         send(tmp_path / "topic", rows[start:end])
         topic = file_messages(spark, str(tmp_path / "topic"))
         if start == 175:
@@ -70,18 +82,12 @@ def test_cuts_and_stops_change_nothing(spark, workspace, tmp_path, awkward_dir,
                 fail_after_writing(new_job()).catch_up(topic)
         else:
             new_job().catch_up(topic)
-    assert_same_rows(new_job().result(), duckdb_rows(awkward_dir, sql_for(query)))
+    assert_same_rows(new_job().result(), duckdb_rows(data_dir, sql_for(query)))
 
 
 @pytest.mark.parametrize("query", [job[2] for job in JOBS], ids=[job[0].__name__ for job in JOBS])
-def test_within_a_micro_batch_the_clock_may_disagree_with_seq(spark, tmp_path, query):
-    tables = awkward_data.tables(seed=2)
-    arrivals = [row["arrived_at"] for row in tables["rsvp_messages"]]
-    Random(9).shuffle(arrivals)
-    for row, arrived_at in zip(tables["rsvp_messages"], arrivals, strict=True):
-        row["arrived_at"] = arrived_at
-    data_dir = write_tables(tmp_path, **tables)
-    assert_same_rows(query(spark, data_dir), duckdb_rows(data_dir, sql_for(query)))
+def test_within_a_micro_batch_the_clock_may_disagree_with_seq(spark, disordered_dir, query):
+    assert_same_rows(query(spark, disordered_dir), duckdb_rows(disordered_dir, sql_for(query)))
 
 
 def load_one_by_one(spark, job, messages):
@@ -129,6 +135,28 @@ def test_an_alert_is_written_once_its_minute_is_over(spark, workspace):
     assert [row.events_num for row in workspace.read("location_surges").collect()] == [4]
 
 
+def test_a_very_late_message_joins_two_settled_sessions(spark, workspace):
+    payload = {"rsvp_id": 1, "member": {"member_id": 1}}
+    messages = [message(seq, payload, minute * MINUTE) for seq, minute in enumerate([0, 8, 60, 4])]
+    load_one_by_one(spark, MemberSessions(workspace), messages)
+    assert_same_rows(workspace.read("member_sessions").select("messages"), [(3,)])
+
+
+def test_a_very_late_message_rewrites_the_log_of_leaders(spark, workspace):
+    topics = [("Chess", 0), ("Yoga Yoga", 5 * MINUTE), ("Chess", 30 * MINUTE), ("Go Go Go Go", MINUTE)]
+    messages = [message(seq, {"rsvp_id": 1, "group": group(text)}, ms) for seq, (text, ms) in enumerate(topics)]
+    load_one_by_one(spark, LiveHotTopic(workspace), messages)
+    expected = [(None, FIRST_BATCH, "Chess", 1, None), (None, FIRST_BATCH + 6, "Go", 4, "Chess")]
+    assert_same_rows(workspace.read("hot_topic_changes"), expected)
+
+
+def test_late_messages_raise_their_alert_and_repeat_no_other(spark, workspace):
+    payload, job = {"rsvp_id": 1, "venue": {"lon": 1, "lat": 2}, "group": group()}, LocationSurges(workspace)
+    messages = [message(seq, payload, minute * MINUTE) for seq, minute in enumerate([20, 20, 20, 40, 0, 0, 0, 0])]
+    job.load(frame(spark, "rsvp_messages", messages[:4])).load(frame(spark, "rsvp_messages", messages[4:]))
+    assert_same_rows(workspace.read("location_surges_revisions").select("events_num", "sign"), [(3, 1), (4, 1)])
+
+
 def test_repeating_the_directory_upsert_changes_nothing(spark, workspace, awkward_dir):
     for _ in range(2):
         GroupDirectory(workspace, datasets.archive(spark, awkward_dir)).load(datasets.messages(spark, awkward_dir))

@@ -71,3 +71,16 @@ def test_lines_are_numbered_in_the_order_of_writing(spark, tmp_path):
     with overridden(spark, {"spark.sql.files.maxPartitionBytes": "500"}):
         lines = number_lines(text_archive.read_lines(spark, root))
     assert_same_rows(lines, [(seq, *line) for seq, line in enumerate(expected)])
+
+
+@pytest.mark.usefixtures("small_limits")
+def test_an_export_by_file_keeps_the_order_and_divides_only_a_huge_file(spark, tmp_path):
+    names = {seq: "small" if seq % 100 == 0 else "huge" for seq in range(300)}
+    rows = [{"line_seq": seq, "file_path": f"rsvps-1/{name}", "line": str(seq)} for seq, name in names.items()]
+    text_archive.export_files(frame(spark, "archive_lines", reversed(rows)), str(tmp_path / "new"))
+    parts = sorted(tmp_path.glob("new/rsvps-1/huge.*"))
+    assert len(parts) > 1
+    assert "".join(part.read_text() for part in parts).split() == [str(seq) for seq in range(300) if seq % 100]
+    assert (tmp_path / "new/rsvps-1/small").read_text() == "0\n100\n200\n"
+    with pytest.raises(FileExistsError):
+        text_archive.export_files(frame(spark, "archive_lines", rows), write_files(tmp_path / "other", {"a": "a"}))
