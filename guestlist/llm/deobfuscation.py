@@ -7,6 +7,7 @@ spelling under a character 4-gram model of the corpus. Plain words have a lattic
 
 import string
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -14,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from guestlist.llm.arrays import WHITESPACE, Ragged, text_slices, translated
+from guestlist.llm.arrays import WHITESPACE, Ragged, bounded_slices, ranges, text_slices, translated
 from guestlist.llm.frames import python_text
 
 # The letters that a character is written for, and the characters that are put between letters.
@@ -42,79 +43,91 @@ _CLOSING_MARKS = "!|*"
 
 # What each disguise costs in nats, and what it costs to read a character as a mark outside any word.
 _LOOKALIKE_COST, _FILLER_COST, _REPEAT_COST, _STRAY_MARK_COST = 1.0, 1.5, 1.0, 7.0
-_BEAM_NATS, _BEAM_PATHS = 14.0, 24
-_REMEMBERED_PASSAGES = 100_000
+_BEAM_NATS = 14.0
+# A longer passage is decoded in stretches of this many bytes.
+_STRETCH_BYTES = 256
+_DECODED_AT_ONCE = 1 << 17
 
 # The model's symbols: 0 is the edge of a word, 1 to 26 are a to z, and 27 is any character outside ASCII.
 _SYMBOLS, _ORDER = 28, 4
 _CONTEXTS = _SYMBOLS ** (_ORDER - 1)
 _SYMBOL_OF = bytes(27 if code >= 128 else string.ascii_lowercase.find(chr(code).lower()) + 1 for code in range(256))
 _CONTINUATION_BYTES = bytes(range(0x80, 0xC0))
+# An edge may give the model no symbol, and may write a byte that UTF-8 never uses, which is then left out.
+_SILENT, _NOTHING = _SYMBOLS, 0xFF
+_EDGE = np.dtype([("written", np.uint8), ("symbol", np.uint8), ("cost", np.float16)])
 
 
 class Deobfuscator:
     """Restores texts under ``costs``: the nats of each symbol (column) after each three symbols of a word (row)."""
 
     def __init__(self, costs: np.ndarray):
-        self._costs = costs
-        self._decoded: dict[bytes, bytes] = {}
+        self._costs = np.pad(costs, [(0, 0), (0, 1)])
+        edges = [list(_readings(code, last_symbol)) for code in range(256) for last_symbol in range(_SYMBOLS)]
+        self._edges = Ragged.of_lengths(np.array(list(chain(*edges)), _EDGE), np.array(list(map(len, edges))))
 
     def restore(self, texts: pa.Array) -> pa.Array:
         """The most likely plain form of each text, in lower case. A null gives an empty text."""
         text = Ragged.of_texts(_followed_by(pc.utf8_lower(texts), "\n\n"))
         starts, ends = _disguised_passages(text.values)
-        data, pieces, growth, copied = text.values.tobytes(), [], [0], 0
-        if len(self._decoded) > _REMEMBERED_PASSAGES:
-            self._decoded.clear()
-        for start, end in zip(starts.tolist(), ends.tolist(), strict=True):
-            passage = data[start:end]
-            if passage not in self._decoded:
-                self._decoded[passage] = self.decode(passage.decode()).encode()
-            pieces += data[copied:start], self._decoded[passage]
-            growth.append(len(pieces[-1]) - len(passage))
-            copied = end
-        offsets = text.offsets + np.cumsum(growth)[np.searchsorted(starts, text.offsets)]
-        restored = Ragged(np.frombuffer(b"".join([*pieces, data[copied:]]), np.uint8), offsets)
-        return pc.binary_slice(restored.to_binary(), 0, -2).cast(pa.large_string())
-
-    def decode(self, passage: str) -> str:
-        """The cheapest path through the lattice of one passage in lower case. Without a letter, it is no word."""
-        if not any(map(str.isalpha, passage)):
-            return passage
-        # For each context, the best path to it: its cost, and its characters as a linked list from the end.
-        paths = {0: (0.0, None)}
-        for char in passage:
-            extended = {}
-            for context, (cost, trail) in paths.items():
-                for written, symbol, disguise in readings(char, context % _SYMBOLS):
-                    spelling, after = self.step(context, symbol) if written else (0.0, context)
-                    total = cost + disguise + spelling
-                    if after not in extended or total < extended[after][0]:
-                        extended[after] = total, (written, trail)
-            ranked = sorted(extended.items(), key=lambda entry: entry[1][0])[:_BEAM_PATHS]
-            paths = {context: path for context, path in ranked if path[0] <= ranked[0][1][0] + _BEAM_NATS}
-        _, trail = paths[min(paths, key=lambda context: paths[context][0] + self.step(context, 0)[0])]
-        chars = []
-        while trail:
-            written, trail = trail
-            chars.append(written)
-        return "".join(reversed(chars))
-
-    def step(self, context: int, symbol: int) -> tuple[float, int]:
-        """The cost of a symbol in a context, and the context after it. Every word starts in context 0."""
-        return self._costs.item(context, symbol), symbol and (context * _SYMBOLS + symbol) % _CONTEXTS
-
-
-def readings(char: str, last_symbol: int) -> Iterator[tuple[str, int, float]]:
-    """The edges of the lattice for one character: what it may stand for, that symbol, and the cost of the disguise."""
-    own_symbol = _SYMBOL_OF[min(ord(char), 255)]
-    lookalikes = [(letter, _SYMBOL_OF[ord(letter)], _LOOKALIKE_COST) for letter in _LOOKALIKES.get(char, "")]
-    for written, symbol, cost in [(char, own_symbol, 0.0), *lookalikes]:
+        cuts = -((starts - ends) // _STRETCH_BYTES)
+        starts = np.repeat(starts, cuts) + _STRETCH_BYTES * ranges(0, cuts)
+        lengths = np.minimum(np.repeat(ends, cuts) - starts, _STRETCH_BYTES)
+        written = text.values.copy()
+        for part in bounded_slices(lengths, _DECODED_AT_ONCE):
+            places = ranges(starts[part], lengths[part])
+            written[places] = self._decode(Ragged.of_lengths(text.values[places], lengths[part]))
+        written[np.subtract.outer(text.offsets[1:], [1, 2])] = _NOTHING
+        dropped = np.flatnonzero(written == _NOTHING)
+        restored = Ragged(np.delete(written, dropped), text.offsets - np.searchsorted(dropped, text.offsets))
+        return restored.to_binary().cast(pa.large_string())
+
+    def _decode(self, passages: Ragged) -> np.ndarray:
+        """What each byte stands for on the cheapest path through its passage. All lattices advance side by side."""
+        # A closing line break leads all paths of a passage into context 0, where only the best one survives.
+        closed = Ragged.of_lengths(np.insert(passages.values, passages.offsets[1:], ord("\n")), passages.lengths + 1)
+        places = closed.offsets[:-1]
+        contexts, costs, steps = np.zeros_like(places), np.zeros(len(places)), []
+        while len(places):
+            edges = self._edges.take(closed.values[places].astype(np.int64) * _SYMBOLS + contexts % _SYMBOLS)
+            parents, symbols = edges.owners, edges.values["symbol"]
+            places, contexts = places[parents], contexts[parents]
+            costs = costs[parents] + edges.values["cost"] + self._costs[contexts, symbols]
+            shifted = (contexts * _SYMBOLS + symbols) % _CONTEXTS * (symbols > 0)
+            contexts = np.where(symbols == _SILENT, contexts, shifted)
+            best = _best_paths(places, contexts, costs)
+            goes_on = closed.values[places[best]] != ord("\n")
+            steps.append((places[best], edges.values["written"][best], parents[best], goes_on))
+            places, contexts, costs = (values[best[goes_on]] for values in (places + 1, contexts, costs))
+
+        result, chosen = np.empty_like(closed.values), places
+        for places, written, parents, goes_on in reversed(steps):
+            chosen = np.concatenate([np.flatnonzero(goes_on)[chosen], np.flatnonzero(~goes_on)])
+            result[places[chosen]] = written[chosen]
+            chosen = parents[chosen]
+        return np.delete(result, closed.offsets[1:] - 1)
+
+
+def _best_paths(places: np.ndarray, contexts: np.ndarray, costs: np.ndarray) -> np.ndarray:
+    """Of paths in the order of their places, the cheapest into each context, unless it is far behind the others."""
+    firsts = np.flatnonzero(np.diff(places, prepend=-1))
+    cheapest = np.repeat(np.minimum.reduceat(costs, firsts), np.diff(firsts, append=len(places)))
+    in_beam = np.flatnonzero(costs <= cheapest + _BEAM_NATS)
+    states = places * _CONTEXTS + contexts
+    ranked = in_beam[np.lexsort((costs[in_beam], states[in_beam]))]
+    return ranked[np.diff(states[ranked], prepend=-1) != 0]
+
+
+def _readings(code: int, last_symbol: int) -> Iterator[tuple[int, int, float]]:
+    """The edges of the lattice for one byte: what it may stand for, that symbol, and the cost of the disguise."""
+    own = code, _SILENT if code in _CONTINUATION_BYTES else _SYMBOL_OF[code], 0.0
+    lookalikes = [(letter, _SYMBOL_OF[letter], _LOOKALIKE_COST) for letter in _LOOKALIKES.get(chr(code), "").encode()]
+    for written, symbol, cost in [own, *lookalikes]:
         yield written, symbol, cost
-        if symbol == last_symbol and written in string.ascii_lowercase:
-            yield "", symbol, cost + _REPEAT_COST
-    if last_symbol and char in _FILLERS:
-        yield "", 0, _FILLER_COST
+        if symbol == last_symbol and chr(written) in string.ascii_lowercase:
+            yield _NOTHING, _SILENT, cost + _REPEAT_COST
+    if last_symbol and chr(code) in _FILLERS:
+        yield _NOTHING, _SILENT, _FILLER_COST
 
 
 def fit_deobfuscator(docs: DataFrame, text_col: str = "text") -> Deobfuscator:
@@ -160,6 +173,7 @@ def _disguised_passages(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The starts and ends of the passages whose lattice branches, in bytes that end with two line breaks.
 
     Those are words with a lookalike, a filler or a tripled letter in them, and runs of three or more lone characters.
+    Numbers and arithmetic, which have no letter, are none.
     """
 
     def among(members: bytes) -> np.ndarray:
@@ -184,4 +198,6 @@ def _disguised_passages(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     joins[1:-1] = is_lone[:-1] & may_end_run[1:] & (starts[1:] - ends[:-1] == 1)
     joins[1:-1] &= joins[:-2] | joins[2:]
     is_marked |= joins[:-1] | joins[1:]
-    return starts[is_marked & ~joins[:-1]], ends[is_marked & ~joins[1:]]
+    starts, ends = starts[is_marked & ~joins[:-1]], ends[is_marked & ~joins[1:]]
+    has_letter = Ragged.of_lengths(letter[ranges(starts, ends - starts)], ends - starts).reduce() > 0
+    return starts[has_letter], ends[has_letter]
