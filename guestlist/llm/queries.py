@@ -5,7 +5,6 @@ import warnings
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from guestlist.execution import materialize
 from guestlist.llm import tables
 from guestlist.llm.decontamination import find_contamination
 from guestlist.llm.jaccard import near_duplicate_classes
@@ -58,7 +57,7 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     text = F.col("text").cast("binary")
     size = F.coalesce(F.octet_length(text), F.lit(0)).cast("long") + 16
     docs = tables.documents(spark, data_dir).select("doc_id", size.alias("size"), F.crc32(text).alias("text_crc32"))
-    placed = assign_slots(assign_shards(materialize(docs), uniform_tree(SHARDS)), ["doc_id", "text_crc32"])
+    placed = assign_slots(assign_shards(docs, uniform_tree(SHARDS)), ["doc_id", "text_crc32"])
     grown = assign_shards(placed, expanded(uniform_tree(SHARDS)), shard_col="grown_shard")
     return grown.select("doc_id", "size", "text_crc32", F.lit("key").alias("law"), "shard", "slot", "grown_shard")
 

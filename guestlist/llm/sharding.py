@@ -14,8 +14,9 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from guestlist.llm.frames import boxed, column, unboxed
-from guestlist.session import shuffle_width
+from guestlist.execution import materialize
+from guestlist.llm.frames import boxed, broadcast_if_small, column, unboxed
+from guestlist.session import rows_per_task, shuffle_width
 
 _LEVELS = 3
 _SLICES_PER_SHARD = 4096
@@ -84,18 +85,22 @@ def _winning_child(parents: list[tuple], weights: dict[tuple, float]) -> Column:
 def assign_slots(rows: DataFrame, order_cols: Sequence[str] = ("doc_id",), shard_col: str = "shard") -> DataFrame:
     """``rows`` with a ``slot`` that counts each shard's rows from 0 without gaps, in a repeatable shuffled order.
 
-    The order comes from a hash of ``order_cols``; rows that tie in them get neighbouring slots. No task sorts a
-    whole shard: thousands of slices of it are numbered apart, and shifted by the sizes of the slices before.
+    The order comes from a hash of ``order_cols``, and rows that tie in them take their slots in any order. No task
+    sorts a whole shard: thousands of slices of it are numbered apart, and shifted by the sizes of the slices before.
+    A slice beyond ``spark.guestlist.rowsPerTask``, as from very many ties, is divided by the partitions that its rows
+    come from; only there does the order depend on the partitioning.
     """
-    order = F.struct(*map(column, order_cols))
+    order, place = F.struct(*map(column, order_cols)), ["shard", "part", "origin"]
     part = F.pmod(F.xxhash64(order), F.lit(_SLICES_PER_SHARD))
-    sliced = boxed(rows, shard=column(shard_col), part=part, order=order)
-    earlier = Window.partitionBy("shard").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    sizes = sliced.groupBy("shard", "part").count()
-    shifts = sizes.select("shard", "part", F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("shift"))
-    place = F.row_number().over(Window.partitionBy("shard", "part").orderBy(F.xxhash64("order"), "order"))
-    numbered = sliced.withColumn("place", place).join(shifts, ["shard", "part"])
-    return unboxed(numbered, slot=F.col("shift") + F.col("place") - 1)
+    sliced = materialize(boxed(rows, shard=column(shard_col), part=part, origin=F.spark_partition_id(), order=order))
+    overfull = sliced.groupBy("shard", "part").count().where(F.col("count") > rows_per_task(rows.sparkSession))
+    sliced = sliced.join(broadcast_if_small(materialize(overfull), 48), ["shard", "part"], "left")
+    sliced = sliced.withColumn("origin", F.when(F.col("count").isNull(), 0).otherwise(F.col("origin")))
+    earlier = Window.partitionBy("shard").orderBy("part", "origin").rowsBetween(Window.unboundedPreceding, -1)
+    shift = F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("shift")
+    shifts = sliced.groupBy(*place).count().select(*place, shift)
+    number = F.row_number().over(Window.partitionBy(*place).orderBy(F.xxhash64("order"), "order"))
+    return unboxed(sliced.withColumn("number", number).join(shifts, place), slot=F.col("shift") + F.col("number") - 1)
 
 
 def write_shards(rows: DataFrame, path: str, shard_col: str = "shard") -> None:

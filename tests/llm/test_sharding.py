@@ -49,6 +49,12 @@ def test_slots_have_no_gaps_and_ignore_partitioning(spark):
     assert_clashes_kept(rows)
 
 
+@pytest.mark.usefixtures("small_limits")
+def test_a_key_with_a_third_of_the_rows_is_numbered_without_gaps(spark):
+    rows = spark.range(900, numPartitions=4).selectExpr("if(id % 3 = 0, NULL, id) AS doc_id", "0 AS shard")
+    assert sorted(row.slot for row in assign_slots(rows).collect()) == list(range(900))
+
+
 def test_written_shards_hold_their_rows_in_slot_order(spark, tmp_path):
     write_shards(assign_slots(assign_shards(spark.range(500).toDF("doc_id"), uniform_tree(2))), str(tmp_path / "out"))
     slots = [pq.read_table(tmp_path / f"out/shard={shard}")["slot"].to_pylist() for shard in (0, 1)]
