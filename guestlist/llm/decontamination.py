@@ -122,7 +122,8 @@ def _occurrences(texts: DataFrame, benchmark: DataFrame, window_words: int) -> D
     candidate = F.slice("ahead", 1, F.col("length"))
     matched = positions.join(openings, "opening", "left").join(windows, F.xxhash64(candidate) == F.col("hash"), "left")
     kept = matched.where(F.col("hash").isNotNull() | (F.coalesce("position", F.lit(0)) == 0))
-    return kept.select("key", "n_words", "position", "length", "items", (candidate == F.col("window")).alias("verified"))
+    verified = (candidate == F.col("window")).alias("verified")
+    return kept.select("key", "n_words", "position", "length", "items", verified)
 
 
 def _report(

@@ -1,7 +1,8 @@
 """The wording of common licenses and their notices, as pairs of a label and a template.
 
 Case and punctuation do not count. ``<<beginOptional>>`` and ``<<endOptional>>`` enclose wording that may be left out,
-and ``<<var;name=...;max=N>>`` stands for up to N words of any kind.
+and ``<<var;name=...;max=N>>`` stands for up to N words of any kind. This is the markup of SPDX templates, except
+that their ``match`` patterns are not read: a region without ``max`` takes up to 16 words.
 """
 
 # The bare names of license families.

@@ -20,7 +20,8 @@ from guestlist.llm.license_templates import FAMILY_NAMES, NOTICES
 
 _ANY = -1
 _MARKUP = re.compile("<<(.*?)>>", re.DOTALL)
-_REPLACEABLE = re.compile(r"var;name=\w+;max=(\d+)")
+_REPLACEABLE = re.compile(r"var;.*?(?:;max=(\d+))?", re.DOTALL)
+_REPLACEABLE_WORDS = 16
 _MATCH_FIELDS = "template: int, label: string, first_word: bigint, last_word: bigint, mandatory_words: int"
 
 
@@ -66,14 +67,14 @@ class TemplateAutomaton:
                 for word in split_words(pa.array([part]), NOT_ALPHANUMERIC)[0].to_binary().to_pylist():
                     ends = [self._add_state(self._vocabulary.setdefault(word, len(self._vocabulary)), ends)]
                     mandatory += not before_optional
-            elif part == "beginOptional":
+            elif part.partition(";")[0] == "beginOptional":
                 before_optional.append(ends)
             elif part == "endOptional" and before_optional:
                 ends = sorted({*ends, *before_optional.pop()})
             elif replaceable := _REPLACEABLE.fullmatch(part):
                 # A match starts at wording, so a region at the very beginning takes no words.
                 chain = [state for state in ends if state]
-                for _ in range(int(replaceable[1])):
+                for _ in range(int(replaceable[1] or _REPLACEABLE_WORDS)):
                     chain = [self._add_state(_ANY, chain)]
                     ends = ends + chain
             else:

@@ -29,6 +29,7 @@ def test_automata_accept_what_the_same_regular_expressions_accept():
         "a <<beginOptional>>b <<beginOptional>>c<<endOptional>> a<<endOptional>> c": "a(bc?a)?c",
         "<<beginOptional>>c<<endOptional>> b <<var;name=x;max=3>> b <<beginOptional>>a<<endOptional>>": "c?b.{0,3}ba?",
         "a a": "aa",
+        'x <<var;name="holder";original="c";match=".+">> x': "x.{0,16}x",
     }
     random = Random(1)
     texts = ["".join(random.choices("abcx", k=random.randrange(14))) for _ in range(400)]
