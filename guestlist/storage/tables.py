@@ -64,9 +64,10 @@ class DeliveryTable:
         self.schema = StructType.fromDDL(schema)
         self.deliveries: dict[int, Version] = {}
 
-        starts = sorted(int(files.partition_value(era)) for era in files.find(workspace.spark, self._path, "era=*"))
-        rolled_up = Versions(workspace.spark, f"{self._path}/rollups").complete if len(starts) > 1 else []
-        self._eras = {start: self._open_era(start) for start in [0, *starts][len(rolled_up) :]}
+        starts = [int(files.partition_value(era)) for era in files.find(workspace.spark, self._path, "era=*")]
+        rolled_up = Versions(workspace.spark, f"{self._path}/rollups").complete if starts else []
+        covered = max((version.labels["delivery"] for version in rolled_up), default=-1)
+        self._eras = {start: self._open_era(start) for start in sorted([0, *starts]) if start > covered}
         for version in chain(rolled_up, *(era.complete for era in self._eras.values())):
             self.deliveries[version.labels["delivery"]] = version
 

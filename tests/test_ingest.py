@@ -17,7 +17,7 @@ from guestlist.storage.workspace import Workspace
 from guestlist.streaming.drills import Outage
 from guestlist.streaming.ingest import FanOut, Ingest
 from guestlist.streaming.outputs import TextArchive
-from tests.builders import START, frame, group, message, send
+from tests.builders import frame, group, message, send
 from tests.comparing import assert_same_rows, duckdb_rows
 
 

@@ -149,6 +149,16 @@ def test_a_start_lists_only_roll_ups_and_the_last_two_eras(spark, workspace, mon
     assert spark.sql(f"SHOW PARTITIONS {reopened.name}").count() == 6
 
 
+@pytest.mark.usefixtures("small_limits")
+def test_a_stop_right_after_a_roll_up_loses_and_doubles_nothing(spark, workspace):
+    for delivery in range(1, 7):
+        if delivery % 2 == 0:
+            with pytest.raises(PySparkException):
+                DeliveryTable(workspace, "log", "seq bigint").append(spark.sql("SELECT array() AS seq"), delivery)
+        DeliveryTable(workspace, "log", "seq bigint").append(numbers(spark, delivery, delivery + 1), delivery)
+    assert values(DeliveryTable(workspace, "log", "seq bigint").read()) == list(range(1, 7))
+
+
 def test_many_folders_are_published_and_join_existing_ones(spark, tmp_path):
     for folder in [*(f"staged/folder=batch-{number}" for number in range(2_000)), "archive/batch-7"]:
         (tmp_path / folder).mkdir(parents=True)
