@@ -55,7 +55,6 @@ class Weights(NamedTuple):
 
 class _Activations(NamedTuple):
     context: np.ndarray
-    current: np.ndarray
     queries: np.ndarray
     attention: np.ndarray
     gathered: np.ndarray
@@ -65,13 +64,22 @@ class _Activations(NamedTuple):
 
 
 class _Choices(NamedTuple):
-    """One row for each node on the path of each target: that target's place, its branch, and the odds of all."""
+    """One row for each node on the path of each target.
+
+    It has the target's place, the edge that it takes, the odds of all branches without the node's bias, and their
+    sum with it.
+    """
 
     tokens: np.ndarray
-    branches: np.ndarray
+    edges: np.ndarray
     odds: np.ndarray
+    totals: np.ndarray
     rows_of_node: dict[int, slice]
 
+    def taken(self) -> np.ndarray:
+        """Where each row's own branch lies in the flattened odds."""
+        return np.arange(0, self.odds.size, _BRANCHES) + (self.edges & (_BRANCHES - 1))
+
 
 class AttentionModel:
     """A model over the ids below ``len(counts)``. Until it is trained, it predicts their shares of ``counts``.
@@ -106,12 +114,12 @@ class AttentionModel:
 
     def log_probabilities(self, windows: np.ndarray) -> np.ndarray:
         """The natural logarithm of the probability of each predicted id of each window; 0 for padding."""
-        weights, result = self.weights(self.parameters), self._leaf_shares[windows[:, -STRIDE:]]
+        weights, result = self.weights(self.parameters), self._leaf_shares.take(windows[:, -STRIDE:])
         for start in range(0, len(windows), _SCORING_WINDOWS):
-            symbols = self._symbols[windows[start : start + _SCORING_WINDOWS]]
+            symbols = self._symbols.take(windows[start : start + _SCORING_WINDOWS])
             choices = self._choose(weights, _attend(weights, symbols[:, :-1]).hidden, symbols[:, -STRIDE:].ravel())
-            chosen = choices.odds[np.arange(len(choices.odds)), choices.branches] / _row_sums(choices.odds)
-            by_token = np.bincount(choices.tokens, np.log(chosen), len(symbols) * STRIDE)
+            chosen = np.log(choices.odds.take(choices.taken()) / choices.totals) + weights.node_bias.take(choices.edges)
+            by_token = np.bincount(choices.tokens, chosen, len(symbols) * STRIDE)
             result[start : start + _SCORING_WINDOWS] += by_token.reshape(-1, STRIDE)
         return result
 
@@ -122,25 +130,24 @@ class AttentionModel:
         state = _attend(weights, symbols[:, :-1])
         choices = self._choose(weights, state.hidden, symbols[:, -STRIDE:].ravel())
 
-        d_logits = choices.odds / _row_sums(choices.odds)[:, None]
-        d_logits[np.arange(len(d_logits)), choices.branches] -= 1
+        d_logits = choices.odds * np.exp(weights.node_bias)[choices.edges // _BRANCHES] / choices.totals[:, None]
+        d_logits.reshape(-1)[choices.taken()] -= 1
         d_hidden = np.zeros_like(state.hidden)
         for node, rows in choices.rows_of_node.items():
             slopes.nodes[node] = state.hidden[choices.tokens[rows]].T @ d_logits[rows]
             slopes.node_bias[node] = d_logits[rows].sum(axis=0)
             d_hidden[choices.tokens[rows]] += d_logits[rows] @ weights.nodes[node].T
 
-        d_expanded = (d_hidden @ weights.down.T) * (state.expanded > 0)
-        d_attended = d_hidden + d_expanded @ weights.up.T
-        d_gathered = (d_attended @ weights.value.T).reshape(-1, STRIDE, _WIDTH)
+        d_hidden = d_hidden.reshape(state.attended.shape)
+        d_expanded = _through(state.expanded, weights.down, d_hidden, slopes.down) * (state.expanded > 0)
+        d_attended = _through(state.attended, weights.up, d_expanded, slopes.up) + d_hidden
+        d_gathered = _through(state.gathered, weights.value, d_attended, slopes.value)
         d_scores = state.attention * (d_gathered @ state.context.mT)
         d_scores -= state.attention * _row_sums(d_scores)[..., None]
-        d_queries = (d_scores @ state.context).reshape(-1, _WIDTH)
         d_context = state.attention.mT @ d_gathered + d_scores.mT @ state.queries
-        d_context[:, -STRIDE:] += (d_attended + d_queries @ weights.query_key.T).reshape(-1, STRIDE, _WIDTH)
+        d_current = _through(state.context[:, -STRIDE:], weights.query_key, d_scores @ state.context, slopes.query_key)
+        d_context[:, -STRIDE:] += d_current + d_attended
 
-        slopes.down[:], slopes.up[:] = state.expanded.T @ d_hidden, state.attended.T @ d_expanded
-        slopes.value[:], slopes.query_key[:] = state.gathered.T @ d_attended, state.current.T @ d_queries
         slopes.distance_bias[:] = np.bincount(_DISTANCES[_IS_VISIBLE], d_scores.sum(axis=0)[_IS_VISIBLE])
         cells = np.add.outer(symbols[:, :-1] * _WIDTH, np.arange(_WIDTH))
         np.add.at(slopes.embedding.reshape(-1), cells.ravel(), d_context.ravel())
@@ -161,32 +168,46 @@ class AttentionModel:
         order = np.argsort(targets)
         cuts = np.searchsorted(targets[order], self._borders)
         sizes = cuts[:, -1] - cuts[:, 0]
-        tokens, ends = order[ranges(cuts[:, 0], sizes)], np.cumsum(sizes)
-        rows_of_node = {node: slice(ends[node] - sizes[node], ends[node]) for node in np.flatnonzero(sizes)}
-        inputs, logits = hidden.take(tokens, axis=0), np.repeat(weights.node_bias, sizes, axis=0)
+        tokens, inputs, priors = order[ranges(cuts[:, 0], sizes)], hidden.take(order, axis=0), np.exp(weights.node_bias)
+        odds, totals = np.empty((len(tokens), _BRANCHES), hidden.dtype), np.empty(len(tokens), hidden.dtype)
+        rows_of_node, filled, nodes = {}, 0, np.flatnonzero(sizes)
+        for node, first, size in zip(nodes.tolist(), cuts[nodes, 0].tolist(), sizes[nodes].tolist(), strict=True):
+            rows_of_node[node], filled = slice(filled, filled + size), filled + size
+            np.dot(inputs[first : first + size], weights.nodes[node], out=odds[rows_of_node[node]])
+        _exp_in_place(odds)
         for node, rows in rows_of_node.items():
-            logits[rows] += inputs[rows] @ weights.nodes[node]
-        branches = np.repeat(np.tile(np.arange(_BRANCHES), len(cuts)), np.diff(cuts).ravel())
-        return _Choices(tokens, branches, _exp_in_place(logits), rows_of_node)
+            np.dot(odds[rows], priors[node], out=totals[rows])
+        return _Choices(tokens, np.repeat(np.arange(priors.size), np.diff(cuts).ravel()), odds, totals, rows_of_node)
 
 
 def _attend(weights: Weights, symbols: np.ndarray) -> _Activations:
     """Run the layers for the last `STRIDE` positions of each row, each seeing only itself and those before."""
     context = weights.embedding.take(symbols, axis=0)
-    current = context[:, -STRIDE:].reshape(-1, _WIDTH)
-    queries = (current @ weights.query_key).reshape(-1, STRIDE, _WIDTH)
+    current = context[:, -STRIDE:]
+    # One small product per window is about twice as fast as a single tall one.
+    queries = current @ weights.query_key
     attention = _exp_in_place(queries @ context.mT)
     attention *= np.exp(weights.distance_bias)[_DISTANCES] * _IS_VISIBLE
     attention /= _row_sums(attention)[..., None]
-    gathered = (attention @ context).reshape(-1, _WIDTH)
-    attended = current + gathered @ weights.value
-    expanded = np.maximum(attended @ weights.up, 0)
-    hidden = attended + expanded @ weights.down
-    return _Activations(context, current, queries, attention, gathered, attended, expanded, hidden)
+    gathered = attention @ context
+    attended = gathered @ weights.value
+    attended += current
+    expanded = attended @ weights.up
+    hidden = np.clip(expanded, 0, np.inf, out=expanded) @ weights.down
+    hidden += attended
+    return _Activations(context, queries, attention, gathered, attended, expanded, hidden.reshape(-1, _WIDTH))
+
+
+def _through(inputs: np.ndarray, matrix: np.ndarray, d_outputs: np.ndarray, slope: np.ndarray) -> np.ndarray:
+    """Pass a gradient back through ``inputs @ matrix``, and leave that of the matrix in ``slope``."""
+    np.dot(inputs.reshape(-1, _WIDTH).T, d_outputs.reshape(-1, _WIDTH), out=slope)
+    return d_outputs @ np.ascontiguousarray(matrix.T)
 
 
 def _exp_in_place(logits: np.ndarray) -> np.ndarray:
-    return np.exp(np.clip(logits, -_MAX_LOGIT, _MAX_LOGIT, out=logits), out=logits)
+    if max(logits.max(), -logits.min()) > _MAX_LOGIT:
+        np.clip(logits, -_MAX_LOGIT, _MAX_LOGIT, out=logits)
+    return np.exp(logits, out=logits)
 
 
 def _row_sums(values: np.ndarray) -> np.ndarray:

@@ -7,6 +7,7 @@ Words are runs of anything but ASCII white space, with A-Z in lower case. The se
 import copy
 import math
 from collections.abc import Iterator
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -17,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from guestlist.execution import materialize, spread
-from guestlist.llm.arrays import WHITESPACE, Ragged, mixed, ranges, split_words, word_hashes
+from guestlist.llm.arrays import WHITESPACE, Ragged, mixed, ranges, split_words
 from guestlist.llm.attention import CONTEXT, PADDING, STRIDE, AttentionModel, cut_windows
 from guestlist.llm.frames import column, python_text
 from guestlist.llm.subwords import Subwords
@@ -64,14 +65,16 @@ def score_likelihood(
     """
     is_held_out = F.coalesce(F.lit(held_out), F.lit(False)).alias("held_out")
     rows = docs.select(column(id_col).alias("id"), is_held_out, python_text(docs.sparkSession, text_col).alias("text"))
-    blocks = store_blocks(rows.withColumn("seed", F.xxhash64("id", "text")))
-    answers = materialize(tally(blocks, _token_hashes))
+    blocks = store_blocks(rows.withColumn("seed", F.xxhash64("id", "text")), partial(_encoded, subwords))
+    token_hashes = partial(_token_hashes, subwords.starts_with_blank)
+    answers = materialize(tally(blocks, token_hashes))
     train_tokens, vocabulary = (total or 0 for total in answers.agg(F.sum("counted"), F.sum("distinct")).first())
-    model = _fit(blocks, subwords, train_tokens, training)
+    end_id = subwords.size
+    model = _fit(blocks, end_id, train_tokens, training)
 
     def score(rows: pa.RecordBatch, tokens: Ragged, counts: np.ndarray) -> pa.Table:
-        ids = subwords.encode(_spaced(*split_words(rows["text"], WHITESPACE)))
-        windows, n_windows = cut_windows(ids, subwords.size)
+        ids = Ragged.of_lists(rows["ids"])
+        windows, n_windows = cut_windows(ids, end_id)
         shares = np.log10((counts + _SMOOTHING) / (train_tokens + _SMOOTHING * (vocabulary + 1)))
         results = {
             "n_tokens": tokens.lengths,
@@ -87,31 +90,37 @@ def score_likelihood(
         f"id {rows.schema['id'].dataType.simpleString()}, held_out boolean, n_tokens bigint, n_known bigint,"
         " train_tokens bigint, base_score double, score double, n_subwords bigint"
     )
-    return with_totals(blocks, answers, _token_hashes, score, schema).withColumnRenamed("id", id_col)
+    return with_totals(blocks, answers, token_hashes, score, schema).withColumnRenamed("id", id_col)
 
 
-def _token_hashes(rows: pa.RecordBatch) -> tuple[Ragged, np.ndarray]:
+def _encoded(subwords: Subwords, rows: pa.RecordBatch) -> pa.RecordBatch:
+    """The rows with ``n_tokens`` and the subword ``ids`` in place of the text. Each word is encoded by itself."""
     words, offsets = split_words(rows["text"], WHITESPACE)
-    tokens = Ragged(np.insert(word_hashes(words), offsets[1:], _END_HASH), offsets + np.arange(len(offsets)))
-    return tokens, ~rows["held_out"].to_numpy(zero_copy_only=False)
-
-
-def _spaced(words: Ragged, offsets: np.ndarray) -> Ragged:
-    """The bytes of each text as its words with a blank before each."""
     blanks = words.offsets + np.arange(len(words.offsets))
     data, is_letter = np.full(blanks[-1], ord(" "), np.uint8), np.ones(blanks[-1], bool)
     is_letter[blanks[:-1]] = False
     data[is_letter] = words.values
-    return Ragged(data, blanks[offsets])
+    ids = subwords.encode(Ragged(data, blanks))
+    counted = rows.drop_columns("text").append_column("n_tokens", pa.array(np.diff(offsets) + 1))
+    return counted.append_column("ids", Ragged(ids.values, ids.offsets[offsets]).to_lists())
+
+
+def _token_hashes(starts_word: np.ndarray, rows: pa.RecordBatch) -> tuple[Ragged, np.ndarray]:
+    """Subwords spell a word without loss, so its ids stand for it."""
+    ids = Ragged.of_lists(rows["ids"])
+    borders = np.append(np.flatnonzero(starts_word.take(ids.values)), len(ids.values))
+    placed = mixed(((ranges(1, np.diff(borders)) << 32) + ids.values).view(np.uint64))
+    tokens = np.insert(Ragged(placed, borders).reduce(), np.searchsorted(borders, ids.offsets[1:]), _END_HASH)
+    return Ragged.of_lengths(tokens, rows["n_tokens"].to_numpy()), ~rows["held_out"].to_numpy(zero_copy_only=False)
 
 
-def _fit(blocks: Blocks, subwords: Subwords, train_tokens: int, training: Training) -> AttentionModel:
+def _fit(blocks: Blocks, end_id: int, train_tokens: int, training: Training) -> AttentionModel:
     """Shape a model by the counts of all training subwords, and train it."""
     per_replica = training.averagings * training.steps * training.minibatch_windows
     replicas = max(1, math.ceil(training.windows_per_word * train_tokens / per_replica))
-    gathered = materialize(_counts_and_windows(blocks, subwords, replicas * per_replica / max(train_tokens, 1)))
+    gathered = materialize(_counts_and_windows(blocks, end_id, replicas * per_replica / max(train_tokens, 1)))
     totals = gathered.select(F.inline("counts")).groupBy("id").agg(F.sum("count").alias("count")).toArrow()
-    counts = np.zeros(subwords.size + 1, np.int64)
+    counts = np.zeros(end_id + 1, np.int64)
     counts[totals["id"].to_numpy()] = totals["count"].to_numpy()
     model = AttentionModel(counts)
     windows = gathered.select(F.inline("windows")).withColumn("replica", F.pmod(F.xxhash64("draw"), F.lit(replicas)))
@@ -121,7 +130,7 @@ def _fit(blocks: Blocks, subwords: Subwords, train_tokens: int, training: Traini
     return model
 
 
-def _counts_and_windows(blocks: Blocks, subwords: Subwords, windows_per_token: float) -> DataFrame:
+def _counts_and_windows(blocks: Blocks, end_id: int, windows_per_token: float) -> DataFrame:
     """For each block's training texts, the ``counts`` of their subwords and the ``windows`` drawn from them."""
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -129,12 +138,11 @@ def _counts_and_windows(blocks: Blocks, subwords: Subwords, windows_per_token: f
             rows = rows.filter(~rows["held_out"].to_numpy(zero_copy_only=False))
             if not len(rows):
                 continue
-            words, offsets = split_words(rows["text"], WHITESPACE)
-            windows, n_windows = cut_windows(subwords.encode(_spaced(words, offsets)), subwords.size)
+            windows, n_windows = cut_windows(Ragged.of_lists(rows["ids"]), end_id)
             targets = windows[:, -STRIDE:]
             counts = np.bincount(targets[targets != PADDING])
             counts = pa.StructArray.from_arrays([np.flatnonzero(counts), counts[counts > 0]], ["id", "count"])
-            drawn = _draw(windows, n_windows, rows["seed"].to_numpy(), windows_per_token * (np.diff(offsets) + 1))
+            drawn = _draw(windows, n_windows, rows["seed"].to_numpy(), windows_per_token * rows["n_tokens"].to_numpy())
             lists = [pa.ListArray.from_arrays([0, len(values)], values) for values in (counts, drawn)]
             yield pa.record_batch(lists, ["counts", "windows"])
 

@@ -45,6 +45,8 @@ class Subwords:
         self.size = max(ids.values()) + 1
         self._token_bytes = np.zeros(self.size, np.int64)
         self._token_bytes[list(ids.values())] = list(map(len, ids))
+        self.starts_with_blank = np.zeros(self.size, bool)
+        self.starts_with_blank[[number for token, number in ids.items() if token.startswith(b" ")]] = True
         self._fast: Encoding | None = None
         self._general: Tokenizer | None = None
 

@@ -30,16 +30,16 @@ class Blocks(NamedTuple):
     text_bytes: int
 
 
-def store_blocks(rows: DataFrame) -> Blocks:
-    """Pack rows with a column ``text`` into blocks where they are, without a shuffle."""
+def store_blocks(rows: DataFrame, convert: Callable[[pa.RecordBatch], pa.RecordBatch] | None = None) -> Blocks:
+    """Pack rows with a column ``text``, or what ``convert`` makes of them, into blocks, without a shuffle."""
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
         for batch in batches:
             for part in text_slices(batch["text"]):
-                sink = pa.BufferOutputStream()
-                with pa.ipc.new_stream(sink, batch.schema, options=options) as writer:
-                    writer.write_batch(batch[part])
+                sink, block = pa.BufferOutputStream(), convert(batch[part]) if convert else batch[part]
+                with pa.ipc.new_stream(sink, block.schema, options=options) as writer:
+                    writer.write_batch(block)
                 size = batch["text"][part].nbytes
                 yield pa.record_batch({"text_bytes": [size], "payload": [sink.getvalue().to_pybytes()]})
 
