@@ -1,8 +1,8 @@
 """From raw documents to packed training sequences.
 
 Each stage takes ``(spark, docs, sf_dir)``: the documents that the stage before it kept, and the data folder with the
-``labels`` and the ``benchmark``. All but the last return the five columns of ``documents`` and drop any others. Rows
-with nulls or empty texts pass through, and no documents give no rows.
+labelled examples and the benchmark. All but the last return the five columns of ``documents`` and drop any others.
+Rows with nulls or empty texts pass through, and no documents give no rows.
 """
 
 import uuid
@@ -15,18 +15,18 @@ from guestlist.llm.decontamination import remove_documents
 from guestlist.llm.jaccard import drop_near_duplicates
 from guestlist.llm.packing import cut_pieces, pack
 from guestlist.llm.pseudonyms import pseudonymize
-from guestlist.llm.queries import pseudonym_secret
+from guestlist.llm.queries import pseudonym_secret, toxicity_model
 from guestlist.llm.subwords import Subwords
-from guestlist.llm.toxicity import TOXIC_FROM, fit_toxicity, score_toxicity
+from guestlist.llm.toxicity import TOXIC_FROM, score_toxicity
 from guestlist.session import shared_folder
 
 DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
 
 def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that score as toxic. The labels that `toxicity_scores` holds out stay unused here too."""
-    model = fit_toxicity(docs, tables.labels(spark, sf_dir).where(~tables.in_fold(2, 4)))
-    return score_toxicity(docs, model).where(F.col("score") < TOXIC_FROM).select(DOCUMENT_COLUMNS)
+    """Drop the documents that score as toxic under the model of the data folder's labelled documents."""
+    scored = score_toxicity(docs, toxicity_model(spark, sf_dir))
+    return scored.where(F.col("score") < TOXIC_FROM).select(DOCUMENT_COLUMNS)
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -106,9 +106,8 @@ def nearest_neighbours(
     """
     if index is None:
         return _nearest(no_rows(queries.sparkSession, _HITS), k)
-    queries = _usable(queries, id_col, vector_col).where(F.size("vector") == len(index.quantizer.origin))
-    queries = materialize(queries.withColumnRenamed("id", "query_id"))
-    probes = _lists_to_probe(index, hash_sample(queries, "query_id", calibration_queries, queries.count()), k, recall)
+    queries, sample = _queries_and_sample(index, _usable(queries, id_col, vector_col), calibration_queries)
+    probes = _lists_to_probe(index, sample, k, recall)
 
     unbounded = queries.withColumn("bound", F.lit(math.inf))
     first = materialize(_nearest(_scan(index, _visits(index, unbounded, k, None), k, confidence), k))
@@ -118,6 +117,26 @@ def nearest_neighbours(
     return _nearest(first.drop("rank").unionByName(second), k)
 
 
+def measure_recall(
+    index: VectorIndex,
+    queries: DataFrame,
+    found: DataFrame,
+    k: int = 10,
+    sample_queries: int = 1000,
+    id_col: str = "vec_id",
+    vector_col: str = "embedding",
+) -> float | None:
+    """The share of the true neighbours of at most ``sample_queries`` that were ``found``; None if they have none."""
+    _, sample = _queries_and_sample(index, _usable(queries, id_col, vector_col), sample_queries)
+    truth = _brute_force(index, sample, k).select("query_id", "vec_id")
+    return truth.join(found, truth.columns, "left").selectExpr("avg(int(rank IS NOT NULL))").first()[0]
+
+
+def _queries_and_sample(index: VectorIndex, usable: DataFrame, limit: int) -> tuple[DataFrame, pa.Table]:
+    queries = materialize(usable.where(F.size("vector") == len(index.quantizer.origin)).toDF("query_id", "vector"))
+    return queries, hash_sample(queries, "query_id", limit, queries.count()).toArrow()
+
+
 def _usable(vectors: DataFrame, id_col: str, vector_col: str) -> DataFrame:
     rows = vectors.select(column(id_col).cast("long").alias("id"), column(vector_col).alias("vector"))
     if rows.schema["vector"].dataType.simpleString() != "array<float>":
@@ -135,16 +154,25 @@ def _nearest(hits: DataFrame, k: int) -> DataFrame:
     return hits.select("query_id", rank.alias("rank"), *hits.columns[1:]).where(F.col("rank") <= k)
 
 
-def _lists_to_probe(index: VectorIndex, sample: DataFrame, k: int, recall: float) -> int:
-    """Search the sampled queries by brute force, and see how far down their order of lists the neighbours lie."""
-    sample, centroids = sample.toArrow(), index.quantizer.centroids
-    query_ids, queries = sample["query_id"].to_numpy(), _matrix(sample["vector"], centroids.shape[1])
+def _lists_to_probe(index: VectorIndex, sample: pa.Table, k: int, recall: float) -> int:
+    """How far down the sampled queries' order of lists their true neighbours lie."""
+    centroids = index.quantizer.centroids
+    places = squared_distances(_matrix(sample["vector"], centroids.shape[1]), centroids).argsort().argsort()
+    places = dict(zip(sample["query_id"].to_pylist(), places, strict=True))
+    depths = [places[hit.query_id][hit.list] for hit in _brute_force(index, sample, k).collect()]
+    return 1 + int(np.quantile(depths or [0], recall, method="higher"))
+
+
+def _brute_force(index: VectorIndex, sample: pa.Table, k: int) -> DataFrame:
+    """The true neighbours of a few queries, with the ``list`` that each lies in."""
+    dimensions = len(index.quantizer.origin)
+    query_ids, queries = sample["query_id"].to_numpy(), _matrix(sample["vector"], dimensions)
 
     def search(segments: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         to_beat = np.full((len(queries), k), np.inf)
         for segment in (batch.slice(row, 1) for batch in segments for row in range(len(batch))):
             ids = Ragged.of_lists(segment["ids"]).values
-            distances = squared_distances(queries, _matrix(segment["originals"], centroids.shape[1]))
+            distances = squared_distances(queries, _matrix(segment["originals"], dimensions))
             distances[np.equal.outer(query_ids, ids)] = np.inf
             merged = np.hstack([to_beat, distances])
             best = np.argpartition(merged, k - 1)[:, :k]
@@ -154,9 +182,7 @@ def _lists_to_probe(index: VectorIndex, sample: DataFrame, k: int, recall: float
             lists = pa.repeat(segment["list"][0], np.count_nonzero(is_new))
             yield pa.record_batch([*hits, lists], ["query_id", "vec_id", "score", "list"])
 
-    truth = _nearest(index.segments.drop("blocks").mapInArrow(search, f"{_HITS}, list bigint"), k).collect()
-    places = dict(zip(query_ids, squared_distances(queries, centroids).argsort().argsort(), strict=True))
-    return 1 + int(np.quantile([places[hit.query_id][hit.list] for hit in truth] or [0], recall, method="higher"))
+    return _nearest(index.segments.drop("blocks").mapInArrow(search, f"{_HITS}, list bigint"), k)
 
 
 def _visits(index: VectorIndex, queries: DataFrame, k: int, probes: int | None) -> DataFrame:

@@ -17,11 +17,13 @@ from guestlist.llm.packing import cut_pieces, pack
 from guestlist.llm.pseudonyms import pseudonymize
 from guestlist.llm.sharding import assign_shards, assign_slots, expanded, uniform_tree
 from guestlist.llm.subwords import Subwords
-from guestlist.llm.toxicity import TOXIC_FROM, fit_toxicity, score_toxicity
+from guestlist.llm.toxicity import TOXIC_FROM, ToxicityModel, fit_toxicity, score_toxicity
 
 PSEUDONYM_SECRET = "spark.guestlist.pseudonymSecret"
 SHARDS = 40
 
+_ROW_OVERHEAD_BYTES = 16
+
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each document repeats 13-word windows of the benchmark, and from which items."""
@@ -39,10 +41,9 @@ def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely each document is toxic. The labels of a quarter of the documents are held out, to measure it by."""
-    docs, held_out = tables.documents(spark, data_dir), tables.in_fold(2, 4)
-    scored = score_toxicity(docs, fit_toxicity(docs, tables.labels(spark, data_dir).where(~held_out)))
+    scored = score_toxicity(tables.documents(spark, data_dir), toxicity_model(spark, data_dir))
     predicted = (F.col("score") >= TOXIC_FROM).cast("int")
-    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
+    return scored.select("doc_id", tables.in_fold(2, 4).alias("held_out"), "score", predicted.alias("predicted"))
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,8 +55,8 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's shard and slot among 40 shards in four regions, and its shard once a 41st opens a fifth."""
-    text = F.col("text").cast("binary")
-    size = F.coalesce(F.octet_length(text), F.lit(0)).cast("long") + 16
+    text = F.coalesce("text", F.lit("")).cast("binary")
+    size = F.octet_length(text).cast("long") + _ROW_OVERHEAD_BYTES
     docs = tables.documents(spark, data_dir).select("doc_id", size.alias("size"), F.crc32(text).alias("text_crc32"))
     placed = assign_slots(assign_shards(docs, uniform_tree(SHARDS)), ["doc_id", "text_crc32"])
     grown = assign_shards(placed, expanded(uniform_tree(SHARDS)), shard_col="grown_shard")
@@ -101,6 +102,25 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return score_likelihood(tables.documents(spark, data_dir), Subwords(), tables.in_fold(0, 10))
 
 
+QUERIES = (
+    benchmark_contamination,
+    embedding_neighbours,
+    toxicity_scores,
+    document_languages,
+    document_shards,
+    pseudonymized_documents,
+    packed_pieces,
+    near_duplicate_components,
+    license_labels,
+    language_model_scores,
+)
+
+
+def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
+    """The model of a data folder's documents and of the labels that `toxicity_scores` does not hold out."""
+    return fit_toxicity(tables.documents(spark, data_dir), tables.labels(spark, data_dir).where(~tables.in_fold(2, 4)))
+
+
 def pseudonym_secret(spark: SparkSession) -> bytes:
     """The setting ``spark.guestlist.pseudonymSecret``, or with a warning a public value that is only fit for trials."""
     secret = spark.conf.get(PSEUDONYM_SECRET, None)

@@ -7,7 +7,7 @@ import pyarrow as pa
 import pytest
 
 from guestlist.llm.dimension_scan import fit_quantizer, surviving_pairs
-from guestlist.llm.neighbours import build_index, nearest_neighbours
+from guestlist.llm.neighbours import build_index, measure_recall, nearest_neighbours
 from tests.comparing import assert_same_rows
 from tests.llm.corpora import with_clashes
 
@@ -51,8 +51,10 @@ def test_odd_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
     usable = [(1, [1, 0]), (1, [1, 0]), (2, [1, 3]), (3, [1, -3]), (3, [7, 7]), (4, [2.0**127, 2.0**127])]
     odd = [None, [], [0, -0.0], [1, None], [1, math.nan], [math.inf, 1], [1, 0, 0]]
     vectors = vectors_of(spark, [*usable, *enumerate(odd, 10), (None, [1, 0])])
-    found = nearest_neighbours(build_index(vectors), vectors.where("vec_id NOT IN (2, 3, 4)"))
+    index, queries = build_index(vectors), vectors.where("vec_id NOT IN (2, 3, 4)")
+    found = nearest_neighbours(index, queries)
     assert_same_rows(found, [(1, 1, 2, 3.0), (1, 2, 3, 3.0), (1, 3, 4, 2.0**127.5)])
+    assert measure_recall(index, queries, found.where("rank > 1")) == pytest.approx(2 / 3)
 
 
 @pytest.mark.parametrize("rows", [[(0, None)], [(0, [1.0])], [(1, [1.0]), (2, [2.0])]], ids=["none", "one", "no query"])

@@ -1,6 +1,5 @@
 """The ready-made corpus queries and the pipeline, on the sample tables and on empty ones."""
 
-import inspect
 import math
 import re
 import zlib
@@ -12,16 +11,13 @@ import pytest
 
 import corpus_pipeline
 from guestlist.llm import queries, tables
+from guestlist.llm.__main__ import main
 from guestlist.plans.expected_sql import sql_for
 from tests.comparing import assert_same_rows, duckdb_rows
 from tests.llm.corpora import prose, with_clashes
 
 TABLES = ("documents", "labels", "benchmark", "embeddings")
-QUERIES = {
-    name: function
-    for name, function in inspect.getmembers(queries, inspect.isfunction)
-    if list(inspect.signature(function).parameters) == ["spark", "data_dir"]
-}
+QUERIES = {query.__name__: query for query in queries.QUERIES}
 
 
 def write_tables(folder, sample_dir, **rows):
@@ -61,8 +57,9 @@ def test_languages_of_held_out_documents(spark, sample_dir):
     assert identified.where("held_out").selectExpr("avg(int(lang_pred = lang))").first()[0] >= 0.98
 
 
-def test_packing_comes_close_to_the_fewest_sequences(spark, sample_dir):
-    pieces = queries.packed_pieces(spark, sample_dir)
+def test_packing_from_the_command_line_comes_close_to_the_fewest_sequences(spark, sample_dir, tmp_path):
+    main(["packed_pieces", "--data-dir", sample_dir, "--output", str(tmp_path / "out")])
+    pieces = spark.read.parquet(str(tmp_path / "out"))
     sequences, tokens = pieces.selectExpr("count(DISTINCT sequence_id)", "sum(length)").first()
     assert sequences <= 1.005 * math.ceil(tokens / 1024)
 
