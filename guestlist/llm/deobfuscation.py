@@ -41,8 +41,12 @@ _FILLERS = " .-_*~/"
 # At the end of a word, these are just punctuation.
 _CLOSING_MARKS = "!|*"
 
-# What each disguise costs in nats, and what it costs to read a character as a mark outside any word.
-_LOOKALIKE_COST, _FILLER_COST, _REPEAT_COST, _STRAY_MARK_COST = 1.0, 1.5, 1.0, 7.0
+# What each disguise costs, in nats.
+_LOOKALIKE_COST, _FILLER_COST, _REPEAT_COST = 1.0, 1.5, 2.0
+# What it costs to take a character at face value: a mark outside any word, and a break inside what looks like one.
+_STRAY_MARK_COST, _BREAK_COST = 7.0, 5.0
+# A doubled letter is only suspect if it and the next two symbols of its word cost more than this.
+_SURPRISE_NATS = 11.0
 _BEAM_NATS = 14.0
 # A longer passage is decoded in stretches of this many bytes.
 _STRETCH_BYTES = 256
@@ -55,6 +59,8 @@ _SYMBOL_OF = bytes(27 if code >= 128 else string.ascii_lowercase.find(chr(code).
 _CONTINUATION_BYTES = bytes(range(0x80, 0xC0))
 # An edge may give the model no symbol, and may write a byte that UTF-8 never uses, which is then left out.
 _SILENT, _NOTHING = _SYMBOLS, 0xFF
+# Another such byte stands in for the filler between two lone characters, as in a word that is spelled out.
+_GAP = 0xFE
 _EDGE = np.dtype([("written", np.uint8), ("symbol", np.uint8), ("cost", np.float16)])
 
 
@@ -69,19 +75,32 @@ class Deobfuscator:
     def restore(self, texts: pa.Array) -> pa.Array:
         """The most likely plain form of each text, in lower case. A null gives an empty text."""
         text = Ragged.of_texts(_followed_by(pc.utf8_lower(texts), "\n\n"))
-        starts, ends = _disguised_passages(text.values)
+        starts, ends, gaps = _disguised_passages(text.values, self._surprising_doubles(text.values))
         cuts = -((starts - ends) // _STRETCH_BYTES)
         starts = np.repeat(starts, cuts) + _STRETCH_BYTES * ranges(0, cuts)
         lengths = np.minimum(np.repeat(ends, cuts) - starts, _STRETCH_BYTES)
-        written = text.values.copy()
+        written, observed = text.values.copy(), text.values.copy()
+        observed[gaps] = _GAP
         for part in bounded_slices(lengths, _DECODED_AT_ONCE):
             places = ranges(starts[part], lengths[part])
-            written[places] = self._decode(Ragged.of_lengths(text.values[places], lengths[part]))
+            written[places] = self._decode(Ragged.of_lengths(observed[places], lengths[part]))
         written[np.subtract.outer(text.offsets[1:], [1, 2])] = _NOTHING
         dropped = np.flatnonzero(written == _NOTHING)
         restored = Ragged(np.delete(written, dropped), text.offsets - np.searchsorted(dropped, text.offsets))
         return restored.to_binary().cast(pa.large_string())
 
+    def _surprising_doubles(self, data: np.ndarray) -> np.ndarray:
+        """The places of doubled letters that the corpus hardly ever spells that way."""
+        symbols = translated(data, _SYMBOL_OF)
+        places = np.flatnonzero((data[1:] == data[:-1]) & (symbols[1:] > 0)) + 1
+        contexts, surprise = np.zeros_like(places), 0
+        # Before the first byte come the last ones, which are line breaks.
+        for shift in range(1 - _ORDER, _ORDER - 1):
+            following = symbols[places + shift]
+            surprise += self._costs[contexts, following] * (contexts > 0) * (shift >= 0)
+            contexts = _advanced(contexts, following)
+        return places[surprise > _SURPRISE_NATS]
+
     def _decode(self, passages: Ragged) -> np.ndarray:
         """What each byte stands for on the cheapest path through its passage. All lattices advance side by side."""
         # A closing line break leads all paths of a passage into context 0, where only the best one survives.
@@ -93,8 +112,7 @@ class Deobfuscator:
             parents, symbols = edges.owners, edges.values["symbol"]
             places, contexts = places[parents], contexts[parents]
             costs = costs[parents] + edges.values["cost"] + self._costs[contexts, symbols]
-            shifted = (contexts * _SYMBOLS + symbols) % _CONTEXTS * (symbols > 0)
-            contexts = np.where(symbols == _SILENT, contexts, shifted)
+            contexts = np.where(symbols == _SILENT, contexts, _advanced(contexts, symbols))
             best = _best_paths(places, contexts, costs)
             goes_on = closed.values[places[best]] != ord("\n")
             steps.append((places[best], edges.values["written"][best], parents[best], goes_on))
@@ -108,6 +126,11 @@ class Deobfuscator:
         return np.delete(result, closed.offsets[1:] - 1)
 
 
+def _advanced(contexts: np.ndarray, symbols: np.ndarray) -> np.ndarray:
+    """The contexts after one more symbol. Every word starts in context 0."""
+    return (contexts * _SYMBOLS + symbols) % _CONTEXTS * (symbols > 0)
+
+
 def _best_paths(places: np.ndarray, contexts: np.ndarray, costs: np.ndarray) -> np.ndarray:
     """Of paths in the order of their places, the cheapest into each context, unless it is far behind the others."""
     firsts = np.flatnonzero(np.diff(places, prepend=-1))
@@ -120,8 +143,12 @@ def _best_paths(places: np.ndarray, contexts: np.ndarray, costs: np.ndarray) ->
 
 def _readings(code: int, last_symbol: int) -> Iterator[tuple[int, int, float]]:
     """The edges of the lattice for one byte: what it may stand for, that symbol, and the cost of the disguise."""
-    own = code, _SILENT if code in _CONTINUATION_BYTES else _SYMBOL_OF[code], 0.0
+    if code == _GAP:
+        yield from [(_NOTHING, _SILENT, 0.0), (ord(" "), 0, _BREAK_COST)]
+        return
     lookalikes = [(letter, _SYMBOL_OF[letter], _LOOKALIKE_COST) for letter in _LOOKALIKES.get(chr(code), "").encode()]
+    breaks_word = bool(lookalikes and last_symbol) and chr(code) not in _CLOSING_MARKS
+    own = code, _SILENT if code in _CONTINUATION_BYTES else _SYMBOL_OF[code], _BREAK_COST * breaks_word
     for written, symbol, cost in [own, *lookalikes]:
         yield written, symbol, cost
         if symbol == last_symbol and chr(written) in string.ascii_lowercase:
@@ -137,8 +164,11 @@ def fit_deobfuscator(docs: DataFrame, text_col: str = "text") -> Deobfuscator:
     totals = partial.groupBy("gram").agg(F.sum("count").alias("count")).toArrow()
     counts = np.zeros(_SYMBOLS**_ORDER)
     counts[totals["gram"].to_numpy()] = totals["count"].to_numpy()
-    counts = counts.reshape((_SYMBOLS,) * _ORDER)
-    # Witten-Bell smoothing, from single symbols up to the full order.
+    return Deobfuscator(_spelling_costs(counts.reshape((_SYMBOLS,) * _ORDER)))
+
+
+def _spelling_costs(counts: np.ndarray) -> np.ndarray:
+    """Witten-Bell smoothing, from single symbols up to the full order."""
     probabilities = np.full(_SYMBOLS, 1 / _SYMBOLS)
     for forgotten in reversed(range(_ORDER)):
         seen = counts.sum(axis=tuple(range(forgotten)))
@@ -146,7 +176,7 @@ def fit_deobfuscator(docs: DataFrame, text_col: str = "text") -> Deobfuscator:
         probabilities = (seen + novelty * probabilities) / (seen.sum(axis=-1, keepdims=True) + novelty)
     costs = -np.log(probabilities).astype(np.float32).reshape(_CONTEXTS, _SYMBOLS)
     costs[0, 0] = _STRAY_MARK_COST
-    return Deobfuscator(costs)
+    return costs
 
 
 def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -169,11 +199,11 @@ def _followed_by(texts: pa.Array, suffix: str) -> pa.Array:
     return pc.binary_join_element_wise(texts.fill_null(""), pa.scalar("", texts.type), pa.scalar(suffix, texts.type))
 
 
-def _disguised_passages(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The starts and ends of the passages whose lattice branches, in bytes that end with two line breaks.
+def _disguised_passages(data: np.ndarray, suspects: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The starts and ends of the passages whose lattice branches, and the places of gaps between lone characters.
 
-    Those are words with a lookalike, a filler or a tripled letter in them, and runs of three or more lone characters.
-    Numbers and arithmetic, which have no letter, are none.
+    Those are words with a lookalike, a filler, a tripled letter or one of the ``suspects`` in them, and runs of three
+    or more lone characters. Numbers and arithmetic, which have no letter, are none. ``data`` ends with two line breaks.
     """
 
     def among(members: bytes) -> np.ndarray:
@@ -186,6 +216,9 @@ def _disguised_passages(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     signs = (letter[one] & lookalike[two] & ~closing[two]) | (lookalike[one] & letter[two])
     signs |= letter[three] & filler[two] & (readable[one] | filler[one])
     signs |= letter[one] & (data[one] == data[two]) & (data[two] == data[three])
+    signs[suspects] = True
+    stands_alone = readable & ~np.roll(readable, 1) & np.roll(~readable | closing, -1)
+    gaps = np.flatnonzero(stands_alone[one] & (filler[two] | (data[two] == ord(" "))) & stands_alone[three]) + 1
 
     starts, ends = np.flatnonzero(np.diff(among(WHITESPACE), prepend=True)).reshape(-1, 2).T
     is_marked = np.zeros(len(starts), bool)
@@ -200,4 +233,4 @@ def _disguised_passages(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     is_marked |= joins[:-1] | joins[1:]
     starts, ends = starts[is_marked & ~joins[:-1]], ends[is_marked & ~joins[1:]]
     has_letter = Ragged.of_lengths(letter[ranges(starts, ends - starts)], ends - starts).reduce() > 0
-    return starts[has_letter], ends[has_letter]
+    return starts[has_letter], ends[has_letter], gaps

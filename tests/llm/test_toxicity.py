@@ -15,6 +15,7 @@ DISGUISES = {
     "l o s e r!": "loser!",
     "s.t.u.p.i.d": "stupid",
     "stuuuuupid": "stupid",
+    "iddiot": "idiot",
     "l0000s3r": "loser",
     "1 d 1 0 t": "idiot",
     "st*pid": "stupid",
