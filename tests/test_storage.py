@@ -147,6 +147,7 @@ def test_a_start_lists_only_roll_ups_and_the_last_two_eras(spark, workspace, mon
     assert reopened.deliveries[3].labels.items() >= {"earliest": 2, "latest": 3}.items()
     assert values(reopened.read()) == values(workspace.read("log")) == list(range(1, 8))
     assert spark.sql(f"SHOW PARTITIONS {reopened.name}").count() == 6
+    assert len(list(Path(workspace.root.removeprefix("file:")).glob("log/**/_SUCCESS"))) == 10
 
 
 @pytest.mark.usefixtures("small_limits")
