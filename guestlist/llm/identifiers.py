@@ -149,7 +149,7 @@ KINDS = (
     Kind("secret", _pattern("[A-Z0-9]{16}", r"\bA[KS]IA", r"\b"), _secret),
     Kind("secret", _pattern(r"[\w+/-]{6,}", _SECRET_NAME, ""), _secret),
     Kind("iban", _pattern(r"[A-Z]{2}\d\d(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?"), _iban),
-    Kind("card", _pattern(r"[2-6]\d{3}(?:\d{9,15}|(?:[ -]\d{4}){3}|[ -]\d{6}[ -]\d{4,5})"), _card),
+    Kind("card", _pattern(r"[1-9]\d{3}(?:[ -]?\d{4}){3}|[2-6]\d{3}(?:\d{9,15}|[ -]\d{6}[ -]\d{4,5})"), _card),
     Kind("ssn", _pattern(r"\d{3}-\d\d-\d{4}"), _social_security_number),
     Kind("ip", _pattern(r"\d{1,3}(?:\.\d{1,3}){3}", r"(?<!\w)(?<!\d\.)", r"(?!\w|\.\d)"), _ip_address),
     Kind("date", _pattern(rf"{_YEAR}[-/]{_MONTH}[-/]{_DAY}", after=r"(?:(?=T\d)|(?!\w|[-./]\d))"), _date),
