@@ -2,34 +2,37 @@
 
 import itertools
 import math
-from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from guestlist.execution import cached, materialize
+from guestlist.execution import cached, materialize, spread
 from guestlist.operators.combine import attach
 from guestlist.session import overridden, rows_per_task
 
 _ITERATIONS_PER_CHECKPOINT = 5
 _LINKS_PER_ROW = 1_000
+# Fewer edges than this are not worth a core of their own.
+_SMALLEST_SHARE = 50_000
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """The ``component``, named after one of its nodes, of every ``node`` in the undirected edges ``a``, ``b``.
 
-    This is randomised contraction (Boegeholz, Brand and Todor, 2020). Edges are dealt evenly to tasks,
-    whatever the degrees are. Each task merges the nodes that its share connects, and the graph is rebuilt on
-    the merged nodes. It shrinks by a constant factor per step, even along a long chain.
+    This is randomised contraction (Boegeholz, Brand and Todor, 2020). Edges are dealt evenly into shares of
+    bounded size, whatever the degrees are. The nodes that a share connects are merged, and the graph is rebuilt on
+    the merged nodes. It shrinks by a constant factor per step, even along a long chain, until it is one share.
     """
-    merges = []
+    spark, merges = edges.sparkSession, []
     for step in itertools.count():
         edges = materialize(edges)
-        tasks = math.ceil(edges.count() / rows_per_task(edges.sparkSession))
-        merges.append(materialize(_merge_locally(edges.repartition(max(tasks, 1), "a", "b"), step)))
-        if tasks <= 1:
+        size = edges.count()
+        cores = min(spark.sparkContext.defaultParallelism, size // _SMALLEST_SHARE) if step == 0 else 1
+        shares = max(1, cores, math.ceil(size / rows_per_task(spark)))
+        merges.append(materialize(_merge_locally(edges, shares, step)))
+        if shares == 1:
             break
         edges = _contract(edges, merges[-1])
     components = merges.pop()
@@ -41,14 +44,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return components
 
 
-def _merge_locally(edges: DataFrame, step: int) -> DataFrame:
-    """Map each node to the node of lowest random rank that some partition connects it with."""
+def _merge_locally(edges: DataFrame, shares: int, step: int) -> DataFrame:
+    """Map each node to the node of lowest random rank that some share of the edges connects it with."""
 
-    def merge(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        frames = list(batches)
-        if not frames:
-            return
-        share = pd.concat(frames)
+    def merge(share: pd.DataFrame) -> pd.DataFrame:
         ends = pd.concat([share["a"], share["b"]], ignore_index=True)
         nodes = pd.Index(ends[np.argsort(np.concatenate([share["rank_a"], share["rank_b"]]))].unique())
         a, b = np.split(nodes.get_indexer(ends), 2)
@@ -57,11 +56,12 @@ def _merge_locally(edges: DataFrame, step: int) -> DataFrame:
             np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
             while (root[root] != root).any():
                 root = root[root]
-        yield pd.DataFrame({"node": nodes, "root": nodes[root]})
+        return pd.DataFrame({"node": nodes, "root": nodes[root]})
 
     node_type = edges.schema["a"].dataType.simpleString()
     ranked = edges.withColumns({f"rank_{end}": F.xxhash64(end, F.lit(step)) for end in "ab"})
-    roots = ranked.mapInPandas(merge, f"node {node_type}, root {node_type}")
+    dealt = ranked.withColumn("share", F.pmod(F.xxhash64("a", "b", F.lit(step)), F.lit(shares)))
+    roots = spread(dealt, "share").groupBy("share").applyInPandas(merge, f"node {node_type}, root {node_type}")
     return roots.groupBy("node").agg(F.min_by("root", F.xxhash64("root", F.lit(step))).alias("component"))
 
 

@@ -46,6 +46,14 @@ def test_components_of_a_long_chain_a_star_and_loose_pairs(spark):
     assert sorted(map(sorted, components.values())) == [chain, star, [2000, 2001], [3000]]
 
 
+def test_components_do_not_depend_on_the_number_of_partitions(spark, monkeypatch):
+    edges = spark.createDataFrame(pairwise(range(200)), "a bigint, b bigint")
+    repartition = type(edges).repartition
+    monkeypatch.setattr(type(edges), "repartition", lambda rows, _, *keys: repartition(rows, 13, *keys))
+    rows = connected_components(edges).collect()
+    assert (len(rows), len({row.component for row in rows})) == (200, 1)
+
+
 def test_page_rank_spreads_the_score_of_isolated_topics(spark):
     weights = {"a": {"b": 2, "c": 1}, "b": {"a": 2}, "c": {"a": 1}, "alone": {}}
     scores = dict.fromkeys(weights, 1 / 4)
