@@ -16,6 +16,8 @@ _INDEXED_KEYS = 500
 _SMALL_PAGES = {"parquet.page.row.count.limit": "1000", "parquet.enable.dictionary": "false"}
 # Spark hands a longer IN list to Parquet as little more than its least and greatest value.
 _KEYS_PER_LIST = 10
+# Reading the oldest snapshot twice beats shuffling it once if it is this many times larger than all that came later.
+_DOMINANCE = 4
 
 
 class KeyedTable:
@@ -55,10 +57,13 @@ class KeyedTable:
         """The number of the latest delivery written, 0 for the seed; None if the table is new."""
         return max([*self._snapshots.deliveries, *self._changes.deliveries], default=None)
 
-    def seed(self, rows: DataFrame) -> None:
-        """Give a new table its starting rows. A table that has been written before stays as it is."""
+    def seed(self, rows: DataFrame, is_merged: bool = False) -> None:
+        """Give a new table its starting rows. A table that has been written before stays as it is.
+
+        ``is_merged`` promises one row per key, which lets `read` pass them on without a shuffle.
+        """
         if self.last_delivery() is None:
-            self._write_snapshot(rows, 0, above=_NOTHING)
+            self._write_snapshot(rows, 0, above=_NOTHING, merged=int(is_merged))
 
     def upsert(self, changes: DataFrame, delivery: int) -> None:
         """Apply the changes of one delivery. Applying the same delivery again changes nothing."""
@@ -67,8 +72,20 @@ class KeyedTable:
         self._changes.append(self._hashed(changes), delivery)
 
     def read(self, before: int | None = None) -> DataFrame:
-        """The current rows, or the rows as they stood before the delivery in progress."""
-        return self._merged(self._parts(self._layers(), before))
+        """The current rows, or the rows as they stood before the delivery in progress.
+
+        Where at most ``spark.guestlist.rowsPerTask`` rows came after a much larger snapshot, the hashes of their keys
+        are broadcast, and only the rows of the snapshot that they touch are shuffled.
+        """
+        layers = self._layers()
+        if self._oldest_dominates(layers, before):
+            oldest, later = self._snapshots.read_deliveries(layers[-1:]), self._parts(layers[:-1], before)
+            if later.count() <= rows_per_task(self._workspace.spark):
+                hashes = F.broadcast(later.select(F.xxhash64(*self._keys).alias("touched")))
+                is_touched = F.xxhash64(*self._keys) == F.col("touched")
+                merged = self._merged(oldest.join(hashes, is_touched, "left_semi").unionByName(later))
+                return merged.union(oldest.join(hashes, is_touched, "left_anti").select(merged.columns))
+        return self._merged(self._parts(layers, before))
 
     def written(self, delivery: int) -> DataFrame:
         """The changes of the delivery in progress as they were stored, or the seed for 0."""
@@ -96,12 +113,12 @@ class KeyedTable:
     def _hashed(self, rows: DataFrame) -> DataFrame:
         return rows.withColumn("key_hash", F.xxhash64(self._lookup_by)) if self._lookup_by else rows
 
-    def _write_snapshot(self, rows: DataFrame, number: int, above: int) -> None:
+    def _write_snapshot(self, rows: DataFrame, number: int, **labels: int) -> None:
         if self._lookup_by:
             # The whole key takes part in the order, so the rows of a frequent value are divided among tasks.
-            self._snapshots.put(self._hashed(rows).orderBy("key_hash", *self._keys), number, _SMALL_PAGES, above=above)
+            self._snapshots.put(self._hashed(rows).orderBy("key_hash", *self._keys), number, _SMALL_PAGES, **labels)
         else:
-            self._snapshots.put(rows, number, {}, above=above)
+            self._snapshots.put(rows, number, {}, **labels)
 
     def _latest_snapshot(self) -> int:
         return max(self._snapshots.deliveries, default=0)
@@ -122,6 +139,13 @@ class KeyedTable:
     def _parts(self, layers: list[int], before: int | None) -> DataFrame:
         return self._snapshots.read_deliveries(layers).unionByName(self._changes.read_deliveries(self._pending(before)))
 
+    def _oldest_dominates(self, layers: list[int], before: int | None) -> bool:
+        """Whether the oldest snapshot has one row per key and holds most of the table's bytes."""
+        if not layers or not self._snapshots.deliveries[layers[-1]].labels.get("merged"):
+            return False
+        *later, oldest = map(self._snapshots.size_bytes, layers)
+        return oldest >= _DOMINANCE * (sum(later) + sum(map(self._changes.size_bytes, self._pending(before))))
+
     def _take_snapshot(self, before: int) -> None:
         kept, absorbed = self._layers(), []
         size = sum(map(self._changes.size_bytes, self._pending(before)))
@@ -129,7 +153,7 @@ class KeyedTable:
             absorbed.append(kept.pop(0))
             size += layer_size
         rows = self._merged(self._parts(absorbed, before))
-        self._write_snapshot(rows, before - 1, above=kept[0] if kept else _NOTHING)
+        self._write_snapshot(rows, before - 1, above=kept[0] if kept else _NOTHING, merged=1)
         self._update_view()
 
     def _merged(self, parts: DataFrame) -> DataFrame:

@@ -58,9 +58,9 @@ class Quarantine(Output):
 class KeyedRsvps(Output):
     """The table ``rsvps``: per RSVP id, the non-null value of every column that is last by ``position``.
 
-    A new table starts as ``store``, if one is given. Besides the flat record, a row has its number of ``messages``,
-    the ``position`` of the last, and the ``first_seq`` and ``first_batch_id`` of the one that inserted it. It also
-    keeps the position of the last message with each optional object, so that one from a lagging partition
+    A new table starts as ``store``, if given, which has one row per key. Besides the flat record, a row has its number
+    of ``messages``, the ``position`` of the last, and the ``first_seq`` and ``first_batch_id`` of the one that inserted
+    it. It also keeps the position of the last message with each optional object, so that one from a lagging partition
     overwrites only what is older than itself.
     """
 
@@ -80,7 +80,7 @@ class KeyedRsvps(Output):
         if store is not None:
             origin = dict.fromkeys(positions, single_partition_position(F.lit(BEFORE_ALL)))
             origin |= {"messages": F.lit(0), "first_seq": F.lit(BEFORE_ALL), "first_batch_id": F.lit(None)}
-            self.table.seed(stored_records(store).withColumns(origin))
+            self.table.seed(stored_records(store).withColumns(origin), is_merged=True)
 
     def write(self, decoded: DataFrame, delivery: int) -> None:
         positions = (f"if({text} IS NULL, NULL, position) AS {name}" for name, text in _OBJECT_POSITIONS.items())

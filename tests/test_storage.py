@@ -109,6 +109,19 @@ def test_small_changes_never_rewrite_a_large_keyed_table(spark, workspace):
     assert_same_rows(workspace.read("totals").groupBy("total").count(), [(1, 19_998), (6, 2)])
 
 
+@pytest.mark.parametrize(("limit", "is_passed_on"), [("4", True), ("3", False)], ids=["few changes", "many changes"])
+def test_a_read_shuffles_only_the_rows_that_few_changes_touch(spark, workspace, capsys, limit, is_passed_on):
+    table = KeyedTable(workspace, "totals", "seq bigint, total bigint", {"total": "sum(total)"}, lookup_by="seq")
+    table.seed(numbers(spark, 0, 5_000).selectExpr("nullif(seq, 0) AS seq", "1 AS total"), is_merged=True)
+    table.upsert(spark.sql("VALUES (7, 1), (7, 1), (NULL, 10), (-1, 5)").toDF("seq", "total").coalesce(1), 1)
+    seeded = dict.fromkeys([None, *range(1, 5_000)], 1)
+    with overridden(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", ROWS_PER_TASK: limit}):
+        table.read().explain()
+        assert_same_rows(table.read(), (seeded | {7: 3, None: 11, -1: 5}).items())
+        assert_same_rows(table.read(before=1), seeded.items())
+    assert ("LeftAnti, BuildRight" in capsys.readouterr().out) == is_passed_on
+
+
 def test_receipts_pass_every_row_once_in_any_order(spark, workspace):
     deliveries = []
     for start, end in [(4, 6), (0, 2), (4, 6), (0, 0), (1, 7)]:
