@@ -13,6 +13,7 @@ from guestlist.operators.combine import attach
 from guestlist.operators.ranking import top_per_group
 from guestlist.operators.timeline import Timeline, sum_before
 from guestlist.schema import CITY_COLUMNS
+from guestlist.session import rows_per_task
 
 # Imagined members who answer nothing, added to every audience so that a small one promises less.
 _SHRINKAGE = 20
@@ -27,7 +28,7 @@ def group_recommendations(records: DataFrame, cutoff: datetime, limit: int = 5)
     rankings, at most ``limit`` places beyond the member's number of groups, and nothing else needs scoring.
     """
     memberships = materialize(_memberships(records, cutoff))
-    members = materialize(spread(_members(memberships, limit), "mem_id"))
+    members = materialize(_members(memberships, limit))
     ranking = _home_rankings(memberships, members)
     offers = attach(_down_to_depth(members), ranking, ["home", "rank"])
     unseen = offers.join(memberships, ["mem_id", "group_id"], "left_anti")
@@ -68,4 +69,8 @@ def _ranked(scores: DataFrame, key: str) -> DataFrame:
 
 
 def _down_to_depth(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("rank", F.explode(F.sequence(F.lit(0), F.col("depth") - 1)))
+    """Each row once for every ``rank`` below its ``depth``. A deep row is expanded in stretches, by several tasks."""
+    stretch = rows_per_task(rows.sparkSession)
+    starts = rows.withColumn("rank", F.explode(F.sequence(F.lit(0), F.col("depth") - 1, F.lit(stretch))))
+    ranks = F.sequence("rank", F.least(F.col("rank") + stretch, "depth") - 1)
+    return spread(starts, *starts.columns).withColumn("rank", F.explode(ranks))
