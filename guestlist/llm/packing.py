@@ -8,12 +8,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from guestlist.execution import materialize
+from guestlist.execution import materialize, spread
 from guestlist.llm.arrays import Ragged, ranges
 from guestlist.llm.bins import best_fit, improve
 from guestlist.llm.frames import boxed, column, map_texts, unboxed
@@ -59,10 +58,12 @@ def pack(pieces: DataFrame, capacity: int = 1024, pool_pieces: int = 16_000, len
 
     A full piece is a sequence of its own and is not shuffled. The others are dealt evenly, whatever their keys, into
     pools of about ``pool_pieces``; each pool is packed by `guestlist.llm.bins` in one task, at the price of about one
-    partly filled sequence. Pieces without a positive length get nulls, one beyond the capacity raises ``ValueError``,
-    and input columns with a result's name give way.
+    partly filled sequence. Pieces are numbered in a checkpoint, so a pool that is packed again after the loss of an
+    executor gives the same sequences. Pieces without a positive length get nulls, one beyond the capacity raises
+    ``ValueError``, and input columns with a result's name give way.
     """
-    rows = materialize(boxed(pieces, length=F.coalesce(column(length_col).cast("long"), F.lit(0))))
+    length = F.coalesce(column(length_col).cast("long"), F.lit(0))
+    rows = materialize(boxed(pieces, length=length, number=F.monotonically_increasing_id()))
     is_partial = F.col("length").between(1, capacity - 1)
     n_partial, longest = rows.select(F.count_if(is_partial), F.max("length")).first()
     if (longest or 0) > capacity:
@@ -70,26 +71,25 @@ def pack(pieces: DataFrame, capacity: int = 1024, pool_pieces: int = 16_000, len
     pools = max(1, math.ceil(n_partial / pool_pieces))
 
     def pack_pool(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if not (batches := list(batches)):
-            return
-        pool = pa.concat_batches(batches)
-        batches.clear()
-        lengths = pool["length"].to_pylist()
+        pool = pa.concat_batches(list(batches))
+        in_order = np.argsort(pool["number"].to_numpy())
+        lengths = pool["length"].take(in_order).to_pylist()
         bins = Ragged.of_lists(pa.array(improve(best_fit(lengths, capacity), lengths, capacity)))
         before = np.cumsum([0, *(lengths[item] for item in bins.values)])
-        sequence_ids = 2 * (bins.owners * pools + TaskContext.get().partitionId()) + 1
+        sequence_ids = 2 * (bins.owners * pools + pool["pool"][0].as_py()) + 1
         offsets = before[:-1] - before[bins.offsets[bins.owners]]
         for start in range(0, len(lengths), _OUTPUT_ROWS):
             part = slice(start, start + _OUTPUT_ROWS)
-            placed = pool.take(bins.values[part]).append_column("sequence_id", pa.array(sequence_ids[part]))
-            yield placed.append_column("offset", pa.array(offsets[part]))
+            members = pool["row"].take(in_order[bins.values[part]])
+            yield pa.record_batch({"row": members, "sequence_id": sequence_ids[part], "offset": offsets[part]})
 
-    schema = StructType([*rows.schema]).add("sequence_id", "long").add("offset", "long")
-    packed = rows.where(is_partial).repartition(pools).mapInArrow(pack_pool, schema)
-    # Pools hand out the odd ids. The even ones repeat on a retry, because they number checkpointed rows.
+    schema = StructType([rows.schema["row"]]).add("sequence_id", "long").add("offset", "long")
+    dealt = rows.where(is_partial).withColumn("pool", F.pmod(F.xxhash64("number"), F.lit(pools)))
+    packed = spread(dealt, "pool").groupBy("pool").applyInArrow(pack_pool, schema)
+    # Pools hand out the odd ids, and full pieces take the even ones.
     is_full = F.col("length") == capacity
-    alone = {"sequence_id": F.when(is_full, 2 * F.monotonically_increasing_id()), "offset": F.when(is_full, 0)}
-    placed = packed.unionByName(rows.where(~is_partial).withColumns(alone))
+    alone = rows.where(~is_partial).select("row", F.when(is_full, 2 * F.col("number")), F.when(is_full, 0))
+    placed = packed.union(alone)
     return unboxed(placed, sequence_id=F.col("sequence_id"), offset=F.col("offset"))
 
 

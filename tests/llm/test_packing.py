@@ -56,6 +56,13 @@ def test_sequences_hold_every_id_of_every_row_once(spark, plain_ids):
     assert {row.sequence_id: row.ids for row in assemble_sequences(packed).collect()} == sequences
 
 
+def test_pools_are_packed_alike_in_whichever_task_they_run(spark):
+    pieces = spark.range(0, 300, 1, 3).selectExpr("id", "1 + id * 7 % 10 AS length")
+    packed = pack(pieces, 10, pool_pieces=40)
+    assert_same_rows(packed.coalesce(1), packed)
+    assert_same_rows(packed.union(packed).distinct(), packed)
+
+
 def test_any_rows_with_lengths_can_be_packed(spark):
     pieces = with_clashes(spark.createDataFrame([(5,), (5,), (0,), (None,)], "tokens int"))
     rows = pack(pieces, 10, length_col="tokens").collect()
