@@ -8,6 +8,7 @@ import re
 import string
 from collections.abc import Callable
 from datetime import date
+from ipaddress import IPv6Address
 from itertools import batched
 from typing import NamedTuple
 
@@ -23,6 +24,25 @@ _OCTETS = {1: range(10), 2: range(10, 100), 3: range(100, 256)}
 _DAYS = range(date(1900, 1, 1).toordinal(), date(2100, 1, 1).toordinal())
 _MONTHS = "January February March April May June July August September October November December".split()
 _SHORT_MONTHS = [month[:3] for month in _MONTHS]
+# Countries by the length of their IBANs (ISO 13616). The length tells where one ends if capitals or digits follow it.
+_IBAN_COUNTRIES = {
+    15: "NO",
+    16: "BE",
+    18: "DK FI FO GL NL",
+    19: "MK SI",
+    20: "AT BA EE KZ LT LU",
+    21: "CH HR LI LV",
+    22: "BG BH DE GB GE IE ME RS",
+    23: "AE GI IL",
+    24: "AD CZ ES MD PK RO SA SE SK TN",
+    25: "PT",
+    26: "IS TR",
+    27: "FR GR IT MC SM",
+    28: "AL AZ CY HU LB PL",
+    29: "BR EG QA UA",
+    30: "JO KW MU",
+    31: "MT",
+}
 
 
 class Kind(NamedTuple):
@@ -104,6 +124,16 @@ def _ip_address(match: re.Match, cipher: Feistel) -> str | None:
     return ".".join(permuted)
 
 
+def _ipv6_address(match: re.Match, cipher: Feistel) -> str | None:
+    """The first group, which tells the kind of address, stays. One that was written in full is so again."""
+    try:
+        first_group, rest = divmod(int(IPv6Address(match["value"])), 1 << 112)
+    except ValueError:
+        return None
+    address = IPv6Address((first_group << 112) + cipher.permute(rest, 1 << 112, f"ipv6 {first_group}"))
+    return address.exploded if len(match["value"]) == len(address.exploded) else address.compressed
+
+
 def _date(match: re.Match, cipher: Feistel) -> str | None:
     """Days from 1900 to 2099 are permuted among themselves. The layout stays, but numbers get two digits."""
     names = next((names for names in (_MONTHS, _SHORT_MONTHS) if match["month"] in names), None)
@@ -141,6 +171,14 @@ def _pattern(value: str, before: str = r"(?<![\w+])(?<!\d[-./])", after: str = r
 
 _YEAR, _MONTH, _DAY = r"(?P<year>\d{4})", r"(?P<month>\d\d?)", r"(?P<day>\d\d?)"
 _MONTH_NAME = f"(?P<month>{'|'.join(_MONTHS + _SHORT_MONTHS)})"
+_IBAN = "|".join(
+    [
+        *(rf"(?:{codes.replace(' ', '|')})\d\d(?: ?[A-Z0-9]){{{size - 4}}}" for size, codes in _IBAN_COUNTRIES.items()),
+        r"[A-Z]{2}\d\d(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?",
+    ]
+)
+# Global and link-local addresses.
+_IPV6 = r"(?i:(?:[23][0-9a-f]{3}|fe80)(?:::?[0-9a-f]{1,4}){1,7})"
 _SECRET_NAME = r"""(?i:password|passwd|secret|token|api[_-]?key)["']? ?(?:= ?["']?|: ?["']|: (?=[A-Za-z]*\d))"""
 
 # Where matches overlap, the earlier kind wins. Dates with slashes are read month first, those with dots day first.
@@ -148,7 +186,8 @@ KINDS = (
     Kind("email", _pattern(r"[\w.%+-]{1,64}@(?:[\w-]{1,63}\.){1,8}[A-Za-z]{2,24}", r"(?<![\w.%+-])", r"\b"), _email),
     Kind("secret", _pattern("[A-Z0-9]{16}", r"\bA[KS]IA", r"\b"), _secret),
     Kind("secret", _pattern(r"[\w+/-]{6,}", _SECRET_NAME, ""), _secret),
-    Kind("iban", _pattern(r"[A-Z]{2}\d\d(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?"), _iban),
+    Kind("ip", _pattern(_IPV6, r"(?<!\w)(?<![0-9a-fA-F:]:)", r"(?!\w|:[\w:]|\.\d)"), _ipv6_address),
+    Kind("iban", _pattern(rf"(?=[A-Z]{{2}}\d)(?:{_IBAN})"), _iban),
     Kind("card", _pattern(r"[1-9]\d{3}(?:[ -]?\d{4}){3}|[2-6]\d{3}(?:\d{9,15}|[ -]\d{6}[ -]\d{4,5})"), _card),
     Kind("ssn", _pattern(r"\d{3}-\d\d-\d{4}"), _social_security_number),
     Kind("ip", _pattern(r"\d{1,3}(?:\.\d{1,3}){3}", r"(?<!\w)(?<!\d\.)", r"(?!\w|\.\d)"), _ip_address),

@@ -30,7 +30,7 @@ def pseudonymize(docs: DataFrame, secret: bytes, text_col: str = "text") -> Data
 
 
 def reidentify(docs: DataFrame, secret: bytes, text_col: str = "text") -> DataFrame:
-    """Undo `pseudonymize`. A date comes back as the same day, with two digits for day and month."""
+    """Undo `pseudonymize`. Dates come back with two digits for day and month, IPv6 addresses in a standard form."""
     return _rewrite(docs, Feistel(secret, inverse=True), text_col)
 
 
