@@ -47,6 +47,8 @@ _LOOKALIKE_COST, _FILLER_COST, _REPEAT_COST = 1.0, 1.5, 2.0
 _STRAY_MARK_COST, _BREAK_COST = 7.0, 5.0
 # A doubled letter is only suspect if it and the next two symbols of its word cost more than this.
 _SURPRISE_NATS = 11.0
+# A blank between letters is only suspect if the spelling around it costs this much more than it would without.
+_SPLIT_NATS = 9.0
 _BEAM_NATS = 14.0
 # A longer passage is decoded in stretches of this many bytes.
 _STRETCH_BYTES = 256
@@ -75,7 +77,8 @@ class Deobfuscator:
     def restore(self, texts: pa.Array) -> pa.Array:
         """The most likely plain form of each text, in lower case. A null gives an empty text."""
         text = Ragged.of_texts(_followed_by(pc.utf8_lower(texts), "\n\n"))
-        starts, ends, gaps = _disguised_passages(text.values, self._surprising_doubles(text.values))
+        doubles, blanks = self._surprising_doubles(text.values), self._surprising_blanks(text.values)
+        starts, ends, gaps = _disguised_passages(text.values, doubles, blanks)
         cuts = -((starts - ends) // _STRETCH_BYTES)
         starts = np.repeat(starts, cuts) + _STRETCH_BYTES * ranges(0, cuts)
         lengths = np.minimum(np.repeat(ends, cuts) - starts, _STRETCH_BYTES)
@@ -101,6 +104,22 @@ class Deobfuscator:
             contexts = _advanced(contexts, following)
         return places[surprise > _SURPRISE_NATS]
 
+    def _surprising_blanks(self, data: np.ndarray) -> np.ndarray:
+        """The places of blanks that seem to cut a word into parts which the corpus hardly ever ends or begins with."""
+        symbols = np.frombuffer(data.tobytes().translate(_SYMBOL_OF, _CONTINUATION_BYTES), np.uint8)
+        places = np.flatnonzero(np.frombuffer(data.tobytes().translate(None, _CONTINUATION_BYTES), "S1") == b" ")
+        between_letters = (symbols[places - 1] > 0) & (symbols[places + 1] > 0)
+        places = places[between_letters]
+        joined = apart = np.zeros(len(places), np.int32)
+        for shift in range(1 - _ORDER, 0):
+            joined = _advanced(joined, symbols[places + shift])
+        surprise = self._costs[joined, 0]
+        for shift in range(1, _ORDER):
+            following = symbols[places + shift]
+            surprise += self._costs[apart, following] - self._costs[joined, following]
+            joined, apart = _advanced(joined, following), _advanced(apart, following)
+        return np.flatnonzero(data == ord(" "))[between_letters][surprise > _SPLIT_NATS]
+
     def _decode(self, passages: Ragged) -> np.ndarray:
         """What each byte stands for on the cheapest path through its passage. All lattices advance side by side."""
         # A closing line break leads all paths of a passage into context 0, where only the best one survives.
@@ -199,11 +218,12 @@ def _followed_by(texts: pa.Array, suffix: str) -> pa.Array:
     return pc.binary_join_element_wise(texts.fill_null(""), pa.scalar("", texts.type), pa.scalar(suffix, texts.type))
 
 
-def _disguised_passages(data: np.ndarray, suspects: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _disguised_passages(data: np.ndarray, doubles: np.ndarray, blanks: np.ndarray) -> tuple[np.ndarray, ...]:
     """The starts and ends of the passages whose lattice branches, and the places of gaps between lone characters.
 
-    Those are words with a lookalike, a filler, a tripled letter or one of the ``suspects`` in them, and runs of three
-    or more lone characters. Numbers and arithmetic, which have no letter, are none. ``data`` ends with two line breaks.
+    Those are words with a lookalike, a filler, a tripled letter or one of the suspect ``doubles`` in them, words
+    around one of the suspect ``blanks``, and runs of three or more lone characters. Numbers and arithmetic, which have
+    no letter, are none. ``data`` ends with two line breaks.
     """
 
     def among(members: bytes) -> np.ndarray:
@@ -216,7 +236,7 @@ def _disguised_passages(data: np.ndarray, suspects: np.ndarray) -> tuple[np.ndar
     signs = (letter[one] & lookalike[two] & ~closing[two]) | (lookalike[one] & letter[two])
     signs |= letter[three] & filler[two] & (readable[one] | filler[one])
     signs |= letter[one] & (data[one] == data[two]) & (data[two] == data[three])
-    signs[suspects] = True
+    signs[doubles] = True
     stands_alone = readable & ~np.roll(readable, 1) & np.roll(~readable | closing, -1)
     gaps = np.flatnonzero(stands_alone[one] & (filler[two] | (data[two] == ord(" "))) & stands_alone[three]) + 1
 
@@ -230,6 +250,7 @@ def _disguised_passages(data: np.ndarray, suspects: np.ndarray) -> tuple[np.ndar
     joins = np.zeros(len(starts) + 1, bool)
     joins[1:-1] = is_lone[:-1] & may_end_run[1:] & (starts[1:] - ends[:-1] == 1)
     joins[1:-1] &= joins[:-2] | joins[2:]
+    joins[np.searchsorted(starts, blanks)] = True
     is_marked |= joins[:-1] | joins[1:]
     starts, ends = starts[is_marked & ~joins[:-1]], ends[is_marked & ~joins[1:]]
     has_letter = Ragged.of_lengths(letter[ranges(starts, ends - starts)], ends - starts).reduce() > 0

@@ -19,6 +19,8 @@ DISGUISES = {
     "l0000s3r": "loser",
     "1 d 1 0 t": "idiot",
     "st*pid": "stupid",
+    "st upid": "stupid",
+    "idi ot": "idiot",
 }
 
 
