@@ -8,7 +8,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from guestlist.execution import cached, materialize, spread
+from guestlist.execution import cached, materialize
 from guestlist.operators.combine import attach
 from guestlist.session import overridden, rows_per_task
 
@@ -60,8 +60,9 @@ def _merge_locally(edges: DataFrame, shares: int, step: int) -> DataFrame:
 
     node_type = edges.schema["a"].dataType.simpleString()
     ranked = edges.withColumns({f"rank_{end}": F.xxhash64(end, F.lit(step)) for end in "ab"})
-    dealt = ranked.withColumn("share", F.pmod(F.xxhash64("a", "b", F.lit(step)), F.lit(shares)))
-    roots = spread(dealt, "share").groupBy("share").applyInPandas(merge, f"node {node_type}, root {node_type}")
+    number = F.pmod(F.xxhash64("a", "b", F.lit(step)), F.lit(shares)).cast("int")
+    dealt = ranked.withColumn("share", number).repartitionById(shares, "share")
+    roots = dealt.groupBy("share").applyInPandas(merge, f"node {node_type}, root {node_type}")
     return roots.groupBy("node").agg(F.min_by("root", F.xxhash64("root", F.lit(step))).alias("component"))
 
 

@@ -49,7 +49,8 @@ def test_components_of_a_long_chain_a_star_and_loose_pairs(spark):
 def test_components_do_not_depend_on_the_number_of_partitions(spark, monkeypatch):
     edges = spark.createDataFrame(pairwise(range(200)), "a bigint, b bigint")
     repartition = type(edges).repartition
-    monkeypatch.setattr(type(edges), "repartition", lambda rows, _, *keys: repartition(rows, 13, *keys))
+    for method in ("repartition", "repartitionById"):
+        monkeypatch.setattr(type(edges), method, lambda rows, *_: repartition(rows, 13))
     rows = connected_components(edges).collect()
     assert (len(rows), len({row.component for row in rows})) == (200, 1)
 
