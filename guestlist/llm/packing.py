@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from guestlist.execution import materialize, spread
+from guestlist.execution import materialize
 from guestlist.llm.arrays import Ragged, ranges
 from guestlist.llm.bins import best_fit, improve
 from guestlist.llm.frames import boxed, column, map_texts, unboxed
@@ -84,8 +84,8 @@ def pack(pieces: DataFrame, capacity: int = 1024, pool_pieces: int = 16_000, len
             yield pa.record_batch({"row": members, "sequence_id": sequence_ids[part], "offset": offsets[part]})
 
     schema = StructType([rows.schema["row"]]).add("sequence_id", "long").add("offset", "long")
-    dealt = rows.where(is_partial).withColumn("pool", F.pmod(F.xxhash64("number"), F.lit(pools)))
-    packed = spread(dealt, "pool").groupBy("pool").applyInArrow(pack_pool, schema)
+    dealt = rows.where(is_partial).withColumn("pool", F.pmod(F.xxhash64("number"), F.lit(pools)).cast("int"))
+    packed = dealt.repartitionById(pools, "pool").groupBy("pool").applyInArrow(pack_pool, schema)
     # Pools hand out the odd ids, and full pieces take the even ones.
     is_full = F.col("length") == capacity
     alone = rows.where(~is_partial).select("row", F.when(is_full, 2 * F.col("number")), F.when(is_full, 0))

@@ -63,6 +63,12 @@ def test_pools_are_packed_alike_in_whichever_task_they_run(spark):
     assert_same_rows(packed.union(packed).distinct(), packed)
 
 
+def test_every_pool_has_a_task_of_its_own(spark):
+    packed = pack(spark.range(13_000).selectExpr("5 AS length"), 10, pool_pieces=1_000)
+    tasks = packed.selectExpr("spark_partition_id() AS task").groupBy("task").count().collect()
+    assert [800 < size < 1_200 for _, size in tasks] == [True] * 13
+
+
 def test_any_rows_with_lengths_can_be_packed(spark):
     pieces = with_clashes(spark.createDataFrame([(5,), (5,), (0,), (None,)], "tokens int"))
     rows = pack(pieces, 10, length_col="tokens").collect()
