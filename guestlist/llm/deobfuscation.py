@@ -250,7 +250,8 @@ def _disguised_passages(data: np.ndarray, doubles: np.ndarray, blanks: np.ndarra
     joins = np.zeros(len(starts) + 1, bool)
     joins[1:-1] = is_lone[:-1] & may_end_run[1:] & (starts[1:] - ends[:-1] == 1)
     joins[1:-1] &= joins[:-2] | joins[2:]
-    joins[np.searchsorted(starts, blanks)] = True
+    after_blank = np.searchsorted(starts, blanks)
+    joins[after_blank] |= ~(is_lone[after_blank - 1] & may_end_run[after_blank])
     is_marked |= joins[:-1] | joins[1:]
     starts, ends = starts[is_marked & ~joins[:-1]], ends[is_marked & ~joins[1:]]
     has_letter = Ragged.of_lengths(letter[ranges(starts, ends - starts)], ends - starts).reduce() > 0
