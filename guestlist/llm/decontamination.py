@@ -2,21 +2,25 @@
 
 Words are runs of ASCII letters, digits and non-ASCII characters, with A-Z in lower case. A *window* is
 ``window_words`` consecutive words of a benchmark item; a shorter item is one window, and one without words has none.
-The hashed windows are broadcast, the documents' words stream past them, and every match of hashes is verified word
-by word. Only hits are shuffled. A benchmark beyond the broadcast limit is joined by a shuffle, with the same result.
+A set of the windows' hashes is broadcast, the documents' words stream past it, and every match is verified word by
+word. The set is a Bloom filter that stays within the broadcast limit for any benchmark, so only matches are shuffled.
 
 ``benchmark`` has the columns ``item_id`` and ``text``. An item without an id causes hits but is not listed.
 """
 
 import string
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from guestlist.execution import materialize
-from guestlist.llm.frames import boxed, broadcast_if_small, column, unboxed
+from guestlist.llm.frames import boxed, broadcast_if_small, broadcast_limit, column, unboxed
 
 _SEPARATORS = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F"
+# What a broadcast row of two numbers measures.
+_PAIR_BYTES = 32
+_BITS_PER_WINDOW = 4
 
 
 def find_contamination(
@@ -94,36 +98,67 @@ def _words(text: Column) -> Column:
 
 
 def _benchmark_windows(benchmark: DataFrame, window_words: int) -> DataFrame:
-    """Each distinct ``window`` with the ``items`` that hold it."""
+    """Each distinct ``window`` with the ``items`` that hold it, and its ``hash``."""
     items = benchmark.select(F.col("item_id").cast("string"), _words(F.col("text")).alias("words"))
     last_start = F.greatest(F.size("words") - window_words + 1, F.lit(1))
     starts = items.where(F.size("words") > 0).withColumn("start", F.explode(F.sequence(F.lit(1), last_start)))
     window = F.slice("words", F.col("start"), window_words).alias("window")
-    return starts.groupBy(window).agg(F.collect_set("item_id").alias("items"))
+    return starts.groupBy(window).agg(F.collect_set("item_id").alias("items")).withColumn("hash", F.xxhash64("window"))
 
 
-def _occurrences(texts: DataFrame, benchmark: DataFrame, window_words: int) -> DataFrame:
-    """A row for every ``window`` that occurs at a ``position``, and at least one row for every document."""
-    windows = materialize(_benchmark_windows(benchmark, window_words))
-    # The first word tells which lengths are worth hashing, so short items add next to no work.
-    openings = windows.select(F.xxhash64(F.col("window")[0]).alias("opening"), F.size("window").alias("length"))
-    openings = broadcast_if_small(openings.distinct(), 32)
-    strings = F.concat("window", "items")
-    window_bytes = 64 + 16 * F.size(strings) + F.octet_length(F.array_join(strings, ""))
-    windows = broadcast_if_small(windows.withColumn("hash", F.xxhash64("window")), window_bytes)
+def _cell_and_mask(cells: int) -> tuple[Column, Column]:
+    """The place of a ``hash`` in a Bloom filter of 64-bit cells. Its highest bits pick those of the mask."""
+    places = (F.shiftrightunsigned("hash", 58 - 6 * n).bitwiseAND(63).cast("int") for n in range(_BITS_PER_WINDOW))
+    bits = (F.call_function("shiftleft", F.lit(1).cast("long"), place) for place in places)
+    return F.pmod("hash", F.lit(cells)), reduce(lambda mask, bit: mask.bitwiseOR(bit), bits)
+
 
+def _candidates(texts: DataFrame, windows: DataFrame, window_words: int) -> DataFrame:
+    """Without a shuffle, each ``candidate`` passage whose ``hash`` may be a window's, and a row for every document.
+
+    Both broadcast sides are keyed by a remainder, which bounds their rows by the limit whatever the benchmark holds.
+    """
+    cells = max(1, broadcast_limit(texts.sparkSession) // _PAIR_BYTES)
+    cell, mask = _cell_and_mask(cells)
+    hash_set = windows.groupBy(cell.alias("cell")).agg(F.bit_or(mask).alias("bits"))
+
+    def opening(word: Column) -> Column:
+        return F.pmod(F.xxhash64(word), F.lit(max(1, cells // window_words))).alias("opening")
+
+    # The first word tells which lengths are worth hashing, so short items add next to no work.
+    openings = windows.select(opening(F.col("window")[0]), F.size("window").alias("length")).distinct()
     positions = texts.select("key", "words", F.posexplode_outer("words").alias("position", "word")).select(
         "key",
         "position",
         F.size("words").alias("n_words"),
-        F.xxhash64("word").alias("opening"),
+        opening(F.col("word")),
         F.slice("words", F.col("position") + 1, window_words).alias("ahead"),
     )
     candidate = F.slice("ahead", 1, F.col("length"))
-    matched = positions.join(openings, "opening", "left").join(windows, F.xxhash64(candidate) == F.col("hash"), "left")
-    kept = matched.where(F.col("hash").isNotNull() | (F.coalesce("position", F.lit(0)) == 0))
-    verified = (candidate == F.col("window")).alias("verified")
-    return kept.select("key", "n_words", "position", "length", "items", verified)
+    probed = (
+        positions.join(F.broadcast(openings), "opening", "left")
+        .withColumn("hash", F.xxhash64(candidate))
+        .join(F.broadcast(hash_set), cell == F.col("cell"), "left")
+    )
+    is_match = F.col("length").isNotNull() & (F.col("bits").bitwiseAND(mask) == mask)
+    # Rows that only stand for their document get hashes of their own, so that they do not form a hot key.
+    return probed.where(is_match | (F.coalesce("position", F.lit(0)) == 0)).select(
+        "key",
+        "n_words",
+        "position",
+        F.when(is_match, F.col("hash")).otherwise(F.xxhash64("key")).alias("hash"),
+        F.when(is_match, candidate).alias("candidate"),
+    )
+
+
+def _occurrences(texts: DataFrame, benchmark: DataFrame, window_words: int) -> DataFrame:
+    """A ``verified`` row for every window that occurs at a ``position``, and at least one row for every document."""
+    windows = materialize(_benchmark_windows(benchmark, window_words))
+    strings = F.concat("window", "items")
+    window_bytes = 64 + 16 * F.size(strings) + F.octet_length(F.array_join(strings, ""))
+    matched = _candidates(texts, windows, window_words).join(broadcast_if_small(windows, window_bytes), "hash", "left")
+    verified = (F.col("candidate") == F.col("window")).alias("verified")
+    return matched.select("key", "n_words", "position", F.size("window").alias("length"), "items", verified)
 
 
 def _report(

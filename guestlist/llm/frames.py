@@ -32,14 +32,18 @@ def unboxed(rows: DataFrame, **results: Column) -> DataFrame:
     return rows.select(*(columns | {name.lower(): value.alias(name) for name, value in results.items()}).values())
 
 
+def broadcast_limit(spark: SparkSession) -> int:
+    """The most bytes that one join side may measure and still be broadcast. It never changes a result."""
+    return int(spark.conf.get(BROADCAST_BYTES, str(32 << 20)))
+
+
 def broadcast_if_small(rows: DataFrame, row_bytes: Column | int) -> DataFrame:
     """Mark materialized ``rows`` for a broadcast if they measure at most ``spark.guestlist.broadcastBytes``.
 
     Larger ones are joined by a shuffle, in a shape that lets adaptive execution split a hot key.
     """
-    limit = int(rows.sparkSession.conf.get(BROADCAST_BYTES, str(32 << 20)))
     size = rows.agg(F.sum(F.lit(row_bytes).cast("long"))).first()[0] or 0
-    return F.broadcast(rows) if size <= limit else rows.hint("rebalance").hint("merge")
+    return F.broadcast(rows) if size <= broadcast_limit(rows.sparkSession) else rows.hint("rebalance").hint("merge")
 
 
 def hash_sample(rows: DataFrame, key: str, limit: int, total: int) -> DataFrame:

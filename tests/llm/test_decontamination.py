@@ -5,7 +5,13 @@ from random import Random
 
 import pytest
 
-from guestlist.llm.decontamination import find_contamination, remove_documents, remove_spans
+from guestlist.llm.decontamination import (
+    _benchmark_windows,
+    _candidates,
+    find_contamination,
+    remove_documents,
+    remove_spans,
+)
 from guestlist.llm.frames import BROADCAST_BYTES
 from guestlist.session import overridden
 from tests.comparing import assert_same_rows
@@ -28,7 +34,7 @@ def brute_force(text, items):
     return len(words), len(hit), sorted(found), 0 < len(words) <= 20 * len(hit)
 
 
-@pytest.mark.parametrize("broadcast_bytes", ["100000000", "0"], ids=["broadcast", "shuffled"])
+@pytest.mark.parametrize("broadcast_bytes", ["100000000", "2000", "0"], ids=["broadcast", "filtered", "saturated"])
 def test_reports_what_brute_force_finds(spark, broadcast_bytes):
     random = Random(1)
     long, short = prose(random, 30), prose(random, 4)
@@ -40,6 +46,22 @@ def test_reports_what_brute_force_finds(spark, broadcast_bytes):
         assert_same_rows(report.drop("spans"), [(doc_id, *brute_force(text, items)) for doc_id, text in set(rows)])
 
 
+def test_a_benchmark_beyond_the_broadcast_limit_lets_few_clean_passages_into_the_shuffle(spark):
+    random = Random(2)
+    items = corpus(spark, [(number, prose(random, 60)) for number in range(100)], "item_id")
+    windows = _benchmark_windows(items, 13)
+    docs = corpus(spark, [(number, prose(random, 2_000)) for number in range(20)])
+    texts = docs.selectExpr("doc_id AS key", "split(text, ' ') AS words")
+    with overridden(spark, {BROADCAST_BYTES: "100000"}):
+        assert 20 <= _candidates(texts, windows, 13).count() < 200
+
+
+def test_a_short_item_at_the_end_of_a_text_hits_only_its_own_words(spark):
+    items = corpus(spark, [(1, "a b"), (2, "a c d e f g h i j k l m n")], "item_id")
+    report = find_contamination(corpus(spark, [(1, "other " * 60 + "a b")]), items)
+    assert_same_rows(report, [(1, 62, 2, [(60, 61)], ["1"], False)])
+
+
 def test_a_twentieth_of_the_words_removes_a_document(spark):
     rows = [(1, "marker" + " other" * 19), (2, "marker" + " other" * 20), (1, "same id"), *ODD_ROWS]
     kept = remove_documents(with_clashes(corpus(spark, rows)), corpus(spark, [(None, "Marker!")], "item_id")).collect()
