@@ -24,6 +24,7 @@ _OCTETS = {1: range(10), 2: range(10, 100), 3: range(100, 256)}
 _DAYS = range(date(1900, 1, 1).toordinal(), date(2100, 1, 1).toordinal())
 _MONTHS = "January February March April May June July August September October November December".split()
 _SHORT_MONTHS = [month[:3] for month in _MONTHS]
+_ORDINALS = {1: "st", 2: "nd", 3: "rd", 21: "st", 22: "nd", 23: "rd", 31: "st"}
 # Countries by the length of their IBANs (ISO 13616). The length tells where one ends if capitals or digits follow it.
 _IBAN_COUNTRIES = {
     15: "NO",
@@ -135,16 +136,25 @@ def _ipv6_address(match: re.Match, cipher: Feistel) -> str | None:
 
 
 def _date(match: re.Match, cipher: Feistel) -> str | None:
-    """Days from 1900 to 2099 are permuted among themselves. The layout stays, but numbers get two digits."""
+    """Days from 1900 to 2099 are permuted among themselves. The layout stays, but numbers get two digits.
+
+    A day after the 12th remains one, so a date that can only be read day first is still read that way.
+    """
     names = next((names for names in (_MONTHS, _SHORT_MONTHS) if match["month"] in names), None)
     month = names.index(match["month"]) + 1 if names else int(match["month"])
     try:
         number = _DAYS.index(date(int(match["year"]), month, int(match["day"])).toordinal())
     except ValueError:
         return None
-    day = date.fromordinal(_DAYS[cipher.permute(number, len(_DAYS), "date")])
+    while True:
+        number = cipher.permute(number, len(_DAYS), "date")
+        day = date.fromordinal(_DAYS[number])
+        if (day.day > len(_MONTHS)) == (int(match["day"]) > len(_MONTHS)):
+            break
     month = names[day.month - 1] if names else f"{day.month:02d}"
     fields, text = {"year": str(day.year), "month": month, "day": f"{day.day:02d}"}, match["value"]
+    if match.groupdict().get("ordinal"):
+        fields |= {"day": str(day.day), "ordinal": _ORDINALS.get(day.day, "th")}
     for name in sorted(fields, key=match.start, reverse=True):
         start, end = (place - match.start("value") for place in match.span(name))
         text = text[:start] + fields[name] + text[end:]
@@ -171,6 +181,7 @@ def _pattern(value: str, before: str = r"(?<![\w+])(?<!\d[-./])", after: str = r
 
 _YEAR, _MONTH, _DAY = r"(?P<year>\d{4})", r"(?P<month>\d\d?)", r"(?P<day>\d\d?)"
 _MONTH_NAME = f"(?P<month>{'|'.join(_MONTHS + _SHORT_MONTHS)})"
+_SPOKEN_DAY = f"{_DAY}(?P<ordinal>st|nd|rd|th)?"
 _IBAN = "|".join(
     [
         *(rf"(?:{codes.replace(' ', '|')})\d\d(?: ?[A-Z0-9]){{{size - 4}}}" for size, codes in _IBAN_COUNTRIES.items()),
@@ -181,7 +192,8 @@ _IBAN = "|".join(
 _IPV6 = r"(?i:(?:[23][0-9a-f]{3}|fe80)(?:::?[0-9a-f]{1,4}){1,7})"
 _SECRET_NAME = r"""(?i:password|passwd|secret|token|api[_-]?key)["']? ?(?:= ?["']?|: ?["']|: (?=[A-Za-z]*\d))"""
 
-# Where matches overlap, the earlier kind wins. Dates with slashes are read month first, those with dots day first.
+# Where matches overlap, the earlier kind wins. Dates with dots are read day first, and those with slashes or hyphens
+# month first wherever that is possible.
 KINDS = (
     Kind("email", _pattern(r"[\w.%+-]{1,64}@(?:[\w-]{1,63}\.){1,8}[A-Za-z]{2,24}", r"(?<![\w.%+-])", r"\b"), _email),
     Kind("secret", _pattern("[A-Z0-9]{16}", r"\bA[KS]IA", r"\b"), _secret),
@@ -192,10 +204,10 @@ KINDS = (
     Kind("ssn", _pattern(r"\d{3}-\d\d-\d{4}"), _social_security_number),
     Kind("ip", _pattern(r"\d{1,3}(?:\.\d{1,3}){3}", r"(?<!\w)(?<!\d\.)", r"(?!\w|\.\d)"), _ip_address),
     Kind("date", _pattern(rf"{_YEAR}[-/]{_MONTH}[-/]{_DAY}", after=r"(?:(?=T\d)|(?!\w|[-./]\d))"), _date),
-    Kind("date", _pattern(rf"{_MONTH}/{_DAY}/{_YEAR}"), _date),
-    Kind("date", _pattern(rf"{_DAY}\.{_MONTH}\.{_YEAR}"), _date),
-    Kind("date", _pattern(rf"{_DAY} {_MONTH_NAME} {_YEAR}"), _date),
-    Kind("date", _pattern(rf"{_MONTH_NAME} {_DAY}, {_YEAR}"), _date),
+    Kind("date", _pattern(rf"{_MONTH}(?P<mark>[-/]){_DAY}(?P=mark){_YEAR}"), _date),
+    Kind("date", _pattern(rf"{_DAY}(?P<mark>[-/.]){_MONTH}(?P=mark){_YEAR}"), _date),
+    Kind("date", _pattern(rf"{_SPOKEN_DAY}(?:[- ]| of ){_MONTH_NAME}(?:-|[.,]? ){_YEAR}"), _date),
+    Kind("date", _pattern(rf"{_MONTH_NAME}\.? {_SPOKEN_DAY},? {_YEAR}"), _date),
     Kind("phone", _pattern(r"(?:\+?1[-. ]?)?(?:\(\d{3}\) ?|\d{3}[-. ])\d{3}[-. ]\d{4}"), _north_american_phone),
     Kind("phone", _pattern(r"\+1\d{10}"), _north_american_phone),
     Kind("phone", _pattern(r"\+[2-9](?:[-. ]?\(?\d\)?){6,13}\d"), _international_phone),
