@@ -6,19 +6,20 @@ is handed out again, so the new attempt takes the place of the unfinished one. A
 back the rows that were taken in before. Neither depends on how the input is cut, or on Spark's checkpoint.
 """
 
-import math
 from collections.abc import Callable
 from contextlib import ExitStack
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from guestlist.execution import cached
 from guestlist.storage.tables import DeliveryTable
 from guestlist.storage.workspace import Workspace
 
-# A small delivery is merged into fewer partitions, so that it does not leave many tiny files behind.
-_MIN_PARTITION_ROWS = 20_000
+# A small delivery is merged into fewer partitions, so that it does not leave many tiny files behind. Either this
+# many rows or this many bytes of text are worth a partition.
+_PARTITION_ROWS, _PARTITION_BYTES = 20_000, 16 << 20
 
 
 @dataclass(frozen=True)
@@ -57,20 +58,24 @@ class Receipts:
     def deliver(self, rows: DataFrame, write: Callable[[Delivery], None]) -> None:
         """Pass the unseen ones of ``rows`` to ``write``, if there are any, and file their receipt."""
         with ExitStack() as stack:
-            size, earliest, latest = self._measure(stack.enter_context(cached(rows)))
-            if size and (overlapping := self._overlapping(earliest, latest)):
+            partitions, earliest, latest = self._measure(stack.enter_context(cached(rows)))
+            if partitions and (overlapping := self._overlapping(earliest, latest)):
                 identity = self._table.schema.names[0]
                 rows = rows.join(self._table.read_deliveries(overlapping).select(identity), identity, "left_anti")
-                size, earliest, latest = self._measure(stack.enter_context(cached(rows)))
-            if not size:
+                partitions, earliest, latest = self._measure(stack.enter_context(cached(rows)))
+            if not partitions:
                 return
-            packed = rows.coalesce(math.ceil(size / _MIN_PARTITION_ROWS))
+            packed = rows.coalesce(partitions)
             delivery = Delivery(self.last_delivery() + 1, packed, earliest, latest)
             write(delivery)
             self._table.append(packed, delivery.number, earliest=earliest, latest=latest)
 
     def _measure(self, rows: DataFrame) -> tuple[int, int, int]:
-        return rows.selectExpr("count(*)", f"min({self._clock})", f"max({self._clock})").first()
+        """The partitions that the rows are worth, 0 if there are no rows, and the range of their clock."""
+        sizes = (F.coalesce(F.sum(F.octet_length(name)), F.lit(0)) for name, kind in rows.dtypes if kind == "string")
+        partitions = F.ceil(F.greatest(F.count("*") / _PARTITION_ROWS, sum(sizes, F.lit(0)) / _PARTITION_BYTES))
+        clock = F.expr(self._clock)
+        return rows.select(partitions, F.min(clock), F.max(clock)).first()
 
     def _overlapping(self, earliest: int, latest: int) -> list[int]:
         return [

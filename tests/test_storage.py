@@ -180,3 +180,10 @@ def test_many_folders_are_published_and_join_existing_ones(spark, tmp_path):
     for _ in range(2):
         files.move_partitions(spark, str(tmp_path / "staged"), str(tmp_path / "archive"))
     assert len(list(tmp_path.glob("archive/batch-*/part-*"))) == 2_001
+
+
+@pytest.mark.parametrize(("text_bytes", "partitions"), [(10, 1), (40_000, 3)])
+def test_a_delivery_of_few_rows_is_one_task_only_if_they_are_short(spark, workspace, text_bytes, partitions):
+    rows, seen = spark.range(1_000, numPartitions=8).selectExpr("id AS seq", f"repeat('x', {text_bytes}) AS text"), []
+    Receipts(workspace, "job").deliver(rows, lambda delivery: seen.append(delivery.rows.rdd.getNumPartitions()))
+    assert seen == [partitions]
