@@ -6,6 +6,7 @@ Words are runs of anything but ASCII white space, with A-Z in lower case. The se
 
 import copy
 import math
+from collections import Counter
 from collections.abc import Iterator
 from functools import partial
 from typing import NamedTuple
@@ -14,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from guestlist.execution import materialize, spread
@@ -23,21 +24,25 @@ from guestlist.llm.attention import CONTEXT, PADDING, STRIDE, AttentionModel, cu
 from guestlist.llm.frames import column, python_text
 from guestlist.llm.subwords import Subwords
 from guestlist.llm.tally import Blocks, store_blocks, tally, unpack, with_totals
+from guestlist.session import overridden, rows_per_task
 
 _SMOOTHING = 0.1
 _END_HASH = 0
 _PARAMETERS_PER_ROW = 32_768
+# A phase's windows are read once, so Spark need not keep their shuffle on disk through the later phases.
+_BRIEF_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 class Training(NamedTuple):
     """How the attention weights are learned: by local steps on replicas of the model, whose weights are averaged.
 
-    Stochastic gradient descent draws its windows evenly from all training texts, ``windows_per_word`` of them, so it
-    sees more as the corpus grows; about 0.15 is a full pass. Each replica takes ``steps`` minibatches between two of
-    the ``averagings``, and there are as many replicas as those windows need, at least one.
+    Stochastic gradient descent sees every window of every training text, by default exactly once. That is about 0.15
+    windows per word; a higher ``windows_per_word`` repeats windows evenly, and a lower one leaves none out. Each
+    replica takes ``steps`` minibatches between two of the ``averagings``, and there are as many replicas as the
+    windows need.
     """
 
-    windows_per_word: float = 0.005
+    windows_per_word: float = 0.0
     averagings: int = 3
     steps: int = 150
     minibatch_windows: int = 128
@@ -115,58 +120,113 @@ def _token_hashes(starts_word: np.ndarray, rows: pa.RecordBatch) -> tuple[Ragged
 
 
 def _fit(blocks: Blocks, end_id: int, train_tokens: int, training: Training) -> AttentionModel:
-    """Shape a model by the counts of all training subwords, and train it."""
-    per_replica = training.averagings * training.steps * training.minibatch_windows
-    replicas = max(1, math.ceil(training.windows_per_word * train_tokens / per_replica))
-    gathered = materialize(_counts_and_windows(blocks, end_id, replicas * per_replica / max(train_tokens, 1)))
-    totals = gathered.select(F.inline("counts")).groupBy("id").agg(F.sum("count").alias("count")).toArrow()
+    """Shape a model by the counts of all training subwords, and train it on all their windows."""
+    census = materialize(_census(blocks, end_id))
+    totals = census.select(F.inline("counts")).groupBy("id").agg(F.sum("count").alias("count")).toArrow()
     counts = np.zeros(end_id + 1, np.int64)
     counts[totals["id"].to_numpy()] = totals["count"].to_numpy()
     model = AttentionModel(counts)
-    windows = gathered.select(F.inline("windows")).withColumn("replica", F.pmod(F.xxhash64("draw"), F.lit(replicas)))
-    for phase in range(training.averagings if train_tokens else 0):
-        share = windows.where(F.pmod("draw", F.lit(training.averagings)) == phase)
-        model.parameters = _averaged_replicas(share, model, training, phase)
+    if not train_tokens:
+        return model
+    per_replica = training.averagings * training.steps * training.minibatch_windows
+    asked_for = per_replica * math.ceil(training.windows_per_word * train_tokens / per_replica)
+    replicas = math.ceil(max(asked_for, census.agg(F.sum("n_windows")).first()[0]) / per_replica)
+    payloads = _with_repeats(blocks, census)
+    with overridden(census.sparkSession, _BRIEF_SHUFFLES):
+        for phase in range(training.averagings):
+            windows = _windows_of_phase(payloads, end_id, asked_for / train_tokens, training.averagings, phase)
+            dealt = windows.withColumn("replica", F.pmod(F.xxhash64("draw"), F.lit(replicas)))
+            model.parameters = _averaged_replicas(dealt, model, end_id, training, phase)
     return model
 
 
-def _counts_and_windows(blocks: Blocks, end_id: int, windows_per_token: float) -> DataFrame:
-    """For each block's training texts, the ``counts`` of their subwords and the ``windows`` drawn from them."""
+def _training_rows(payload: pa.Scalar) -> pa.RecordBatch:
+    rows = unpack(payload)
+    return rows.filter(~rows["held_out"].to_numpy(zero_copy_only=False))
+
+
+def _census(blocks: Blocks, end_id: int) -> DataFrame:
+    """For each block's training texts: ``n_windows``, the ``counts`` of their subwords, and their ``seeds``."""
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in (unpack(payload) for batch in batches for payload in batch["payload"]):
-            rows = rows.filter(~rows["held_out"].to_numpy(zero_copy_only=False))
-            if not len(rows):
-                continue
-            windows, n_windows = cut_windows(Ragged.of_lists(rows["ids"]), end_id)
-            targets = windows[:, -STRIDE:]
-            counts = np.bincount(targets[targets != PADDING])
-            counts = pa.StructArray.from_arrays([np.flatnonzero(counts), counts[counts > 0]], ["id", "count"])
-            drawn = _draw(windows, n_windows, rows["seed"].to_numpy(), windows_per_token * rows["n_tokens"].to_numpy())
-            lists = [pa.ListArray.from_arrays([0, len(values)], values) for values in (counts, drawn)]
-            yield pa.record_batch(lists, ["counts", "windows"])
-
-    schema = "counts array<struct<id: bigint, count: bigint>>, windows array<struct<draw: bigint, window: binary>>"
+        for batch in batches:
+            for block, rows in zip(batch["block"].to_pylist(), map(_training_rows, batch["payload"]), strict=True):
+                if not len(rows):
+                    continue
+                targets = cut_windows(Ragged.of_lists(rows["ids"]), end_id)[0][:, -STRIDE:]
+                counts = np.bincount(targets[targets != PADDING])
+                counts = pa.StructArray.from_arrays([np.flatnonzero(counts), counts[counts > 0]], ["id", "count"])
+                seeds = pa.StructArray.from_arrays(np.unique_counts(rows["seed"].to_numpy()), ["seed", "copies"])
+                lists = [pa.ListArray.from_arrays([0, len(values)], values) for values in (counts, seeds)]
+                yield pa.record_batch([[block], [len(targets)], *lists], ["block", "n_windows", "counts", "seeds"])
+
+    schema = (
+        "block bigint, n_windows bigint, counts array<struct<id: bigint, count: bigint>>,"
+        " seeds array<struct<seed: bigint, copies: bigint>>"
+    )
     return blocks.rows.mapInArrow(gather, schema)
 
 
-def _draw(windows: np.ndarray, n_windows: np.ndarray, seeds: np.ndarray, expected: np.ndarray) -> pa.Array:
-    """On average ``expected`` windows of each text, evenly spaced from a start that its seed decides."""
-    seeds = seeds.view(np.uint64)
-    wanted = (expected + seeds / 2**64).astype(np.int64)
+def _with_repeats(blocks: Blocks, census: DataFrame) -> DataFrame:
+    """Each block's ``payload`` and its ``repeats``: the seeds that earlier blocks hold too, and how often."""
+    earlier = F.sum("copies").over(Window.partitionBy("seed").orderBy("block")) - F.col("copies")
+    repeats = materialize(census.select("block", F.inline("seeds")).withColumn("earlier", earlier).where("earlier > 0"))
+    by_block = repeats.groupBy("block").agg(F.collect_list(F.array("seed", "earlier")).alias("repeats"))
+    if repeats.count() <= rows_per_task(census.sparkSession):
+        by_block = F.broadcast(by_block)
+    return blocks.rows.join(by_block, "block", "left").select("payload", "repeats")
+
+
+def _own_seeds(seeds: np.ndarray, earlier: dict[int, int]) -> np.ndarray:
+    """Tell apart rows that repeat in id and text by numbering them, or they would all meet in one replica."""
+    seen, numbers = Counter(earlier), []
+    for seed in seeds.tolist():
+        numbers.append(seen[seed])
+        seen[seed] += 1
+    return seeds.view(np.uint64) + mixed(np.array(numbers, np.uint64))
+
+
+def _windows_of_phase(payloads: DataFrame, end_id: int, windows_per_token: float, phases: int, phase: int) -> DataFrame:
+    """The windows to train on before one averaging. Each ``draw`` puts its ``window`` into exactly one phase."""
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for rows, repeats in zip(map(_training_rows, batch["payload"]), batch["repeats"], strict=True):
+                if not len(rows):
+                    continue
+                seeds = _own_seeds(rows["seed"].to_numpy(), dict(repeats.as_py() or []))
+                windows, n_windows = cut_windows(Ragged.of_lists(rows["ids"]), end_id)
+                places, draws = _draw(n_windows, seeds, windows_per_token * rows["n_tokens"].to_numpy())
+                is_due = draws % phases == phase
+                due = (windows[places[is_due]] - PADDING).astype(_packed_type(end_id))
+                packed = Ragged.of_lengths(due.ravel(), np.full(len(due), CONTEXT + 1)).to_binary().cast(pa.binary())
+                yield pa.record_batch({"draw": draws[is_due], "window": packed})
+
+    return payloads.mapInArrow(cut, "draw bigint, window binary")
+
+
+def _draw(n_windows: np.ndarray, seeds: np.ndarray, expected: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The places of all windows, each with a random draw. A text with fewer than ``expected`` repeats its own."""
+    wanted = np.maximum(n_windows, (expected + seeds / 2**64).astype(np.int64))
     texts, numbers = np.repeat(np.arange(len(seeds)), wanted), ranges(0, wanted)
     places = (mixed(seeds) >> 1).astype(np.int64)[texts] + numbers * n_windows[texts] // wanted[texts]
-    drawn = windows[(np.cumsum(n_windows) - n_windows)[texts] + places % n_windows[texts]]
-    packed = Ragged.of_lengths(drawn.ravel(), np.full(len(drawn), CONTEXT + 1)).to_binary().cast(pa.binary())
     draws = mixed(seeds[texts] + numbers.astype(np.uint64)).view(np.int64)
-    return pa.StructArray.from_arrays([draws, packed], ["draw", "window"])
+    return (np.cumsum(n_windows) - n_windows)[texts] + places % n_windows[texts], draws
+
+
+def _packed_type(end_id: int) -> np.dtype:
+    """The narrowest type that holds every id, counted from `PADDING`."""
+    return np.min_scalar_type(end_id - PADDING)
 
 
-def _averaged_replicas(windows: DataFrame, model: AttentionModel, training: Training, phase: int) -> np.ndarray:
+def _averaged_replicas(
+    windows: DataFrame, model: AttentionModel, end_id: int, training: Training, phase: int
+) -> np.ndarray:
     """Train each ``replica`` on its windows, and return the mean of their parameters."""
 
     def train(own: pa.Table) -> pa.Table:
-        shuffled = Ragged.of_binary(own.sort_by("draw")["window"], np.int32).values.reshape(len(own), -1)
+        packed = Ragged.of_binary(own.sort_by("draw")["window"], _packed_type(end_id))
+        shuffled = packed.values.astype(np.int32).reshape(len(own), -1) + PADDING
         minibatches = np.array_split(shuffled, min(training.steps, len(own)))
         progress = (phase + np.arange(len(minibatches)) / len(minibatches)) / training.averagings
         replica = copy.copy(model)
@@ -174,8 +234,7 @@ def _averaged_replicas(windows: DataFrame, model: AttentionModel, training: Trai
         borders = np.append(np.arange(0, len(replica.parameters), _PARAMETERS_PER_ROW), len(replica.parameters))
         return pa.table({"start": borders[:-1], "values": Ragged(replica.parameters, borders).to_lists()})
 
-    # Rows that repeat in id and text draw the same windows, which would all meet in one replica.
-    replicas = spread(windows.distinct(), "replica").groupBy("replica")
+    replicas = spread(windows, "replica").groupBy("replica")
     mean = vector_to_array(Summarizer.mean(array_to_vector(F.col("values"))), "float32").alias("values")
     averaged = replicas.applyInArrow(train, "start bigint, values array<float>").groupBy("start").agg(mean).toArrow()
     return Ragged.of_lists(averaged.sort_by("start")["values"]).values if len(averaged) else model.parameters

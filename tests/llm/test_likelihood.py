@@ -1,6 +1,7 @@
 """The attention model's laws, its training, and the exact word counts beside it."""
 
 import math
+import uuid
 from collections import Counter
 from random import Random
 
@@ -8,11 +9,12 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from guestlist.llm import tally
+from guestlist.llm import likelihood, tally
 from guestlist.llm.arrays import Ragged
 from guestlist.llm.attention import PADDING, STRIDE, AttentionModel, cut_windows
 from guestlist.llm.likelihood import Training, score_likelihood
 from guestlist.llm.subwords import Subwords
+from guestlist.session import ROWS_PER_TASK, overridden
 from tests.comparing import assert_same_rows
 from tests.llm.corpora import ODD_ROWS, corpus, prose, with_clashes
 
@@ -96,6 +98,43 @@ def test_averaged_replicas_learn_a_dependency_several_words_back(spark):
     assert all(row.score > row.base_score / 3 for row in scored[10:])
 
 
+@pytest.fixture
+def trained_windows(monkeypatch, tmp_path):
+    """Gives the windows that each replica was trained on between two averagings."""
+
+    class Recording(AttentionModel):
+        def train(self, steps):
+            np.save(tmp_path / uuid.uuid4().hex, np.concatenate([windows for windows, _ in steps]))
+
+    monkeypatch.setattr(likelihood, "AttentionModel", Recording)
+    return lambda: [np.load(path) for path in tmp_path.glob("*.npy")]
+
+
+def assert_all_windows_once(shares, ids_of_texts):
+    ids = Ragged.of_lengths(np.concatenate(ids_of_texts), np.array(list(map(len, ids_of_texts))))
+    expected, seen = cut_windows(ids, Subwords().size)[0], np.concatenate(shares)
+    assert len(seen) == len(expected)
+    assert np.array_equal(seen[np.lexsort(seen.T)], expected[np.lexsort(expected.T)])
+
+
+def test_every_window_of_every_training_text_is_trained_on_once(spark, plain_ids, trained_windows):
+    random, words = Random(1), [" red", " green", " blue", " one", " two", " three"]
+    lengths = [50, 0, 15, 16, 255, 256, 257, 100_000, *[1_000] * 1_200]
+    rows = list(enumerate("".join(random.choices(words, k=length)) for length in lengths))
+    score_likelihood(corpus(spark, rows), Subwords(), F.col("doc_id") % 10 == 0)
+    assert_all_windows_once(trained_windows(), [plain_ids(text) for number, text in rows if number % 10])
+    assert len(trained_windows()) > Training().averagings
+
+
+@pytest.mark.parametrize("rows_per_task", ["1", "1000"])
+def test_repeated_rows_are_all_trained_on_and_spread_over_replicas(spark, plain_ids, trained_windows, rows_per_task):
+    docs = corpus(spark, [(1, "red green")] * 600).repartition(5)
+    with overridden(spark, {ROWS_PER_TASK: rows_per_task}):
+        score_likelihood(docs, Subwords(), training=Training(steps=5, minibatch_windows=10))
+    assert_all_windows_once(trained_windows(), [plain_ids(" red green")] * 600)
+    assert max(map(len, trained_windows())) < 75
+
+
 def test_without_training_rows_all_subwords_are_equally_likely(spark):
     (row,) = score_likelihood(corpus(spark, [(1, "The end")]), Subwords(), held_out=True).collect()
     assert row[2:] == pytest.approx((3, 0, 0, 0.0, -3 * math.log10(50_258), 3))
