@@ -6,8 +6,10 @@ spelling under a character 4-gram model of the corpus. Plain words have a lattic
 """
 
 import string
+from collections import defaultdict, deque
 from collections.abc import Iterator
 from itertools import chain
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -50,7 +52,7 @@ _SURPRISE_NATS = 11.0
 # A blank between letters is only suspect if the spelling around it costs this much more than it would without.
 _SPLIT_NATS = 9.0
 _BEAM_NATS = 14.0
-# A longer passage is decoded in stretches of this many bytes.
+# A longer passage is decoded in stretches of this many bytes, each going on from the paths of the one before.
 _STRETCH_BYTES = 256
 _DECODED_AT_ONCE = 1 << 17
 
@@ -64,6 +66,20 @@ _SILENT, _NOTHING = _SYMBOLS, 0xFF
 # Another such byte stands in for the filler between two lone characters, as in a word that is spelled out.
 _GAP = 0xFE
 _EDGE = np.dtype([("written", np.uint8), ("symbol", np.uint8), ("cost", np.float16)])
+# For the start of each stretch that continues a passage: the contexts of the paths that reach it, with their costs.
+_Carried = dict[int, dict[int, float]]
+
+
+class _Step(NamedTuple):
+    """The paths that survive one more byte. Their ``origins`` are the contexts in which they entered the stretch."""
+
+    places: np.ndarray
+    contexts: np.ndarray
+    costs: np.ndarray
+    origins: np.ndarray
+    written: np.ndarray
+    parents: np.ndarray
+    goes_on: np.ndarray
 
 
 class Deobfuscator:
@@ -79,14 +95,10 @@ class Deobfuscator:
         text = Ragged.of_texts(_followed_by(pc.utf8_lower(texts), "\n\n"))
         doubles, blanks = self._surprising_doubles(text.values), self._surprising_blanks(text.values)
         starts, ends, gaps = _disguised_passages(text.values, doubles, blanks)
-        cuts = -((starts - ends) // _STRETCH_BYTES)
-        starts = np.repeat(starts, cuts) + _STRETCH_BYTES * ranges(0, cuts)
-        lengths = np.minimum(np.repeat(ends, cuts) - starts, _STRETCH_BYTES)
         written, observed = text.values.copy(), text.values.copy()
         observed[gaps] = _GAP
-        for part in bounded_slices(lengths, _DECODED_AT_ONCE):
-            places = ranges(starts[part], lengths[part])
-            written[places] = self._decode(Ragged.of_lengths(observed[places], lengths[part]))
+        places = ranges(starts, ends - starts)
+        written[places] = self._decode(Ragged.of_lengths(observed[places], ends - starts))
         written[np.subtract.outer(text.offsets[1:], [1, 2])] = _NOTHING
         dropped = np.flatnonzero(written == _NOTHING)
         restored = Ragged(np.delete(written, dropped), text.offsets - np.searchsorted(dropped, text.offsets))
@@ -121,28 +133,68 @@ class Deobfuscator:
         return np.flatnonzero(data == ord(" "))[between_letters][surprise > _SPLIT_NATS]
 
     def _decode(self, passages: Ragged) -> np.ndarray:
-        """What each byte stands for on the cheapest path through its passage. All lattices advance side by side."""
+        """What each byte stands for on the cheapest path through its whole passage."""
         # A closing line break leads all paths of a passage into context 0, where only the best one survives.
         closed = Ragged.of_lengths(np.insert(passages.values, passages.offsets[1:], ord("\n")), passages.lengths + 1)
-        places = closed.offsets[:-1]
-        contexts, costs, steps = np.zeros_like(places), np.zeros(len(places)), []
+        data, cuts = closed.values, -(-closed.lengths // _STRETCH_BYTES)
+        starts = np.repeat(closed.offsets[:-1], cuts) + _STRETCH_BYTES * ranges(0, cuts)
+        lengths, is_last = np.diff(starts, append=len(data)), np.zeros(len(data), bool)
+        is_last[starts + lengths - 1] = True
+        carried = self._carried_paths(data, is_last, starts[~np.isin(starts + lengths, closed.offsets)])
+
+        # Going backwards, the cheapest path leaves each stretch in the context in which it entered the next.
+        result, left_in = np.empty_like(data), np.zeros(len(data), np.min_scalar_type(_CONTEXTS))
+        for part in reversed(list(bounded_slices(lengths, _DECODED_AT_ONCE))):
+            steps = list(self._walk(data, is_last, starts[part].tolist(), carried))
+            for start, length in zip(starts[part][::-1].tolist(), lengths[part][::-1].tolist(), strict=True):
+                if start in carried:
+                    step, last = steps[length - 1], start + length - 1
+                    left_in[start - 1] = step.origins[(step.places == last) & (step.contexts == left_in[last])].item()
+            chosen = np.empty(0, np.int64)
+            for step in reversed(steps):
+                ends_here = ~step.goes_on & (step.contexts == left_in[step.places])
+                chosen = np.concatenate([np.flatnonzero(step.goes_on)[chosen], np.flatnonzero(ends_here)])
+                result[step.places[chosen]] = step.written[chosen]
+                chosen = step.parents[chosen]
+        return np.delete(result, closed.offsets[1:] - 1)
+
+    def _carried_paths(self, data: np.ndarray, is_last: np.ndarray, starts: np.ndarray) -> _Carried:
+        """The paths that the full stretches at ``starts`` hand on to the next ones.
+
+        A stretch is walked again whenever the paths that enter it have changed. Paths mostly merge within a few
+        bytes, so two sweeps over all stretches settle nearly all of them; the others then take their turns in order.
+        """
+        followed = set(starts.tolist())
+        carried, stale, sweeps = {}, followed, 0
+        while stale:
+            due = sorted(start for start in stale if sweeps < 2 or start - _STRETCH_BYTES not in stale)
+            (last,), reached = deque(self._walk(data, is_last, due, carried), maxlen=1), defaultdict(dict)
+            behind = last.costs - _cheapest(last.places, last.costs)
+            for place, context, cost in zip(last.places.tolist(), last.contexts.tolist(), behind.tolist(), strict=True):
+                reached[place + 1][context] = cost
+            changed = {start for start, paths in reached.items() if paths != carried.get(start)}
+            carried |= reached
+            stale, sweeps = stale.difference(due) | (changed & followed), sweeps + 1
+        return carried
+
+    def _walk(self, data: np.ndarray, is_last: np.ndarray, starts: list[int], carried: _Carried) -> Iterator[_Step]:
+        """Advance side by side through the lattices of the stretches at ``starts``, each up to its last byte."""
+        fresh = {0: 0.0}
+        entries = [carried.get(start, fresh) for start in starts]
+        places = np.repeat(starts, list(map(len, entries)))
+        origins = contexts = np.fromiter(chain.from_iterable(entries), np.int64)
+        costs = np.fromiter(chain.from_iterable(map(dict.values, entries)), np.float64)
         while len(places):
-            edges = self._edges.take(closed.values[places].astype(np.int64) * _SYMBOLS + contexts % _SYMBOLS)
+            edges = self._edges.take(data[places].astype(np.int64) * _SYMBOLS + contexts % _SYMBOLS)
             parents, symbols = edges.owners, edges.values["symbol"]
             places, contexts = places[parents], contexts[parents]
             costs = costs[parents] + edges.values["cost"] + self._costs[contexts, symbols]
             contexts = np.where(symbols == _SILENT, contexts, _advanced(contexts, symbols))
             best = _best_paths(places, contexts, costs)
-            goes_on = closed.values[places[best]] != ord("\n")
-            steps.append((places[best], edges.values["written"][best], parents[best], goes_on))
-            places, contexts, costs = (values[best[goes_on]] for values in (places + 1, contexts, costs))
-
-        result, chosen = np.empty_like(closed.values), places
-        for places, written, parents, goes_on in reversed(steps):
-            chosen = np.concatenate([np.flatnonzero(goes_on)[chosen], np.flatnonzero(~goes_on)])
-            result[places[chosen]] = written[chosen]
-            chosen = parents[chosen]
-        return np.delete(result, closed.offsets[1:] - 1)
+            places, contexts, costs, parents = places[best], contexts[best], costs[best], parents[best]
+            origins, goes_on = origins[parents], ~is_last[places]
+            yield _Step(places, contexts, costs, origins, edges.values["written"][best], parents, goes_on)
+            places, contexts, costs, origins = (values[goes_on] for values in (places + 1, contexts, costs, origins))
 
 
 def _advanced(contexts: np.ndarray, symbols: np.ndarray) -> np.ndarray:
@@ -150,11 +202,15 @@ def _advanced(contexts: np.ndarray, symbols: np.ndarray) -> np.ndarray:
     return (contexts * _SYMBOLS + symbols) % _CONTEXTS * (symbols > 0)
 
 
+def _cheapest(places: np.ndarray, costs: np.ndarray) -> np.ndarray:
+    """For paths in the order of their places, the least cost of any path to the same place."""
+    firsts = np.flatnonzero(np.diff(places, prepend=-1))
+    return np.repeat(np.minimum.reduceat(costs, firsts), np.diff(firsts, append=len(places)))
+
+
 def _best_paths(places: np.ndarray, contexts: np.ndarray, costs: np.ndarray) -> np.ndarray:
     """Of paths in the order of their places, the cheapest into each context, unless it is far behind the others."""
-    firsts = np.flatnonzero(np.diff(places, prepend=-1))
-    cheapest = np.repeat(np.minimum.reduceat(costs, firsts), np.diff(firsts, append=len(places)))
-    in_beam = np.flatnonzero(costs <= cheapest + _BEAM_NATS)
+    in_beam = np.flatnonzero(costs <= _cheapest(places, costs) + _BEAM_NATS)
     states = places * _CONTEXTS + contexts
     ranked = in_beam[np.lexsort((costs[in_beam], states[in_beam]))]
     return ranked[np.diff(states[ranked], prepend=-1) != 0]

@@ -5,6 +5,7 @@ from random import Random
 import pyarrow as pa
 import pytest
 
+from guestlist.llm import deobfuscation
 from guestlist.llm.toxicity import TOXIC_FROM, fit_toxicity, score_toxicity
 from tests.llm.corpora import LONG_TEXT, ODD_ROWS, assert_clashes_kept, corpus, prose, with_clashes
 
@@ -45,6 +46,31 @@ def test_disguises_are_undone_and_plain_text_is_kept(model):
     assert model.deobfuscator.restore(pa.array(texts.keys())).to_pylist() == list(texts.values())
 
 
+def test_a_disguise_is_undone_at_any_place_in_a_long_passage(model):
+    # The disguised passages are made up for the test.
+    leads = ["kalo," * 46 + "," * shift for shift in range(30)]
+    texts = [f"{lead}1d10t,stuuuuupid,l0000s3r" for lead in leads]
+    restored = model.deobfuscator.restore(pa.array(texts)).to_pylist()
+    assert restored == [f"{lead}idiot,stupid,loser" for lead in leads]
+
+
+@pytest.mark.parametrize("stretch_bytes", [1, 7, 256])
+def test_stretches_give_what_decoding_in_one_piece_gives(model, monkeypatch, stretch_bytes):
+    # The garbled texts are made up for the test.
+    random = Random(3)
+    texts = ["".join(random.choices([*DISGUISES, "é", "-"], k=120)) for _ in range(10)]
+    texts += [" ".join(prose(random, 100).replace(" ", "")), f"st{'u' * 900}pid", f"id{'1' * 900}ot", "1d10t"]
+    monkeypatch.setattr(deobfuscation, "_STRETCH_BYTES", 1 << 20)
+    in_one_piece = model.deobfuscator.restore(pa.array(texts))
+    monkeypatch.setattr(deobfuscation, "_STRETCH_BYTES", stretch_bytes)
+    monkeypatch.setattr(deobfuscation, "_DECODED_AT_ONCE", 500)
+    assert model.deobfuscator.restore(pa.array(texts)).equals(in_one_piece)
+
+
+def test_a_passage_goes_on_after_a_line_break(model):
+    assert model.deobfuscator.restore(pa.array(["k\nm\nn\nr"])).to_pylist() == ["k\nm\nn\nr"]
+
+
 def test_disguised_insults_score_like_plain_ones(spark, model):
     random = Random(2)
     toxic = [*(f"{prose(random, 30)} {word}" for word in [*INSULTS, *DISGUISES]), f"{LONG_TEXT} stupid idiot"]
