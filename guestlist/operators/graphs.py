@@ -85,7 +85,9 @@ def page_rank(links: DataFrame, iterations: int, damping: float = 0.85) -> DataF
     links = materialize(links)
     totals = links.groupBy("source").agg(F.sum("weight").alias("total"), (F.count("*") - 1).alias("neighbours"))
     nodes, isolated, size = totals.selectExpr("count(*)", "count_if(neighbours = 0)", "sum(neighbours)").first()
-    tasks = 1 + (nodes + (size or 0)) // rows_per_task(spark)
+    rows = nodes + (size or 0)
+    cores = min(spark.sparkContext.defaultParallelism, rows // _SMALLEST_SHARE)
+    tasks = max(cores, 1 + rows // rows_per_task(spark))
     outlets = materialize(_outlets(links, totals))
     even_share = base_score = 1 / max(nodes, 1)
     # The links stay where they are cached, so an iteration only shuffles partial sums of scores. All sizes are

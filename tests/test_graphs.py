@@ -6,7 +6,9 @@ from random import Random
 
 import pytest
 
-from guestlist.operators.graphs import connected_components
+from guestlist.execution import materialize
+from guestlist.operators import graphs
+from guestlist.operators.graphs import connected_components, page_rank
 from guestlist.operators.groups import similar_groups
 from guestlist.operators.topics import frequent_topic_sets, topic_centrality
 from guestlist.plans.expected_sql import with_shared_relations
@@ -68,6 +70,20 @@ def test_page_rank_spreads_the_score_of_isolated_topics(spark):
     assert_same_rows(result, [(topic, len(weights[topic]), score) for topic, score in scores.items()])
 
 
+def test_page_rank_takes_a_core_per_share_of_links(spark, monkeypatch):
+    checkpoints = []
+
+    def recorded(rows):
+        checkpoints.append(materialize(rows))
+        return checkpoints[-1]
+
+    monkeypatch.setattr(graphs, "materialize", recorded)
+    pairs = spark.range(400 * 400).selectExpr("id DIV 400 AS source", "id % 400 AS target")
+    result = page_rank(pairs.selectExpr("*", "int(source != target) AS weight"), iterations=2)
+    assert_same_rows(result, [(node, 399, 1 / 400) for node in range(400)])
+    assert checkpoints[-1].rdd.getNumPartitions() == min(3, spark.sparkContext.defaultParallelism)
+
+
 def test_frequent_sets_stay_feasible_when_groups_share_a_long_list(spark):
     shared = [f"t{number:02d}" for number in range(30)]
     lists = [shared, shared, [*shared[2:], "zz"], shared[:4]]
