@@ -24,8 +24,11 @@ PADDING = -1
 _WIDTH, _BRANCHES = 32, 32
 _MAX_LOGIT = 40.0
 _SCORING_WINDOWS = 512
+# An Adam step takes so many parameters at a time, which keeps them in the processor's cache.
+_ADAM_PARAMETERS = 16_384
 _DISTANCES = np.subtract.outer(np.arange(CONTEXT - STRIDE, CONTEXT), np.arange(CONTEXT))
 _IS_VISIBLE = _DISTANCES >= 0
+_COLUMN_PAIRS = np.tile(np.arange(_WIDTH // 2), CONTEXT)
 
 
 def cut_windows(ids: Ragged, end_id: int) -> tuple[np.ndarray, np.ndarray]:
@@ -67,14 +70,17 @@ class _Choices(NamedTuple):
     """One row for each node on the path of each target.
 
     It has the target's place, the edge that it takes, the odds of all branches without the node's bias, and their
-    sum with it.
+    sum with it. ``inputs`` are the hidden states in the ``order`` of their targets, and each of the ``visits`` has
+    a node, its stretch of the inputs and its stretch of the rows.
     """
 
     tokens: np.ndarray
     edges: np.ndarray
     odds: np.ndarray
     totals: np.ndarray
-    rows_of_node: dict[int, slice]
+    order: np.ndarray
+    inputs: np.ndarray
+    visits: list[tuple[int, slice, slice]]
 
     def taken(self) -> np.ndarray:
         """Where each row's own branch lies in the flattened odds."""
@@ -125,59 +131,65 @@ class AttentionModel:
 
     def gradient(self, windows: np.ndarray) -> np.ndarray:
         """The gradient of minus the sum of the `log_probabilities`."""
-        flat, symbols = np.zeros_like(self.parameters), self._symbols[windows]
-        weights, slopes = self.weights(self.parameters), self.weights(flat)
+        flat = np.zeros_like(self.parameters)
+        self._differentiate(self.weights(self.parameters), windows, self.weights(flat))
+        return flat
+
+    def train(self, steps: Iterable[tuple[np.ndarray, float]]) -> None:
+        """Take one Adam step for each minibatch of windows and its learning rate."""
+        # Replicas are shallow copies, which share their first parameters.
+        self.parameters = self.parameters.copy()
+        gradient, momentum, variance = np.zeros((3, len(self.parameters)), self.parameters.dtype)
+        weights, slopes = self.weights(self.parameters), self.weights(gradient)
+        for number, (windows, rate) in enumerate(steps, 1):
+            self._differentiate(weights, windows, slopes)
+            unbiased_rate = rate * math.sqrt(1 - 0.99**number) / (1 - 0.9**number)
+            for start in range(0, len(gradient), _ADAM_PARAMETERS):
+                part = slice(start, start + _ADAM_PARAMETERS)
+                _descend(self.parameters[part], gradient[part], momentum[part], variance[part], unbiased_rate)
+
+    def _differentiate(self, weights: Weights, windows: np.ndarray, slopes: Weights) -> None:
+        """Leave the `gradient` in ``slopes``, which must hold zeros."""
+        symbols = self._symbols.take(windows)
         state = _attend(weights, symbols[:, :-1])
         choices = self._choose(weights, state.hidden, symbols[:, -STRIDE:].ravel())
 
-        d_logits = choices.odds * np.exp(weights.node_bias)[choices.edges // _BRANCHES] / choices.totals[:, None]
-        d_logits.reshape(-1)[choices.taken()] -= 1
-        d_hidden = np.zeros_like(state.hidden)
-        for node, rows in choices.rows_of_node.items():
-            slopes.nodes[node] = state.hidden[choices.tokens[rows]].T @ d_logits[rows]
-            slopes.node_bias[node] = d_logits[rows].sum(axis=0)
-            d_hidden[choices.tokens[rows]] += d_logits[rows] @ weights.nodes[node].T
-
-        d_hidden = d_hidden.reshape(state.attended.shape)
-        d_expanded = _through(state.expanded, weights.down, d_hidden, slopes.down) * (state.expanded > 0)
-        d_attended = _through(state.attended, weights.up, d_expanded, slopes.up) + d_hidden
+        d_hidden = _through_tree(weights, choices, slopes).reshape(state.attended.shape)
+        d_expanded = _through(state.expanded, weights.down, d_hidden, slopes.down)
+        d_expanded *= state.expanded > 0
+        d_attended = _through(state.attended, weights.up, d_expanded, slopes.up)
+        d_attended += d_hidden
         d_gathered = _through(state.gathered, weights.value, d_attended, slopes.value)
-        d_scores = state.attention * (d_gathered @ state.context.mT)
+        d_scores = d_gathered @ state.context.mT
+        d_scores *= state.attention
         d_scores -= state.attention * _row_sums(d_scores)[..., None]
-        d_context = state.attention.mT @ d_gathered + d_scores.mT @ state.queries
-        d_current = _through(state.context[:, -STRIDE:], weights.query_key, d_scores @ state.context, slopes.query_key)
-        d_context[:, -STRIDE:] += d_current + d_attended
-
         slopes.distance_bias[:] = np.bincount(_DISTANCES[_IS_VISIBLE], d_scores.sum(axis=0)[_IS_VISIBLE])
-        cells = np.add.outer(symbols[:, :-1] * _WIDTH, np.arange(_WIDTH))
-        np.add.at(slopes.embedding.reshape(-1), cells.ravel(), d_context.ravel())
-        return flat
 
-    def train(self, steps: Iterable[tuple[np.ndarray, float]]) -> None:
-        """Take one Adam step for each minibatch of windows and its learning rate."""
-        momentum, variance = np.zeros((2, len(self.parameters)), self.parameters.dtype)
-        for number, (windows, rate) in enumerate(steps, 1):
-            gradient = self.gradient(windows)
-            momentum += 0.1 * (gradient - momentum)
-            variance += 0.01 * (gradient * gradient - variance)
-            unbiased_rate = rate * math.sqrt(1 - 0.99**number) / (1 - 0.9**number)
-            self.parameters = self.parameters - unbiased_rate * momentum / (np.sqrt(variance) + 1e-2)
+        d_current = _through(state.context[:, -STRIDE:], weights.query_key, d_scores @ state.context, slopes.query_key)
+        d_current += d_attended
+        d_context = state.attention.mT @ d_gathered
+        d_context += d_scores.mT @ state.queries
+        d_context[:, -STRIDE:] += d_current
+        _add_rows(slopes.embedding, symbols[:, :-1], d_context)
 
     def _choose(self, weights: Weights, hidden: np.ndarray, targets: np.ndarray) -> _Choices:
         # Once the targets are sorted, those below a node lie together, and one product per node serves them all.
         order = np.argsort(targets)
-        cuts = np.searchsorted(targets[order], self._borders)
-        sizes = cuts[:, -1] - cuts[:, 0]
-        tokens, inputs, priors = order[ranges(cuts[:, 0], sizes)], hidden.take(order, axis=0), np.exp(weights.node_bias)
+        cuts = np.cumsum(np.bincount(targets + 1, minlength=len(weights.embedding))).take(self._borders)
+        nodes = np.flatnonzero(cuts[:, -1] > cuts[:, 0])
+        firsts, sizes = cuts[nodes, 0], cuts[nodes, -1] - cuts[nodes, 0]
+        tokens, inputs, priors = order[ranges(firsts, sizes)], hidden.take(order, axis=0), np.exp(weights.node_bias)
         odds, totals = np.empty((len(tokens), _BRANCHES), hidden.dtype), np.empty(len(tokens), hidden.dtype)
-        rows_of_node, filled, nodes = {}, 0, np.flatnonzero(sizes)
-        for node, first, size in zip(nodes.tolist(), cuts[nodes, 0].tolist(), sizes[nodes].tolist(), strict=True):
-            rows_of_node[node], filled = slice(filled, filled + size), filled + size
-            np.dot(inputs[first : first + size], weights.nodes[node], out=odds[rows_of_node[node]])
+        visits, filled = [], 0
+        for node, first, size in zip(nodes.tolist(), firsts.tolist(), sizes.tolist(), strict=True):
+            below, rows, filled = slice(first, first + size), slice(filled, filled + size), filled + size
+            inputs[below].dot(weights.nodes[node], odds[rows])
+            visits.append((node, below, rows))
         _exp_in_place(odds)
-        for node, rows in rows_of_node.items():
-            np.dot(odds[rows], priors[node], out=totals[rows])
-        return _Choices(tokens, np.repeat(np.arange(priors.size), np.diff(cuts).ravel()), odds, totals, rows_of_node)
+        for node, _, rows in visits:
+            odds[rows].dot(priors[node], totals[rows])
+        edges = np.repeat(np.arange(priors.size), np.diff(cuts).ravel())
+        return _Choices(tokens, edges, odds, totals, order, inputs, visits)
 
 
 def _attend(weights: Weights, symbols: np.ndarray) -> _Activations:
@@ -204,6 +216,47 @@ def _through(inputs: np.ndarray, matrix: np.ndarray, d_outputs: np.ndarray, slop
     return d_outputs @ np.ascontiguousarray(matrix.T)
 
 
+def _through_tree(weights: Weights, choices: _Choices, slopes: Weights) -> np.ndarray:
+    """The gradient of the hidden states. That of the nodes is left in ``slopes``, and the odds are overwritten."""
+    d_logits, d_inputs = choices.odds, np.zeros_like(choices.inputs)
+    d_logits *= np.exp(weights.node_bias).take(choices.edges // _BRANCHES, axis=0)
+    d_logits /= choices.totals[:, None]
+    d_logits.reshape(-1)[choices.taken()] -= 1
+    for node, below, rows in choices.visits:
+        d_own, d_below = d_logits[rows], d_inputs[below]
+        choices.inputs[below].T.dot(d_own, slopes.nodes[node])
+        np.einsum("ij->j", d_own, out=slopes.node_bias[node])
+        d_below += d_own.dot(weights.nodes[node].T)
+    places = np.empty_like(choices.order)
+    places[choices.order] = np.arange(len(places))
+    return d_inputs.take(places, axis=0)
+
+
+def _add_rows(table: np.ndarray, symbols: np.ndarray, rows: np.ndarray) -> None:
+    """Add the rows of each window to those of their symbols. As complex numbers, two columns are added at once."""
+    pair = np.result_type(table, np.complex64)
+    cells = np.repeat(symbols.astype(np.intp) * (_WIDTH // 2), _WIDTH // 2, axis=1)
+    cells += _COLUMN_PAIRS
+    np.add.at(table.reshape(-1).view(pair), cells.ravel(), rows.reshape(-1).view(pair))
+
+
+def _descend(values: np.ndarray, gradient: np.ndarray, momentum: np.ndarray, variance: np.ndarray, rate: float) -> None:
+    """One Adam step in place, which leaves zeros in ``gradient``."""
+    change = gradient - momentum
+    change *= 0.1
+    momentum += change
+    gradient *= gradient
+    gradient -= variance
+    gradient *= 0.01
+    variance += gradient
+    np.sqrt(variance, out=gradient)
+    gradient += 1e-2
+    np.multiply(momentum, rate, out=change)
+    change /= gradient
+    values -= change
+    gradient.fill(0)
+
+
 def _exp_in_place(logits: np.ndarray) -> np.ndarray:
     if max(logits.max(), -logits.min()) > _MAX_LOGIT:
         np.clip(logits, -_MAX_LOGIT, _MAX_LOGIT, out=logits)

@@ -1,6 +1,8 @@
 """The attention model's laws, its training, and the exact word counts beside it."""
 
+import copy
 import math
+import tracemalloc
 import uuid
 from collections import Counter
 from random import Random
@@ -61,6 +63,30 @@ def test_the_gradient_of_every_layer_matches_finite_differences(model):
         assert (losses[0] - losses[1]) / 2 == pytest.approx(gradient @ nudge, rel=1e-4)
 
 
+def test_training_takes_plain_adam_steps_and_leaves_other_replicas_alone(model):
+    steps = [(windows_of(*lengths)[1], 0.02) for lengths in [(40, 3), (0,), (500,), (16, 16)]]
+    replica, momentum, variance = copy.copy(model), 0, 0
+    replica.train(steps)
+    for number, (windows, rate) in enumerate(steps, 1):
+        gradient = model.gradient(windows)
+        momentum += 0.1 * (gradient - momentum)
+        variance += 0.01 * (gradient * gradient - variance)
+        unbiased_rate = rate * math.sqrt(1 - 0.99**number) / (1 - 0.9**number)
+        model.parameters = model.parameters - unbiased_rate * momentum / (np.sqrt(variance) + 1e-2)
+    assert np.array_equal(replica.parameters, model.parameters)
+
+
+def test_training_holds_only_the_parameters_their_gradient_and_two_moments():
+    model, steps = AttentionModel(np.ones(50_000, np.int64)), [(windows_of(100)[1], 0.02)] * 3
+    tracemalloc.start()
+    try:
+        model.train(steps)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert peak < 4.5 * model.parameters.nbytes
+
+
 def test_base_scores_follow_exact_counts_over_many_buckets(spark, monkeypatch):
     monkeypatch.setattr(tally, "BATCH_BYTES", 10_000)
     random = Random(1)
