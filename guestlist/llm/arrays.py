@@ -130,6 +130,17 @@ def mixed(numbers: np.ndarray) -> np.ndarray:
     return numbers ^ (numbers >> 31)
 
 
+def xxhash64(numbers: np.ndarray) -> np.ndarray:
+    """XXH64 with the seed 42 of signed 64-bit numbers, which is what the SQL function of this name gives."""
+    primes = 0x9E3779B185EBCA87, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x85EBCA77C2B2AE63, 0x27D4EB2F165667C5
+    state = numbers.view(np.uint64) * primes[1]
+    state = (state << 31 | state >> 33) * primes[0] ^ (42 + primes[4] + numbers.itemsize)
+    state = (state << 27 | state >> 37) * primes[0] + primes[3]
+    state = (state ^ (state >> 33)) * primes[1]
+    state = (state ^ (state >> 29)) * primes[2]
+    return (state ^ (state >> 32)).view(np.int64)
+
+
 def word_hashes(words: Ragged) -> np.ndarray:
     """An unsigned 64-bit hash of each row of bytes, which is read eight bytes at a time."""
     lengths = words.lengths

@@ -24,11 +24,12 @@ PADDING = -1
 _WIDTH, _BRANCHES = 32, 32
 _MAX_LOGIT = 40.0
 _SCORING_WINDOWS = 512
+# So many of them pass through the layers at a time, which keeps their activations in the processor's cache.
+_LAYER_WINDOWS = 64
 # An Adam step takes so many parameters at a time, which keeps them in the processor's cache.
 _ADAM_PARAMETERS = 16_384
 _DISTANCES = np.subtract.outer(np.arange(CONTEXT - STRIDE, CONTEXT), np.arange(CONTEXT))
 _IS_VISIBLE = _DISTANCES >= 0
-_COLUMN_PAIRS = np.tile(np.arange(_WIDTH // 2), CONTEXT)
 
 
 def cut_windows(ids: Ragged, end_id: int) -> tuple[np.ndarray, np.ndarray]:
@@ -123,7 +124,7 @@ class AttentionModel:
         weights, result = self.weights(self.parameters), self._leaf_shares.take(windows[:, -STRIDE:])
         for start in range(0, len(windows), _SCORING_WINDOWS):
             symbols = self._symbols.take(windows[start : start + _SCORING_WINDOWS])
-            choices = self._choose(weights, _attend(weights, symbols[:, :-1]).hidden, symbols[:, -STRIDE:].ravel())
+            choices = self._choose(weights, _hidden_states(weights, symbols[:, :-1]), symbols[:, -STRIDE:].ravel())
             chosen = np.log(choices.odds.take(choices.taken()) / choices.totals) + weights.node_bias.take(choices.edges)
             by_token = np.bincount(choices.tokens, chosen, len(symbols) * STRIDE)
             result[start : start + _SCORING_WINDOWS] += by_token.reshape(-1, STRIDE)
@@ -202,18 +203,29 @@ def _attend(weights: Weights, symbols: np.ndarray) -> _Activations:
     attention *= np.exp(weights.distance_bias)[_DISTANCES] * _IS_VISIBLE
     attention /= _row_sums(attention)[..., None]
     gathered = attention @ context
-    attended = gathered @ weights.value
+    attended = _product(gathered, weights.value)
     attended += current
-    expanded = attended @ weights.up
-    hidden = np.clip(expanded, 0, np.inf, out=expanded) @ weights.down
+    expanded = _product(attended, weights.up)
+    hidden = _product(np.clip(expanded, 0, np.inf, out=expanded), weights.down)
     hidden += attended
     return _Activations(context, queries, attention, gathered, attended, expanded, hidden.reshape(-1, _WIDTH))
 
 
+def _hidden_states(weights: Weights, symbols: np.ndarray) -> np.ndarray:
+    """The last layer of `_attend`, without keeping the others."""
+    starts = range(0, len(symbols), _LAYER_WINDOWS)
+    return np.concatenate([_attend(weights, symbols[start : start + _LAYER_WINDOWS]).hidden for start in starts])
+
+
+def _product(inputs: np.ndarray, matrix: np.ndarray) -> np.ndarray:
+    """``inputs @ matrix``. For contiguous inputs, a few products of middle size are faster than one per window."""
+    return (inputs.reshape(STRIDE, -1, _WIDTH) @ matrix).reshape(inputs.shape)
+
+
 def _through(inputs: np.ndarray, matrix: np.ndarray, d_outputs: np.ndarray, slope: np.ndarray) -> np.ndarray:
     """Pass a gradient back through ``inputs @ matrix``, and leave that of the matrix in ``slope``."""
     np.dot(inputs.reshape(-1, _WIDTH).T, d_outputs.reshape(-1, _WIDTH), out=slope)
-    return d_outputs @ np.ascontiguousarray(matrix.T)
+    return _product(d_outputs, np.ascontiguousarray(matrix.T))
 
 
 def _through_tree(weights: Weights, choices: _Choices, slopes: Weights) -> np.ndarray:
@@ -222,21 +234,21 @@ def _through_tree(weights: Weights, choices: _Choices, slopes: Weights) -> np.nd
     d_logits *= np.exp(weights.node_bias).take(choices.edges // _BRANCHES, axis=0)
     d_logits /= choices.totals[:, None]
     d_logits.reshape(-1)[choices.taken()] -= 1
+    _add_rows(slopes.node_bias, choices.edges[:, None] // _BRANCHES, d_logits)
     for node, below, rows in choices.visits:
         d_own, d_below = d_logits[rows], d_inputs[below]
         choices.inputs[below].T.dot(d_own, slopes.nodes[node])
-        np.einsum("ij->j", d_own, out=slopes.node_bias[node])
         d_below += d_own.dot(weights.nodes[node].T)
     places = np.empty_like(choices.order)
     places[choices.order] = np.arange(len(places))
     return d_inputs.take(places, axis=0)
 
 
-def _add_rows(table: np.ndarray, symbols: np.ndarray, rows: np.ndarray) -> None:
-    """Add the rows of each window to those of their symbols. As complex numbers, two columns are added at once."""
-    pair = np.result_type(table, np.complex64)
-    cells = np.repeat(symbols.astype(np.intp) * (_WIDTH // 2), _WIDTH // 2, axis=1)
-    cells += _COLUMN_PAIRS
+def _add_rows(table: np.ndarray, places: np.ndarray, rows: np.ndarray) -> None:
+    """Add rows to those of the table at a matrix of ``places``. As complex numbers, two columns are added at once."""
+    pair, n_pairs = np.result_type(table, np.complex64), table.shape[1] // 2
+    cells = np.repeat(places.astype(np.intp) * n_pairs, n_pairs, axis=1)
+    cells += np.arange(cells.shape[1]) % n_pairs
     np.add.at(table.reshape(-1).view(pair), cells.ravel(), rows.reshape(-1).view(pair))
 
 

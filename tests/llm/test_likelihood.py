@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from guestlist.llm import likelihood, tally
-from guestlist.llm.arrays import Ragged
+from guestlist.llm.arrays import Ragged, xxhash64
 from guestlist.llm.attention import PADDING, STRIDE, AttentionModel, cut_windows
 from guestlist.llm.likelihood import Training, score_likelihood
 from guestlist.llm.subwords import Subwords
@@ -87,6 +87,18 @@ def test_training_holds_only_the_parameters_their_gradient_and_two_moments():
     assert peak < 4.5 * model.parameters.nbytes
 
 
+def test_scoring_holds_the_activations_of_few_windows_at_a_time(model):
+    windows = windows_of(20_000)[1]
+    tracemalloc.start()
+    try:
+        scores = model.log_probabilities(windows)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert np.allclose(scores, [model.log_probabilities(window[None])[0] for window in windows], rtol=1e-12, atol=0)
+    assert peak < 21 << 20
+
+
 def test_base_scores_follow_exact_counts_over_many_buckets(spark, monkeypatch):
     monkeypatch.setattr(tally, "BATCH_BYTES", 10_000)
     random = Random(1)
@@ -161,6 +173,33 @@ def test_repeated_rows_are_all_trained_on_and_spread_over_replicas(spark, plain_
     assert max(map(len, trained_windows())) < 75
 
 
+def test_draws_are_hashed_as_in_sql(spark):
+    draws = np.array([0, 1, -1, 2**63 - 1, -(2**63), *np.random.default_rng(1).integers(-(2**63), 2**63, 100)])
+    hashed = spark.createDataFrame(zip(draws.tolist()), "draw bigint").select(F.xxhash64("draw"))
+    assert xxhash64(draws).tolist() == [value for (value,) in hashed.collect()]
+
+
+def test_windows_are_shuffled_in_few_rows_whose_size_changes_no_score(spark, monkeypatch):
+    averaged_replicas, shuffled_rows = likelihood._averaged_replicas, []
+
+    def counting(windows, *others):
+        shuffled_rows.append(windows.count())
+        return averaged_replicas(windows, *others)
+
+    monkeypatch.setattr(likelihood, "_averaged_replicas", counting)
+    random, words = Random(1), [" red", " green", " blue", " one", " two", " three"]
+    docs = corpus(spark, enumerate("".join(random.choices(words, k=150)) for _ in range(300))).repartition(2)
+    # The 3,000 windows need three replicas, and each of the two partitions holds several blocks.
+    training = Training(averagings=1, steps=10, minibatch_windows=100)
+    with overridden(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": "10000"}):
+        in_few_rows = sorted(score_likelihood(docs, Subwords(), training=training).collect())
+        assert shuffled_rows == [2 * 3]
+        monkeypatch.setattr(likelihood, "_GATHERED_WINDOWS", 400)
+        in_more_rows = sorted(score_likelihood(docs, Subwords(), training=training).collect())
+    assert 2 * 3 < shuffled_rows[1] <= 2 * 3 * 4
+    assert [row.score for row in in_more_rows] == pytest.approx([row.score for row in in_few_rows], rel=1e-7)
+
+
 def test_without_training_rows_all_subwords_are_equally_likely(spark):
     (row,) = score_likelihood(corpus(spark, [(1, "The end")]), Subwords(), held_out=True).collect()
     assert row[2:] == pytest.approx((3, 0, 0, 0.0, -3 * math.log10(50_258), 3))
