@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from guestlist.execution import materialize, spread
+from guestlist.execution import materialize, materialize_bucketed, spread
 from guestlist.llm.arrays import BATCH_BYTES, Ragged, text_slices
 
 # For the rows of a block: the unsigned 64-bit hashes in each, and whether they count or are only asked about.
@@ -24,14 +24,21 @@ Hashing = Callable[[pa.RecordBatch], tuple[Ragged, np.ndarray]]
 
 
 class Blocks(NamedTuple):
-    """Checkpointed ``rows`` of ``block``, ``text_bytes`` and ``payload``, and the size of all their texts."""
+    """Stored ``rows`` of ``block``, ``text_bytes`` and ``payload``, and the size and partitions of all their texts."""
 
     rows: DataFrame
     text_bytes: int
+    partitions: int
 
 
-def store_blocks(rows: DataFrame, convert: Callable[[pa.RecordBatch], pa.RecordBatch] | None = None) -> Blocks:
-    """Pack rows with a column ``text``, or what ``convert`` makes of them, into blocks, without a shuffle."""
+def store_blocks(
+    rows: DataFrame, convert: Callable[[pa.RecordBatch], pa.RecordBatch] | None = None, stay_in_place: bool = False
+) -> Blocks:
+    """Pack rows with a column ``text``, or what ``convert`` makes of them, into blocks, without a shuffle.
+
+    Blocks that ``stay_in_place`` are filed by their number, so that `with_totals` and joins on ``block`` shuffle only
+    the other side. That takes up to one file per block, in a scratch folder instead of a checkpoint.
+    """
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
@@ -44,8 +51,11 @@ def store_blocks(rows: DataFrame, convert: Callable[[pa.RecordBatch], pa.RecordB
                 yield pa.record_batch({"text_bytes": [size], "payload": [sink.getvalue().to_pybytes()]})
 
     packed = rows.mapInArrow(pack, "text_bytes bigint, payload binary")
-    stored = materialize(packed.withColumn("block", F.monotonically_increasing_id()))
-    return Blocks(stored, stored.agg(F.sum("text_bytes")).first()[0] or 0)
+    numbered = packed.withColumn("block", F.monotonically_increasing_id())
+    stored = materialize_bucketed(numbered, "block") if stay_in_place else materialize(numbered)
+    # The bits of a block's number above the lowest 33 are the partition that it came from.
+    text_bytes, partitions = stored.agg(F.sum("text_bytes"), F.shiftright(F.max("block"), 33) + 1).first()
+    return Blocks(stored, text_bytes or 0, partitions or 1)
 
 
 def unpack(payload: pa.Scalar) -> pa.RecordBatch:

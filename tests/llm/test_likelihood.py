@@ -11,12 +11,13 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from guestlist.execution import materialize
 from guestlist.llm import likelihood, tally
 from guestlist.llm.arrays import Ragged, xxhash64
 from guestlist.llm.attention import PADDING, STRIDE, AttentionModel, cut_windows
 from guestlist.llm.likelihood import Training, score_likelihood
 from guestlist.llm.subwords import Subwords
-from guestlist.session import ROWS_PER_TASK, overridden
+from guestlist.session import ROWS_PER_TASK, overridden, shuffle_width
 from tests.comparing import assert_same_rows
 from tests.llm.corpora import ODD_ROWS, corpus, prose, with_clashes
 
@@ -200,6 +201,31 @@ def test_windows_are_shuffled_in_few_rows_whose_size_changes_no_score(spark, mon
     assert [row.score for row in in_more_rows] == pytest.approx([row.score for row in in_few_rows], rel=1e-7)
 
 
+def test_scoring_shuffles_the_word_totals_but_not_the_texts(spark, capsys):
+    tables = spark.catalog.listTables()
+    scored = score_likelihood(corpus(spark, ODD_ROWS), Subwords(), training=Training(averagings=1, steps=5))
+    scored.explain()
+    assert capsys.readouterr().out.count("Exchange") == 1
+    assert spark.catalog.listTables() == tables
+
+
+def test_texts_that_stay_in_place_score_like_shuffled_ones(spark, monkeypatch):
+    random = Random(1)
+    rows = [*enumerate(prose(random, 30) for _ in range(40)), *ODD_ROWS, (None, None), (3, ""), (3, "same id")] * 2
+    docs, training = corpus(spark, rows).repartition(3), Training(averagings=1, steps=5)
+    arguments = docs, Subwords(), F.col("doc_id") % 5 == 0, training
+    # Each task writes several blocks, and the repeats are too many to be broadcast.
+    settings = {"spark.sql.execution.arrow.maxRecordsPerBatch": "5", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with overridden(spark, settings | {ROWS_PER_TASK: "1"}):
+        in_place = score_likelihood(*arguments)
+        monkeypatch.setattr(tally, "materialize_bucketed", lambda blocks, _: materialize(blocks))
+        shuffled = Counter(score_likelihood(*arguments).collect())
+    assert shuffled.total() == len(rows)
+    assert Counter(in_place.collect()) == shuffled
+    with overridden(spark, {"spark.sql.shuffle.partitions": str(shuffle_width(spark) + 3)}):
+        assert Counter(in_place.select("*").collect()) == shuffled
+
+
 def test_without_training_rows_all_subwords_are_equally_likely(spark):
     (row,) = score_likelihood(corpus(spark, [(1, "The end")]), Subwords(), held_out=True).collect()
     assert row[2:] == pytest.approx((3, 0, 0, 0.0, -3 * math.log10(50_258), 3))
