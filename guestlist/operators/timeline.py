stream_partitioned_ingest: stop rereading what is known

Symptom: With lagging partitions, each micro-batch reread earlier receipts, shuffled its decoded rows against them, and scanned its progress and records repeatedly.
Evidence: On 300,000 messages, 295,539 receipt rows were read for an anti-join that removed nothing; each batch also sampled its records twice and read its progress three times.
Fix: Receipts note their highest seq and are skipped for rows above it. The consumer reads its progress once, and samples only batches too large for one task.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1171 -> 1101 s, shuffle 3.57 -> 3.50 GB, spill 0.00 -> 0.00 GB, read 30.58 -> 20.38 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 243 -> 243 MB; at 6 GB of input CPU 4088 -> 3571 s, shuffle 20.24 -> 15.50 GB, spill 0.00 -> 0.00 GB, read 260.97 -> 167.94 GB, longest task 17 -> 14 s, peak JVM execution memory of a task 453 -> 352 MB; with hot keys, at 1 GB of input CPU 1166 -> 1120 s, shuffle 3.57 -> 3.49 GB, spill 0.00 -> 0.00 GB, read 30.58 -> 20.40 GB, longest task 10 -> 13 s, peak JVM execution memory of a task 243 -> 243 MB.

@@ -73,9 +73,14 @@ class Timeline:
     cuts: tuple[tuple[int, ...], ...] = ()
 
     @classmethod
-    def of(cls, rows: DataFrame, key: str, *order: str) -> Self:
-        """Choose cuts that suit ``rows``, and thereby any subset of them."""
+    def of(cls, rows: DataFrame, key: str, *order: str, n_rows: int | None = None) -> Self:
+        """Choose cuts that suit ``rows``, and thereby any subset of them.
+
+        If their number ``n_rows`` is given and fits one task, no key can be large, and they are not read.
+        """
         limit = rows_per_task(rows.sparkSession)
+        if n_rows is not None and n_rows <= limit:
+            return cls(key, order)
         per_slice = min(_SAMPLES_PER_SLICE, limit)
         sample = rows.sample(per_slice / limit, seed=1).select(F.xxhash64(key).alias("key_hash"), *order)
         large = sample.groupBy("key_hash").count().where(F.col("count") > per_slice)

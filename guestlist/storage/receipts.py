@@ -9,9 +9,11 @@ back the rows that were taken in before. Neither depends on how the input is cut
 from collections.abc import Callable
 from contextlib import ExitStack
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from guestlist.execution import cached
 from guestlist.storage.tables import DeliveryTable
@@ -35,16 +37,31 @@ class Delivery:
     latest: int
 
 
+class _Extent(NamedTuple):
+    """The partitions that rows are worth, 0 if there are none, and the ranges of their clock and of their identity.
+
+    ``lowest`` and ``highest`` are None unless the identity is a whole number.
+    """
+
+    partitions: int
+    earliest: int
+    latest: int
+    lowest: int | None = None
+    highest: int | None = None
+
+
 class Receipts:
     """The record of the rows that a job has taken in. Only one process may deliver to it at a time.
 
     The first column of ``schema`` tells rows apart. ``clock`` is SQL for a whole number that a row keeps on a
     replay and that roughly grows as the input moves on. A receipt is labelled with its range of the clock, and only
-    read for rows within that range.
+    read for rows within that range. If the first column is a whole number, the label also has its highest value, and
+    rows that all lie above it are new however late they are by the clock.
     """
 
     def __init__(self, workspace: Workspace, job: str, schema: str = "seq bigint", clock: str = "seq"):
         self._table = DeliveryTable(workspace, f"{job}_receipts", schema)
+        self._identity = self._table.schema.names[0]
         self._clock = clock
 
     def read(self) -> DataFrame:
@@ -58,28 +75,34 @@ class Receipts:
     def deliver(self, rows: DataFrame, write: Callable[[Delivery], None]) -> None:
         """Pass the unseen ones of ``rows`` to ``write``, if there are any, and file their receipt."""
         with ExitStack() as stack:
-            partitions, earliest, latest = self._measure(stack.enter_context(cached(rows)))
-            if partitions and (overlapping := self._overlapping(earliest, latest)):
-                identity = self._table.schema.names[0]
-                rows = rows.join(self._table.read_deliveries(overlapping).select(identity), identity, "left_anti")
-                partitions, earliest, latest = self._measure(stack.enter_context(cached(rows)))
-            if not partitions:
+            extent = self._measure(stack.enter_context(cached(rows)))
+            if extent.partitions and (overlapping := self._overlapping(extent)):
+                seen = self._table.read_deliveries(overlapping).select(self._identity)
+                rows = rows.join(seen, self._identity, "left_anti")
+                extent = self._measure(stack.enter_context(cached(rows)))
+            if not extent.partitions:
                 return
-            packed = rows.coalesce(partitions)
-            delivery = Delivery(self.last_delivery() + 1, packed, earliest, latest)
+            packed = rows.coalesce(extent.partitions)
+            delivery = Delivery(self.last_delivery() + 1, packed, extent.earliest, extent.latest)
             write(delivery)
-            self._table.append(packed, delivery.number, earliest=earliest, latest=latest)
+            bound = {} if extent.highest is None else {"highest": extent.highest}
+            self._table.append(packed, delivery.number, earliest=extent.earliest, latest=extent.latest, **bound)
 
-    def _measure(self, rows: DataFrame) -> tuple[int, int, int]:
-        """The partitions that the rows are worth, 0 if there are no rows, and the range of their clock."""
+    def _measure(self, rows: DataFrame) -> _Extent:
         sizes = (F.coalesce(F.sum(F.octet_length(name)), F.lit(0)) for name, kind in rows.dtypes if kind == "string")
         partitions = F.ceil(F.greatest(F.count("*") / _PARTITION_ROWS, sum(sizes, F.lit(0)) / _PARTITION_BYTES))
         clock = F.expr(self._clock)
-        return rows.select(partitions, F.min(clock), F.max(clock)).first()
-
-    def _overlapping(self, earliest: int, latest: int) -> list[int]:
-        return [
-            number
-            for number, receipt in self._table.deliveries.items()
-            if receipt.labels["earliest"] <= latest and earliest <= receipt.labels["latest"]
-        ]
+        bounds = [F.min(clock), F.max(clock)]
+        if isinstance(rows.schema[self._identity].dataType, IntegralType):
+            bounds += [F.min(self._identity), F.max(self._identity)]
+        return _Extent(*rows.select(partitions, *bounds).first())
+
+    def _overlapping(self, extent: _Extent) -> list[int]:
+        """The deliveries that may hold some of the rows."""
+
+        def overlaps(labels: dict[str, int]) -> bool:
+            if extent.lowest is not None and "highest" in labels and labels["highest"] < extent.lowest:
+                return False
+            return labels["earliest"] <= extent.latest and extent.earliest <= labels["latest"]
+
+        return [number for number, receipt in self._table.deliveries.items() if overlaps(receipt.labels)]

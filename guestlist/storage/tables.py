@@ -90,7 +90,8 @@ class DeliveryTable:
     def append(self, rows: DataFrame, delivery: int, **labels: int) -> None:
         """Store the rows of one delivery. ``labels`` let readers pick deliveries without opening a file.
 
-        A roll-up keeps the least of the labels ``earliest``, and the greatest of any other.
+        Of the labels that all its deliveries have, a roll-up keeps the least ``earliest``, and the greatest of any
+        other.
         """
         current = max(self._eras)
         if self._eras[current].complete and delivery >= current + snapshot_every(self._workspace.spark):
@@ -134,8 +135,10 @@ class DeliveryTable:
 
     def _roll_up(self, era: Versions) -> None:
         numbers, labels = {version.labels["delivery"] for version in era.complete}, {}
-        for name, value in chain.from_iterable(self.deliveries[number].labels.items() for number in numbers):
-            labels[name] = (min if name == "earliest" else max)(value, labels.get(name, value))
+        parts = [self.deliveries[number].labels for number in numbers]
+        for name in parts[0]:
+            if all(name in part for part in parts):
+                labels[name] = (min if name == "earliest" else max)(part[name] for part in parts)
         writer = self.read_deliveries(numbers if self._keeps_history else []).write.format("parquet")
         rollup = Versions(self._workspace.spark, f"{self._path}/rollups").write(writer, **labels)
         last = labels["delivery"]

@@ -1,5 +1,7 @@
 """Feeds any stream job from a partitioned topic, whose offsets say nothing about the order across partitions."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager, nullcontext
 from urllib.parse import quote
 
 from pyspark.sql import DataFrame
@@ -7,6 +9,7 @@ from pyspark.sql import functions as F
 
 from guestlist.execution import cached, spread
 from guestlist.operators.timeline import Timeline, max_before, sum_before
+from guestlist.session import rows_per_task
 from guestlist.storage.tables import DeliveryTable
 from guestlist.streaming.job import DeliveryJob, StreamJob
 
@@ -38,17 +41,23 @@ class Consumer(StreamJob):
         return messages.select(*_IDENTITY, "arrived_at", "payload")
 
     def take(self, prepared: DataFrame) -> None:
-        progress = self.progress()
+        spark = prepared.sparkSession
+        # There is one row for each consumer group and partition of the topic.
+        before = self.progress().toArrow()
+        progress = spark.createDataFrame(before).coalesce(1)
         reached = progress.groupBy("topic_partition").agg(*(F.max(n).alias(n) for n in ("last_offset", "clock")))
-        # There is one row for each partition of the topic.
         records = prepared.join(F.broadcast(reached), "topic_partition", "left")
         unseen = spread(records.where("last_offset IS NULL OR topic_offset > last_offset"), *_IDENTITY)
-        taken = progress.agg(F.sum("messages")).first()[0] or 0
-        with cached(unseen.dropDuplicates(_IDENTITY)) as unseen, cached(_ordered(unseen, taken)) as order:
+        with cached(unseen.dropDuplicates(_IDENTITY)) as unseen:
+            times = unseen.select(*_IDENTITY, F.greatest("clock", F.unix_micros("arrived_at")).alias("clock"))
+            after = self._advanced(progress, times).toArrow()
             # Progress is filed under the job's next delivery, and so only counts once that has its receipt.
-            self._progress.append(self._advanced(progress, order), self._job.receipts.last_delivery() + 1)
+            self._progress.append(spark.createDataFrame(after).coalesce(1), self._job.receipts.last_delivery() + 1)
+            taken, total = (sum(table["messages"].to_pylist()) for table in (before, after))
             position = F.struct("clock", *_IDENTITY).alias("position")
-            self._job.load(unseen.drop("clock").join(order, _IDENTITY).select("seq", "arrived_at", "payload", position))
+            with _ordered(times, first_seq=taken, n_rows=total - taken) as order:
+                messages = unseen.drop("clock").join(order, _IDENTITY)
+                self._job.load(messages.select("seq", "arrived_at", "payload", position))
 
     def result(self) -> DataFrame:
         return self._job.result()
@@ -57,16 +66,20 @@ class Consumer(StreamJob):
         """For each ``consumer_group`` and partition, the ``last_offset`` and the number of ``messages`` passed on."""
         return self._progress.read_deliveries([self._job.receipts.last_delivery()])
 
-    def _advanced(self, progress: DataFrame, order: DataFrame) -> DataFrame:
-        steps = progress.union(order.select(F.lit(self._group), *_IDENTITY, "clock", F.lit(1)))
+    def _advanced(self, progress: DataFrame, times: DataFrame) -> DataFrame:
+        steps = progress.union(times.select(F.lit(self._group), *_IDENTITY, "clock", F.lit(1)))
         merges = F.max("last_offset"), F.max("clock"), F.sum("messages")
         return steps.groupBy("consumer_group", "topic_partition").agg(*merges).toDF(*progress.columns)
 
 
-def _ordered(records: DataFrame, first_seq: int) -> DataFrame:
-    """The ``clock`` and ``seq`` of new records, whose own ``clock`` is that of their partition before them."""
-    times = records.select(*_IDENTITY, F.greatest("clock", F.unix_micros("arrived_at")).alias("clock"))
-    scanned = Timeline.of(times, *_IDENTITY).scan(times, earlier=max_before(F.col("clock")))
-    clocked = scanned.select(*_IDENTITY, F.greatest("clock", "earlier").alias("clock"), F.lit(0).alias("topic"))
-    numbered = Timeline.of(clocked, "topic", "clock", *_IDENTITY).scan(clocked, before=sum_before(F.lit(1)))
-    return numbered.select(*_IDENTITY, "clock", (F.col("before") + first_seq).alias("seq"))
+@contextmanager
+def _ordered(times: DataFrame, first_seq: int, n_rows: int) -> Iterator[DataFrame]:
+    """The ``clock`` and ``seq`` of ``n_rows`` new records, whose given ``clock`` ignores the other new ones."""
+    scanned = Timeline.of(times, *_IDENTITY, n_rows=n_rows).scan(times, earlier=max_before(F.col("clock")))
+    clocks = scanned.select(*_IDENTITY, F.greatest("clock", "earlier").alias("clock"))
+    # Numbering reads the clocks once if they fit one task, and several times if it has to slice them.
+    with cached(clocks) if n_rows > rows_per_task(times.sparkSession) else nullcontext():
+        clocked = clocks.withColumn("topic", F.lit(0))
+        timeline = Timeline.of(clocked, "topic", "clock", *_IDENTITY, n_rows=n_rows)
+        numbered = timeline.scan(clocked, before=sum_before(F.lit(1)))
+        yield numbered.select(*_IDENTITY, "clock", (F.col("before") + first_seq).alias("seq"))

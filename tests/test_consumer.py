@@ -5,7 +5,9 @@ from datetime import timedelta
 
 import pytest
 
+from guestlist.session import ROWS_PER_TASK, overridden
 from guestlist.sources.topic import from_kafka_records, kafka_options
+from guestlist.storage.tables import DeliveryTable
 from guestlist.streaming.consumer import Consumer
 from guestlist.streaming.drills import Outage
 from guestlist.streaming.headcount import EventHeadcounts
@@ -56,6 +58,33 @@ def test_a_lagging_partition_overwrites_only_what_is_older(spark, workspace):
     assert_same_rows(reader.progress().drop("clock"), [("first", 0, 3, 3), ("first", 1, 7, 1)])
 
 
+def test_a_small_lagging_poll_is_neither_sampled_nor_compared_with_receipts(spark, workspace, monkeypatch):
+    reader = consumer(workspace).load(polled(spark, (0, 1, 0, {"rsvp_id": 1}), (0, 2, 60, {"rsvp_id": 2})))
+    lagging, read, opened = polled(spark, (1, 1, 30, {"rsvp_id": 1})), DeliveryTable.read_deliveries, []
+    monkeypatch.setattr(DeliveryTable, "read_deliveries", lambda table, some: opened.append(table) or read(table, some))
+    monkeypatch.setattr(type(lagging), "sample", lambda *_, **__: pytest.fail("the poll was sampled"))
+    reader.load(lagging)
+    assert [table.name for table in opened] == [workspace.full_name("ingest_progress")]
+    assert_same_rows(workspace.read("rsvps").select("id", "messages"), [("1", 2), ("2", 1)])
+
+
+@pytest.mark.parametrize("rows_per_task", ["4", "1000"], ids=["sliced", "in one task"])
+def test_repeated_null_and_empty_records_are_numbered_by_position(spark, workspace, rows_per_task):
+    # Made-up records whose payloads are null, so that the quarantine shows the number of each.
+    first = [(0, offset, 90 if offset == 2 else offset, None) for offset in range(10)] + [(1, 0, 50, None)]
+    second = [(0, 9, 9, None), (0, 10, 0, None), (1, 1, 60, None)]
+    with overridden(spark, {ROWS_PER_TASK: rows_per_task}):
+        for records in (first * 2, [], second):
+            poll = polled(spark, *records).selectExpr("* EXCEPT (payload)", "nullif(payload, 'null') AS payload")
+            reader = consumer(workspace).load(poll)
+    order = [(0, 0), (0, 1), (1, 0), *((0, offset) for offset in range(2, 10)), (1, 1), (0, 10)]
+    numbered = workspace.read("rsvp_quarantine").select("seq", "topic_partition", "topic_offset")
+    assert_same_rows(numbered, [(seq, *record) for seq, record in enumerate(order)])
+    start = int(START.timestamp() * 1_000_000)
+    reached = [("first", 0, 10, start + 90_000_000, 11), ("first", 1, 1, start + 60_000_000, 2)]
+    assert_same_rows(reader.progress(), reached)
+
+
 def test_progress_does_not_count_until_the_outputs_are_written(spark, workspace):
     records = [(0, offset, 0, {"rsvp_id": offset}) for offset in range(3)]
     with pytest.raises(ConnectionError):

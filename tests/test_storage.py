@@ -131,6 +131,38 @@ def test_receipts_pass_every_row_once_in_any_order(spark, workspace):
     assert deliveries == [(1, [4, 5]), (2, [0, 1]), (3, [2, 3, 6])]
 
 
+def test_receipts_below_all_rows_are_not_read_although_their_clocks_overlap(spark, workspace, monkeypatch):
+    read, opened, passed = DeliveryTable.read_deliveries, [], []
+    monkeypatch.setattr(DeliveryTable, "read_deliveries", lambda table, some: opened.append(some) or read(table, some))
+    for start, end in [(-3, 0), (0, 3), (2, 5)]:
+        receipts = Receipts(workspace, "job", clock="0")
+        receipts.deliver(numbers(spark, start, end), lambda delivery: passed.append(values(delivery.rows)))
+    assert passed == [[-3, -2, -1], [0, 1, 2], [3, 4]]
+    assert opened == [[2]]
+
+
+def test_receipts_hold_back_neither_nulls_nor_repeats_within_a_delivery(spark, workspace):
+    passed = []
+    for seqs in ([None], [None, 1, 1], [], [None, 1, 2], [None]):
+        rows = spark.createDataFrame(zip(seqs), "seq bigint")
+        Receipts(workspace, "job", clock="0").deliver(rows, lambda delivery: passed.extend(delivery.rows.collect()))
+    assert_same_rows(passed, zip([None, None, 1, 1, None, 2, None]))
+
+
+@pytest.mark.usefixtures("small_limits")
+def test_a_receipt_without_a_highest_value_still_holds_rows_back_when_rolled_up(spark, workspace):
+    def deliver(start, end):
+        Receipts(workspace, "job", clock="0").deliver(numbers(spark, start, end), lambda _: None)
+
+    deliver(0, 1)
+    DeliveryTable(workspace, "job_receipts", "seq bigint").append(numbers(spark, 90, 91), 2, earliest=0, latest=0)
+    for start in range(1, 6):
+        deliver(start, start + 1)
+    assert 2 not in DeliveryTable(workspace, "job_receipts", "seq bigint").deliveries
+    deliver(90, 92)
+    assert values(Receipts(workspace, "job").read()) == [0, 1, 2, 3, 4, 5, 90, 91]
+
+
 @pytest.mark.parametrize(
     ("keys", "evidence"),
     [(3, "PushedFilters: [In(key_hash"), (600, "BroadcastHashJoin [key_hash"), (1500, "SortMergeJoin")],
