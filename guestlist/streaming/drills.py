@@ -53,13 +53,21 @@ def archived_answers(job: Ingest) -> DataFrame:
     those lines are the others', so a lost or doubled line still shows.
     """
     batch = floor_div(F.col("batch_ms"), job.interval_ms).alias("batch_id")
-    written_id = F.substring_index("line", "\t", 1).alias("written_id")
-    lines = job.archive.read().groupBy(batch, written_id).agg(F.count("*").alias("lines"))
-    records = RecordArchive(job.workspace).read().groupBy("batch_id", "id").count()
-    of_others = F.sum("count").over(Window.partitionBy("batch_id", "written_id")) - F.col("count")
-    records = records.withColumn("written_id", one_line(F.col("id"))).withColumn("of_others", of_others)
-    answers = lines.join(records, ["batch_id", "written_id"], "full").join(job.rsvps.read(), "id", "left").fillna(0)
-    return answers.selectExpr("batch_id", "id", "lines - of_others AS archived", "response AS current_response")
+    written_id = F.substring_index("line", "\t", 1).alias("id")
+    lines = job.archive.read().select(batch, written_id, F.lit(1).alias("lines"), F.lit(0).alias("records"))
+    records = RecordArchive(job.workspace).read().selectExpr("batch_id", "id", "0 AS lines", "1 AS records")
+    sums = (F.sum(name).alias(name) for name in ("lines", "records"))
+    counts = lines.unionByName(records).groupBy("batch_id", "id").agg(*sums)
+    alike = Window.partitionBy("batch_id", "written_id")
+    counts = counts.withColumn("written_id", one_line(F.col("id"))).withColumns(
+        {"all_lines": F.sum("lines").over(alike), "all_records": F.sum("records").over(alike)}
+    )
+    # Lines that no record accounts for are reported without an id.
+    archived = counts.where("records > 0 OR all_records = 0").selectExpr(
+        "batch_id", "if(records > 0, id, NULL) AS id", "all_lines - (all_records - records) AS archived"
+    )
+    answers = archived.join(job.rsvps.read(), "id", "left").fillna(0)
+    return answers.selectExpr("batch_id", "id", "archived", "response AS current_response")
 
 
 def _instalments(messages: DataFrame, quantiles: Sequence[float]) -> list[DataFrame]:

@@ -1,6 +1,7 @@
 """The ingest job's outputs must not depend on cuts, stops or replays."""
 
 import re
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -14,10 +15,10 @@ from guestlist.schema import FLAT_COLUMNS
 from guestlist.sources import datasets
 from guestlist.sources.topic import file_messages
 from guestlist.storage.workspace import Workspace
-from guestlist.streaming.drills import Outage
+from guestlist.streaming.drills import Outage, archived_answers
 from guestlist.streaming.ingest import FanOut, Ingest
-from guestlist.streaming.outputs import TextArchive
-from tests.builders import frame, group, message, send
+from guestlist.streaming.outputs import RecordArchive, TextArchive
+from tests.builders import FIRST_BATCH, frame, group, message, send
 from tests.comparing import assert_same_rows, duckdb_rows
 
 
@@ -68,6 +69,35 @@ def test_resumes_after_a_stop_between_writes(spark, workspace, tmp_path, awkward
     assert_as_after_an_unbroken_run(job, awkward_dir)
 
 
+@pytest.fixture
+def archived_job(spark, workspace, tmp_path):
+    """A job that took in made-up messages whose ids are repeated, empty, absent or written alike."""
+    ids = ["a b", "a\tb", "a\tb", "c\nd", "", None, "lost", "doubled"]
+    messages = [message(seq, {"rsvp_id": rsvp, "response": "yes"}) for seq, rsvp in enumerate(ids)]
+    job = Ingest(workspace, archive_root=str(tmp_path / "archive"), more=[RecordArchive(workspace)])
+    return job.load(frame(spark, "rsvp_messages", messages))
+
+
+def test_lines_and_records_are_counted_in_one_shuffle_without_a_join(archived_job, capsys):
+    archived_answers(archived_job).explain()
+    plan = capsys.readouterr().out
+    assert "FullOuter" not in plan
+    assert plan.count("Exchange hashpartitioning(batch_id") == 2
+
+
+def test_lost_doubled_and_stray_lines_show_in_the_archived_answers(archived_job):
+    def assert_counts(counts):
+        expected = [(FIRST_BATCH, rsvp, n, None if rsvp is None else "yes") for rsvp, n in counts.items()]
+        assert_same_rows(archived_answers(archived_job), expected)
+
+    assert_counts({"a b": 1, "a\tb": 2, "c\nd": 1, "": 1, "lost": 1, "doubled": 1})
+    # The damage is made up for the test.
+    (file,) = Path(archived_job.archive.root).glob("rsvps-*/part-*")
+    kept = [line for line in file.read_text().splitlines() if not line.startswith(("lost", "c d"))]
+    file.write_text("\n".join([*kept, "doubled\t", "a b\t", "stray\t"]))
+    assert_counts({"a b": 2, "a\tb": 3, "c\nd": 0, "": 1, "lost": 0, "doubled": 2, None: 1})
+
+
 def test_a_replay_after_a_stop_may_cut_differently(spark, workspace, awkward_dir, rows, store):
     job = Ingest(workspace, store).load(frame(spark, "rsvp_messages", rows[:200]))
     with pytest.raises(ConnectionError):
